@@ -1,12 +1,13 @@
 """The kinds of check that a contract can declare. Only `NotNull` fails on a null."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import parse_text, quoted
+from martwright.functions import quoted, text_literal
+from martwright.functions.text import parse_text_sql
 
 
 @dataclass(frozen=True)
@@ -25,18 +26,21 @@ class Check:
 class RowCheck(Check):
     """A check that judges each row on its own. Subclass it to add a reusable check."""
 
-    def fails(self) -> Column:
-        """True for a failing row; false or null otherwise."""
+    def failure_sql(self) -> str:
+        """A SQL predicate that is true for a failing row, and false or null otherwise."""
         raise NotImplementedError
 
+    def fails(self) -> Column:
+        return F.expr(self.failure_sql())
+
 
 class NotNull(RowCheck):
     """The column is filled. An empty string counts as filled."""
 
     name = "not_null"
 
-    def fails(self) -> Column:
-        return F.expr(f"{quoted(self.column)} IS NULL")
+    def failure_sql(self) -> str:
+        return f"{quoted(self.column)} IS NULL"
 
 
 class Positive(RowCheck):
@@ -44,26 +48,27 @@ class Positive(RowCheck):
 
     name = "positive"
 
-    def fails(self) -> Column:
-        return F.expr(f"{quoted(self.column)} <= 0")
+    def failure_sql(self) -> str:
+        return f"{quoted(self.column)} <= 0"
 
 
 class PositiveText(Positive):
     """The column's text, if it is a well-formed amount, is above zero when rounded to cents."""
 
-    def fails(self) -> Column:
-        return parse_text(self.column, "decimal") <= 0
+    def failure_sql(self) -> str:
+        return f"{parse_text_sql(self.column, 'decimal')} <= 0"
 
 
 @dataclass(frozen=True)
 class AcceptedValues(RowCheck):
-    """The column holds exactly one of `values`. Each distinct other value is one failure."""
+    """The column, as text, is exactly one of `values`. Each distinct other value is one failure."""
 
     values: tuple
     name = "accepted_values"
 
-    def fails(self) -> Column:
-        return ~F.col(quoted(self.column)).isin(*self.values)
+    def failure_sql(self) -> str:
+        listed = ", ".join(map(text_literal, self.values))
+        return f"CAST({quoted(self.column)} AS STRING) NOT IN ({listed})"
 
 
 @dataclass(frozen=True)
@@ -73,8 +78,9 @@ class WellFormed(RowCheck):
     kind: str
     name = "well_formed"
 
-    def fails(self) -> Column:
-        return F.isnotnull(quoted(self.column)) & F.isnull(parse_text(self.column, self.kind))
+    def failure_sql(self) -> str:
+        parsed = parse_text_sql(self.column, self.kind)
+        return f"{quoted(self.column)} IS NOT NULL AND {parsed} IS NULL"
 
 
 @dataclass(frozen=True)
@@ -84,9 +90,9 @@ class Castable(RowCheck):
     sql_type: str
     name = "castable"
 
-    def fails(self) -> Column:
+    def failure_sql(self) -> str:
         text = f"CAST({quoted(self.column)} AS STRING)"
-        return F.expr(f"{text} IS NOT NULL AND try_cast({text} AS {self.sql_type}) IS NULL")
+        return f"{text} IS NOT NULL AND try_cast({text} AS {self.sql_type}) IS NULL"
 
 
 @dataclass(frozen=True)
@@ -108,8 +114,8 @@ class Rule(RowCheck):
     def needs(self) -> tuple[str, ...]:
         return (self.column, *self.also_needs)
 
-    def fails(self) -> Column:
-        return F.expr(self.broken_when)
+    def failure_sql(self) -> str:
+        return self.broken_when
 
 
 class Unique(Check):
@@ -141,3 +147,8 @@ class TableRule(Check):
     @property
     def name(self) -> str:
         return self.rule_name
+
+
+def any_failure_sql(checks: Iterable[RowCheck]) -> str:
+    """A SQL predicate that is true for a row that fails any of the checks."""
+    return " OR ".join(f"({check.failure_sql()})" for check in checks) or "false"

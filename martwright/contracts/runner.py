@@ -7,7 +7,7 @@ from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.contracts.checks import (
@@ -17,8 +17,10 @@ from martwright.contracts.checks import (
     RowCheck,
     TableRule,
     Unique,
+    any_failure_sql,
 )
-from martwright.functions import instant, quoted
+from martwright.functions import instant, quoted, text_literal
+from martwright.operators.combine import union_by_name
 from martwright.session import small_frame
 from martwright.sources.tables import Mark, Table
 
@@ -97,8 +99,7 @@ def evaluate(tables: Tables, contract: Contract, by: Sequence[str] = ()) -> Data
     declared = [(table, check) for table, checks in contract.items() for check in checks]
 
     def of_kind(*kinds: type) -> str:
-        ids = [str(n) for n, (_, check) in enumerate(declared) if isinstance(check, kinds)]
-        return f"check_id IN ({', '.join(ids)})" if ids else "false"
+        return _among([n for n, (_, check) in enumerate(declared) if isinstance(check, kinds)])
 
     evidence, broken = [], []
     for table in contract:
@@ -106,7 +107,7 @@ def evaluate(tables: Tables, contract: Contract, by: Sequence[str] = ()) -> Data
         runnable = {n: c for n, c in checks.items() if _can_run(c, tables[table], tables)}
         broken += checks.keys() - runnable.keys()
         evidence += _evidence(tables[table], runnable, tables, by)
-        evidence.append(_roll_call(tables[table], list(checks), by))
+    evidence.append(_roll_call([tables[table] for table in contract], len(declared), by))
 
     is_failure = f"""CASE WHEN {of_kind(Unique)} THEN hits > 1
                           WHEN {of_kind(Relationship)} THEN hits > 0 AND NOT in_parent
@@ -123,22 +124,25 @@ def evaluate(tables: Tables, contract: Contract, by: Sequence[str] = ()) -> Data
             F.expr(f"sum(IF({is_failure}, hits, 0)) AS failing_rows"),
         )
     )
-    labels = small_frame(
-        counts.sparkSession,
-        [(n, table, c.column, c.name, n in broken) for n, (table, c) in enumerate(declared)],
-        "check_id int, table_name string, column_name string, check_name string, broken boolean",
+    labels = ", ".join(
+        f"array({', '.join(map(text_literal, (table, check.column, check.name)))})"
+        for table, check in declared
     )
-    return counts.join(labels, "check_id").selectExpr(
+    return counts.selectExpr("*", f"array({labels})[check_id] AS label").selectExpr(
         *by,
-        "table_name",
-        "column_name",
-        "check_name",
-        "IF(broken, 1, counted) AS failures",
+        "label[0] AS table_name",
+        "label[1] AS column_name",
+        "label[2] AS check_name",
+        f"IF({_among(broken)}, 1, counted) AS failures",
         "failing_rows",
-        "IF(broken OR counted > 0, 'fail', 'pass') AS status",
+        f"IF({_among(broken)} OR counted > 0, 'fail', 'pass') AS status",
     )
 
 
+def _among(check_ids: Sequence[int]) -> str:
+    return f"check_id IN ({', '.join(map(str, check_ids))})" if check_ids else "false"
+
+
 def _can_run(check: Check, rows: DataFrame, tables: Tables) -> bool:
     if isinstance(check, Relationship) and check.parent_key not in tables[check.parent].columns:
         return False
@@ -149,10 +153,13 @@ def _as_text(column: str) -> str:
     return f"CAST({quoted(column)} AS STRING)"
 
 
-def _roll_call(rows: DataFrame, ids: list[int], by: Sequence[str]) -> DataFrame:
+def _roll_call(tables: list[DataFrame], check_count: int, by: Sequence[str]) -> DataFrame:
     """Evidence of nothing for every check, so that checks without failures are reported too."""
-    groups = rows.select(*by).distinct() if by else rows.sparkSession.range(1, numPartitions=1)
-    each_check = f"explode(CAST(array({', '.join(map(str, ids))}) AS ARRAY<INT>))"
+    if by:
+        groups = union_by_name(rows.select(*by) for rows in dict.fromkeys(tables)).distinct()
+    else:
+        groups = tables[0].sparkSession.range(1, numPartitions=1)
+    each_check = f"explode(sequence(0, {check_count - 1}))"
     return groups.selectExpr(*by, each_check, "CAST(NULL AS STRING)", "0", "false")
 
 
@@ -184,15 +191,13 @@ def _failing_values(
     rows: DataFrame, checks: Mapping[int, RowCheck], by: Sequence[str]
 ) -> DataFrame:
     """Evidence of all row checks from one scan, whose filter lets Parquet skip clean row groups."""
-    verdicts: dict[str, Column] = {f"_fails{n}": check.fails() for n, check in checks.items()}
-    triples = ", ".join(
-        f"{n}, {_as_text(c.column) if isinstance(c, AcceptedValues) else 'NULL'}, _fails{n}"
+    entries = ", ".join(
+        f"{n}, {_as_text(c.column) if isinstance(c, AcceptedValues) else 'NULL'}, {c.failure_sql()}"
         for n, c in checks.items()
     )
     return (
-        rows.withColumns(verdicts)
-        .where(" OR ".join(verdicts))
-        .selectExpr(*by, f"stack({len(checks)}, {triples}) AS (_check, _value, _fails)")
+        rows.where(any_failure_sql(checks.values()))
+        .selectExpr(*by, f"stack({len(checks)}, {entries}) AS (_check, _value, _fails)")
         .where("_fails")
         .selectExpr(*by, "_check", "CAST(_value AS STRING)", "1", "false")
     )

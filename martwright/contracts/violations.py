@@ -1,8 +1,6 @@
 """The rows and values behind failed checks, for the producer of the data to fix."""
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +13,10 @@ from martwright.contracts.checks import (
     TableRule,
     Unique,
     WellFormed,
+    any_failure_sql,
 )
 from martwright.contracts.runner import Tables
-from martwright.functions import quoted
+from martwright.functions import quoted, text_literal
 from martwright.operators.skew import hot_keys, lookup_join
 
 
@@ -34,7 +33,7 @@ def flag_rows(
     flagged, verdicts = rows, {}
     for check in dict.fromkeys(check for checks in flags.values() for check in checks):
         if isinstance(check, RowCheck):
-            verdicts[check] = check.fails()
+            verdicts[check] = f"({check.failure_sql()})"
             continue
         keys, marker = [*by, check.column], f"_fails{len(verdicts)}"
         bad_keys = _bad_keys(rows, check, parents or {}, by)
@@ -44,12 +43,11 @@ def flag_rows(
             bad_keys.selectExpr(*map(quoted, keys), f"true AS {marker}"),
             hot=hot_keys(rows, keys),
         )
-        verdicts[check] = F.col(marker)
-    passes = F.lit(False)
-    return flagged.select(
+        verdicts[check] = marker
+    return flagged.selectExpr(
         *map(quoted, rows.columns),
         *[
-            F.coalesce(reduce(operator.or_, map(verdicts.get, checks), passes), passes).alias(name)
+            f"({' OR '.join(['false', *map(verdicts.get, checks)])}) IS TRUE AS {quoted(name)}"
             for name, checks in flags.items()
         ],
     )
@@ -82,17 +80,14 @@ def failing_rows(rows: DataFrame, check: Check, parents: Tables | None = None) -
 
 def list_failures(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """Each row once per check that it fails, with `check_name` and `column_name`, in one scan."""
-    verdicts = [check.fails() for check in checks]
-    failures = [
-        F.when(fails, F.array(F.lit(check.name), F.lit(check.column)))
-        for check, fails in zip(checks, verdicts)
-    ]
+    entries = ", ".join(
+        f"{text_literal(c.name)}, {text_literal(c.column)}, {c.failure_sql()}" for c in checks
+    )
     return (
-        rows.where(reduce(operator.or_, verdicts))
-        .withColumn("_failure", F.explode(F.array_compact(F.array(*failures))))
-        .selectExpr(
-            *map(quoted, rows.columns), "_failure[0] AS check_name", "_failure[1] AS column_name"
-        )
+        rows.where(any_failure_sql(checks))
+        .selectExpr("*", f"stack({len(checks)}, {entries}) AS (check_name, column_name, _fails)")
+        .where("_fails")
+        .drop("_fails")
     )
 
 

@@ -1,4 +1,4 @@
-"""Helpers for operators that take column names as arguments."""
+"""Putting column names and values that arrive as arguments into SQL expressions."""
 
 from collections.abc import Iterable, Sequence
 
@@ -18,6 +18,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(value: object) -> str:
+    """A value as a quoted SQL string."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def struct_of(names: Iterable[str]) -> Column:
     """The named columns as one struct, which compares field by field with nulls lowest."""
     return F.expr(f"struct({', '.join(map(quoted, names))})")

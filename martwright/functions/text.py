@@ -25,9 +25,14 @@ def parse_text(column: str, kind: str) -> Column:
     Surrounding spaces are ignored, a date drops its time of day, and an amount is rounded to
     cents with halves away from zero.
     """
+    return F.expr(parse_text_sql(column, kind))
+
+
+def parse_text_sql(column: str, kind: str) -> str:
+    """`parse_text` as a SQL expression."""
     pattern, sql_type = TEXT_FORMATS[kind]
     text = f"trim({quoted(column)})"
-    return F.expr(rf"IF({text} RLIKE r'\A{pattern}\z', try_cast({text} AS {sql_type}), NULL)")
+    return rf"IF({text} RLIKE r'\A{pattern}\z', try_cast({text} AS {sql_type}), NULL)"
 
 
 def parse_flag(column: str) -> Column:
