@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.contracts.checks import TableRule
 from martwright.contracts.runner import ContractViolation
 from martwright.functions import instant, micros_between
 
@@ -53,6 +54,15 @@ def freshness(
     )
 
 
+def fresh(loaded_at: str, checked_at: datetime, limits: Limits = Limits()) -> TableRule:
+    """Freshness as a check of a contract. It fails on the status 'error'."""
+
+    def too_old(rows: DataFrame) -> DataFrame:
+        return freshness(rows, loaded_at, checked_at, limits).where("status = 'error'")
+
+    return TableRule(loaded_at, "freshness", too_old)
+
+
 def enforce_freshness(grades: DataFrame, strict: bool = True) -> None:
     """Signal each `table_name` with the status 'error': by raising, or as a warning."""
     errors = grades.where("status = 'error'").select("table_name").distinct().collect()

@@ -19,8 +19,9 @@ def quoted(name: str) -> str:
 
 
 def text_literal(value: object) -> str:
-    """A value as a quoted SQL string."""
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A value as a quoted SQL string, in which Spark substitutes no `${...}` variable."""
+    escapes = {"\\": r"\\", "'": r"\'", "$": r"\u0024"}
+    return f"'{str(value).translate(str.maketrans(escapes))}'"
 
 
 def struct_of(names: Iterable[str]) -> Column:

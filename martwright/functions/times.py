@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 
 def instant(moment: datetime | None) -> Column:
     """A zoneless timestamp literal. `F.lit` would read the value in the machine's zone."""
+    return F.expr(instant_sql(moment))
+
+
+def instant_sql(moment: datetime | None) -> str:
+    """`instant` as a SQL expression."""
     if moment is None:
-        return F.expr("CAST(NULL AS TIMESTAMP_NTZ)")
+        return "CAST(NULL AS TIMESTAMP_NTZ)"
     if moment.tzinfo is not None:
         raise ValueError(f"Expected a time without zone, got {moment.isoformat()}")
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
+    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 
 def micros_between(start: str, end: str) -> Column:

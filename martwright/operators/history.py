@@ -10,11 +10,12 @@ A history has the source's columns and these:
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import as_list, instant, quoted, struct_of, version_id
 from martwright.functions.names import Names
+from martwright.functions.times import instant_sql
 from martwright.operators.dedup import latest_per_key
 from martwright.sources.tables import Mark, Table
 
@@ -38,56 +39,55 @@ def snapshot(
     - With `defer_future`, neither does one after `run_at`: it would block all real changes.
     - With `close_deleted`, a key that the source lacks is closed at `run_at`.
     - A key that returns opens at `updated_at`, or at `run_at` if that would overlap its past.
+    - A column that the source has gained or lost is null in the versions that lacked it.
     """
-    keys = as_list(keys)
-    changed_at = F.col(quoted(updated_at))
-    offered = latest_per_key(source, keys, updated_at).withColumn(
-        "_start", F.when(changed_at <= instant(run_at), changed_at) if defer_future else changed_at
+    keys, changed_at, now = as_list(keys), quoted(updated_at), instant_sql(run_at)
+    start = f"IF({changed_at} <= {now}, {changed_at}, NULL)" if defer_future else changed_at
+    offered = latest_per_key(source, keys, updated_at).selectExpr(
+        "*", f"{start} AS _start", "true AS _present"
     )
-    opened = F.struct(
-        *map(quoted, source.columns),
-        version_id(keys, "_start").alias("scd_id"),
-        changed_at.alias("scd_updated_at"),
-        F.expr("_start AS valid_from"),
-        instant(None).alias("valid_to"),
-        instant(run_at).alias("opened_by"),
-        instant(None).alias("closed_by"),
-        F.expr("true AS is_newest"),
-    )
-    first_versions = offered.where("_start IS NOT NULL").select(opened.alias("_new"))
+    opened = {
+        **{name: quoted(name) for name in source.columns},
+        "scd_id": "_id",
+        "scd_updated_at": changed_at,
+        "valid_from": "_start",
+        "valid_to": instant_sql(None),
+        "opened_by": now,
+        "closed_by": instant_sql(None),
+        "is_newest": "true",
+    }
     if history is None:
-        return first_versions.select("_new.*")
-
-    columns = first_versions.schema["_new"].dataType.names
-    newest = history.where("is_newest").select(*keys, struct_of(columns).alias("_old"))
-    compared = (
-        offered.withColumn("_present", F.lit(True))
-        .join(newest, keys, "full")
-        .withColumn("_run_at", instant(run_at))
-        .withColumn("_start", F.expr(_NEW_VERSION_START))
-        .withColumn("_end", F.expr(_OLD_VERSION_END if close_deleted else "_start"))
-    )
-    both = F.array(_carried_over(), F.when(F.expr("_start IS NOT NULL"), opened))
-    versions = compared.select(F.inline(both)).where("scd_id IS NOT NULL")
-    return versions.unionByName(history.where("NOT is_newest"))
-
-
-_NEW_VERSION_START = """
-    CASE WHEN _old IS NULL THEN _start
-         WHEN _old.valid_to IS NULL THEN IF(_start > _old.valid_from, _start, NULL)
-         ELSE IF(_start < _old.valid_to, _run_at, _start) END"""
-
-_OLD_VERSION_END = "IF(_present IS NULL, _run_at, _start)"
-
-
-def _carried_over() -> Column:
-    """A key's stored version after the run: closed if it ends now, otherwise as it was."""
-    return (
-        F.col("_old")
-        .withField("valid_to", F.expr("coalesce(_old.valid_to, _end)"))
-        .withField("closed_by", F.expr("coalesce(_old.closed_by, IF(_end IS NULL, NULL, _run_at))"))
-        .withField("is_newest", F.expr("_start IS NULL"))
+        return (
+            offered.where("_start IS NOT NULL")
+            .withColumn("_id", version_id(keys, "_start"))
+            .selectExpr(*[f"{value} AS {quoted(name)}" for name, value in opened.items()])
+        )
+
+    carried_over = {
+        **{name: f"_old.{quoted(name)}" for name in history.columns},
+        "valid_to": "coalesce(_old.valid_to, _end)",
+        "closed_by": f"coalesce(_old.closed_by, IF(_end IS NULL, NULL, {now}))",
+        "is_newest": "_start IS NULL",
+    }
+    new_start = f"""CASE WHEN _old IS NULL THEN _start
+                         WHEN _old.valid_to IS NULL THEN IF(_start > _old.valid_from, _start, NULL)
+                         ELSE IF(_start < _old.valid_to, {now}, _start) END"""
+    old_end = f"IF(_present, _start, {now})" if close_deleted else "_start"
+    newest = history.where("is_newest").select(*keys, struct_of(history.columns).alias("_old"))
+    versions = (
+        offered.join(newest, keys, "full")
+        .withColumn("_start", F.expr(new_start))
+        .withColumns({"_end": F.expr(old_end), "_id": version_id(keys, "_start")})
+        .selectExpr("*", "stack(2, false, true) AS _is_new")
+        .where("IF(_is_new, _start IS NOT NULL, _old IS NOT NULL)")
+        .selectExpr(
+            *[
+                f"IF(_is_new, {opened.get(c, 'NULL')}, {carried_over.get(c, 'NULL')}) AS {quoted(c)}"
+                for c in carried_over | opened
+            ]
+        )
     )
+    return versions.unionByName(history.where("NOT is_newest"), allowMissingColumns=True)
 
 
 def record_snapshot(

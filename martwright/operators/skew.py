@@ -21,7 +21,8 @@ HotKeys = Mapping[int, int]
 MAX_HOT_KEYS = 200
 SKETCH_SIZE = 1024
 SKETCH_SHARDS = 32
-PIECES_PER_TASK = 4
+# Pieces are hashed to tasks, so they must be much smaller than a task for the load to even out.
+PIECES_PER_TASK = 16
 SLICE_MICROS = 3_600_000_000
 
 

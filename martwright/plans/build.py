@@ -16,7 +16,6 @@ from martwright.contracts.freshness import freshness
 from martwright.contracts.sales import MODEL_CONTRACT, PRODUCT_MART_CONTRACT, SOURCE_CONTRACT
 from martwright.models.landing import latest_delivered, split_feed
 from martwright.models.marts import build_dim_products, build_fact_order_items
-from martwright.models.staging import stage_customers, stage_orders
 from martwright.operators.combine import union_labelled
 from martwright.operators.skew import hot_keys
 from martwright.plans import steps
@@ -84,11 +83,8 @@ def rebuild_changed(
 
 def read_models(warehouse: Namespace, delivery: Delivery) -> dict[str, DataFrame]:
     """The present rows of the staging views and of the models that are stored."""
-    return {
-        "stg_orders": stage_orders(delivery.orders),
-        "stg_customers": stage_customers(delivery.customers),
-        **{name: warehouse[name].read() for name in STORED_MODELS if warehouse[name].exists()},
-    }
+    stored = {name: warehouse[name].read() for name in STORED_MODELS if warehouse[name].exists()}
+    return delivery.staged | stored
 
 
 def store_marts(warehouse: Namespace, delivery: Delivery, models: Iterable[str] = MARTS) -> None:

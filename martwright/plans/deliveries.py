@@ -35,6 +35,13 @@ class Delivery:
     def tables(self) -> dict[str, DataFrame]:
         return {"raw_orders": self.orders, "raw_customers": self.customers}
 
+    @property
+    def staged(self) -> dict[str, DataFrame]:
+        return {
+            "stg_orders": stage_orders(self.orders),
+            "stg_customers": stage_customers(self.customers),
+        }
+
     @property
     def mark(self) -> Mark:
         return Mark.of_run(self.run_at)

@@ -1,16 +1,16 @@
 """The contract-gated run: no data is written unless the sources keep their contract."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.contracts import ContractViolation, Report, run_checks
-from martwright.contracts.sales import MODEL_CONTRACT, SOURCE_CONTRACT
+from martwright.contracts import Contract, ContractViolation, Report, run_checks
+from martwright.contracts.freshness import Limits, fresh
+from martwright.contracts.sales import MART_CONTRACT, MODEL_CONTRACT, SOURCE_CONTRACT
 from martwright.functions import total
-from martwright.models.staging import stage_customers, stage_orders
 from martwright.operators.combine import union_by_name
 from martwright.plans.deliveries import Archive, Delivery, load_delivery
 from martwright.session import run_together, small_frame
@@ -25,6 +25,19 @@ RUN_LOG_SCHEMA = """run_at timestamp_ntz, status string,
                     fact_rows bigint, fact_amount decimal(22,2)"""
 
 
+@dataclass(frozen=True)
+class Gate:
+    """What the sources must meet. Stale sources block only if `freshness` limits are given."""
+
+    contract: Contract = field(default_factory=lambda: SOURCE_CONTRACT)
+    freshness: Limits | None = None
+
+    def check(self, delivery: Delivery) -> Report:
+        timely = [fresh("updated_at", delivery.run_at, self.freshness)] if self.freshness else []
+        contract = {table: [*checks, *timely] for table, checks in self.contract.items()}
+        return run_checks(delivery.tables, contract)
+
+
 @dataclass(frozen=True)
 class RunOutcome:
     """What a run found. It has no `model_checks` if the source checks blocked it."""
@@ -59,6 +72,7 @@ def run_warehouse(
     target: str,
     run_at: datetime | None = None,
     *,
+    gate: Gate = Gate(),
     schema: str | None = None,
     full_refresh: bool = False,
 ) -> list[RunOutcome]:
@@ -76,7 +90,7 @@ def run_warehouse(
         deliveries = [Delivery(run_at, *map(sources.as_delivered, ("raw_orders", "raw_customers")))]
     status_codes = sources.read("order_status_codes")
     outcomes = [
-        run_gated(warehouse, delivery, status_codes, full_refresh=full_refresh)
+        run_gated(warehouse, delivery, status_codes, gate, full_refresh=full_refresh)
         for delivery in deliveries
         if not warehouse["run_log"].has(delivery.mark)
     ]
@@ -85,11 +99,16 @@ def run_warehouse(
 
 
 def run_gated(
-    warehouse: Namespace, delivery: Delivery, status_codes: DataFrame, *, full_refresh: bool = False
+    warehouse: Namespace,
+    delivery: Delivery,
+    status_codes: DataFrame,
+    gate: Gate = Gate(),
+    *,
+    full_refresh: bool = False,
 ) -> RunOutcome:
     """Check one delivery, load it if it passes, check the models, and log what happened."""
     spark = warehouse.spark
-    source_checks = run_checks(delivery.tables, SOURCE_CONTRACT)
+    source_checks = gate.check(delivery)
     if source_checks.failed:
         model_checks, sizes = None, _sizes(warehouse)
     else:
@@ -119,13 +138,8 @@ def read_run_log(warehouse: Namespace) -> DataFrame:
 
 
 def _check_models(warehouse: Namespace, delivery: Delivery) -> Report:
-    models = {
-        "stg_orders": stage_orders(delivery.orders),
-        "stg_customers": stage_customers(delivery.customers),
-        "dim_customers": warehouse["dim_customers"].read(),
-        "fact_orders": warehouse["fact_orders"].read(),
-    }
-    return run_checks(models, MODEL_CONTRACT)
+    marts = {name: warehouse[name].read() for name in MART_CONTRACT}
+    return run_checks(delivery.staged | marts, MODEL_CONTRACT)
 
 
 def _sizes(warehouse: Namespace) -> tuple:
