@@ -8,9 +8,8 @@ import logging
 from collections.abc import Mapping
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,12 +127,25 @@ def spend_quality(scores: DataFrame) -> dict[str, float | None]:
         "avg(abs(actual - predicted)) AS mean_absolute_error",
         "avg(abs(actual - mean)) AS baseline_absolute_error",
     )
-    quality = errors.first().asDict()
-    if quality["baseline_absolute_error"]:
-        vectors = pairs.select(array_to_vector(F.array("actual", "predicted")).alias("pair"))
-        matrix = Correlation.corr(vectors, "pair", "spearman").first()[0]
-        quality["spearman_correlation"] = float(matrix[0, 1])
-    return quality
+    return {**errors.first().asDict(), "spearman_correlation": _rank_correlation(pairs)}
+
+
+def _rank_correlation(pairs: DataFrame) -> float | None:
+    """Spearman's correlation of two columns of amounts, ranked in steps of 5%.
+
+    Spark ML ranks by sorting, which puts all customers who spent nothing in one task. A histogram
+    has no such problem, and its size depends only on the range of the amounts.
+    """
+    steps = [F.expr(f"ceil(20 * signum({c}) * ln(1 + abs({c}))) AS {c}") for c in pairs.columns]
+    cells = pairs.groupBy(*steps).count().toArrow().to_pandas()
+    ranks = []
+    for name in pairs.columns:
+        sizes = cells.groupby(name)["count"].sum()
+        if len(sizes) < 2:
+            return None
+        ranks.append(cells[name].map(sizes.cumsum() - sizes / 2))
+    covariance = np.cov(ranks, fweights=cells["count"])
+    return float(covariance[0, 1] / np.sqrt(covariance[0, 0] * covariance[1, 1]))
 
 
 def _store_quality(table: Table, quality: Mapping[str, float | None]) -> None:

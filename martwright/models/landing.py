@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.contracts.sales import LANDING_TYPES
-from martwright.functions import parse_text
 from martwright.functions.names import Names
+from martwright.functions.text import parse_text_sql
 from martwright.operators.dedup import latest_per_key
+from martwright.sources.schemas import AUDIT
 
 
 class Landed(NamedTuple):
@@ -25,18 +25,22 @@ def split_feed(rows: DataFrame, feed: str, required: Sequence[str] = ()) -> Land
     Typed rows keep `_ingest_timestamp` as their only audit column. Quarantined rows keep their
     text and source file, and gain a `reason` and their `malformed_columns`.
     """
-    checks = LANDING_TYPES[feed]
-    malformed = F.concat_ws(",", *[F.when(check.fails(), check.column) for check in checks])
+    parsed = {c.column: parse_text_sql(c.column, c.kind) for c in LANDING_TYPES[feed]}
+    values = ", ".join(f"{sql} AS {name}" for name, sql in parsed.items())
+    unreadable = [f"IF({c} IS NOT NULL AND _typed.{c} IS NULL, '{c}', NULL)" for c in parsed]
+    malformed = f"concat_ws(',', {', '.join(unreadable)})"
     missing = " ".join(f"WHEN {name} IS NULL THEN 'missing_{name}'" for name in required)
-    judged = rows.withColumn("malformed_columns", malformed).withColumn(
-        "reason", F.expr(f"CASE WHEN malformed_columns != '' THEN 'malformed_value' {missing} END")
+    # Filters cannot move below a generator, so each text is parsed once and not once per use.
+    judged = rows.selectExpr("*", f"stack(1, struct({values})) AS _typed").selectExpr(
+        "*",
+        f"{malformed} AS malformed_columns",
+        f"CASE WHEN {malformed} != '' THEN 'malformed_value' {missing} END AS reason",
     )
-    typed = (
-        judged.where("reason IS NULL")
-        .withColumns({check.column: parse_text(check.column, check.kind) for check in checks})
-        .drop("_source_file", "_batch_id", "ingest_date", "malformed_columns", "reason")
+    kept = [name for name in rows.columns if name not in AUDIT] + ["_ingest_timestamp"]
+    return Landed(
+        judged.where("reason IS NULL").select([f"_typed.{c}" if c in parsed else c for c in kept]),
+        judged.where("reason IS NOT NULL").drop("_typed"),
     )
-    return Landed(typed, judged.where("reason IS NOT NULL"))
 
 
 def latest_delivered(typed: DataFrame, keys: Names) -> DataFrame:

@@ -19,6 +19,7 @@ from martwright.functions.names import Names
 HotKeys = Mapping[int, int]
 
 MAX_HOT_KEYS = 200
+MIN_HOT_ROWS = 50
 SKETCH_SIZE = 1024
 SKETCH_SHARDS = 32
 # Pieces are hashed to tasks, so they must be much smaller than a task for the load to even out.
@@ -31,7 +32,7 @@ def _hash_of(columns: Sequence[str]) -> str:
 
 
 def hot_keys(rows: DataFrame, keys: Names) -> HotKeys:
-    """Find the keys, null included, whose rows would overload one shuffle task.
+    """Find the keys, null included, whose rows alone would fill half a shuffle task.
 
     This scans the key columns once and shuffles nothing but fixed-size frequency sketches.
     """
@@ -48,11 +49,11 @@ def hot_keys(rows: DataFrame, keys: Names) -> HotKeys:
         counts.update(dict(frequent))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     row_count = sum(size for _, size, _ in shards)
-    piece_rows = max(row_count / (tasks * PIECES_PER_TASK), 1)
+    hot_from = max(row_count / (2 * tasks), row_count / MAX_HOT_KEYS, MIN_HOT_ROWS)
     return {
-        key: math.ceil(count / piece_rows)
-        for key, count in counts.most_common(MAX_HOT_KEYS)
-        if count > max(piece_rows, row_count / MAX_HOT_KEYS)
+        key: math.ceil(count / row_count * tasks * PIECES_PER_TASK)
+        for key, count in counts.items()
+        if count > hot_from
     }
 
 

@@ -21,11 +21,15 @@ from martwright.sources.tables import Mark, Namespace
 
 @dataclass(frozen=True)
 class Delivery:
-    """The whole order and customer sources as the run at `run_at` sees them."""
+    """The whole order and customer sources as the run at `run_at` sees them.
+
+    `keys_checked` says that ids are known to be filled and unique, which saves deduplicating.
+    """
 
     run_at: datetime
     orders: DataFrame
     customers: DataFrame
+    keys_checked: bool = False
 
     @classmethod
     def of_sources(cls, sources: Sources, run_at: datetime) -> "Delivery":
@@ -81,13 +85,11 @@ def delivered_fact(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """One fact row per order of a delivery, or per order among `orders`, a part of it."""
-    return steps.fact_rows(
-        warehouse,
-        current_records(delivery.orders if orders is None else orders),
-        current_records(delivery.customers),
-        delivery.run_at,
-        hot_keys(delivery.orders, "customer_id") if hot is None else hot,
-    )
+    orders, customers = delivery.orders if orders is None else orders, delivery.customers
+    hot = hot_keys(orders, "customer_id") if hot is None else hot
+    if not delivery.keys_checked:
+        orders, customers = current_records(orders), current_records(customers)
+    return steps.fact_rows(warehouse, orders, customers, delivery.run_at, hot)
 
 
 def load_customers(warehouse: Namespace, delivery: Delivery) -> None:
@@ -96,13 +98,7 @@ def load_customers(warehouse: Namespace, delivery: Delivery) -> None:
     steps.replace_dimension(warehouse, delivery.mark)
 
 
-def load_delivery(
-    warehouse: Namespace,
-    delivery: Delivery,
-    *,
-    full_refresh: bool = False,
-    report_keys: bool = True,
-) -> None:
+def load_delivery(warehouse: Namespace, delivery: Delivery, *, full_refresh: bool = False) -> None:
     """One run: history, dimension, then the orders after the fact's high-water mark.
 
     `full_refresh` replaces the fact with all delivered orders instead, and keeps the history.
@@ -116,7 +112,7 @@ def load_delivery(
         lambda: hot_keys(delivery.orders, "customer_id"),
         lambda: load_customers(warehouse, delivery),
     ]
-    if report_keys:
+    if not delivery.keys_checked:
         preparations.append(
             lambda: steps.report_key_issues(warehouse, delivery.tables, delivery.run_at)
         )

@@ -112,10 +112,11 @@ def run_gated(
     if source_checks.failed:
         model_checks, sizes = None, _sizes(warehouse)
     else:
-        accepted = Delivery(delivery.run_at, *[conform(t, n) for n, t in delivery.tables.items()])
+        orders, customers = (conform(rows, name) for name, rows in delivery.tables.items())
+        accepted = Delivery(delivery.run_at, orders, customers, keys_checked=True)
         run_together(
             spark,
-            lambda: load_delivery(warehouse, accepted, full_refresh=full_refresh, report_keys=False),
+            lambda: load_delivery(warehouse, accepted, full_refresh=full_refresh),
             lambda: warehouse["order_status_codes"].replace(status_codes, mark=delivery.mark),
         )
         model_checks, sizes = run_together(

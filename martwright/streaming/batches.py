@@ -1,8 +1,9 @@
 """Running a stream into stored tables so that every batch takes effect exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.models.landing import split_feed
@@ -11,6 +12,8 @@ from martwright.sources.tables import Mark, Namespace
 
 BatchHandler = Callable[[DataFrame, Mark], None]
 
+LISTING_TASKS = 16
+
 
 def start_stream(
     rows: DataFrame,
@@ -20,20 +23,42 @@ def start_stream(
     *,
     every: str | None = None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hand each batch of `rows` to `handle`, with the mark to store beside what it writes.
 
     Progress is kept in the warehouse under `name`. After a stop Spark replays the unfinished
     batch, and each table that already holds its mark skips it. With `every`, such as '5 minutes',
     the stream keeps running; without, it ends once it has read what has landed so far.
+    `state_partitions` keeps a small aggregation from opening a store per shuffle partition.
     """
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(lambda batch, number: handle(batch, Mark(name, number)))
-        .start()
-    )
+    spark = rows.sparkSession
+    # By default Spark starts one task for every file of a batch just to look up its size.
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": LISTING_TASKS,
+        **({"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}),
+    }
+    with _settings_for_new_streams(spark, settings):
+        return (
+            rows.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .foreachBatch(lambda batch, number: handle(batch, Mark(name, number)))
+            .start()
+        )
+
+
+@contextmanager
+def _settings_for_new_streams(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they can be put back at once."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def with_quarantine(

@@ -17,6 +17,9 @@ from martwright.operators.combine import union_labelled
 from martwright.sources.tables import Mark, Namespace
 from martwright.streaming.batches import start_stream
 
+# Each batch brings the whole result and replaces the table, so a replayed batch needs no mark.
+WHOLE_STATE = {"output_mode": "complete", "state_partitions": 4}
+
 
 def start_contract_monitor(
     feed: DataFrame,
@@ -45,9 +48,7 @@ def start_contract_monitor(
     def store(batch: DataFrame, mark: Mark) -> None:
         warehouse["daily_violations"].replace(batch)
 
-    return start_stream(
-        counts, warehouse, "contract_monitor", store, every=every, output_mode="complete"
-    )
+    return start_stream(counts, warehouse, "contract_monitor", store, every=every, **WHOLE_STATE)
 
 
 def start_freshness_gaps(
@@ -82,6 +83,4 @@ def start_freshness_gaps(
         )
         warehouse["freshness_gaps"].replace(gaps)
 
-    return start_stream(
-        periods, warehouse, "freshness_gaps", store, every=every, output_mode="complete"
-    )
+    return start_stream(periods, warehouse, "freshness_gaps", store, every=every, **WHOLE_STATE)

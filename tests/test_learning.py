@@ -51,7 +51,10 @@ def test_spend_scores_beat_the_mean_and_ignore_the_future(warehouse, inputs, out
     assert_same_rows(stored.drop("predicted_amount").collect(), facts)
     scores = stored.toPandas()
     actual, predicted = scores.actual_amount.astype(float), scores.predicted_amount
-    assert actual.rank().corr(predicted.rank()) >= 0.5
+    correlation = actual.rank().corr(predicted.rank())
+    quality = dict(warehouse["spend_quality"].read().collect())
+    assert correlation >= 0.5
+    assert quality["spearman_correlation"] == pytest.approx(correlation, abs=0.005)
     assert (actual - predicted).abs().mean() < (actual - actual.mean()).abs().mean()
 
     sales, extracts = inputs

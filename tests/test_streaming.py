@@ -51,7 +51,7 @@ def arrivals():
             + [order("bad", total_amount="12,50")],
         ],
         "bronze_customers": [
-            [customer("hot", updated_at=day(n / 7)) for n in range(part, 90, 3)]
+            [customer("hot", updated_at=day(n / 70)) for n in range(part, 300, 3)]
             + [customer("tie", tier=tier), customer("bad", updated_at=None)]
             for part, tier in enumerate(["Gold", "Silver", "Bronze"])
         ],
