@@ -26,6 +26,7 @@ from martwright.sources.schemas import LANDING_TABLES, STATUS_CODES
 from martwright.sources.seeds import load_seed
 from martwright.sources.tables import MissingTableError, Namespace
 from martwright.streaming import customers, monitors, orders
+from martwright.streaming.batches import await_streams
 from martwright.streaming.csv_ingest import start_csv_ingest
 
 QUERY_MODULES = (
@@ -148,7 +149,7 @@ def _run(spark, args) -> None:
         schema=args.schema,
         full_refresh=args.full_refresh,
     )
-    print(*outcomes, sep="\n")
+    print(*outcomes or ["The warehouse already holds this run or a later one"], sep="\n")
     if unsuccessful := [outcome for outcome in outcomes if outcome.status != "passed"]:
         raise ContractViolation(f"{len(unsuccessful)} of {len(outcomes)} runs did not pass")
 
@@ -198,6 +199,16 @@ def _repair_keys(spark, args) -> None:
     warehouse.publish("fact_orders")
 
 
+def _compact(spark, args) -> None:
+    """Merge the small files of stored tables, and list the folders that they no longer need."""
+    warehouse = _target(spark, args)
+    for name in args.tables or warehouse.table_names():
+        warehouse.existing(name).compact()
+        for folder in warehouse[name].unused_folders():
+            print(folder)
+    warehouse.publish()
+
+
 def _stream(spark, args) -> None:
     """Keep a table current from the landing feeds."""
     start = STREAMS[args.name]
@@ -207,7 +218,7 @@ def _stream(spark, args) -> None:
 def _ingest(spark, args) -> None:
     """Append each new CSV drop of a table to its landing table."""
     landing = _target(spark, args)
-    start_csv_ingest(args.drops, args.table, landing, every=args.every).awaitTermination()
+    await_streams(start_csv_ingest(args.drops, args.table, landing, every=args.every))
 
 
 def _query(spark, args) -> None:
@@ -265,6 +276,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("first_day", type=date.fromisoformat)
     backfill.add_argument("last_day", type=date.fromisoformat)
     command(_repair_keys, "--target", "--schema")
+    command(_compact, "--target", "--schema").add_argument("tables", nargs="*", help="default: all")
 
     command(_ingest, "--drops", "--target", "--every").add_argument("table", choices=DROP_TABLES)
     command(_stream, "--source", "--target", "--every").add_argument("name", choices=STREAMS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martwright.contracts.checks import Check
 from martwright.contracts.runner import ContractViolation, evaluate
 from martwright.contracts.violations import flag_rows
+from martwright.functions import quoted
 
 log = logging.getLogger(__name__)
 
@@ -33,23 +34,14 @@ def compare_contracts(
         "IF(status = 'fail', table_name, NULL) AS failed_part",
         "concat(check_name, '(', column_name, ')') AS label",
     )
-    flags = {
-        flag: [check for check in checks if set(check.needs) <= set(rows.columns)]
-        for flag, checks in {"_fails_now": current, "_would_fail": added}.items()
-    }
-    newly_failing = (
-        flag_rows(rows, flags, by=[delivery])
-        .where("_would_fail AND NOT _fails_now")
-        .groupBy(delivery)
-        .agg(F.expr("count(*) AS new_rows"))
-    )
+    newly_failing = _newly_failing_rows(rows, current, added, delivery).groupBy(delivery).count()
     return (
         results.unionByName(newly_failing, allowMissingColumns=True)
         .groupBy(delivery)
         .agg(
             F.expr("count_if(failed_part != 'added') AS current_failed_checks"),
             F.expr("count_if(failed_part != 'dropped') AS proposed_failed_checks"),
-            F.expr("coalesce(sum(new_rows), 0) AS newly_failing_rows"),
+            F.expr("coalesce(sum(count), 0) AS newly_failing_rows"),
             F.expr("collect_list(IF(failed_part = 'added', label, NULL)) AS newly_failing_checks"),
         )
         .selectExpr(
@@ -61,6 +53,18 @@ def compare_contracts(
     )
 
 
+def _newly_failing_rows(
+    rows: DataFrame, current: Sequence[Check], added: Sequence[Check], delivery: str
+) -> DataFrame:
+    flags = {
+        flag: [check for check in checks if set(check.needs) <= set(rows.columns)]
+        for flag, checks in {"_fails_now": current, "_would_fail": added}.items()
+    }
+    needed = {delivery, *(name for checks in flags.values() for c in checks for name in c.needs)}
+    judged = flag_rows(rows.select(*map(quoted, sorted(needed))), flags, by=[delivery])
+    return judged.where("_would_fail AND NOT _fails_now")
+
+
 def enforce_change(verdicts: DataFrame, strict: bool = True) -> None:
     """Signal that a proposal blocks deliveries that pass today: by raising, or as a warning."""
     blocking = verdicts.where("verdict = 'newly_blocked'").select(F.explode("newly_failing_checks"))

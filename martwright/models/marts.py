@@ -90,7 +90,6 @@ def build_fact_orders(
         customers.selectExpr(*on, "customer_segment", "customer_tier"),
         dimension.selectExpr(*on, "customer_key"),
         hot=hot,
-        spread_by=["order_id", "updated_at"],
     )
     carried = [name for name in orders.columns if name not in FACT_ORDER_COLUMNS]
     return joined.withColumn("order_key", surrogate_key("order_id")).selectExpr(

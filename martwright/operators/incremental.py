@@ -72,19 +72,11 @@ def merge_into(
         return
     keys = as_list(keys)
     with staged(changes) as changes:
-        touched = _partitions_holding(table, changes.select(*keys))
+        touched = table.partitions_of(table.read().join(changes, keys, "left_semi"))
         merged = upsert(table.read(touched), changes, keys, resolve)
         table.replace_partitions(merged, touched, mark=mark)
 
 
-def _partitions_holding(table: Table, keys: DataFrame) -> list[str | None]:
-    if table.partition_by is None:
-        return [None]
-    matched = table.read().join(keys, keys.columns, "left_semi")
-    partitions = matched.select(F.col(table.partition_by).cast("string")).distinct()
-    return [partition for (partition,) in partitions.collect()]
-
-
 def load_incremental(
     table: Table,
     source: DataFrame,

@@ -67,10 +67,13 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows` to each lookup on equal keys, exactly as `rows.join(lookup, keys, how)` would.
 
-    Rows of a hot key are salted by a hash of `spread_by` (by default all columns), and only the
-    lookup rows of these keys are copied, once per salt. The salt comes from the row's content, so
-    a retried task sends each row where it went before. `rows` are shuffled once for all lookups,
-    and not at all if Spark finds the lookups small enough to broadcast.
+    Rows of a hot key are salted, and only the lookup rows of these keys are copied, once per salt.
+    `rows` are shuffled once for all lookups, and not at all if Spark finds the lookups small
+    enough to broadcast.
+
+    The salt is a hash of the row and of its input partition, so even exact copies are spread,
+    while a retried task sends each row where it went before. If some columns tell the rows apart,
+    name them in `spread_by`: later filters and projections can then still reach the scan.
 
     Pass `hot`, measured on the source table, when `rows` are costly to compute twice.
     """
@@ -83,7 +86,8 @@ def lookup_join(
         cases = " ".join(f"WHEN {key}L THEN {count}" for key, count in sorted(hot.items()))
         known = ", ".join(f"{key}L" for key in sorted(hot))
         pieces = f"IF({_hash_of(keys)} IN ({known}), CASE {_hash_of(keys)} {cases} END, 1)"
-        spread = _hash_of(as_list(spread_by or order))
+        anywhere = f"xxhash64({_hash_of(order)}, spark_partition_id())"
+        spread = _hash_of(as_list(spread_by)) if spread_by else anywhere
         rows = rows.selectExpr("*", f"CAST(pmod({spread}, {pieces}) AS INT) AS _salt")
         salts = f"explode(sequence(0, {pieces} - 1)) AS _salt"
         lookups = tuple(lookup.selectExpr("*", salts) for lookup in lookups)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.contracts import Contract, ContractViolation, Report, run_checks
+from martwright.contracts import Contract, ContractViolation, NotNull, Report, Unique, run_checks
 from martwright.contracts.freshness import Limits, fresh
 from martwright.contracts.sales import MART_CONTRACT, MODEL_CONTRACT, SOURCE_CONTRACT
 from martwright.functions import total
@@ -15,6 +15,7 @@ from martwright.operators.combine import union_by_name
 from martwright.plans.deliveries import Archive, Delivery, load_delivery
 from martwright.session import run_together, small_frame
 from martwright.sources.declared import Sources, conform
+from martwright.sources.schemas import key_of
 from martwright.sources.tables import Namespace
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,15 @@ class Gate:
         contract = {table: [*checks, *timely] for table, checks in self.contract.items()}
         return run_checks(delivery.tables, contract)
 
+    def admit(self, delivery: Delivery) -> Delivery:
+        """A delivery that has passed, in the declared schemas and with what is now known of it."""
+        keys_checked = all(
+            {NotNull(key_of(table)), Unique(key_of(table))} <= set(self.contract.get(table, ()))
+            for table in delivery.tables
+        )
+        orders, customers = (conform(rows, table) for table, rows in delivery.tables.items())
+        return Delivery(delivery.run_at, orders, customers, keys_checked)
+
 
 @dataclass(frozen=True)
 class RunOutcome:
@@ -112,8 +122,7 @@ def run_gated(
     if source_checks.failed:
         model_checks, sizes = None, _sizes(warehouse)
     else:
-        orders, customers = (conform(rows, name) for name, rows in delivery.tables.items())
-        accepted = Delivery(delivery.run_at, orders, customers, keys_checked=True)
+        accepted = gate.admit(delivery)
         run_together(
             spark,
             lambda: load_delivery(warehouse, accepted, full_refresh=full_refresh),

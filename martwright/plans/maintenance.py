@@ -1,6 +1,5 @@
 """Finding and mending what a load by high-water mark leaves behind."""
 
-from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from martwright.models.marts import FACT_ORDER_COLUMNS
 from martwright.models.staging import stage_orders
 from martwright.operators.dedup import current_records
 from martwright.operators.incremental import merge_into, reconcile
-from martwright.operators.skew import lookup_join
+from martwright.operators.skew import hot_keys, lookup_join
 from martwright.plans import steps
 from martwright.plans.deliveries import Delivery, delivered_fact
 from martwright.sources.tables import Mark, Namespace, Table
@@ -37,9 +36,15 @@ def backfill_orders(
     Use a delivery that has been loaded. A newer one would raise the high-water mark past changes
     outside the range, and the next run would skip them.
     """
-    fact = warehouse["fact_orders"]
-    reloaded = delivered_fact(warehouse, replace(delivery, run_at=written_at))
-    merge_into(fact, reloaded.where(F.col("order_date").between(first_day, last_day)), "order_id")
+    in_range = F.col("order_date").between(first_day, last_day)
+    reloaded = steps.fact_rows(
+        warehouse,
+        current_records(delivery.orders).where(in_range),
+        current_records(delivery.customers),
+        written_at,
+        hot_keys(delivery.orders.where(in_range), "customer_id"),
+    )
+    merge_into(warehouse.existing("fact_orders"), reloaded, "order_id")
 
 
 def repair_customer_keys(warehouse: Namespace) -> DataFrame:
@@ -51,11 +56,20 @@ def repair_customer_keys(warehouse: Namespace) -> DataFrame:
     fact = warehouse["fact_orders"]
     stored = fact.read()
     keys = warehouse["dim_customers"].read().selectExpr("customer_id", "customer_key AS found_key")
-    looked_up = lookup_join(stored, "customer_id", keys, spread_by="order_id")
-    repaired = looked_up.where("customer_key IS NULL AND found_key IS NOT NULL")
-    merge_into(
-        fact, repaired.withColumn("customer_key", F.col("found_key")).drop("found_key"), "order_id"
-    )
+    hot = hot_keys(stored, "customer_id")
+
+    def look_up(orders: DataFrame) -> DataFrame:
+        return lookup_join(orders, "customer_id", keys, hot=hot, spread_by="order_id")
+
+    looked_up = look_up(stored)
+    months = fact.partitions_of(looked_up.where("customer_key IS NULL AND found_key IS NOT NULL"))
+    if months:
+        affected = fact.read(months)
+        keyed = look_up(affected.where("customer_key IS NULL").drop("customer_key"))
+        mended = affected.where("customer_key IS NOT NULL").unionByName(
+            keyed.withColumnRenamed("found_key", "customer_key")
+        )
+        fact.replace_partitions(mended, months)
     return looked_up.where("customer_key IS NULL OR found_key IS NULL").selectExpr(
         "order_id",
         "customer_id",

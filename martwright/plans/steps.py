@@ -13,7 +13,7 @@ from martwright.operators.combine import union_labelled
 from martwright.operators.dedup import key_issues
 from martwright.operators.history import record_snapshot
 from martwright.operators.skew import HotKeys
-from martwright.sources.tables import Mark, MissingTableError, Namespace
+from martwright.sources.tables import Mark, Namespace
 
 # The fact is partitioned by month, so that a merge rewrites only the months that it touches.
 FACT_PARTITION = "order_month"
@@ -29,9 +29,7 @@ def snapshot_customers(
 
 def replace_dimension(warehouse: Namespace, mark: Mark | None = None) -> None:
     """Rebuild `dim_customers` from the stored history."""
-    history, dimension = warehouse["snap_customers"], warehouse["dim_customers"]
-    if not history.exists():
-        raise MissingTableError(f"Snapshot the customers first: {history.path} does not exist")
+    history, dimension = warehouse.existing("snap_customers"), warehouse["dim_customers"]
     if not dimension.has(mark):
         dimension.replace(build_dim_customers(history.read()), mark=mark)
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions import lower_case, quoted
+from martwright.functions import lower_case, quoted, text_literal
 from martwright.session import small_frame
 from martwright.sources.declared import KEEP_LATE_FILES
 from martwright.sources.files import Folder
@@ -103,26 +103,21 @@ def split_records(files: DataFrame) -> DataFrame:
     without records keeps one row, in which only `header` is filled.
     """
     records = f"regexp_extract_all({TEXT_WITHOUT_BOM}, r'{RECORD}', 0)"
+    # `stack` keeps later filters from being pushed below the split, which would repeat it.
     return (
         with_header(files)
         .withColumn("record", F.expr(f"explode_outer(filter({records}, (r, n) -> n > 0))"))
         .drop("csv_text")
-        .withColumn("fields", _split_fields("record"))
+        .withColumn("fields", F.stack(F.lit(1), _split_fields("record")))
         .withColumn("is_accepted", F.expr("array_size(fields) = array_size(header)"))
     )
 
 
 def accepted_rows(records: DataFrame, columns: Sequence[str], *carry: str) -> DataFrame:
     """The accepted records as text columns. An empty field, or one its file lacks, is null."""
-    fields = F.col("fields")
-    by_name = [
-        F.get(fields, (F.array_position("header", name) - 1).cast("int")).alias(name)
-        for name in columns
-    ]
-    return (
-        records.where("is_accepted")
-        .select(*carry, *by_name)
-        .selectExpr(*carry, *[f"nullif({quoted(c)}, '') AS {quoted(c)}" for c in columns])
+    field = "nullif(get(fields, int(array_position(header, {})) - 1), '') AS {}"
+    return records.where("is_accepted").selectExpr(
+        *carry, *[field.format(text_literal(name), quoted(name)) for name in columns]
     )
 
 

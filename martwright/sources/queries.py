@@ -12,7 +12,7 @@ from martwright.sources.schemas import RAW_TABLES, SCHEMAS, key_of
 from martwright.sources.tables import Namespace
 
 
-def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in every declared source, to confirm a load at a glance."""
     return row_counts(Sources(spark, data_dir).read_all(*SCHEMAS))
 

@@ -12,6 +12,7 @@ time, and no write removes a file.
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
@@ -20,9 +21,9 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
-from martwright.functions import quoted
+from martwright.functions import quoted, text_literal
 from martwright.sources.files import Folder
 from martwright.sources.scratch import scratch_path
 
@@ -122,6 +123,19 @@ class Table:
         kept = [folder for folder in base.folders if _partition_of(folder) not in dropped]
         self._write(rows, base, kept, base.partition_by, mark)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that several writes have added to, so that they have few files."""
+        writes = Counter(map(_partition_of, self._latest().folders))
+        if scattered := [partition for partition, count in writes.items() if count > 1]:
+            self.replace_partitions(self.read(scattered).hint("rebalance"), scattered)
+
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """The partitions in which some rows of this table lie."""
+        if self.partition_by is None:
+            return [None]
+        values = rows.selectExpr(f"CAST({quoted(self.partition_by)} AS STRING)").distinct()
+        return [value for (value,) in values.collect()]
+
     def changed_partitions(self) -> set[str | None]:
         """The partitions that the last write dropped or added to."""
         latest = self._latest()
@@ -148,7 +162,7 @@ class Table:
         writes = {folder.partition("/")[0] for folder in version.folders}
         whole = len(writes) == 1 and version.folders == self._parts(*writes, version.partition_by)
         files = writes.pop() if whole else "{" + ",".join(version.folders) + "}"
-        source = f"parquet.{quoted(f'{data}/{files}')} WITH ('basePath' = {json.dumps(data)})"
+        source = f"parquet.{quoted(f'{data}/{files}')} WITH ('basePath' = {text_literal(data)})"
         return f"SELECT {columns} FROM {source}"
 
     def _write(
@@ -165,11 +179,11 @@ class Table:
         if kept:
             self._require_stored_columns(schema, base)
         write = f"_write={uuid4().hex}"
-        if partition_by:
-            # Rebalancing splits a hot partition over many tasks and joins the small ones.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        else:
-            writer = rows.write
+        if partition_by and schema[partition_by].dataType != BooleanType():
+            # Otherwise every task would write a small file to every partition. Rebalancing also
+            # splits a hot partition over many tasks. Two partitions are not worth the shuffle.
+            rows = rows.hint("rebalance", partition_by)
+        writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
         writer.parquet(f"{self.path}/data/{write}")
 
         marks = {**base.marks, mark.writer: mark.position} if mark else base.marks
@@ -226,6 +240,12 @@ class Namespace:
             self._tables[name] = Table(self.spark, f"{self.root}/{name}")
         return self._tables[name]
 
+    def existing(self, name: str) -> Table:
+        """A table that must have been written before."""
+        if not self[name].exists():
+            raise MissingTableError(f"Build {name} first: it does not exist in {self.root}")
+        return self[name]
+
     def table_names(self) -> list[str]:
         return [name for name in self._folder.names() if self[name].exists()]
 
@@ -233,7 +253,7 @@ class Namespace:
         """Create the folder and the catalog schema where they are missing."""
         self._folder.create()
         if self.schema:
-            location = json.dumps(self._folder.qualified_path())
+            location = text_literal(self._folder.qualified_path())
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {location}")
 
     def publish(self, *names: str) -> None:

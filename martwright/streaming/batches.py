@@ -4,10 +4,11 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martwright.models.landing import split_feed
 from martwright.session import run_together
+from martwright.sources.files import Folder
 from martwright.sources.tables import Mark, Namespace
 
 BatchHandler = Callable[[DataFrame, Mark], None]
@@ -16,36 +17,53 @@ LISTING_TASKS = 16
 
 
 def start_stream(
-    rows: DataFrame,
+    writer: DataStreamWriter,
     warehouse: Namespace,
     name: str,
-    handle: BatchHandler,
-    *,
     every: str | None = None,
-    output_mode: str = "append",
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Hand each batch of `rows` to `handle`, with the mark to store beside what it writes.
+    """Start a stream, or resume it from the progress that the warehouse keeps under `name`.
 
-    Progress is kept in the warehouse under `name`. After a stop Spark replays the unfinished
-    batch, and each table that already holds its mark skips it. With `every`, such as '5 minutes',
-    the stream keeps running; without, it ends once it has read what has landed so far.
-    `state_partitions` keeps a small aggregation from opening a store per shuffle partition.
+    With `every`, such as '5 minutes', it keeps running; without, it ends once it has read what has
+    landed so far. `state_partitions` keeps a small aggregation from opening thousands of stores.
     """
-    spark = rows.sparkSession
     # By default Spark starts one task for every file of a batch just to look up its size.
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": LISTING_TASKS,
-        **({"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}),
-    }
-    with _settings_for_new_streams(spark, settings):
-        return (
-            rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(lambda batch, number: handle(batch, Mark(name, number)))
-            .start()
-        )
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": LISTING_TASKS}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = state_partitions
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with _settings_for_new_streams(warehouse.spark, settings):
+        return writer.trigger(**trigger).start(checkpointLocation=_progress(warehouse, name).path)
+
+
+def start_batches(
+    rows: DataFrame, warehouse: Namespace, name: str, handle: BatchHandler, every: str | None = None
+) -> StreamingQuery:
+    """Hand each batch of `rows` to `handle`, with the mark to store beside what it writes.
+
+    After a stop Spark replays the unfinished batch, and each table that holds its mark skips it.
+    """
+    has_written = any(warehouse[table].has(Mark(name, 0)) for table in warehouse.table_names())
+    if has_written and not _progress(warehouse, name).exists():
+        # Batch numbers would start again, and the tables would take new batches for old ones.
+        raise RuntimeError(f"The progress of the stream {name} is gone; start it on a new warehouse")
+    writer = rows.writeStream.foreachBatch(lambda batch, number: handle(batch, Mark(name, number)))
+    return start_stream(writer, warehouse, name, every)
+
+
+def await_streams(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([stream.awaitTermination(1) for stream in streams]):
+            continue
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
+def _progress(warehouse: Namespace, name: str) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.root}/_streams/{name}")
 
 
 @contextmanager

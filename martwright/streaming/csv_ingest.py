@@ -3,50 +3,52 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.session import run_together
 from martwright.sources import csv_files
 from martwright.sources.schemas import SCHEMAS
-from martwright.sources.tables import Mark, Namespace
+from martwright.sources.tables import Namespace
 from martwright.streaming.batches import start_stream
 
 
 def start_csv_ingest(
     folder: str,
     table: str,
-    warehouse: Namespace,
+    landing: Namespace,
     *,
     delivery_log: DataFrame | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
-) -> StreamingQuery:
-    """Append the drops of a table, such as 'customers', to its all-string landing table.
+) -> list[StreamingQuery]:
+    """Append the drops of a table, such as 'customers', to its all-string landing feed.
 
-    Rows go to `bronze_<table>`, partitioned by `ingest_date`, and records with a wrong number of
-    fields to `bronze_<table>_rejects`. A file's time of landing is its `landed_at` in the
-    `delivery_log`, which has one row per `file_path`, or else its modification time in UTC.
+    Rows go to `bronze_<table>.parquet`, partitioned by `ingest_date`, and records with a wrong
+    number of fields to `bronze_<table>_rejects.parquet`; one stream for each is returned. Both use
+    Spark's file sink, so `Sources` can read the feed, and other streams can follow it.
+
+    A file's time of landing is its `landed_at` in the `delivery_log`, which has one row per
+    `file_path`, or else its modification time in UTC.
     """
+    files = csv_files.stream_drops(landing.spark, folder, table, files_per_batch)
+    records = csv_files.split_records(files)
     columns = list(SCHEMAS[f"raw_{table}"])
-    landing, rejects = warehouse[f"bronze_{table}"], warehouse[f"bronze_{table}_rejects"]
-
-    def land(files: DataFrame, mark: Mark) -> None:
-        if delivery_log is not None:
-            logged = delivery_log.selectExpr("file_path", "landed_at AS logged_at")
-            files = files.join(logged, "file_path", "left").selectExpr(
-                "file_path", "coalesce(logged_at, landed_at) AS landed_at", "csv_text"
-            )
-        records = csv_files.split_records(files)
-        rows = csv_files.accepted_rows(records, columns, "file_path", "landed_at").selectExpr(
-            *columns,
-            "landed_at AS _ingest_timestamp",
-            "file_path AS _source_file",
-            "md5(file_path) AS _batch_id",
-            "string(date(landed_at)) AS ingest_date",
+    rows = csv_files.accepted_rows(records, columns, "file_path", "landed_at")
+    if delivery_log is not None:
+        logged = delivery_log.selectExpr("file_path", "landed_at AS logged_at")
+        rows = rows.join(logged, "file_path", "left").selectExpr(
+            *columns, "file_path", "coalesce(logged_at, landed_at) AS landed_at"
         )
-        run_together(
-            files.sparkSession,
-            lambda: landing.append(rows, partition_by="ingest_date", mark=mark),
-            lambda: rejects.append(csv_files.rejected_records(records), mark=mark),
-        )
-
-    drops = csv_files.stream_drops(warehouse.spark, folder, table, files_per_batch)
-    return start_stream(drops, warehouse, f"csv_ingest_{table}", land, every=every)
+    feed = rows.selectExpr(
+        *columns,
+        "landed_at AS _ingest_timestamp",
+        "file_path AS _source_file",
+        "md5(file_path) AS _batch_id",
+        "string(date(landed_at)) AS ingest_date",
+    )
+    writers = {
+        f"bronze_{table}": feed.writeStream.partitionBy("ingest_date"),
+        f"bronze_{table}_rejects": csv_files.rejected_records(records).writeStream,
+    }
+    streams = []
+    for name, writer in writers.items():
+        to_files = writer.format("parquet").option("path", f"{landing.root}/{name}.parquet")
+        streams.append(start_stream(to_files, landing, name, every))
+    return streams

@@ -9,7 +9,7 @@ from martwright.operators.dedup import latest_per_key
 from martwright.operators.incremental import merge_into
 from martwright.operators.skew import hot_keys, lookup_join, with_next
 from martwright.sources.tables import Mark, Namespace, Table
-from martwright.streaming.batches import start_stream, with_quarantine
+from martwright.streaming.batches import start_batches, with_quarantine
 
 VERSION_KEY = ["customer_id", "updated_at"]
 
@@ -30,7 +30,7 @@ def start_customer_history(
         merge_into(history, changes, VERSION_KEY, partition_by="end_month", mark=mark)
 
     handle = with_quarantine(warehouse, "bronze_customers", VERSION_KEY, merge)
-    return start_stream(feed, warehouse, "customer_history", handle, every=every)
+    return start_batches(feed, warehouse, "customer_history", handle, every)
 
 
 def _changed_versions(history: Table, arrived: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Both are streaming aggregations whose state has about one row per day, however much data lands.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +12,26 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.contracts import RowCheck
 from martwright.contracts.freshness import Limits
 from martwright.contracts.sales import LANDED_ORDER_CHECKS
-from martwright.functions import epoch_micros, micros_between
+from martwright.functions import epoch_micros, micros_between, text_literal
 from martwright.operators.combine import union_labelled
-from martwright.sources.tables import Mark, Namespace
+from martwright.sources.tables import Namespace
 from martwright.streaming.batches import start_stream
 
-# Each batch brings the whole result and replaces the table, so a replayed batch needs no mark.
-WHOLE_STATE = {"output_mode": "complete", "state_partitions": 4}
+STATE_PARTITIONS = 4
+
+
+def _keep_table(
+    warehouse: Namespace,
+    name: str,
+    state: DataFrame,
+    present: Callable[[DataFrame], DataFrame],
+    every: str | None,
+) -> StreamingQuery:
+    """Replace a table with `present(state)` after each batch, which is harmless to repeat."""
+    writer = state.writeStream.outputMode("complete").foreachBatch(
+        lambda whole_state, _: warehouse[name].replace(present(whole_state))
+    )
+    return start_stream(writer, warehouse, name, every, STATE_PARTITIONS)
 
 
 def start_contract_monitor(
@@ -32,23 +45,18 @@ def start_contract_monitor(
         F.expr("count(*) AS row_count"),
         *[F.count_if(check.fails()).alias(f"fails{n}") for n, check in enumerate(checks)],
     )
-    results = [
-        F.struct(
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.name).alias("check_name"),
-            "row_count",
-            F.expr(f"fails{n} AS failing_rows"),
-        )
+    entries = ", ".join(
+        f"{text_literal(check.column)}, {text_literal(check.name)}, row_count, fails{n}"
         for n, check in enumerate(checks)
-    ]
-    counts = per_day.select("ingest_day", F.inline(F.array(*results))).withColumn(
-        "status", F.expr("IF(failing_rows = 0, 'pass', 'fail')")
     )
 
-    def store(batch: DataFrame, mark: Mark) -> None:
-        warehouse["daily_violations"].replace(batch)
+    def per_check(days: DataFrame) -> DataFrame:
+        return days.selectExpr(
+            "ingest_day",
+            f"stack({len(checks)}, {entries}) AS (column_name, check_name, row_count, failing_rows)",
+        ).withColumn("status", F.expr("IF(failing_rows = 0, 'pass', 'fail')"))
 
-    return start_stream(counts, warehouse, "contract_monitor", store, every=every, **WHOLE_STATE)
+    return _keep_table(warehouse, "daily_violations", per_day, per_check, every)
 
 
 def start_freshness_gaps(
@@ -69,10 +77,10 @@ def start_freshness_gaps(
         F.expr("min(_ingest_timestamp) AS first_load"), F.expr("max(_ingest_timestamp) AS last_load")
     )
 
-    def store(batch: DataFrame, mark: Mark) -> None:
+    def gaps(known: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("table_name").orderBy("period")
-        gaps = (
-            batch.select(
+        return (
+            known.select(
                 "table_name",
                 F.lag("last_load").over(in_order).alias("gap_start"),
                 F.col("first_load").alias("gap_end"),
@@ -81,6 +89,5 @@ def start_freshness_gaps(
             .where(f"gap_micros > {limits.warn_micros}")
             .withColumn("status", limits.grade("gap_micros"))
         )
-        warehouse["freshness_gaps"].replace(gaps)
 
-    return start_stream(periods, warehouse, "freshness_gaps", store, every=every, **WHOLE_STATE)
+    return _keep_table(warehouse, "freshness_gaps", periods, gaps, every)

@@ -15,7 +15,7 @@ from martwright.operators.skew import hot_keys, lookup_join
 from martwright.plans.steps import FACT_PARTITION, with_order_month
 from martwright.sources.schemas import ORDER_STATUSES, ORDERS
 from martwright.sources.tables import Mark, Namespace, Table
-from martwright.streaming.batches import start_stream, with_quarantine
+from martwright.streaming.batches import start_batches, with_quarantine
 
 # How `latest_delivered` ranks rival versions, under the names that the fact gives the columns.
 _STAGED_NAMES = {"channel": "order_channel", "total_amount": "order_amount"}
@@ -57,7 +57,7 @@ def start_fact_merge(
         )
 
     handle = with_quarantine(warehouse, "bronze_orders", ["order_id"], merge)
-    return start_stream(feed, warehouse, "fact_merge", handle, every=every)
+    return start_batches(feed, warehouse, "fact_merge", handle, every)
 
 
 def start_daily_revenue(
@@ -87,7 +87,7 @@ def start_daily_revenue(
             days = days.unionByName(totals.read().where(~is_stale))
         totals.replace(days, mark=mark)
 
-    return start_stream(feed, warehouse, "daily_revenue", update, every=every)
+    return start_batches(feed, warehouse, "daily_revenue", update, every)
 
 
 def _revenue_per_day(orders: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def start_milestones(
             mark=mark,
         )
 
-    return start_stream(sightings, warehouse, "milestones", merge, every=every)
+    return start_batches(sightings, warehouse, "milestones", merge, every)
 
 
 def _earliest_milestones(sightings: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def start_replay_dedup(
             table.append(batch.subtract(_same_batches(table, batch)), mark=mark)
 
     rows = feed.select("_batch_id", *ORDERS)
-    return start_stream(rows, warehouse, "replay_dedup", append_unseen, every=every)
+    return start_batches(rows, warehouse, "replay_dedup", append_unseen, every)
 
 
 def _same_batches(table: Table, batch: DataFrame) -> DataFrame:

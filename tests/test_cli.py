@@ -56,5 +56,5 @@ def test_broken_contracts_and_missing_sources_set_the_exit_status(tmp_path, caps
 
 
 def test_a_ready_made_job_can_be_stored(warehouse):
-    assert run(f"query source_row_counts --source {data_dir('sf0.001')} --target {warehouse.root}") == 0
-    assert warehouse["source_row_counts"].read().count() == 10
+    assert run(f"query load_row_counts --source {data_dir('sf0.001')} --target {warehouse.root}") == 0
+    assert warehouse["load_row_counts"].read().count() == 10

@@ -54,7 +54,7 @@ def test_key_collisions_expose_an_ambiguous_separator(spark):
 def skewed(spark):
     """A third of the rows share one key, and another third have none."""
     key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 500) END AS key"
-    return spark.range(6000).selectExpr("id", key)
+    return spark.range(6000, numPartitions=40).selectExpr("id", key)
 
 
 @pytest.fixture
@@ -76,10 +76,11 @@ def test_lookup_join_equals_a_plain_join(skewed, lookup, without_broadcasts, how
     assert_same_rows(joined.collect(), plain.collect())
 
 
-def test_lookup_join_spreads_hot_keys_over_tasks(spark, skewed, lookup, without_broadcasts):
+@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["distinct rows", "exact copies"])
+def test_lookup_join_spreads_hot_keys_over_tasks(spark, skewed, lookup, without_broadcasts, columns):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        joined = lookup_join(skewed, "key", lookup.where("found != 2"))
+        joined = lookup_join(skewed.select(columns), "key", lookup.where("found != 2"))
         sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("found")).collect()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")

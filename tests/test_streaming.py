@@ -11,7 +11,8 @@ import pytest
 from martwright.cli import STREAMS
 from martwright.plain_sql import plain_sql
 from martwright.sources.declared import Sources
-from martwright.sources.tables import Namespace
+from martwright.sources.tables import Mark, Namespace
+from martwright.streaming.batches import await_streams
 from martwright.streaming.csv_ingest import start_csv_ingest
 from tests.support import (
     assert_same_rows,
@@ -66,10 +67,10 @@ def arrivals():
 
 def forget_last_commit(warehouse):
     """Leave the stream as if it had died after writing its tables, so the batch is replayed."""
-    (commits,) = Path(warehouse.root).glob("_streams/*/commits")
-    last = max(int(file.name) for file in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
+    for commits in Path(warehouse.root).glob("_streams/*/commits"):
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("name", KEPT)
@@ -96,7 +97,7 @@ def test_arrival_order_and_restarts_do_not_matter(spark, arrivals, warehouse, tm
         ]
 
 
-def test_each_csv_file_lands_once_however_old_it_is(warehouse, tmp_path):
+def test_each_csv_file_lands_once_however_old_it_is(spark, warehouse, tmp_path):
     drops = tmp_path / "drops"
     (drops / "customers").mkdir(parents=True)
     files = [
@@ -107,14 +108,34 @@ def test_each_csv_file_lands_once_however_old_it_is(warehouse, tmp_path):
     for number, (path, text, at) in enumerate(files):
         (drops / path).write_text(text)
         os.utime(drops / path, (0, at.replace(tzinfo=UTC).timestamp()))
-        start_csv_ingest(str(drops), "customers", warehouse).awaitTermination()
+        await_streams(start_csv_ingest(str(drops), "customers", warehouse))
         if number == 0:
             forget_last_commit(warehouse)
 
-    landing = warehouse["bronze_customers"]
-    assert landing.partition_by == "ingest_date"
-    assert rows_of(landing.read(), "customer_id", "tier") == [("c1", "Gold"), ("c2", None)]
-    assert rows_of(landing.read(), "_source_file", "_batch_id", "_ingest_timestamp", "ingest_date") == [
-        (path, hashlib.md5(path.encode()).hexdigest(), at, str(at.date())) for path, _, at in files[:2]
+    sources = Sources(spark, warehouse.root)
+    feed = sources.read("bronze_customers")
+    assert all("/ingest_date=" in file for file in feed.inputFiles())
+    assert rows_of(feed, "customer_id", "tier") == [("c1", "Gold"), ("c2", None)]
+    assert rows_of(feed, "_source_file", "_batch_id", "_ingest_timestamp", "ingest_date") == [
+        (path, hashlib.md5(path.encode()).hexdigest(), at, str(at.date()))
+        for path, _, at in files[:2]
     ]
-    assert rows_of(warehouse["bronze_customers_rejects"].read(), "record") == [("short",)]
+    assert rows_of(sources.as_delivered("bronze_customers_rejects"), "record") == [("short",)]
+
+
+def test_streams_can_follow_the_feed_that_the_ingest_lands(spark, warehouse, tmp_path):
+    (tmp_path / "orders").mkdir()
+    landing = Namespace(spark, str(tmp_path / "landing"))
+    for number, status in enumerate(["pending", "delivered"], 1):
+        text = f"order_id,order_status,updated_at\no1,{status},2025-01-0{number}\n"
+        (tmp_path / "orders" / f"orders_{number}.csv").write_text(text)
+        await_streams(start_csv_ingest(str(tmp_path), "orders", landing))
+        await_streams([STREAMS["milestones"](Sources(spark, landing.root), warehouse, None)])
+    milestones = warehouse["order_milestones"].read()
+    assert rows_of(milestones, "order_id", "delivery_micros") == [("o1", 86_400_000_000)]
+
+
+def test_a_stream_that_lost_its_progress_refuses_to_skip_batches(spark, warehouse):
+    warehouse["order_milestones"].replace(spark.range(1), mark=Mark("milestones", 4))
+    with pytest.raises(RuntimeError, match="progress"):
+        STREAMS["milestones"](Sources(spark, data_dir("sf0.001")), warehouse, None)

@@ -54,6 +54,18 @@ def test_only_the_named_partitions_are_replaced(spark, warehouse):
     assert table.changed_partitions() == {"a/b=c", "007"}
 
 
+def test_compaction_keeps_rows_and_marks_and_leaves_tidy_partitions_alone(spark, warehouse):
+    table = warehouse["t"]
+    table.append(frame(spark, ("tidy", 0)), partition_by="part")
+    for number in range(3):
+        table.append(frame(spark, ("scattered", number)), mark=Mark("job", number))
+    before, tidy = rows_of(table.read()), table.read(["tidy"]).inputFiles()
+    table.compact()
+    assert rows_of(table.read()) == before and table.has(Mark("job", 2))
+    assert table.read(["tidy"]).inputFiles() == tidy
+    assert len(table.read(["scattered"]).inputFiles()) == 1
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(spark, warehouse):
     warehouse["t"].replace(frame(spark), partition_by="part")
     assert warehouse["t"].read().dtypes == [("part", "string"), ("n", "int")]

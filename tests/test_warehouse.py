@@ -74,7 +74,7 @@ def test_unknown_models_are_refused():
 
 
 def test_the_dimension_needs_the_history(warehouse):
-    with pytest.raises(MissingTableError, match="Snapshot the customers first"):
+    with pytest.raises(MissingTableError, match="Build snap_customers first"):
         steps.replace_dimension(warehouse)
 
 
