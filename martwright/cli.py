@@ -11,7 +11,9 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.contracts import ContractViolation, run_checks
+from martwright.contracts.declarations import load_contract
 from martwright.contracts.freshness import Limits, enforce_freshness, freshness
+from martwright.contracts.runner import tables_of
 from martwright.contracts.sales import LAYERS, SOURCE_CONTRACT
 from martwright.operators.combine import union_labelled
 from martwright.plans import build, maintenance
@@ -21,7 +23,7 @@ from martwright.session import build_session
 from martwright.sources import environments
 from martwright.sources.csv_files import DROP_TABLES
 from martwright.sources.csv_load import load_drops
-from martwright.sources.declared import Sources
+from martwright.sources.declared import open_sources
 from martwright.sources.schemas import LANDING_TABLES, STATUS_CODES
 from martwright.sources.seeds import load_seed
 from martwright.sources.tables import MissingTableError, Namespace
@@ -59,11 +61,16 @@ STREAMS = {
 }
 
 OPTIONS = {
-    "--source": {"required": True, "help": "location of the source tables"},
+    "--source": {"required": True, "help": "folder of the source tables, or catalog:<schema>"},
     "--target": {"required": True, "help": "location of the tables to write"},
     "--drops": {"required": True, "help": "folder of CSV files named T/T_*.csv"},
     "--schema": {"help": "catalog schema to publish the tables in"},
     "--at": {"type": datetime.fromisoformat, "help": "time of the run (default: now, in UTC)"},
+    "--contract": {
+        "type": load_contract,
+        "default": SOURCE_CONTRACT,
+        "help": "TOML file with a source contract to use instead of the built-in one",
+    },
     "--every": {"help": "keep running with this interval, such as '5 minutes'"},
 }
 
@@ -102,29 +109,27 @@ def _load_csv(spark, args) -> None:
 def _seed(spark, args) -> None:
     """Load the status lookup from a CSV file."""
     target = _target(spark, args)
-    if args.file:
-        _show(load_seed(target["order_status_codes"], args.file, STATUS_CODES))
-    else:
-        _show(environments.load_default_status_codes(target))
+    _show(load_seed(target["order_status_codes"], args.file, STATUS_CODES))
     target.publish("order_status_codes")
 
 
 def _subset(spark, args) -> None:
     """Copy a small, consistent part of the raw tables."""
-    environments.cut_subset(Sources(spark, args.source), _target(spark, args), args.prefix)
+    environments.cut_subset(open_sources(spark, args.source), _target(spark, args), args.prefix)
 
 
 def _check(spark, args) -> None:
     """Run the checks of one or more layers."""
-    sources = Sources(spark, args.source)
-    tables = {name: sources.as_delivered(name) for name in SOURCE_CONTRACT}
+    sources = open_sources(spark, args.source)
+    tables = {name: sources.as_delivered(name) for name in tables_of(args.contract)}
     if "staging" in args.layers:
         tables |= Delivery.of_sources(sources, args.at).staged
     if "marts" in args.layers:
         if not args.warehouse:
             raise MissingTableError("Checking the marts needs --warehouse")
         tables |= {name: Namespace(spark, args.warehouse)[name].read() for name in LAYERS["marts"]}
-    report = run_checks(tables, {t: c for layer in args.layers for t, c in LAYERS[layer].items()})
+    layers = {**LAYERS, "source": args.contract}
+    report = run_checks(tables, {t: c for layer in args.layers for t, c in layers[layer].items()})
     report.enforce()
     print(report)
 
@@ -132,7 +137,7 @@ def _check(spark, args) -> None:
 def _freshness(spark, args) -> None:
     """Grade how stale sources are."""
     limits = Limits(timedelta(hours=args.warn_hours), timedelta(hours=args.error_hours))
-    tables = Sources(spark, args.source).read_all(*args.tables)
+    tables = open_sources(spark, args.source).read_all(*args.tables)
     ages = {name: freshness(rows, args.column, args.at, limits) for name, rows in tables.items()}
     _show(union_labelled(ages))
     enforce_freshness(union_labelled(ages))
@@ -145,7 +150,7 @@ def _run(spark, args) -> None:
         args.source,
         args.target,
         None if args.archive else args.at,
-        gate=Gate(freshness=Limits() if args.require_fresh else None),
+        gate=Gate(args.contract, Limits() if args.require_fresh else None),
         schema=args.schema,
         full_refresh=args.full_refresh,
     )
@@ -156,7 +161,7 @@ def _run(spark, args) -> None:
 
 def _build(spark, args) -> None:
     """Build the models, all or some, and then report failing checks."""
-    sources, warehouse = Sources(spark, args.source), _target(spark, args)
+    sources, warehouse = open_sources(spark, args.source), _target(spark, args)
     if args.changed:
         built = build.rebuild_changed(sources, warehouse, args.changed, args.at)
     elif args.from_landing:
@@ -173,13 +178,13 @@ def _build(spark, args) -> None:
 def _restore(spark, args) -> None:
     """Rebuild history, dimension and fact from the archived extracts, in one pass."""
     warehouse = _target(spark, args)
-    restore_warehouse(warehouse, Archive.of_sources(Sources(spark, args.source)))
+    restore_warehouse(warehouse, Archive.of_sources(open_sources(spark, args.source)))
     warehouse.publish()
 
 
 def _drift(spark, args) -> None:
     """Count the orders on which the fact differs from a full refresh."""
-    delivery = Delivery.of_sources(Sources(spark, args.source), args.at)
+    delivery = Delivery.of_sources(open_sources(spark, args.source), args.at)
     drift = maintenance.fact_drift(_target(spark, args), delivery)
     _show(drift.groupBy("difference", "changed_columns").count().orderBy("count", ascending=False))
 
@@ -187,7 +192,7 @@ def _drift(spark, args) -> None:
 def _backfill(spark, args) -> None:
     """Reload a range of order dates into the fact."""
     warehouse = _target(spark, args)
-    delivery = Delivery.of_sources(Sources(spark, args.source), args.at)
+    delivery = Delivery.of_sources(open_sources(spark, args.source), args.at)
     maintenance.backfill_orders(warehouse, delivery, args.first_day, args.last_day, args.at)
     warehouse.publish("fact_orders")
 
@@ -212,7 +217,7 @@ def _compact(spark, args) -> None:
 def _stream(spark, args) -> None:
     """Keep a table current from the landing feeds."""
     start = STREAMS[args.name]
-    start(Sources(spark, args.source), _target(spark, args), args.every).awaitTermination()
+    start(open_sources(spark, args.source), _target(spark, args), args.every).awaitTermination()
 
 
 def _ingest(spark, args) -> None:
@@ -249,11 +254,11 @@ def _parser() -> argparse.ArgumentParser:
     for table, size in (("customers", 20), ("orders", 50), ("products", 10)):
         generate.add_argument(f"--{table}", type=int, default=size)
     command(_load_csv, "--drops", "--target", "--schema")
-    command(_seed, "--target", "--schema").add_argument("--file", help="default: the bundled seed")
+    command(_seed, "--target", "--schema").add_argument("file")
     subset = command(_subset, "--source", "--target", "--schema")
     subset.add_argument("--prefix", default="0", help="each hex digit keeps one customer in 16")
 
-    check = command(_check, "--source")
+    check = command(_check, "--source", "--contract")
     check.add_argument("--layers", nargs="+", choices=LAYERS, default=["source"])
     check.add_argument("--warehouse", help="location of the marts")
     stale = command(_freshness, "--source", "--at")
@@ -262,7 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     stale.add_argument("--warn-hours", type=float, default=25)
     stale.add_argument("--error-hours", type=float, default=49)
 
-    run = command(_run, *warehouse_options)
+    run = command(_run, *warehouse_options, "--contract")
     run.add_argument("--archive", action="store_true", help="run each archived extract instead")
     run.add_argument("--full-refresh", action="store_true", help="replace the fact as a whole")
     run.add_argument("--require-fresh", action="store_true", help="also block on stale sources")
@@ -281,7 +286,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_ingest, "--drops", "--target", "--every").add_argument("table", choices=DROP_TABLES)
     command(_stream, "--source", "--target", "--every").add_argument("name", choices=STREAMS)
     query = command(_query, "--source")
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
+    jobs = sorted(ready_made_queries())
+    query.add_argument("name", choices=jobs, metavar="name", help="%(choices)s")
     query.add_argument("--target", help="location to store the result in, under the job's name")
     return parser
 

@@ -14,7 +14,7 @@ SKETCH_SHARDS = 32
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per column: exact `row_count` and `null_count`, and a `distinct_estimate` good to about 1%."""
+    """Per column: `row_count`, `null_count` and a `distinct_estimate` within about 1%."""
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from martwright.contracts import audits, profile, sales, violations
 from martwright.contracts.changes import compare_contracts, enforce_change
 from martwright.contracts.checks import AcceptedValues, Check, NotNull
+from martwright.contracts.drafting import draft_contract
 from martwright.contracts.freshness import Limits, enforce_freshness, freshness
 from martwright.contracts.quarantine import quarantine
-from martwright.contracts.runner import Contract, Tables, run_checks
+from martwright.contracts.runner import Contract, Tables, evaluate, run_checks
 from martwright.functions import lower_case
 from martwright.models.queries import stg_customers, stg_orders
 from martwright.operators.combine import union_by_name, union_labelled
@@ -46,6 +47,22 @@ def source_contract_report(spark: SparkSession, data_dir: str, strict: bool = Fa
     return _report(spark, {name: sources.as_delivered(name) for name in contract}, contract, strict)
 
 
+def source_contract_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source contract's report for every archived delivery, to see when a check broke."""
+    sources = Sources(spark, data_dir)
+    archives = {
+        "raw_orders": sources.as_delivered("order_extracts"),
+        "raw_customers": sources.as_delivered("customer_extracts"),
+    }
+    return evaluate(archives, sales.SOURCE_CONTRACT, by=["extracted_at"])
+
+
+def contract_draft(spark: SparkSession, data_dir: str, tolerance: float = 0.03) -> DataFrame:
+    """Checks to propose for the order lines and products, which have no contract yet."""
+    tables = Sources(spark, data_dir).read_all("raw_order_items", "raw_products")
+    return draft_contract(tables, tolerance)
+
+
 def staging_check_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Publish and test the two staging views; store and return the report."""
     views = {
@@ -81,7 +98,7 @@ def contract_change_gate(
     proposed: Sequence[Check] = ORDER_CONTRACT_WITHOUT_API,
     strict: bool = False,
 ) -> DataFrame:
-    """Which archived order deliveries a proposed contract, by default without 'api', would block."""
+    """Which past order deliveries a proposed contract, by default without 'api', would block."""
     archive = Sources(spark, data_dir).read("order_extracts")
     verdicts = checkpointed(compare_contracts(archive, current, proposed, "extracted_at"))
     enforce_change(verdicts, strict)
@@ -126,7 +143,7 @@ def check_custom_rules(
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each repeated id and email, also after staging has lower-cased it, and whether rows differ."""
+    """Each repeated id and email, also in lower case as staged, and whether its rows differ."""
     tables = Sources(spark, data_dir).read_all(*RAW_TABLES)
     tables["raw_customers"] = tables["raw_customers"].withColumn("staged", lower_case("email"))
     emails = {"raw_customers": ["email", "staged"]}
@@ -187,8 +204,8 @@ def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose total disagrees with their lines, and the lines without an order."""
-    sources = Sources(spark, data_dir)
-    return audits.reconcile_order_totals(sources.read("raw_orders"), sources.read("raw_order_items"))
+    orders, items = map(Sources(spark, data_dir).read, ("raw_orders", "raw_order_items"))
+    return audits.reconcile_order_totals(orders, items)
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from martwright.contracts.checks import (
 from martwright.functions import instant, quoted, text_literal
 from martwright.operators.combine import union_by_name
 from martwright.session import small_frame
-from martwright.sources.tables import Mark, Table
+from martwright.sources.tables import Mark, MissingTableError, Table
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +82,12 @@ class Report:
         table.append(rows.coalesce(1), mark=mark)
 
 
+def tables_of(contract: Contract) -> set[str]:
+    """The tables that a contract reads: those it checks, and the parents of its relationships."""
+    parents = (c.parent for cs in contract.values() for c in cs if isinstance(c, Relationship))
+    return {*contract, *parents}
+
+
 def run_checks(tables: Tables, contract: Contract) -> Report:
     """Test tables, given by name, against a contract."""
     if not any(contract.values()):
@@ -96,6 +102,8 @@ def evaluate(tables: Tables, contract: Contract, by: Sequence[str] = ()) -> Data
     all. Row checks emit only failing rows, and key checks only the key, counted per task before
     the shuffle. A check whose column is missing is reported with one failure and no rows.
     """
+    if unknown := sorted(tables_of(contract) - tables.keys()):
+        raise MissingTableError(f"The contract names tables that are not given: {unknown}")
     declared = [(table, check) for table, checks in contract.items() for check in checks]
 
     def of_kind(*kinds: type) -> str:

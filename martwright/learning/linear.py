@@ -55,14 +55,16 @@ def fit(
             "count(*)", "avg(label)", "min(label) < max(label)"
         ).first()
         if size < MIN_EXAMPLES_PER_FEATURE * len(features) or not varies:
-            return LinearModel(family, {"intercept": ("1", _average_score(family, size, mean or 0))})
+            average = _average_score(family, size, mean or 0)
+            return LinearModel(family, {"intercept": ("1", average)})
         fitted = GeneralizedLinearRegression(
             family=family, link=LINKS[family], regParam=ridge, tol=1e-3
         ).fit(training)
     finally:
         training.unpersist()
-    weights = zip(features.values(), fitted.coefficients.toArray().tolist())
-    return LinearModel(family, {"intercept": ("1", fitted.intercept), **dict(zip(features, weights))})
+    weights = fitted.coefficients.toArray().tolist()
+    terms = {name: (sql, weight) for (name, sql), weight in zip(features.items(), weights)}
+    return LinearModel(family, {"intercept": ("1", fitted.intercept), **terms})
 
 
 def _average_score(family: str, size: int, mean: float) -> float:

@@ -43,10 +43,11 @@ def _past_and_present(
     sales: DataFrame, customer_extracts: DataFrame, cutoff: date, days: int
 ) -> list[DataFrame]:
     """The examples to learn from, and the buyers to score."""
+    earlier = cutoff - timedelta(days)
     with staged(sales.select("customer_id", "order_date", "channel", "total_amount")) as narrow:
         return run_together(
             sales.sparkSession,
-            lambda: checkpointed(examples(narrow, customer_extracts, cutoff - timedelta(days), days)),
+            lambda: checkpointed(examples(narrow, customer_extracts, earlier, days)),
             lambda: checkpointed(examples(narrow, customer_extracts, cutoff, days)),
         )
 

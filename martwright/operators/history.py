@@ -31,12 +31,14 @@ def snapshot(
     updated_at: str = "updated_at",
     close_deleted: bool = True,
     defer_future: bool = True,
+    watch: Names = (),
 ) -> DataFrame:
     """The history after one more run over the whole `source`; None starts a history.
 
     - A later `updated_at` closes the open version at that time and opens another.
     - An equal, earlier or null one changes nothing, even if other columns differ.
     - With `defer_future`, neither does one after `run_at`: it would block all real changes.
+    - But if a column in `watch` differs, the edit is recorded all the same, at `run_at`.
     - With `close_deleted`, a key that the source lacks is closed at `run_at`.
     - A key that returns opens at `updated_at`, or at `run_at` if that would overlap its past.
     - A column that the source has gained or lost is null in the versions that lacked it.
@@ -69,23 +71,26 @@ def snapshot(
         "closed_by": f"coalesce(_old.closed_by, IF(_end IS NULL, NULL, {now}))",
         "is_newest": "_start IS NULL",
     }
+    edited = " OR ".join(f"NOT ({c} <=> _old.{c})" for c in map(quoted, as_list(watch))) or "false"
     new_start = f"""CASE WHEN _old IS NULL THEN _start
-                         WHEN _old.valid_to IS NULL THEN IF(_start > _old.valid_from, _start, NULL)
-                         ELSE IF(_start < _old.valid_to, {now}, _start) END"""
+                         WHEN _old.valid_to IS NOT NULL
+                             THEN IF(_start < _old.valid_to, {now}, _start)
+                         WHEN _start > _old.valid_from THEN _start
+                         WHEN _present AND ({edited}) AND {now} > _old.valid_from THEN {now} END"""
     old_end = f"IF(_present, _start, {now})" if close_deleted else "_start"
     newest = history.where("is_newest").select(*keys, struct_of(history.columns).alias("_old"))
+
+    def either(name: str) -> str:
+        return f"IF(_is_new, {opened.get(name, 'NULL')}, {carried_over.get(name, 'NULL')})"
+
+    # Each key gives up to two rows: its stored version, perhaps closed, and a new one.
     versions = (
         offered.join(newest, keys, "full")
         .withColumn("_start", F.expr(new_start))
         .withColumns({"_end": F.expr(old_end), "_id": version_id(keys, "_start")})
         .selectExpr("*", "stack(2, false, true) AS _is_new")
         .where("IF(_is_new, _start IS NOT NULL, _old IS NOT NULL)")
-        .selectExpr(
-            *[
-                f"IF(_is_new, {opened.get(c, 'NULL')}, {carried_over.get(c, 'NULL')}) AS {quoted(c)}"
-                for c in carried_over | opened
-            ]
-        )
+        .selectExpr(*[f"{either(name)} AS {quoted(name)}" for name in carried_over | opened])
     )
     return versions.unionByName(history.where("NOT is_newest"), allowMissingColumns=True)
 

@@ -105,7 +105,7 @@ def reconcile(actual: DataFrame, expected: DataFrame, keys: Names) -> DataFrame:
     """The keys on which two keyed tables disagree, judged by the columns of `expected`.
 
     `difference` is 'missing' from `actual`, 'extra' in it, or 'changed'; `changed_columns` lists
-    what changed, alphabetically. The structs `actual` and `expected` hold each side's other columns.
+    what changed, alphabetically. The structs `actual` and `expected` hold each side's values.
     """
     keys = as_list(keys)
     compared = sorted(name for name in expected.columns if name not in keys)

@@ -23,6 +23,7 @@ from martwright.plans.deliveries import Delivery
 from martwright.session import run_together
 from martwright.sources.declared import Sources
 from martwright.sources.schemas import LANDING_TABLES, key_of
+from martwright.sources.seeds import status_codes_of
 from martwright.sources.tables import Namespace, publish_view
 
 # Each model with the models that it reads. A model is listed after those it depends on.
@@ -115,7 +116,7 @@ def _run_models(
 ) -> Report:
     delivery = Delivery.of_sources(sources, run_at)
     if "order_status_codes" in models:
-        warehouse["order_status_codes"].replace(sources.read("order_status_codes"))
+        warehouse["order_status_codes"].replace(status_codes_of(sources))
     store_marts(warehouse, delivery, models)
     return _publish_and_check(read_models(warehouse, delivery), models)
 

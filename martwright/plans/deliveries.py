@@ -134,7 +134,7 @@ def restore_warehouse(warehouse: Namespace, archive: Archive) -> None:
     Each table is written once, not once per run. Later runs continue from the result.
     """
     mark, runs = archive.last().mark, archive.runs
-    history = warehouse["snap_customers"]
+    history, fact = warehouse["snap_customers"], warehouse["fact_orders"]
     replayed = extracts.replay_history(archive.customers, "customer_id", runs)
     _, marks, hot = run_together(
         warehouse.spark,
@@ -143,11 +143,11 @@ def restore_warehouse(warehouse: Namespace, archive: Archive) -> None:
         lambda: hot_keys(archive.orders, ["customer_id", "extracted_at"]),
     )
     orders = extracts.replay_incremental(archive.orders, "order_id", marks)
-    fact = _fact_as_loaded(orders, archive, history.read(), hot)
+    loaded = _fact_as_loaded(orders, archive, history.read(), hot)
     run_together(
         warehouse.spark,
         lambda: steps.replace_dimension(warehouse, mark),
-        lambda: warehouse["fact_orders"].replace(fact, partition_by=steps.FACT_PARTITION, mark=mark),
+        lambda: fact.replace(loaded, partition_by=steps.FACT_PARTITION, mark=mark),
     )
 
 

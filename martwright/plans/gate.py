@@ -14,8 +14,9 @@ from martwright.functions import total
 from martwright.operators.combine import union_by_name
 from martwright.plans.deliveries import Archive, Delivery, load_delivery
 from martwright.session import run_together, small_frame
-from martwright.sources.declared import Sources, conform
+from martwright.sources.declared import conform, open_sources
 from martwright.sources.schemas import key_of
+from martwright.sources.seeds import status_codes_of
 from martwright.sources.tables import Namespace
 
 log = logging.getLogger(__name__)
@@ -92,13 +93,13 @@ def run_warehouse(
     run. Runs that the warehouse has logged are skipped, and the outcomes of the rest are returned.
     With `schema`, the tables are then published to SQL users under that name.
     """
-    sources, warehouse = Sources(spark, source), Namespace(spark, target, schema)
+    sources, warehouse = open_sources(spark, source), Namespace(spark, target, schema)
     if run_at is None:
         tables = map(sources.as_delivered, ("order_extracts", "customer_extracts"))
         deliveries = Archive(*tables).deliveries()
     else:
         deliveries = [Delivery(run_at, *map(sources.as_delivered, ("raw_orders", "raw_customers")))]
-    status_codes = sources.read("order_status_codes")
+    status_codes = status_codes_of(sources)
     outcomes = [
         run_gated(warehouse, delivery, status_codes, gate, full_refresh=full_refresh)
         for delivery in deliveries

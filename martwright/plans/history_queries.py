@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.functions.names import Names
 from martwright.operators import extracts, history_analysis
 from martwright.operators.dedup import current_records
 from martwright.operators.history import RUN_COLUMNS, record_snapshot, rows_as_of
@@ -19,7 +20,9 @@ CUSTOMER_ATTRIBUTES = tuple(
 )
 
 
-def _snapshot_each_run(spark: SparkSession, data_dir: str, source: str, target: str) -> DataFrame:
+def _snapshot_each_run(
+    spark: SparkSession, data_dir: str, source: str, target: str, watch: Names = ()
+) -> DataFrame:
     archive = Sources(spark, data_dir).read(source)
     warehouse = Namespace.scratch(spark, "warehouse")
     runs = extracts.run_times(archive) or [datetime.min]
@@ -27,7 +30,7 @@ def _snapshot_each_run(spark: SparkSession, data_dir: str, source: str, target:
 
     def keep_history() -> None:
         for run_at, rows in delivered.items():
-            record_snapshot(warehouse[target], rows, key_of(source), run_at)
+            record_snapshot(warehouse[target], rows, key_of(source), run_at, watch=watch)
 
     def report_keys() -> None:
         for run_at, rows in delivered.items():
@@ -43,6 +46,17 @@ def snap_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.drop(*RUN_COLUMNS)
 
 
+def snap_customers_all_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`snap_customers`, but an edit whose `updated_at` did not advance opens a version too.
+
+    Such a version starts at the run that saw it. This is the cure for `scd2_missed_edits`.
+    """
+    history = _snapshot_each_run(
+        spark, data_dir, "customer_extracts", "snap_customers", watch=CUSTOMER_ATTRIBUTES
+    )
+    return history.drop(*RUN_COLUMNS)
+
+
 def snap_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored Type 2 history of the orders, so past statuses and amounts stay queryable."""
     history = _snapshot_each_run(spark, data_dir, "order_extracts", "snap_orders")

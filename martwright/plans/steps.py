@@ -62,5 +62,5 @@ def report_key_issues(
     """Add the null and repeated keys (first columns) that a run met to `key_issues`."""
     report, mark = warehouse["key_issues"], Mark.of_run(run_at, writer=",".join(tables))
     if not report.has(mark):
-        issues = union_labelled({n: key_issues(rows, rows.columns[0]) for n, rows in tables.items()})
-        report.append(issues.withColumn("run_at", instant(run_at)), mark=mark)
+        issues = {name: key_issues(rows, rows.columns[0]) for name, rows in tables.items()}
+        report.append(union_labelled(issues).withColumn("run_at", instant(run_at)), mark=mark)

@@ -29,7 +29,8 @@ def top_customers(sales: DataFrame, customers: DataFrame, top: int = 10) -> Data
 
     Spark applies the rank limit in every task before the shuffle, so a large state is no burden.
     """
-    ranking = Window.partitionBy("country", "state").orderBy(F.desc("revenue_amount"), "customer_id")
+    state = Window.partitionBy("country", "state")
+    ranking = state.orderBy(F.desc("revenue_amount"), "customer_id")
     return (
         customers.join(_spend(sales), "customer_id")
         .withColumn("spend_rank", F.row_number().over(ranking))
@@ -78,11 +79,12 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
         .agg(total("total_amount").alias("revenue"))
         .withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("customer_id")))
     )
+    cohort = Window.partitionBy("cohort_month")
     months_since = f"{_month_number('month_start')} - {_month_number('cohort_month')}"
     return (
         active.groupBy("cohort_month", F.expr(f"{months_since} AS months_since"))
         .agg(F.expr("count(*) AS active_customers"), total("revenue").alias("revenue_amount"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", F.max("active_customers").over(cohort))
         .selectExpr(
             "cohort_month",
             "months_since",

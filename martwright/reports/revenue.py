@@ -28,9 +28,8 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
             total("total_amount", IS_SALE).alias("revenue"),
         )
     )
-    calendar = busy_days.selectExpr("sequence(min(order_date), max(order_date)) AS days").selectExpr(
-        "explode(days) AS order_date", "true AS in_calendar"
-    )
+    span = busy_days.selectExpr("sequence(min(order_date), max(order_date)) AS days")
+    calendar = span.selectExpr("explode(days) AS order_date", "true AS in_calendar")
     trailing = busy_days.withColumn("age", F.expr("explode(sequence(0, 6))")).withColumn(
         "order_date", F.expr("date_add(order_date, age)")
     )
@@ -52,7 +51,7 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
 
 
 def channel_performance(orders: DataFrame) -> DataFrame:
-    """Per month and channel: orders, cancellations, revenue, share and growth on the month before."""
+    """Per month and channel: orders, cancellations, revenue, share and monthly growth."""
     by_month = Window.partitionBy("order_channel").orderBy("month_start")
     follows = F.add_months(F.lag("month_start").over(by_month), 1) == F.col("month_start")
     return (
@@ -83,7 +82,9 @@ def executive_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
     per_customer = (
         orders.where(IS_SALE)
         .groupBy(
-            "customer_id", F.expr("trunc(order_date, 'quarter') AS quarter_start"), "shipping_country"
+            "customer_id",
+            F.expr("trunc(order_date, 'quarter') AS quarter_start"),
+            "shipping_country",
         )
         .agg(F.expr("count(*) AS sales"), total("total_amount").alias("revenue"))
     )
@@ -142,9 +143,11 @@ def product_margin(
         "order_id", "trunc(order_date, 'month') AS month_start"
     )
     priced = "line_total IS NOT NULL AND quantity IS NOT NULL"
+    sold = lookup_join(
+        items, "order_id", months, how="inner", hot=hot_orders, spread_by="order_item_id"
+    )
     return (
-        lookup_join(items, "order_id", months, how="inner", hot=hot_orders, spread_by="order_item_id")
-        .groupBy("month_start", "product_id")
+        sold.groupBy("month_start", "product_id")
         .agg(
             F.expr("count(*) AS lines"),
             F.expr("sum(quantity) AS units"),
@@ -177,10 +180,12 @@ def volume_anomalies(orders: DataFrame, weeks: int = 8, factor: int = 2) -> Data
     )
     first_day = daily.selectExpr(f"date_add(min(order_date), {7 * weeks})").scalar()
     last_day = daily.selectExpr("max(order_date)").scalar()
+    median = f"(past[{(weeks - 1) // 2}] + past[{weeks // 2}]) / 2"
     return (
         daily.withColumn("age", F.expr(f"explode(sequence(0, {weeks}))"))
         .groupBy(
-            F.expr("date_add(order_date, 7 * age) AS order_date"), F.expr("channel AS order_channel")
+            F.expr("date_add(order_date, 7 * age) AS order_date"),
+            F.expr("channel AS order_channel"),
         )
         .agg(
             F.expr("sum(IF(age = 0, count, 0)) AS order_count"),
@@ -189,7 +194,7 @@ def volume_anomalies(orders: DataFrame, weeks: int = 8, factor: int = 2) -> Data
             ).alias("past"),
         )
         .where(F.col("order_date").between(first_day, last_day))
-        .withColumn("baseline_count", F.expr(f"(past[{(weeks - 1) // 2}] + past[{weeks // 2}]) / 2"))
+        .withColumn("baseline_count", F.expr(median))
         .selectExpr(
             "* EXCEPT (past)",
             f"""CASE WHEN order_count > baseline_count * {factor} THEN 'spike'

@@ -66,7 +66,7 @@ def _storage_types(records: DataFrame) -> dict[str, dict[str, str]]:
 def _store(raw: Namespace, table: str, records: DataFrame, types: Mapping[str, str]) -> None:
     if types:
         text = csv_files.accepted_rows(records.where(f"table_name = '{table}'"), list(types))
-        casts = [f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in types.items()]
+        casts = [f"CAST({quoted(c)} AS {kind}) AS {quoted(c)}" for c, kind in types.items()]
         rows = text.selectExpr(*casts)
     else:
         rows = small_frame(raw.spark, [], ddl(SCHEMAS[f"raw_{table}"]))

@@ -1,6 +1,7 @@
 """Reading the declared sources, in batch or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from martwright.sources.files import Folder
 from martwright.sources.schemas import SCHEMAS, ddl
@@ -41,14 +42,15 @@ class Sources:
 
     def stream(self, name: str, bytes_per_batch: int | None = None) -> DataFrame:
         """The source's Parquet files, present and future, as a stream with the declared schema."""
-        reader = self.spark.readStream.schema(ddl(SCHEMAS[name])).options(**KEEP_LATE_FILES)
-        if bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         path = self._path(name)
         if self._folder.is_file(f"{name}.parquet"):
             # A file stream takes a folder or a glob, so a lone file is named by a glob.
             path = f"{self.root}/{name}[.]parquet"
-        return reader.parquet(path)
+        return self._stream_reader(bytes_per_batch).schema(ddl(SCHEMAS[name])).parquet(path)
+
+    def _stream_reader(self, bytes_per_batch: int | None) -> DataStreamReader:
+        reader = self.spark.readStream.options(**KEEP_LATE_FILES)
+        return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -60,6 +62,39 @@ class Sources:
         return table.read()
 
 
+class CatalogSources(Sources):
+    """Source tables in a schema of the Spark catalog, in whatever format that catalog reads.
+
+    A table may leave out its layer's prefix, so that `raw.orders` serves as `raw_orders`.
+    """
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self.spark = spark
+        self.root = schema
+
+    def read(self, name: str) -> DataFrame:
+        return conform(self.as_delivered(name), name)
+
+    def as_delivered(self, name: str) -> DataFrame:
+        return self.spark.table(self._table(name))
+
+    def stream(self, name: str, bytes_per_batch: int | None = None) -> DataFrame:
+        return conform(self._stream_reader(bytes_per_batch).table(self._table(name)), name)
+
+    def _table(self, name: str) -> str:
+        for candidate in (name, name.removeprefix("raw_").removeprefix("bronze_")):
+            if self.spark.catalog.tableExists(f"{self.root}.{candidate}"):
+                return f"{self.root}.{candidate}"
+        raise MissingTableError(f"There is no source {name} in the schema {self.root}")
+
+
+def open_sources(spark: SparkSession, location: str) -> Sources:
+    """The sources in a folder, or in a catalog schema if `location` is 'catalog:<schema>'."""
+    if location.startswith("catalog:"):
+        return CatalogSources(spark, location.removeprefix("catalog:"))
+    return Sources(spark, location)
+
+
 def conform(rows: DataFrame, source: str) -> DataFrame:
     """Give `rows` the declared columns of a source. A value that will not cast is an error."""
     declared = SCHEMAS[source]

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Mapping
 from functools import partial
-from importlib import resources
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +12,8 @@ from martwright.operators.skew import lookup_join
 from martwright.session import run_together
 from martwright.sources import generators
 from martwright.sources.declared import Sources
-from martwright.sources.files import Folder
-from martwright.sources.schemas import RAW_TABLES, STATUS_CODES
-from martwright.sources.scratch import shared_folder
-from martwright.sources.seeds import load_seed
+from martwright.sources.schemas import RAW_TABLES
+from martwright.sources.seeds import bundled_status_codes
 from martwright.sources.tables import Namespace
 
 log = logging.getLogger(__name__)
@@ -35,29 +32,23 @@ def store_raw(raw: Namespace, tables: Mapping[str, DataFrame]) -> dict[str, int]
 def generate_environment(
     raw: Namespace, *, customers: int = 20, orders: int = 50, products: int = 10
 ) -> dict[str, int]:
-    """Fill a namespace with generated raw tables and the status lookup, ready for a first run."""
+    """Fill a namespace with generated raw tables and the status lookup, ready for a first run.
+
+    Customers are all dated in 2024, because a snapshot puts off updates from the future.
+    """
     spark = raw.spark
-    load_default_status_codes(raw)
     return store_raw(
         raw,
         {
-            "raw_customers": generators.customers(spark, customers),
+            "raw_customers": generators.customers(spark, customers, period=200),
             "raw_orders": generators.orders(spark, orders, customers),
             "raw_order_items": generators.order_items(spark, orders, products),
             "raw_products": generators.products(spark, products),
+            "order_status_codes": bundled_status_codes(spark),
         },
     )
 
 
-def load_default_status_codes(raw: Namespace) -> DataFrame:
-    """Load the status lookup that ships with the library, through a folder executors can read."""
-    name = "order_status_codes.csv"
-    text = resources.files(__package__).joinpath("seed_files", name).read_text(encoding="utf-8")
-    with Folder(raw.spark, shared_folder(raw.spark)).temporary_subfolder("seed") as folder:
-        Folder(raw.spark, folder).publish_text(name, text)
-        return load_seed(raw["order_status_codes"], f"{folder}/{name}", STATUS_CODES)
-
-
 def cut_subset(sources: Sources, subset: Namespace, hash_prefix: str = "0") -> None:
     """Copy some customers, with all their orders, lines and products, to another namespace.
 

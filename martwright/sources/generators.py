@@ -29,8 +29,8 @@ def _cycle(values: Sequence[str]) -> Column:
     return F.get(F.lit(list(values)), F.expr(f"CAST(i % {len(values)} AS INT)"))
 
 
-def _days_after(start: str, days: str = "i") -> Column:
-    return F.expr(f"date_add(DATE '{start}', CAST(({days}) % {DAYS} AS INT))")
+def _days_after(start: str, days: str = "i", period: int = DAYS) -> Column:
+    return F.expr(f"date_add(DATE '{start}', CAST(({days}) % {period} AS INT))")
 
 
 def _customer_id(number: str) -> Column:
@@ -45,8 +45,8 @@ def _order_id() -> Column:
     return _padded("ORD-", "i", 6)
 
 
-def customers(spark: SparkSession, count: int = 20) -> DataFrame:
-    """Customers that cycle through all segments and tiers."""
+def customers(spark: SparkSession, count: int = 20, period: int = DAYS) -> DataFrame:
+    """Customers that cycle through all segments and tiers, and through `period` days."""
     columns = {
         "customer_id": _customer_id("i"),
         "first_name": F.expr("concat('First', i)"),
@@ -58,8 +58,8 @@ def customers(spark: SparkSession, count: int = 20) -> DataFrame:
         "city": F.expr("concat('City', i)"),
         "state": F.lit("CA"),
         "country": F.lit("US"),
-        "created_at": _days_after("2024-01-01"),
-        "updated_at": _days_after("2024-06-01"),
+        "created_at": _days_after("2024-01-01", period=period),
+        "updated_at": _days_after("2024-06-01", period=period),
     }
     return conform(_numbers(spark, count).withColumns(columns), "raw_customers")
 

@@ -1,11 +1,15 @@
 """Seeds: small lookup tables that people keep by hand as CSV files."""
 
+import csv
 from collections.abc import Mapping
+from importlib import resources
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources.schemas import ddl
-from martwright.sources.tables import Table
+from martwright.session import small_frame
+from martwright.sources.declared import Sources, conform
+from martwright.sources.schemas import TEXT, ddl
+from martwright.sources.tables import MissingTableError, Table
 
 # RFC 4180, with spaces kept. An empty field is null and a quoted empty field is the empty string.
 DIALECT = {
@@ -34,6 +38,22 @@ def load_seed(table: Table, path: str, schema: Mapping[str, str]) -> DataFrame:
     return table.read()
 
 
+def bundled_status_codes(spark: SparkSession) -> DataFrame:
+    """The five-row status lookup that ships with the library, where executors cannot read it."""
+    file = resources.files(__package__) / "seed_files" / "order_status_codes.csv"
+    header, *records = csv.reader(file.read_text(encoding="utf-8").splitlines())
+    text = small_frame(spark, records, ddl(dict.fromkeys(header, TEXT)))
+    return conform(text.coalesce(1), "order_status_codes")
+
+
+def status_codes_of(sources: Sources) -> DataFrame:
+    """The sources' own status lookup, or the bundled one if they have none."""
+    try:
+        return sources.read("order_status_codes")
+    except MissingTableError:
+        return bundled_status_codes(sources.spark)
+
+
 def export_seed(rows: DataFrame, folder: str) -> None:
     """Write a lookup as CSV into a new folder, to be edited and given back to `load_seed`."""
     rows.write.csv(folder, **DIALECT)

@@ -1,5 +1,6 @@
 """Running a stream into stored tables so that every batch takes effect exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -14,6 +15,7 @@ from martwright.sources.tables import Mark, Namespace
 BatchHandler = Callable[[DataFrame, Mark], None]
 
 LISTING_TASKS = 16
+_STARTING = threading.Lock()
 
 
 def start_stream(
@@ -33,7 +35,7 @@ def start_stream(
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = state_partitions
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _settings_for_new_streams(warehouse.spark, settings):
+    with _STARTING, _settings_for_new_streams(warehouse.spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=_progress(warehouse, name).path)
 
 
@@ -47,7 +49,7 @@ def start_batches(
     has_written = any(warehouse[table].has(Mark(name, 0)) for table in warehouse.table_names())
     if has_written and not _progress(warehouse, name).exists():
         # Batch numbers would start again, and the tables would take new batches for old ones.
-        raise RuntimeError(f"The progress of the stream {name} is gone; start it on a new warehouse")
+        raise RuntimeError(f"The stream {name} has lost its progress; use a new warehouse")
     writer = rows.writeStream.foreachBatch(lambda batch, number: handle(batch, Mark(name, number)))
     return start_stream(writer, warehouse, name, every)
 

@@ -51,10 +51,9 @@ def start_contract_monitor(
     )
 
     def per_check(days: DataFrame) -> DataFrame:
-        return days.selectExpr(
-            "ingest_day",
-            f"stack({len(checks)}, {entries}) AS (column_name, check_name, row_count, failing_rows)",
-        ).withColumn("status", F.expr("IF(failing_rows = 0, 'pass', 'fail')"))
+        columns = "column_name, check_name, row_count, failing_rows"
+        counts = days.selectExpr("ingest_day", f"stack({len(checks)}, {entries}) AS ({columns})")
+        return counts.withColumn("status", F.expr("IF(failing_rows = 0, 'pass', 'fail')"))
 
     return _keep_table(warehouse, "daily_violations", per_day, per_check, every)
 
@@ -74,7 +73,8 @@ def start_freshness_gaps(
     since_epoch = epoch_micros("_ingest_timestamp")
     period = (since_epoch - F.pmod(since_epoch, F.lit(limits.warn_micros))).alias("period")
     periods = loads.groupBy("table_name", period).agg(
-        F.expr("min(_ingest_timestamp) AS first_load"), F.expr("max(_ingest_timestamp) AS last_load")
+        F.expr("min(_ingest_timestamp) AS first_load"),
+        F.expr("max(_ingest_timestamp) AS last_load"),
     )
 
     def gaps(known: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ TIMES += [datetime(1960, 1, 1), datetime(2025, 2, 1, 0, 0, 0, 120000), datetime(
 DATES = [date(2025, 1, 1) + timedelta(weeks=n) for n in range(12)] * 3
 DATES += [date(2024, 12, 31), date(2025, 3, 31), date(2025, 7, 2), date(2025, 7, 3)]
 DATES += [date(2025, 9, 30), date(2025, 10, 1), date(2026, 1, 1)]
-AMOUNTS = [Decimal(text) for text in ("0", "-1", "1", "2", "0.01", "100", "100.01", "9999999999.99")]
+AMOUNTS = [Decimal(text) for text in "0 -1 1 2 0.01 100 100.01 9999999999.99".split()]
 LOADS = [datetime(2025, 3, 8, 1, 30) + timedelta(hours=n) for n in (0, 25, 26, 75, 125, 150.5)]
 WORDS = ["", " ", "a", "A", "a ", "É", "it's", "a-b"]
 MALFORMED = ["", "2025-02-30", "$1", "NaN", " 2025-01-01T00:00:00 ", " 1.005 ", "0.004"]
@@ -60,7 +60,8 @@ def write_odd_sources(folder: Path, seed: int = 0) -> str:
     def extracts(schema: dict[str, str], count: int, runs: list[datetime]) -> list[dict]:
         source, archive = [], []
         for run in runs:
-            fresh = [r for r in rows(schema, count) if (r["updated_at"] or run) < run + timedelta(7)]
+            horizon = run + timedelta(days=7)
+            fresh = [row for row in rows(schema, count) if (row["updated_at"] or run) < horizon]
             source = draw.sample(source, len(source) // 2) + fresh
             archive += [{**row, "extracted_at": run} for row in source]
         return archive

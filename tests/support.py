@@ -91,7 +91,9 @@ def read_source(folder: str | Path, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
-def expected_rows(sql: str, folder: str | Path, columns: Sequence[str] | None = None) -> list[tuple]:
+def expected_rows(
+    sql: str, folder: str | Path, columns: Sequence[str] | None = None
+) -> list[tuple]:
     """Run plain SQL over the sources in a folder, and confirm that it gives the named columns."""
     with duckdb.connect() as database:
         for name in SCHEMAS:

@@ -1,8 +1,9 @@
 import pytest
 
 from martwright.cli import main
+from martwright.sources.schemas import STATUS_CODES
 from martwright.sources.tables import Namespace
-from tests.support import data_dir, rows_of
+from tests.support import customer, data_dir, day, landed, order, rows_of, source_frame
 
 
 @pytest.fixture(autouse=True)
@@ -17,7 +18,7 @@ def run(line: str) -> int:
 def test_a_new_environment_can_be_loaded_checked_and_mended(spark, tmp_path, capsys):
     raw, marts = tmp_path / "raw", tmp_path / "marts"
     places = f"--source {raw} --target {marts}"
-    assert run(f"generate --target {raw} --orders 30") == 0
+    assert run(f"generate --target {raw} --orders 3000 --customers 2000") == 0
     assert run(f"run {places} --at 2025-01-01") == 0
     assert run(f"backfill {places} 2024-01-01 2024-01-10") == 0
     assert run(f"repair-keys --target {marts}") == 0
@@ -25,7 +26,7 @@ def test_a_new_environment_can_be_loaded_checked_and_mended(spark, tmp_path, cap
     capsys.readouterr()
     assert run(f"check --source {raw} --warehouse {marts} --layers source staging marts") == 0
     assert "0 of 80 checks failed" in capsys.readouterr().out
-    assert Namespace(spark, str(marts))["fact_orders"].read().count() == 30
+    assert Namespace(spark, str(marts))["fact_orders"].read().count() == 3000
 
 
 def test_csv_drops_can_be_loaded_and_modelled(spark, tmp_path):
@@ -39,12 +40,35 @@ def test_csv_drops_can_be_loaded_and_modelled(spark, tmp_path):
         (tmp_path / table / f"{table}_1.csv").write_text(text)
     raw, marts = tmp_path / "raw", tmp_path / "marts"
     assert run(f"load-csv --drops {tmp_path} --target {raw}") == 0
-    assert run(f"seed --target {raw}") == 0
+    seed = tmp_path / "codes.csv"
+    seed.write_text(",".join(STATUS_CODES) + "\nheld,On hold,false,1\n")
+    assert run(f"seed {seed} --target {raw}") == 0
     assert run(f"build --source {raw} --target {marts}") == 1
-    fact = Namespace(spark, str(marts))["fact_orders"].read()
+    built = Namespace(spark, str(marts))
+    assert rows_of(built["order_status_codes"].read()) == [("held", "On hold", False, 1)]
+    fact = built["fact_orders"].read()
     assert rows_of(fact, "order_id", "customer_tier", "order_amount") == [("o1", "Gold", 10)]
 
 
+def test_catalog_tables_load_unless_a_stricter_contract_blocks(spark, warehouse, tmp_path):
+    spark.sql("CREATE SCHEMA shop")
+    for table, row in {"orders": order("o1", channel="api"), "customers": customer("c1")}.items():
+        text = source_frame(spark, f"bronze_{table}", [landed(row, day(1))])
+        text.write.saveAsTable(f"shop.{table}")
+    contract = tmp_path / "contract.toml"
+    contract.write_text('[raw_orders.channel]\naccepted_values = ["web"]')
+
+    places = f"--source catalog:shop --target {warehouse.root}"
+    assert run(f"run {places} --at 2025-01-02 --contract {contract}") == 1
+    assert not warehouse["fact_orders"].exists()
+    assert run(f"run {places} --at 2025-01-03") == 0
+    assert run(f"stream revenue {places}") == 0
+    assert run(f"compact --target {warehouse.root}") == 0
+    assert rows_of(warehouse["fact_orders"].read(), "order_id", "order_amount") == [("o1", 10)]
+    assert rows_of(warehouse["live_daily_revenue"].read(), "revenue_amount") == [(10,)]
+    assert rows_of(warehouse["run_log"].read(), "status") == [("blocked",), ("passed",)]
+
+
 def test_broken_contracts_and_missing_sources_set_the_exit_status(tmp_path, capsys):
     source = data_dir("sf0.001")
     assert run(f"check --source {source}") == 1
@@ -56,5 +80,6 @@ def test_broken_contracts_and_missing_sources_set_the_exit_status(tmp_path, caps
 
 
 def test_a_ready_made_job_can_be_stored(warehouse):
-    assert run(f"query load_row_counts --source {data_dir('sf0.001')} --target {warehouse.root}") == 0
+    places = f"--source {data_dir('sf0.001')} --target {warehouse.root}"
+    assert run(f"query load_row_counts {places}") == 0
     assert warehouse["load_row_counts"].read().count() == 10

@@ -17,11 +17,14 @@ from martwright.contracts import (
     violations,
 )
 from martwright.contracts.changes import compare_contracts, enforce_change
+from martwright.contracts.declarations import load_contract
+from martwright.contracts.drafting import draft_contract
 from martwright.contracts.freshness import enforce_freshness, freshness
 from martwright.contracts.quarantine import quarantine
+from martwright.contracts.queries import contract_draft
 from martwright.operators.combine import union_labelled
 from martwright.session import small_frame
-from tests.support import customer, day, order, rows_of, source_frame
+from tests.support import customer, data_dir, day, order, rows_of, source_frame
 
 
 @pytest.fixture(scope="module")
@@ -98,14 +101,70 @@ def test_the_layers_declare_eighty_checks():
     assert sizes == {"source": 23, "staging": 24, "marts": 33}
 
 
+def test_a_contract_can_be_declared_in_a_file(tmp_path):
+    file = tmp_path / "contract.toml"
+    file.write_text(
+        """
+        [child.code]
+        not_null = true
+        unique = false
+        accepted_values = ["a", "b"]
+        relationships = "parent.id"
+
+        [child.n]
+        positive = true
+        castable = "int"
+        relationships = "parent"
+        rules = { too_large = "n > 3" }
+        """
+    )
+    assert load_contract(file) == {
+        "child": [
+            NotNull("code"),
+            AcceptedValues("code", ("a", "b")),
+            Relationship("code", "parent", "id"),
+            contracts.Positive("n"),
+            contracts.Castable("n", "int"),
+            Relationship("n", "parent"),
+            contracts.Rule("n", "too_large", "n > 3"),
+        ]
+    }
+    file.write_text("[child.code]\nnot_nul = true")
+    with pytest.raises(ValueError, match="not_nul"):
+        load_contract(file)
+
+
+def test_a_draft_proposes_the_checks_that_nearly_all_rows_keep(spark):
+    rows = spark.range(1000).selectExpr(
+        "string(greatest(id, 1)) AS key",
+        "IF(id < 5, 'typo', IF(id % 2 = 0, 'even', '')) AS code",
+        "IF(id % 2 = 0, NULL, id % 99 + 1) AS amount",
+        "id - 500 AS balance",
+        "CAST(NULL AS STRING) AS unused",
+    )
+    assert rows_of(draft_contract({"t": rows, "empty": rows.limit(0)}, tolerance=0.01)) == [
+        ("t", "amount", "positive", None, 1000, 0),
+        ("t", "balance", "not_null", None, 1000, 0),
+        ("t", "code", "accepted_values", '["", "even"]', 1000, 5),
+        ("t", "code", "not_null", None, 1000, 0),
+        ("t", "key", "not_null", None, 1000, 0),
+        ("t", "key", "unique", None, 1000, 2),
+    ]
+
+
+def test_the_draft_for_lines_and_products_finds_their_keys(spark):
+    draft = contract_draft(spark, data_dir("sf0.01")).where("check_name = 'unique'")
+    keys = {("raw_order_items", "order_item_id"), ("raw_products", "product_id")}
+    assert keys <= set(rows_of(draft, "table_name", "column_name"))
+
+
 def test_freshness_limits_are_strict(spark):
     tick, hour = timedelta(microseconds=1), timedelta(hours=1)
     expected = {-hour: "pass", 25 * hour: "pass", 25 * hour + tick: "warn", 49 * hour: "warn"}
     expected[49 * hour + tick] = "error"
     loaded = day(66)
-    rows = small_frame(
-        spark, [(loaded, loaded + age) for age in expected], "loaded timestamp_ntz, now timestamp_ntz"
-    )
+    times = [(loaded, loaded + age) for age in expected]
+    rows = small_frame(spark, times, "loaded timestamp_ntz, now timestamp_ntz")
     grades = freshness(rows, "loaded", "now").collect()
     assert {row.age_micros * tick: row.status for row in grades} == expected
 

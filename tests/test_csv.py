@@ -18,11 +18,15 @@ from tests.support import assert_same_rows, data_dir, day, read_source, rows_of,
 
 # Deliberately untidy files, made up for these tests.
 FILES = {
-    "orders/orders_1.csv": 'order_id,zip,total_amount,note\n1,007,1.5,"a, ""b""\r\nc"\n\n2,10,2,""\n',
+    "orders/orders_1.csv": (
+        'order_id,zip,total_amount,note\n1,007,1.5,"a, ""b""\r\nc"\n\n2,10,2,""\n'
+    ),
     "orders/orders_2 +é%20.csv": (
         "\N{BYTE ORDER MARK}\r\nTOTAL_AMOUNT,ORDER_ID,Is Gift.x\r\n-0.125,3,TRUE\r\nshort\r\n4,5,,"
     ),
-    "orders/orders_3.csv": "order_date,created_at,odd\n2025-01-31,2025-01-31,2025-02-30\n,2025-03-09T02:30:00.5, ",
+    "orders/orders_3.csv": (
+        "order_date,created_at,odd\n2025-01-31,2025-01-31,2025-02-30\n,2025-03-09T02:30:00.5, "
+    ),
     "orders/orders_header.csv": "never_filled",
     "orders/orders_empty.csv": "",
     "orders/orders_1.csv.bak": "order_id\n9\n",
@@ -42,7 +46,8 @@ def test_drops_are_aligned_by_name_and_typed_without_loss(warehouse, tmp_path):
     summary = load_drops(write_files(tmp_path / "drops", FILES), warehouse)
     assert_same_rows(summary.collect(), load_summary(parse_drops(FILES)))
     orders = warehouse["raw_orders"].read()
-    assert rows_of(orders.dropna(subset="order_id"), "order_id", "zip", "total_amount", "`is gift.x`") == [
+    with_id = orders.dropna(subset="order_id")
+    assert rows_of(with_id, "order_id", "zip", "total_amount", "`is gift.x`") == [
         (1, "007", Decimal("1.5"), None),
         (2, "10", Decimal(2), None),
         (3, None, Decimal("-0.125"), True),
@@ -130,7 +135,8 @@ def test_drift_lists_missing_and_unexpected_columns(spark, archived):
 
 
 def test_a_seed_keeps_every_text_and_replaces_its_table(spark, warehouse, tmp_path):
-    texts = ["", " ", " a ", 'say "hi", ok', "a\nb", "a\r\nb", "a\rb", "\\", '\\"', '""', "#é", "null"]
+    texts = ["", " ", " a ", 'say "hi", ok', "a\nb", "a\r\nb", "a\rb"]
+    texts += ["\\", '\\"', '""', "#é", "null"]
     rows = [(text, text, n % 2 == 0, n) for n, text in enumerate([*texts, None])]
     export_seed(small_frame(spark, rows, ddl(STATUS_CODES)), str(tmp_path / "seed"))
     for _ in range(2):

@@ -9,8 +9,10 @@ import pytest
 
 from martwright.operators import extracts, history_analysis
 from martwright.operators.history import current_rows, record_snapshot, rows_as_of, snapshot
+from martwright.plans.history_queries import CUSTOMER_ATTRIBUTES, snap_customers_all_edits
 from martwright.session import small_frame
-from tests.support import assert_same_rows, day, rows_of
+from martwright.sources.declared import Sources
+from tests.support import assert_same_rows, data_dir, day, rows_of
 
 SOURCE = "id string, colour string, updated_at timestamp_ntz"
 RUNS = [day(10 * n) for n in range(1, 7)]
@@ -41,7 +43,7 @@ def kept_rows(archive_rows, run):
     return kept
 
 
-def history_by_hand(archive_rows):
+def history_by_hand(archive_rows, watch_colour=False):
     """All versions, and how often each event happened in each run."""
     versions, newest, events = [], {}, Counter()
     for run in RUNS:
@@ -52,18 +54,21 @@ def history_by_hand(archive_rows):
                 events[run, "deleted"] += 1
         for key, (colour, updated_at) in kept.items():
             last, start = newest.get(key), updated_at
-            if updated_at is None or updated_at > run:
+            is_usable = updated_at is not None and updated_at <= run
+            if last and last.valid_to is None:
+                if not (is_usable and updated_at > last.valid_from):
+                    if not watch_colour or colour == last.colour:
+                        continue
+                    start = run
+                events[run, "changed"] += 1
+                last.valid_to, last.closed_by = start, run
+            elif not is_usable:
                 continue
-            if last is None:
-                events[run, "new"] += 1
-            elif last.valid_to is not None:
+            elif last:
                 events[run, "returned"] += 1
                 start = run if updated_at < last.valid_to else updated_at
-            elif updated_at > last.valid_from:
-                events[run, "changed"] += 1
-                last.valid_to, last.closed_by = updated_at, run
             else:
-                continue
+                events[run, "new"] += 1
             newest[key] = Version(key, colour, updated_at, start, run)
             versions.append(newest[key])
     return versions, events
@@ -72,9 +77,9 @@ def history_by_hand(archive_rows):
 @pytest.fixture(scope="module")
 def archive_rows():
     """Keys that come and go with equal, earlier, future and null times. One run has no rows."""
-    draw = random.Random(5)
+    draw, times = random.Random(5), [None, *map(day, range(0, 70, 5))]
     return [
-        (key, draw.choice(["red", "blue", None]), draw.choice([None, *map(day, range(0, 70, 5))]), run)
+        (key, draw.choice(["red", "blue", None]), draw.choice(times), run)
         for key in [None, *(f"k{n}" for n in range(400))]
         for run in RUNS[:3] + RUNS[4:]
         for _ in range(draw.choice([0, 1, 1, 1, 2]))
@@ -104,6 +109,23 @@ def test_stored_snapshots_equal_the_replay_and_ignore_repeated_runs(archive, rep
     assert_same_rows(table.read().collect(), replayed.collect())
 
 
+def test_watching_a_column_leaves_no_edit_unrecorded(archive, archive_rows, warehouse):
+    for run in RUNS:
+        source = extracts.extract_at(archive, run)
+        record_snapshot(warehouse["history"], source, "id", run, watch="colour")
+    history = warehouse["history"].read()
+    versions, _ = history_by_hand(archive_rows, watch_colour=True)
+    assert_same_rows(history.select(*Version.__annotations__).collect(), map(astuple, versions))
+    assert history_analysis.missed_edits(history, archive, "id", ["colour"]).isEmpty()
+
+
+def test_with_all_edits_the_open_customers_equal_the_last_extract(spark):
+    folder, shown = data_dir("sf0.01"), ["customer_id", *CUSTOMER_ATTRIBUTES]
+    open_versions = snap_customers_all_edits(spark, folder).where("valid_to IS NULL")
+    last = extracts.latest_extract(Sources(spark, folder).read("customer_extracts"))
+    assert rows_of(open_versions, *shown) == rows_of(last, *shown)
+
+
 def test_run_summary_counts_the_events(replayed, archive_rows):
     versions, events = history_by_hand(archive_rows)
     summary = history_analysis.run_summary(replayed, "id", RUNS).collect()
@@ -138,8 +160,8 @@ def test_applying_the_change_feed_reproduces_every_extract(archive, archive_rows
             before, row = table.pop(change.id, None), (change.colour, change.updated_at)
             assert (before is None) == (change.change_type == "insert")
             assert (before == row) == (change.change_type == "delete")
-            is_update = change.change_type == "update"
-            assert change.is_silent == (is_update and lowest_first(row[1]) <= lowest_first(before[1]))
+            rose = lowest_first(row[1]) > lowest_first(before and before[1])
+            assert change.is_silent == (change.change_type == "update" and not rose)
             if change.change_type != "delete":
                 table[change.id] = row
         assert table == kept_rows(archive_rows, run)
@@ -172,7 +194,8 @@ def test_deletions_and_future_times_can_be_let_through(spark):
 
 def test_composite_keys_and_a_column_that_the_source_gains(spark):
     before = small_frame(spark, [("a", "red", day(1)), ("a", "blue", day(1))], SOURCE)
-    after = small_frame(spark, [("a", "red", day(3), 7), ("a", "blue", day(1), 8)], f"{SOURCE}, n int")
+    wider = [("a", "red", day(3), 7), ("a", "blue", day(1), 8)]
+    after = small_frame(spark, wider, f"{SOURCE}, n int")
     keys = ["id", "colour"]
     history = snapshot(snapshot(None, before, keys, day(2)), after, keys, day(4))
     assert rows_of(history, "colour", "n", "valid_to") == [

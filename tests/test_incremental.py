@@ -26,7 +26,8 @@ def rows(spark):
 
 def test_a_change_replaces_the_whole_row_even_if_older_or_null(rows):
     target, changes = rows(("a", "x", 5), ("b", "x", 5)), rows(("a", None, 1), ("c", "y", 1))
-    assert rows_of(upsert(target, changes, "id"), "id", "part") == [("a", None), ("b", "x"), ("c", "y")]
+    merged = upsert(target, changes, "id")
+    assert rows_of(merged, "id", "part") == [("a", None), ("b", "x"), ("c", "y")]
     actions = merge_actions(target, changes, "id")
     assert rows_of(actions, "id", "merge_action") == [("a", "updated"), ("c", "inserted")]
 
@@ -48,14 +49,16 @@ def test_a_merge_rewrites_only_partitions_that_hold_a_changed_key(rows, warehous
     untouched = set(table.read(["y"]).inputFiles())
     for _ in range(2):
         merge_into(table, rows(("a", "z", 2), ("c", "z", 2), ("d", "x", 2)), "id")
-        assert rows_of(table.read(), "id", "part") == [("a", "z"), ("b", "y"), ("c", "z"), ("d", "x")]
+        assert rows_of(table.read(), "id", "part") == list(zip("abcd", "zyzx"))
     assert untouched < set(table.read().inputFiles())
 
 
 def test_only_rows_after_the_high_water_mark_load_until_a_full_refresh(rows, warehouse):
     table = warehouse["t"]
-    load_incremental(table, rows(("changed", "v1", 1), ("gone", "v1", 5), ("undated", "v1", None)), "id")
-    source = rows(("changed", "v2", 6), ("at_mark", "v2", 5), ("undated", "v2", None), ("new", "v2", 7))
+    first = {"changed": 1, "gone": 5, "undated": None}
+    second = {"changed": 6, "at_mark": 5, "undated": None, "new": 7}
+    load_incremental(table, rows(*[(key, "v1", n) for key, n in first.items()]), "id")
+    source = rows(*[(key, "v2", n) for key, n in second.items()])
     load_incremental(table, source, "id", mark=Mark("run", 2))
     assert rows_of(table.read(), "id", "part") == [
         ("changed", "v2"),

@@ -1,7 +1,6 @@
 import random
 import statistics
 from collections import defaultdict
-from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -77,7 +76,7 @@ def test_lookup_join_equals_a_plain_join(skewed, lookup, without_broadcasts, how
 
 
 @pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["distinct rows", "exact copies"])
-def test_lookup_join_spreads_hot_keys_over_tasks(spark, skewed, lookup, without_broadcasts, columns):
+def test_lookup_join_spreads_hot_keys(spark, skewed, lookup, without_broadcasts, columns):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         joined = lookup_join(skewed.select(columns), "key", lookup.where("found != 2"))
@@ -90,7 +89,7 @@ def test_lookup_join_spreads_hot_keys_over_tasks(spark, skewed, lookup, without_
 def test_with_next_stitches_the_slices_of_a_hot_key(spark):
     draw = random.Random(1)
     rows = {
-        (draw.choice(["hot", f"k{n % 90}"]), day(0) + timedelta(minutes=draw.randrange(-999, 999)), n % 2)
+        (draw.choice(["hot", f"k{n % 90}"]), day(draw.randrange(-999, 999) / 1440), n % 2)
         for n in range(600)
     }
     events = small_frame(spark, rows, "key string, at timestamp_ntz, tie int")

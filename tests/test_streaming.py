@@ -100,8 +100,9 @@ def test_arrival_order_and_restarts_do_not_matter(spark, arrivals, warehouse, tm
 def test_each_csv_file_lands_once_however_old_it_is(spark, warehouse, tmp_path):
     drops = tmp_path / "drops"
     (drops / "customers").mkdir(parents=True)
+    skipped_hour = datetime(2025, 3, 9, 2, 30)
     files = [
-        ("customers/customers_1.csv", "customer_id,tier\nc1,Gold\nshort\n", datetime(2025, 3, 9, 2, 30)),
+        ("customers/customers_1.csv", "customer_id,tier\nc1,Gold\nshort\n", skipped_hour),
         ("customers/customers_2.csv", "TIER,customer_id,other\n,c2,x\n", datetime(2020, 1, 1)),
         ("customers/customers_2.csv.tmp", "customer_id\nc3\n", datetime(2025, 1, 1)),
     ]

@@ -23,7 +23,7 @@ from tests.support import assert_same_rows, customer, day, order, rows_of, sourc
 def generated(spark, tmp_path_factory):
     """The default generated environment: 20 customers, 50 orders and lines, 10 products."""
     raw = Namespace(spark, str(tmp_path_factory.mktemp("raw")))
-    assert sorted(generate_environment(raw).values()) == [10, 20, 50, 50]
+    assert sorted(generate_environment(raw).values()) == [5, 10, 20, 50, 50]
     return Sources(spark, raw.root)
 
 
@@ -32,8 +32,8 @@ def test_generated_sources_pass_all_checks_and_give_known_totals(spark, generate
     outcome.enforce()
     assert len(outcome.report.results) == warehouse["check_reports"].read().count() == 80
     assert rows_of(read_run_log(warehouse)) == [(day(0), "passed", 0, 0, 20, 20, 50, 18387.5)]
-    channels = "SELECT order_channel, count(*), sum(order_amount) FROM first_run.fact_orders GROUP BY 1"
-    assert rows_of(spark.sql(channels)) == [
+    totals = "order_channel, count(*), sum(order_amount)"
+    assert rows_of(spark.sql(f"SELECT {totals} FROM first_run.fact_orders GROUP BY 1")) == [
         ("api", 12, 4350),
         ("mobile", 13, 4712.5),
         ("store", 13, 4849),
@@ -81,10 +81,11 @@ def test_the_dimension_needs_the_history(warehouse):
 @pytest.fixture(scope="module")
 def archive(spark):
     """Two runs: an order changes month, one comes late, one goes, and customers come and go."""
-    first_orders = [order("moved"), order("purged", "leaves"), order("early", "late", updated_at=day(5))]
+    before_its_customer = order("early", "late", updated_at=day(5))
+    first_orders = [order("moved"), order("purged", "leaves"), before_its_customer]
     second_orders = [
         order("moved", order_date=date(2025, 2, 1), updated_at=day(15)),
-        first_orders[2],
+        before_its_customer,
         order("straggler", updated_at=day(2), total_amount=Decimal(3)),
         order(None),
     ]
@@ -114,8 +115,9 @@ def test_a_run_that_dies_in_the_fact_merge_resumes(spark, archive, restored, war
     before = rows_of(steps.read_fact(warehouse))
 
     poisoned = F.expr("IF(order_id = 'moved', raise_error('disk full'), channel)")
+    failing = second.orders.repartition(2).withColumn("channel", poisoned)
     with pytest.raises(Exception, match="disk full"):
-        load_delivery(warehouse, replace(second, orders=second.orders.repartition(2).withColumn("channel", poisoned)))
+        load_delivery(warehouse, replace(second, orders=failing))
     assert warehouse["snap_customers"].has(second.mark)
     assert rows_of(steps.read_fact(warehouse)) == before
 
@@ -144,8 +146,8 @@ def test_loads_continue_from_a_restored_warehouse(spark, archive, restored):
 
 def test_key_repair_changes_nothing_but_the_missing_keys(restored):
     before = restored["fact_orders"].read()
-    outcomes = maintenance.repair_customer_keys(restored)
-    assert rows_of(outcomes, "order_id", "outcome") == [("early", "repaired"), ("purged", "deleted")]
+    outcomes = rows_of(maintenance.repair_customer_keys(restored), "order_id", "outcome")
+    assert outcomes == [("early", "repaired"), ("purged", "deleted")]
     after = restored["fact_orders"].read()
     assert after.where("customer_key IS DISTINCT FROM md5(customer_id)").isEmpty()
     assert rows_of(after.drop("customer_key")) == rows_of(before.drop("customer_key"))
@@ -153,7 +155,8 @@ def test_key_repair_changes_nothing_but_the_missing_keys(restored):
 
 def test_backfill_and_full_refresh_remove_the_drift(archive, restored):
     def drift():
-        return dict(rows_of(maintenance.fact_drift(restored, archive.last()), "order_id", "difference"))
+        differences = maintenance.fact_drift(restored, archive.last())
+        return dict(rows_of(differences, "order_id", "difference"))
 
     assert drift() == {"early": "changed", "purged": "extra", "straggler": "missing"}
     states = []
