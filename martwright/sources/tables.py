@@ -12,6 +12,7 @@ time, and no write removes a file.
 """
 
 import json
+import threading
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
@@ -29,6 +30,9 @@ from martwright.sources.scratch import scratch_path
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Jobs that share a session also share its view names.
+_PUBLISHING = threading.Lock()
+
 
 class MissingTableError(LookupError):
     """A job needs a table that has not been written."""
@@ -268,5 +272,6 @@ class Namespace:
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Let SQL in this session query `rows` under a name, without storing them."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    with _PUBLISHING:
+        rows.createOrReplaceTempView(name)
+        return rows.sparkSession.table(name)

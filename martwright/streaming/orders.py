@@ -71,6 +71,10 @@ def start_daily_revenue(
     orders, totals = warehouse["live_orders"], warehouse["live_daily_revenue"]
 
     def update(batch: DataFrame, mark: Mark) -> None:
+        if orders.has(mark):
+            # A replay: the stream may have stopped between the two tables, so sum everything.
+            totals.replace(_revenue_per_day(orders.read()), mark=mark)
+            return
         versions = split_feed(batch, "bronze_orders", ["order_id"]).typed
         merge_into(
             orders,
@@ -91,7 +95,8 @@ def start_daily_revenue(
 
 
 def _revenue_per_day(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("order_date", F.expr("channel AS order_channel")).agg(
+    dated = orders.where("order_date IS NOT NULL")
+    return dated.groupBy("order_date", F.expr("channel AS order_channel")).agg(
         F.expr("count(*) AS order_count"),
         F.expr(f"count_if(NOT ({IS_SALE})) AS cancelled_count"),
         total("total_amount", IS_SALE).alias("revenue_amount"),

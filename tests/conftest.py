@@ -4,10 +4,10 @@ from martwright.session import build_session
 from martwright.sources.tables import Namespace
 
 # The zone changes its clocks and the locale lower-cases 'I' differently, so that any result which
-# depends on either goes wrong here. The other flags only make a short-lived JVM faster.
+# depends on either goes wrong here. The other flags only make the JVM faster.
 JVM_OPTIONS = (
-    "-Duser.language=tr -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
-    " -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    "-Duser.language=tr"
+    " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC"
 )
 
 

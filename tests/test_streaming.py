@@ -5,6 +5,7 @@ import os
 import random
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -97,6 +98,22 @@ def test_arrival_order_and_restarts_do_not_matter(spark, arrivals, warehouse, tm
         ]
 
 
+def test_revenue_recovers_from_a_stop_between_its_two_tables(spark, warehouse, tmp_path):
+    def catch_up(target):
+        STREAMS["revenue"](Sources(spark, str(tmp_path)), target, None).awaitTermination()
+
+    write_source(tmp_path, "bronze_orders", [landed(order("o1"), day(1))])
+    catch_up(warehouse)
+    moved = order("o1", order_date=date(2025, 2, 1), updated_at=day(1))
+    write_source(tmp_path, "bronze_orders", [landed(moved, day(2))])
+    warehouse["live_daily_revenue"].replace = Mock(side_effect=OSError("disk full"))
+    with pytest.raises(Exception, match="disk full"):
+        catch_up(warehouse)
+
+    catch_up(Namespace(spark, warehouse.root))
+    assert rows_of(warehouse["live_daily_revenue"].read()) == [(date(2025, 2, 1), "web", 1, 0, 10)]
+
+
 def test_each_csv_file_lands_once_however_old_it_is(spark, warehouse, tmp_path):
     drops = tmp_path / "drops"
     (drops / "customers").mkdir(parents=True)
