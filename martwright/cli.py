@@ -24,12 +24,12 @@ from martwright.sources import environments
 from martwright.sources.csv_files import DROP_TABLES
 from martwright.sources.csv_load import load_drops
 from martwright.sources.declared import open_sources
-from martwright.sources.schemas import LANDING_TABLES, STATUS_CODES
+from martwright.sources.schemas import STATUS_CODES
 from martwright.sources.seeds import load_seed
 from martwright.sources.tables import MissingTableError, Namespace
-from martwright.streaming import customers, monitors, orders
 from martwright.streaming.batches import await_streams
 from martwright.streaming.csv_ingest import start_csv_ingest
+from martwright.streaming.jobs import JOBS, start_job
 
 QUERY_MODULES = (
     "sources.queries",
@@ -42,24 +42,6 @@ QUERY_MODULES = (
     "streaming.queries",
 )
 
-STREAMS = {
-    "fact": lambda s, w, every: orders.start_fact_merge(
-        s.stream("bronze_orders"), s.read("raw_customers"), w, every
-    ),
-    "revenue": lambda s, w, every: orders.start_daily_revenue(s.stream("bronze_orders"), w, every),
-    "milestones": lambda s, w, every: orders.start_milestones(s.stream("bronze_orders"), w, every),
-    "dedup": lambda s, w, every: orders.start_replay_dedup(s.stream("bronze_orders"), w, every),
-    "history": lambda s, w, every: customers.start_customer_history(
-        s.stream("bronze_customers"), w, every
-    ),
-    "violations": lambda s, w, every: monitors.start_contract_monitor(
-        s.stream("bronze_orders"), w, every=every
-    ),
-    "gaps": lambda s, w, every: monitors.start_freshness_gaps(
-        {name: s.stream(name) for name in LANDING_TABLES}, w, every=every
-    ),
-}
-
 OPTIONS = {
     "--source": {"required": True, "help": "folder of the source tables, or catalog:<schema>"},
     "--target": {"required": True, "help": "location of the tables to write"},
@@ -215,9 +197,10 @@ def _compact(spark, args) -> None:
 
 
 def _stream(spark, args) -> None:
-    """Keep a table current from the landing feeds."""
-    start = STREAMS[args.name]
-    start(open_sources(spark, args.source), _target(spark, args), args.every).awaitTermination()
+    """Keep tables current from the landing feeds."""
+    sources, warehouse = open_sources(spark, args.source), _target(spark, args)
+    options = {"every": args.every, "bytes_per_batch": args.batch_bytes}
+    await_streams([start_job(name, sources, warehouse, **options) for name in args.names])
 
 
 def _ingest(spark, args) -> None:
@@ -284,7 +267,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_compact, "--target", "--schema").add_argument("tables", nargs="*", help="default: all")
 
     command(_ingest, "--drops", "--target", "--every").add_argument("table", choices=DROP_TABLES)
-    command(_stream, "--source", "--target", "--every").add_argument("name", choices=STREAMS)
+    stream = command(_stream, "--source", "--target", "--every")
+    stream.add_argument("names", nargs="+", choices=JOBS)
+    stream.add_argument("--batch-bytes", type=int, help="most bytes of a feed to take per batch")
     query = command(_query, "--source")
     jobs = sorted(ready_made_queries())
     query.add_argument("name", choices=jobs, metavar="name", help="%(choices)s")

@@ -57,7 +57,7 @@ def _newly_failing_rows(
     rows: DataFrame, current: Sequence[Check], added: Sequence[Check], delivery: str
 ) -> DataFrame:
     flags = {
-        flag: [check for check in checks if set(check.needs) <= set(rows.columns)]
+        flag: [check for check in checks if check.can_run_on(rows)]
         for flag, checks in {"_fails_now": current, "_would_fail": added}.items()
     }
     needed = {delivery, *(name for checks in flags.values() for c in checks for name in c.needs)}

@@ -22,6 +22,10 @@ class Check:
         """The columns that the check reads."""
         return (self.column,)
 
+    def can_run_on(self, rows: DataFrame) -> bool:
+        """Whether the table has the columns that the check reads. Like Spark, this ignores case."""
+        return {name.lower() for name in self.needs} <= {name.lower() for name in rows.columns}
+
 
 class RowCheck(Check):
     """A check that judges each row on its own. Subclass it to add a reusable check."""

@@ -152,9 +152,9 @@ def _among(check_ids: Sequence[int]) -> str:
 
 
 def _can_run(check: Check, rows: DataFrame, tables: Tables) -> bool:
-    if isinstance(check, Relationship) and check.parent_key not in tables[check.parent].columns:
-        return False
-    return set(check.needs) <= set(rows.columns)
+    if isinstance(check, Relationship):
+        return check.can_run_on(rows) and Check(check.parent_key).can_run_on(tables[check.parent])
+    return check.can_run_on(rows)
 
 
 def _as_text(column: str) -> str:

@@ -139,7 +139,7 @@ def malformed_values(rows: DataFrame, checks: Sequence[WellFormed]) -> DataFrame
     """
     summaries = []
     for check in checks:
-        is_missing = check.column not in rows.columns
+        is_missing = not check.can_run_on(rows)
         if is_missing:
             rows = rows.withColumn(check.column, F.expr("CAST(NULL AS STRING)"))
         text, fails = F.col(quoted(check.column)), check.fails()

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.names import quoted
 
-# 2^15 registers give a standard error of 0.6%.
-REGISTER_BITS = 15
+# 2^14 registers take 16 kB and give a standard error of 0.8%.
+REGISTER_BITS = 14
 
 
 def distinct_sketch(column: str) -> Column:

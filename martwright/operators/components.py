@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import hot_keys, lookup_join
+from martwright.operators.skew import HotKeys, hot_keys, lookup_join
 from martwright.sources.scratch import checkpointed
 
 
@@ -18,16 +18,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pairs = links.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     edges = checkpointed(pairs)
-    merges = []
-    while not merges or not edges.isEmpty():
-        merges.append(checkpointed(_choose_leaders(edges, seed=len(merges))))
-        edges = checkpointed(_contract(edges, merges[-1]))
-
-    roots = merges.pop()
-    for merge in reversed(merges):
-        roots = merge.join(roots.toDF("leader", "root"), "leader", "left").selectExpr(
-            "node", "coalesce(root, leader) AS leader"
-        )
+    passes = []
+    while not passes or not edges.isEmpty():
+        hubs = hot_keys(edges, "node")
+        leaders = checkpointed(_choose_leaders(edges, seed=len(passes)))
+        edges = checkpointed(_contract(edges, leaders, hubs))
+        passes.append((leaders, hubs))
+
+    roots, _ = passes.pop()
+    for leaders, hubs in reversed(passes):
+        followed = lookup_join(leaders, "leader", roots.toDF("leader", "root"), hot=hubs)
+        roots = followed.selectExpr("node", "coalesce(root, leader) AS leader")
     roots = checkpointed(roots)
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
@@ -41,9 +42,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return edges.groupBy("node").agg(F.expr(f"min(least({own}, {other})).id AS leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     """The edges between different leaders. Both ends have the same hubs, as edges go both ways."""
-    hubs = hot_keys(edges, "node")
     near = lookup_join(edges.where("node < neighbour"), "node", leaders, hot=hubs)
     both = lookup_join(near, "neighbour", leaders.toDF("neighbour", "other"), hot=hubs)
     return (

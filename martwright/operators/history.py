@@ -74,10 +74,11 @@ def snapshot(
     edited = " OR ".join(f"NOT ({c} <=> _old.{c})" for c in map(quoted, as_list(watch))) or "false"
     new_start = f"""CASE WHEN _old IS NULL THEN _start
                          WHEN _old.valid_to IS NOT NULL
-                             THEN IF(_start < _old.valid_to, {now}, _start)
+                             THEN IF(_start < _old.valid_to, greatest({now}, _old.valid_to), _start)
                          WHEN _start > _old.valid_from THEN _start
                          WHEN _present AND ({edited}) AND {now} > _old.valid_from THEN {now} END"""
-    old_end = f"IF(_present, _start, {now})" if close_deleted else "_start"
+    deleted_at = f"greatest({now}, _old.valid_from)" if close_deleted else "NULL"
+    old_end = f"IF(_present, _start, {deleted_at})"
     newest = history.where("is_newest").select(*keys, struct_of(history.columns).alias("_old"))
 
     def either(name: str) -> str:

@@ -100,7 +100,7 @@ def conform(rows: DataFrame, source: str) -> DataFrame:
     declared = SCHEMAS[source]
     if rows.dtypes == list(declared.items()):
         return rows
-    present = set(rows.columns)
+    present = {name.lower() for name in rows.columns}
     return rows.selectExpr(
         *[f"CAST({c if c in present else 'NULL'} AS {kind}) AS {c}" for c, kind in declared.items()]
     )

@@ -56,6 +56,7 @@ class _Version:
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
+    has_mixed_columns: bool = False
 
 
 def _partition_of(folder: str) -> str | None:
@@ -166,8 +167,8 @@ class Table:
         writes = {folder.partition("/")[0] for folder in version.folders}
         whole = len(writes) == 1 and version.folders == self._parts(*writes, version.partition_by)
         files = writes.pop() if whole else "{" + ",".join(version.folders) + "}"
-        source = f"parquet.{quoted(f'{data}/{files}')} WITH ('basePath' = {text_literal(data)})"
-        return f"SELECT {columns} FROM {source}"
+        options = f"basePath = {text_literal(data)}, mergeSchema = {version.has_mixed_columns}"
+        return f"SELECT {columns} FROM parquet.{quoted(f'{data}/{files}')} WITH ({options})"
 
     def _write(
         self,
@@ -192,7 +193,8 @@ class Table:
 
         marks = {**base.marks, mark.writer: mark.position} if mark else base.marks
         folders = kept + self._parts(write, partition_by)
-        version = _Version(base.number + 1, schema.jsonValue(), partition_by, folders, marks)
+        mixed = bool(kept) and (base.has_mixed_columns or len(schema) != len(base.schema["fields"]))
+        version = _Version(base.number + 1, schema.jsonValue(), partition_by, folders, marks, mixed)
         self._folder.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
         self._seen = version
 

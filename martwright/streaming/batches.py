@@ -71,14 +71,17 @@ def _progress(warehouse: Namespace, name: str) -> Folder:
 @contextmanager
 def _settings_for_new_streams(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back at once."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def with_quarantine(

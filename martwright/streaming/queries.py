@@ -7,62 +7,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models.marts import FACT_ORDER_COLUMNS
 from martwright.sources.declared import Sources
-from martwright.sources.schemas import CUSTOMERS, LANDING_TABLES
+from martwright.sources.schemas import CUSTOMERS
 from martwright.sources.tables import Namespace
-from martwright.streaming import customers, monitors, orders
+from martwright.streaming.jobs import JOBS, start_job
 
 
-def _open(spark: SparkSession, data_dir: str) -> tuple[Sources, Namespace]:
-    return Sources(spark, data_dir), Namespace.scratch(spark, "streams")
+def _caught_up(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    warehouse = Namespace.scratch(spark, "streams")
+    start_job(job, Sources(spark, data_dir), warehouse).awaitTermination()
+    return warehouse[JOBS[job]].read()
 
 
 def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact, merged from the landing stream with customers looked up on arrival."""
-    sources, warehouse = _open(spark, data_dir)
-    feed = sources.stream("bronze_orders")
-    orders.start_fact_merge(feed, sources.read("raw_customers"), warehouse).awaitTermination()
-    return warehouse["live_fact_orders"].read().select(*FACT_ORDER_COLUMNS)
+    return _caught_up(spark, data_dir, "fact").select(*FACT_ORDER_COLUMNS)
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 customer history from the change stream, with late versions slotted into place."""
-    sources, warehouse = _open(spark, data_dir)
-    feed = sources.stream("bronze_customers")
-    customers.start_customer_history(feed, warehouse).awaitTermination()
-    return warehouse["live_customer_history"].read().select(*CUSTOMERS, "valid_from", "valid_to")
+    return _caught_up(spark, data_dir, "history").select(*CUSTOMERS, "valid_from", "valid_to")
 
 
 def stream_contract_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the order contract per day of landing."""
-    sources, warehouse = _open(spark, data_dir)
-    monitors.start_contract_monitor(sources.stream("bronze_orders"), warehouse).awaitTermination()
-    return warehouse["daily_violations"].read()
+    return _caught_up(spark, data_dir, "violations")
 
 
 def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order feed with each row of a file once, however often the file was loaded."""
-    sources, warehouse = _open(spark, data_dir)
-    orders.start_replay_dedup(sources.stream("bronze_orders"), warehouse).awaitTermination()
-    return warehouse["deduplicated_orders"].read()
+    return _caught_up(spark, data_dir, "dedup")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day and channel, corrected as orders change or are cancelled."""
-    sources, warehouse = _open(spark, data_dir)
-    orders.start_daily_revenue(sources.stream("bronze_orders"), warehouse).awaitTermination()
-    return warehouse["live_daily_revenue"].read()
+    return _caught_up(spark, data_dir, "revenue")
 
 
 def stream_freshness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period in which a landing feed was silent for longer than its freshness limits."""
-    sources, warehouse = _open(spark, data_dir)
-    feeds = {name: sources.stream(name) for name in LANDING_TABLES}
-    monitors.start_freshness_gaps(feeds, warehouse).awaitTermination()
-    return warehouse["freshness_gaps"].read()
+    return _caught_up(spark, data_dir, "gaps")
 
 
 def stream_order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each order reached each fulfilment status, and how long its delivery took."""
-    sources, warehouse = _open(spark, data_dir)
-    orders.start_milestones(sources.stream("bronze_orders"), warehouse).awaitTermination()
-    return warehouse["order_milestones"].read().drop("first_month")
+    return _caught_up(spark, data_dir, "milestones").drop("first_month")

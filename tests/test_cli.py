@@ -54,7 +54,7 @@ def test_catalog_tables_load_unless_a_stricter_contract_blocks(spark, warehouse,
     spark.sql("CREATE SCHEMA shop")
     for table, row in {"orders": order("o1", channel="api"), "customers": customer("c1")}.items():
         text = source_frame(spark, f"bronze_{table}", [landed(row, day(1))])
-        text.write.saveAsTable(f"shop.{table}")
+        text.withColumnRenamed("customer_id", "CUSTOMER_ID").write.saveAsTable(f"shop.{table}")
     contract = tmp_path / "contract.toml"
     contract.write_text('[raw_orders.channel]\naccepted_values = ["web"]')
 
@@ -62,7 +62,7 @@ def test_catalog_tables_load_unless_a_stricter_contract_blocks(spark, warehouse,
     assert run(f"run {places} --at 2025-01-02 --contract {contract}") == 1
     assert not warehouse["fact_orders"].exists()
     assert run(f"run {places} --at 2025-01-03") == 0
-    assert run(f"stream revenue {places}") == 0
+    assert run(f"stream revenue {places} --batch-bytes 1000") == 0
     assert run(f"compact --target {warehouse.root}") == 0
     assert rows_of(warehouse["fact_orders"].read(), "order_id", "order_amount") == [("o1", 10)]
     assert rows_of(warehouse["live_daily_revenue"].read(), "revenue_amount") == [(10,)]

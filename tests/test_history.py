@@ -190,6 +190,8 @@ def test_deletions_and_future_times_can_be_let_through(spark):
     assert current_rows(snapshot(first, source, "id", day(3))).isEmpty()
     lenient = snapshot(first, source, "id", day(3), close_deleted=False, defer_future=False)
     assert rows_of(current_rows(lenient), "id") == [("a",), ("b",)]
+    all_deleted = snapshot(lenient, source.limit(0), "id", day(4))
+    assert rows_of(all_deleted, "valid_from", "valid_to") == [(day(1), day(4)), (day(999),) * 2]
 
 
 def test_composite_keys_and_a_column_that_the_source_gains(spark):

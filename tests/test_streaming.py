@@ -9,12 +9,12 @@ from unittest.mock import Mock
 
 import pytest
 
-from martwright.cli import STREAMS
 from martwright.plain_sql import plain_sql
 from martwright.sources.declared import Sources
 from martwright.sources.tables import Mark, Namespace
 from martwright.streaming.batches import await_streams
 from martwright.streaming.csv_ingest import start_csv_ingest
+from martwright.streaming.jobs import JOBS, start_job
 from tests.support import (
     assert_same_rows,
     customer,
@@ -28,15 +28,15 @@ from tests.support import (
     write_source,
 )
 
-# Stream -> the table that it keeps, and the SQL for what that table must hold in the end.
-KEPT = {
-    "fact": ("live_fact_orders", "stream_fact_merge"),
-    "history": ("live_customer_history", "stream_customer_history"),
-    "revenue": ("live_daily_revenue", "stream_daily_revenue"),
-    "milestones": ("order_milestones", "stream_order_milestones"),
-    "dedup": ("deduplicated_orders", "stream_replay_dedup"),
-    "violations": ("daily_violations", "stream_contract_monitor"),
-    "gaps": ("freshness_gaps", "stream_freshness_gaps"),
+# Stream -> the SQL for what its table must hold in the end.
+STATEMENTS = {
+    "fact": "stream_fact_merge",
+    "history": "stream_customer_history",
+    "revenue": "stream_daily_revenue",
+    "milestones": "stream_order_milestones",
+    "dedup": "stream_replay_dedup",
+    "violations": "stream_contract_monitor",
+    "gaps": "stream_freshness_gaps",
 }
 BOOKKEEPING = ("_ingest_timestamp", "order_month", "first_month", "end_month")
 
@@ -74,21 +74,23 @@ def forget_last_commit(warehouse):
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", KEPT)
+@pytest.mark.parametrize("name", JOBS)
 def test_arrival_order_and_restarts_do_not_matter(spark, arrivals, warehouse, tmp_path, name):
     folder = tmp_path / "landing"
     write_source(folder, "raw_customers", read_source(data_dir("sf0.001"), "raw_customers"))
     for number in range(3):
         for feed, parts in arrivals.items():
             write_source(folder, feed, parts[number])
-        restarted = Namespace(spark, warehouse.root)
-        STREAMS[name](Sources(spark, str(folder)), restarted, None).awaitTermination()
+        if number > 0:
+            sources, restarted = Sources(spark, str(folder)), Namespace(spark, warehouse.root)
+            stream = start_job(name, sources, restarted, bytes_per_batch=1)
+            stream.awaitTermination()
         if number == 1:
             forget_last_commit(warehouse)
+    assert stream.lastProgress.batchId == 2
 
-    table, statement = KEPT[name]
-    kept = warehouse[table].read().drop(*BOOKKEEPING)
-    sql = plain_sql(f"streaming/{statement}")
+    kept = warehouse[JOBS[name]].read().drop(*BOOKKEEPING)
+    sql = plain_sql(f"streaming/{STATEMENTS[name]}")
     assert_same_rows(kept.collect(), expected_rows(sql, folder, kept.columns))
     if name == "fact":
         added = warehouse["bronze_orders_quarantine"].read().where("ingest_date = '2025-01-04'")
@@ -100,7 +102,7 @@ def test_arrival_order_and_restarts_do_not_matter(spark, arrivals, warehouse, tm
 
 def test_revenue_recovers_from_a_stop_between_its_two_tables(spark, warehouse, tmp_path):
     def catch_up(target):
-        STREAMS["revenue"](Sources(spark, str(tmp_path)), target, None).awaitTermination()
+        start_job("revenue", Sources(spark, str(tmp_path)), target).awaitTermination()
 
     write_source(tmp_path, "bronze_orders", [landed(order("o1"), day(1))])
     catch_up(warehouse)
@@ -148,7 +150,7 @@ def test_streams_can_follow_the_feed_that_the_ingest_lands(spark, warehouse, tmp
         text = f"order_id,order_status,updated_at\no1,{status},2025-01-0{number}\n"
         (tmp_path / "orders" / f"orders_{number}.csv").write_text(text)
         await_streams(start_csv_ingest(str(tmp_path), "orders", landing))
-        await_streams([STREAMS["milestones"](Sources(spark, landing.root), warehouse, None)])
+        start_job("milestones", Sources(spark, landing.root), warehouse).awaitTermination()
     milestones = warehouse["order_milestones"].read()
     assert rows_of(milestones, "order_id", "delivery_micros") == [("o1", 86_400_000_000)]
 
@@ -156,4 +158,4 @@ def test_streams_can_follow_the_feed_that_the_ingest_lands(spark, warehouse, tmp
 def test_a_stream_that_lost_its_progress_refuses_to_skip_batches(spark, warehouse):
     warehouse["order_milestones"].replace(spark.range(1), mark=Mark("milestones", 4))
     with pytest.raises(RuntimeError, match="progress"):
-        STREAMS["milestones"](Sources(spark, data_dir("sf0.001")), warehouse, None)
+        start_job("milestones", Sources(spark, data_dir("sf0.001")), warehouse)

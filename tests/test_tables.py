@@ -77,6 +77,7 @@ def test_appends_may_add_columns_but_not_lose_them(spark, warehouse):
     table.append(frame(spark, ("a", 1)))
     table.append(frame(spark, ("b", 2)).selectExpr("*", "true AS added"))
     assert rows_of(table.read()) == [("a", 1, None), ("b", 2, True)]
+    assert rows_of(spark.sql(table.as_sql())) == rows_of(table.read())
     with pytest.raises(ValueError, match="added"):
         table.append(frame(spark, ("c", 3)))
 
