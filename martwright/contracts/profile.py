@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import as_list, quoted
+from martwright.functions import as_list, quoted, text_literal
 from martwright.functions.names import Names
-from martwright.functions.sketches import distinct_sketch
+from martwright.functions.sketches import distinct_sketch_sql
 
 QUANTILE_ACCURACY = 10_000
 SKETCH_SHARDS = 32
@@ -15,16 +15,14 @@ SKETCH_SHARDS = 32
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: `row_count`, `null_count` and a `distinct_estimate` within about 1%."""
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count_if({quoted(name)} IS NULL) AS null_count"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_estimate"),
-        )
+    profiles = ", ".join(
+        f"""struct({text_literal(name)} AS column_name,
+                   count(*) AS row_count,
+                   count_if({quoted(name)} IS NULL) AS null_count,
+                   hll_sketch_estimate({distinct_sketch_sql(name)}) AS distinct_estimate)"""
         for name in rows.columns
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).selectExpr("inline(profiles)")
+    )
+    return rows.selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")
 
 
 def quantiles(rows: DataFrame, column: str, by: Names, percents: Sequence[int]) -> DataFrame:

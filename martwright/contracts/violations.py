@@ -142,20 +142,18 @@ def malformed_values(rows: DataFrame, checks: Sequence[WellFormed]) -> DataFrame
         is_missing = not check.can_run_on(rows)
         if is_missing:
             rows = rows.withColumn(check.column, F.expr("CAST(NULL AS STRING)"))
-        text, fails = F.col(quoted(check.column)), check.fails()
+        text, fails = quoted(check.column), check.failure_sql()
         summaries.append(
-            F.struct(
-                F.lit(check.column).alias("column_name"),
-                F.lit(check.kind).alias("declared_type"),
-                F.expr("count(*) AS row_count"),
-                F.expr(f"count_if({quoted(check.column)} IS NULL) AS null_rows"),
-                F.count_if(fails).alias("malformed_rows"),
-                F.min(F.when(fails, text)).alias("example_value"),
-                F.lit(is_missing).alias("is_missing"),
-            )
+            f"""struct({text_literal(check.column)} AS column_name,
+                       {text_literal(check.kind)} AS declared_type,
+                       count(*) AS row_count,
+                       count_if({text} IS NULL) AS null_rows,
+                       count_if({fails}) AS malformed_rows,
+                       min(IF({fails}, {text}, NULL)) AS example_value,
+                       {is_missing} AS is_missing)"""
         )
     return (
-        rows.agg(F.array(*summaries).alias("summaries"))
+        rows.selectExpr(f"array({', '.join(summaries)}) AS summaries")
         .selectExpr("inline(summaries)")
         .withColumn("status", F.expr("IF(is_missing OR malformed_rows > 0, 'fail', 'pass')"))
         .drop("is_missing")

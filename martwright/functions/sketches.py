@@ -1,18 +1,15 @@
 """Aggregates that summarise a column in a fixed amount of memory."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from martwright.functions.names import quoted
 
 # 2^14 registers take 16 kB and give a standard error of 0.8%.
 REGISTER_BITS = 14
 
 
-def distinct_sketch(column: str) -> Column:
-    """A mergeable HyperLogLog sketch of a column's non-null values.
+def distinct_sketch_sql(column: str) -> str:
+    """SQL for a mergeable HyperLogLog sketch of a column's non-null values.
 
     Values are hashed first, because the sketch takes few types and ignores empty strings.
     """
     value = quoted(column)
-    return F.expr(f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {REGISTER_BITS})")
+    return f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {REGISTER_BITS})"

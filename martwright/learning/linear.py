@@ -6,6 +6,7 @@ Scoring is a plain column expression, so it needs neither Spark ML nor Python on
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 from martwright.session import small_frame
 from martwright.sources.tables import Table
 
-LINKS = {"binomial": "logit", "gamma": "log"}
+# Name of a feature -> a SQL expression for it that is never null.
+Features = Mapping[str, str]
+
 MODEL_SCHEMA = "model string, family string, term string, expression string, weight double"
 
-# With fewer examples than this per feature, only the average outcome is learned.
-MIN_EXAMPLES_PER_FEATURE = 5
+MIN_RIDGE = 0.001
 # Keeps exp() finite for inputs far outside those seen in training.
 MAX_SCORE = 50
 
@@ -32,45 +34,57 @@ class LinearModel:
     terms: Mapping[str, tuple[str, float]]
 
     def prediction(self) -> Column:
-        """A probability for the 'binomial' family, and a positive mean for 'gamma'."""
+        """A probability for the 'binomial' family, and a positive mean for 'lognormal'."""
         score = " + ".join(f"{weight:.17e} * ({sql})" for sql, weight in self.terms.values())
         bounded = f"greatest(least({score}, {MAX_SCORE}), -{MAX_SCORE})"
         is_probability = self.family == "binomial"
         return F.expr(f"1 / (1 + exp(-{bounded}))" if is_probability else f"exp({bounded})")
 
 
-def fit(
-    rows: DataFrame, features: Mapping[str, str], label: str, family: str, ridge: float = 0.001
-) -> LinearModel:
-    """Fit `label` to `features`, which are SQL expressions that are never null.
+def fit_probability(rows: DataFrame, features: Features, event: str) -> LinearModel:
+    """Learn the chance of the SQL predicate `event`, by logistic regression."""
+    return _fit(rows, features, f"double({event})", "binomial")
+
+
+def fit_amount(rows: DataFrame, features: Features, amount: str) -> LinearModel:
+    """Learn the mean of the positive values of `amount`. Fitting logarithms tames outliers."""
+    return _fit(rows.where(f"{amount} > 0"), features, f"ln({amount})", "lognormal")
+
+
+def _fit(rows: DataFrame, features: Features, label: str, family: str) -> LinearModel:
+    """Least squares, reweighted for a probability. Each pass only adds up a small matrix.
 
-    Reweighted least squares needs a handful of passes, each of which only adds up a small matrix.
+    The fewer the examples, the more the weights shrink; too few give just the average outcome.
     """
-    vector = F.array(*[F.expr(f"double({sql})") for sql in features.values()])
-    training = rows.select(
-        F.expr(f"double({label}) AS label"), array_to_vector(vector).alias("features")
-    ).persist()
-    try:
-        size, mean, varies = training.selectExpr(
-            "count(*)", "avg(label)", "min(label) < max(label)"
-        ).first()
-        if size < MIN_EXAMPLES_PER_FEATURE * len(features) or not varies:
-            average = _average_score(family, size, mean or 0)
-            return LinearModel(family, {"intercept": ("1", average)})
-        fitted = GeneralizedLinearRegression(
-            family=family, link=LINKS[family], regParam=ridge, tol=1e-3
-        ).fit(training)
-    finally:
-        training.unpersist()
+    size, mean, label_varies, *varies = rows.selectExpr(
+        "count(*)", f"avg({label})", *[f"min({x}) < max({x})" for x in (label, *features.values())]
+    ).first()
+    useful = dict(compress(features.items(), varies))
+    if not (label_varies and 0 < len(useful) < size):
+        return LinearModel(family, {"intercept": ("1", _average_score(family, size, mean))})
+
+    vector = array_to_vector(F.array(*[F.expr(f"double({sql})") for sql in useful.values()]))
+    training = rows.select(F.expr(f"{label} AS label"), vector.alias("features"))
+    fitted = GeneralizedLinearRegression(
+        family="binomial" if family == "binomial" else "gaussian",
+        regParam=max(MIN_RIDGE, 1 / size),
+        tol=1e-3,
+    ).fit(training)
+    intercept = fitted.intercept
+    if family == "lognormal":
+        # exp() of the fitted logarithm is the median; half the variance lifts it to the mean.
+        errors = fitted.transform(training).selectExpr("var_pop(label - prediction) / 2")
+        intercept += errors.first()[0]
     weights = fitted.coefficients.toArray().tolist()
-    terms = {name: (sql, weight) for (name, sql), weight in zip(features.items(), weights)}
-    return LinearModel(family, {"intercept": ("1", fitted.intercept), **terms})
+    terms = {name: (sql, weight) for (name, sql), weight in zip(useful.items(), weights)}
+    return LinearModel(family, {"intercept": ("1", intercept), **terms})
 
 
-def _average_score(family: str, size: int, mean: float) -> float:
-    if family == "binomial":
-        return math.log((mean * size + 1) / ((1 - mean) * size + 1))
-    return math.log(mean) if mean > 0 else -float(MAX_SCORE)
+def _average_score(family: str, size: int, mean: float | None) -> float:
+    if family == "lognormal":
+        return -float(MAX_SCORE) if mean is None else mean
+    events = (mean or 0) * size
+    return math.log((events + 1) / (size - events + 1))
 
 
 def store_models(table: Table, models: Mapping[str, LinearModel]) -> None:

@@ -64,7 +64,7 @@ def predict_churn(
     Stores `churn_model`, `churn_scores` and `churn_quality`, and returns the scores.
     """
     past, present = _past_and_present(sales, customer_extracts, cutoff, days)
-    model = linear.fit(past, FEATURES, "has_churned", "binomial")
+    model = linear.fit_probability(past, FEATURES, "has_churned")
     scores = present.select(
         "customer_id", "has_churned", model.prediction().alias("churn_probability")
     )
@@ -92,8 +92,8 @@ def predict_spend(
     past, present = _past_and_present(sales, customer_extracts, cutoff, days)
     spends, amount = run_together(
         target.spark,
-        lambda: linear.fit(past, FEATURES, "actual_amount > 0", "binomial"),
-        lambda: linear.fit(past.where("actual_amount > 0"), FEATURES, "actual_amount", "gamma"),
+        lambda: linear.fit_probability(past, FEATURES, "actual_amount > 0"),
+        lambda: linear.fit_amount(past, FEATURES, "actual_amount"),
     )
     scores = present.select(
         "customer_id",

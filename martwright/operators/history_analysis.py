@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions import as_list, quoted, struct_of
+from martwright.functions import as_list, quoted, struct_of, text_literal
 from martwright.functions.names import Names
 from martwright.operators.dedup import latest_per_key
 from martwright.operators.extracts import with_running_totals
@@ -91,21 +91,19 @@ def missed_edits(
         *keys, F.col("extracted_at").alias("run_at"), struct_of(columns).alias("_source")
     )
     timeline = Window.partitionBy(*keys).orderBy("run_at", F.expr("_version IS NULL"))
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"CAST(_open.{quoted(name)} AS STRING) AS history_value"),
-            F.expr(f"CAST(_source.{quoted(name)} AS STRING) AS source_value"),
-        )
+    cells = ", ".join(
+        f"""struct({text_literal(name)} AS column_name,
+                   CAST(_open.{quoted(name)} AS STRING) AS history_value,
+                   CAST(_source.{quoted(name)} AS STRING) AS source_value)"""
         for name in columns
-    ]
+    )
     differs = " OR ".join(f"NOT (_open.{c} <=> _source.{c})" for c in map(quoted, columns))
     return (
         versions.unionByName(delivered, allowMissingColumns=True)
         .withColumn("_open", F.last("_version", ignorenulls=True).over(timeline))
         .where("_source IS NOT NULL AND _open IS NOT NULL")
         .where(f"(_open.closed_by > run_at) IS NOT FALSE AND ({differs})")
-        .select("run_at", *keys, F.inline(F.array(*cells)))
+        .select("run_at", *keys, F.expr(f"inline(array({cells}))"))
         .where("NOT (history_value <=> source_value)")
     )
 

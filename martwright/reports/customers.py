@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions import total
-from martwright.functions.sketches import distinct_sketch
+from martwright.functions.sketches import distinct_sketch_sql
 from martwright.operators.history_analysis import with_previous_version
 from martwright.operators.median import exact_median
 from martwright.sources.schemas import TIERS
@@ -104,7 +104,7 @@ def active_customers(orders: DataFrame, days: int = 30) -> DataFrame:
     return (
         orders.where("order_date IS NOT NULL AND customer_id IS NOT NULL")
         .groupBy("order_date")
-        .agg(distinct_sketch("customer_id").alias("buyers"))
+        .agg(F.expr(distinct_sketch_sql("customer_id")).alias("buyers"))
         .withColumn("age", F.expr(f"explode(sequence(0, {days - 1}))"))
         .groupBy(F.expr("date_add(order_date, age) AS order_date"))
         .agg(

@@ -8,7 +8,12 @@ import pytest
 
 from martwright.learning import linear
 from martwright.learning.features import examples
-from martwright.learning.predictions import HORIZON_DAYS, predict_churn, predict_spend
+from martwright.learning.predictions import (
+    HORIZON_DAYS,
+    predict_churn,
+    predict_spend,
+    spend_quality,
+)
 from martwright.learning.queries import CUTOFF
 from martwright.learning.segments import MEASURES, cluster_customers
 from martwright.models.sales import current_sales
@@ -65,6 +70,17 @@ def test_spend_scores_beat_the_mean_and_ignore_the_future(warehouse, inputs, out
     )
 
 
+def test_one_absurd_amount_and_no_customer_data_do_not_derail_the_fit(spark, warehouse, inputs):
+    sales, extracts = inputs
+    buyer = sales.where("order_date < '2025-01-01'").selectExpr("max(customer_id)").first()[0]
+    typo = order("typo", buyer, order_date=date(2025, 8, 1), total_amount=Decimal("9999999999.99"))
+    with_typo = sales.union(source_frame(spark, "raw_orders", [typo]))
+    scores = predict_spend(warehouse, with_typo, extracts.limit(0), CUTOFF)
+    quality = spend_quality(scores.where(scores.customer_id != buyer))
+    assert quality["spearman_correlation"] >= 0.5
+    assert quality["mean_absolute_error"] < quality["baseline_absolute_error"]
+
+
 def test_value_clusters_are_tight(warehouse, inputs):
     stored = cluster_customers(warehouse, inputs[0], date(2026, 1, 1))
     measures = expected_rows(plain_sql("learning/buyer_measures"), data_dir("sf0.1"))
