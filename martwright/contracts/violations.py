@@ -66,7 +66,7 @@ def _bad_keys(rows: DataFrame, check: Check, parents: Tables, by: Sequence[str])
     if isinstance(check, Relationship):
         known = parents[check.parent].select(*by, quoted(check.parent_key)).toDF(*keys)
         return counts.join(known.distinct(), keys, "left_anti")
-    raise TypeError(f"The check {check.name} cannot judge single rows")
+    raise TypeError(f"The check {check.name} does not apply to single rows")
 
 
 def failing_rows(rows: DataFrame, check: Check, parents: Tables | None = None) -> DataFrame:

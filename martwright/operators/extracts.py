@@ -142,14 +142,15 @@ def run_marks(archive: DataFrame, keys: Names, runs: Sequence[datetime]) -> RunM
     return marks
 
 
-def _is_loaded(marks: RunMarks) -> Column:
+def is_loaded(marks: RunMarks) -> Column:
+    """Whether an incremental load takes the row in its run."""
     is_first_run = F.col("extracted_at") == instant(min(marks, default=None))
     return is_first_run | (F.col("updated_at") > _per_run(marks))
 
 
 def replay_incremental(archive: DataFrame, keys: Names, marks: RunMarks) -> DataFrame:
     """The rows that `load_incremental` leaves, with the loading run in `extracted_at`."""
-    return latest_per_key(archive.where(_is_loaded(marks)), keys, ["extracted_at", "updated_at"])
+    return latest_per_key(archive.where(is_loaded(marks)), keys, ["extracted_at", "updated_at"])
 
 
 def audit_incremental(archive: DataFrame, keys: Names, marks: RunMarks) -> DataFrame:
@@ -171,7 +172,7 @@ def audit_incremental(archive: DataFrame, keys: Names, marks: RunMarks) -> DataF
     per_run = (
         archive.groupBy(*keys, "extracted_at")
         .agg(F.max("updated_at").alias("updated_at"))
-        .withColumn("_loaded", F.coalesce(_is_loaded(marks), F.lit(False)))
+        .withColumn("_loaded", F.coalesce(is_loaded(marks), F.lit(False)))
         .withColumn("_stored", stored.over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
         .dropna(subset=keys)
         .groupBy(F.col("extracted_at").alias("run_at"))

@@ -77,6 +77,15 @@ def merge_into(
         table.replace_partitions(merged, touched, mark=mark)
 
 
+def rows_to_load(
+    table: Table, source: DataFrame, updated_at: str = "updated_at", full_refresh: bool = False
+) -> DataFrame:
+    """The source rows that `load_incremental` would take now."""
+    if full_refresh or not table.exists():
+        return source
+    return newer_than(source, table.read(), updated_at)
+
+
 def load_incremental(
     table: Table,
     source: DataFrame,
@@ -93,12 +102,13 @@ def load_incremental(
     A missing table, or `full_refresh`, loads everything. Otherwise rows that arrive at or before
     the mark are skipped and rows deleted at the source stay, until the next full refresh.
     """
-    if full_refresh or not table.exists():
-        table.replace(
-            model(source), partition_by=partition_by, mark=None if table.has(mark) else mark
-        )
-    elif not table.has(mark):
-        merge_into(table, model(newer_than(source, table.read(), updated_at)), keys, mark=mark)
+    if table.has(mark) and not full_refresh:
+        return
+    rows = model(rows_to_load(table, source, updated_at, full_refresh))
+    if full_refresh:
+        table.replace(rows, partition_by=partition_by, mark=None if table.has(mark) else mark)
+    else:
+        merge_into(table, rows, keys, partition_by=partition_by, mark=mark)
 
 
 def reconcile(actual: DataFrame, expected: DataFrame, keys: Names) -> DataFrame:

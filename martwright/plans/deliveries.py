@@ -11,7 +11,7 @@ from martwright.models.marts import build_fact_orders
 from martwright.models.staging import stage_customers, stage_orders
 from martwright.operators import extracts
 from martwright.operators.dedup import current_records, latest_per_key
-from martwright.operators.incremental import load_incremental
+from martwright.operators.incremental import load_incremental, rows_to_load
 from martwright.operators.skew import HotKeys, hot_keys
 from martwright.plans import steps
 from martwright.session import run_together
@@ -108,8 +108,9 @@ def load_delivery(warehouse: Namespace, delivery: Delivery, *, full_refresh: boo
     fact = warehouse["fact_orders"]
     if fact.has(delivery.mark) and not full_refresh:
         return
+    pending = rows_to_load(fact, delivery.orders, full_refresh=full_refresh)
     preparations = [
-        lambda: hot_keys(delivery.orders, "customer_id"),
+        lambda: hot_keys(pending, "customer_id"),
         lambda: load_customers(warehouse, delivery),
     ]
     if not delivery.keys_checked:
@@ -136,14 +137,12 @@ def restore_warehouse(warehouse: Namespace, archive: Archive) -> None:
     mark, runs = archive.last().mark, archive.runs
     history, fact = warehouse["snap_customers"], warehouse["fact_orders"]
     replayed = extracts.replay_history(archive.customers, "customer_id", runs)
-    _, marks, hot = run_together(
+    _, marks = run_together(
         warehouse.spark,
         lambda: history.replace(replayed, partition_by="is_newest", mark=mark),
         lambda: extracts.run_marks(archive.orders, "order_id", runs),
-        lambda: hot_keys(archive.orders, ["customer_id", "extracted_at"]),
     )
-    orders = extracts.replay_incremental(archive.orders, "order_id", marks)
-    loaded = _fact_as_loaded(orders, archive, history.read(), hot)
+    loaded = _fact_as_loaded(archive, marks, history.read())
     run_together(
         warehouse.spark,
         lambda: steps.replace_dimension(warehouse, mark),
@@ -151,11 +150,10 @@ def restore_warehouse(warehouse: Namespace, archive: Archive) -> None:
     )
 
 
-def _fact_as_loaded(
-    orders: DataFrame, archive: Archive, history: DataFrame, hot: HotKeys
-) -> DataFrame:
+def _fact_as_loaded(archive: Archive, marks: extracts.RunMarks, history: DataFrame) -> DataFrame:
     """Fact rows with the customer attributes and keys of the run that loaded each order."""
     per_run = ("customer_id", "extracted_at")
+    orders = extracts.replay_incremental(archive.orders, "order_id", marks)
     dimensions = history.select(
         "customer_id",
         surrogate_key("customer_id").alias("customer_key"),
@@ -166,6 +164,6 @@ def _fact_as_loaded(
         stage_customers(latest_per_key(archive.customers, per_run), "extracted_at"),
         dimensions,
         on=per_run,
-        hot=hot,
+        hot=hot_keys(archive.orders.where(extracts.is_loaded(marks)), per_run),
     )
     return steps.with_order_month(fact.withColumnRenamed("extracted_at", "written_at"))
