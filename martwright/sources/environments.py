@@ -64,5 +64,6 @@ def cut_subset(sources: Sources, subset: Namespace, hash_prefix: str = "0") -> N
         ("raw_products", "product_id", "raw_order_items"),
     ):
         wanted = subset[follows].read().select(key).distinct()
-        subset[name].replace(lookup_join(sources.read(name), key, wanted, how="left_semi"))
+        rows = sources.read(name).where(chosen) if key == "customer_id" else sources.read(name)
+        subset[name].replace(lookup_join(rows, key, wanted, how="left_semi"))
     subset.publish(*RAW_TABLES)

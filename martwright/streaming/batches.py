@@ -90,10 +90,10 @@ def with_quarantine(
     """Wrap a handler of typed rows, so that unusable rows go to `<feed>_quarantine` instead."""
 
     def handle_text(batch: DataFrame, mark: Mark) -> None:
-        landed = split_feed(batch, feed, required)
+        landed, quarantine = split_feed(batch, feed, required), warehouse[f"{feed}_quarantine"]
         run_together(
             batch.sparkSession,
-            lambda: warehouse[f"{feed}_quarantine"].append(landed.quarantined, mark=mark),
+            lambda: quarantine.append(landed.quarantined, partition_by="reason", mark=mark),
             lambda: handle(landed.typed, mark),
         )
 

@@ -40,13 +40,11 @@ def _changed_versions(history: Table, arrived: DataFrame) -> DataFrame:
         stored = history.read().selectExpr(
             *arrived.columns, "false AS is_new", "valid_to AS stored_end"
         )
-        hot = hot_keys(candidates.union(stored), "customer_id")
         affected = arrived.select("customer_id").distinct()
         candidates = candidates.union(
-            lookup_join(stored, "customer_id", affected, how="left_semi", hot=hot)
+            lookup_join(stored, "customer_id", affected, how="left_semi", spread_by="updated_at")
         )
-    else:
-        hot = hot_keys(arrived, "customer_id")
+    hot = hot_keys(candidates, "customer_id")
     winners = latest_per_key(candidates, VERSION_KEY, "_ingest_timestamp")
     return (
         with_next(winners, "customer_id", "updated_at", hot=hot)

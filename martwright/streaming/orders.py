@@ -150,10 +150,12 @@ def start_replay_dedup(
     table = warehouse["deduplicated_orders"]
 
     def append_unseen(batch: DataFrame, mark: Mark) -> None:
-        if not table.exists():
-            table.append(batch.distinct(), mark=mark)
-        elif not table.has(mark):
-            table.append(batch.subtract(_same_batches(table, batch)), mark=mark)
+        sightings = batch.withColumn("is_stored", F.lit(False))
+        if table.exists():
+            sightings = sightings.union(_same_batches(table, batch).selectExpr("*", "true"))
+        # Grouping, unlike an anti join, collapses the copies of a row before they are shuffled.
+        distinct = sightings.groupBy(*batch.columns).agg(F.expr("bool_or(is_stored) AS is_stored"))
+        table.append(distinct.where("NOT is_stored").drop("is_stored"), mark=mark)
 
     rows = feed.select("_batch_id", *ORDERS)
     return start_batches(rows, warehouse, "replay_dedup", append_unseen, every)
