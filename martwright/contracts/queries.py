@@ -15,12 +15,12 @@ from martwright.contracts.checks import AcceptedValues, Check, NotNull
 from martwright.contracts.drafting import draft_contract
 from martwright.contracts.freshness import Limits, enforce_freshness, freshness
 from martwright.contracts.quarantine import quarantine
-from martwright.contracts.runner import Contract, Tables, evaluate, run_checks
+from martwright.contracts.runner import Contract, Tables, check_and_store, evaluate
 from martwright.functions import lower_case
 from martwright.models.queries import stg_customers, stg_orders
 from martwright.operators.combine import union_by_name, union_labelled
 from martwright.operators.dedup import key_collisions
-from martwright.sources.declared import Sources
+from martwright.sources.declared import open_sources
 from martwright.sources.schemas import LANDING_TABLES, RAW_TABLES, key_of
 from martwright.sources.scratch import checkpointed
 from martwright.sources.tables import Namespace
@@ -35,21 +35,19 @@ ORDER_CONTRACT_WITHOUT_API = [
 
 
 def _report(spark: SparkSession, tables: Tables, contract: Contract, strict: bool) -> DataFrame:
-    report = run_checks(tables, contract)
-    report.store(Namespace.scratch(spark, "quality")["check_reports"], CHECKED_AT)
-    report.enforce(strict)
-    return report.to_frame(spark)
+    reports = Namespace.scratch(spark, "quality")["check_reports"]
+    return check_and_store(tables, contract, reports, CHECKED_AT, strict)
 
 
 def source_contract_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Test the raw orders and customers against their contract; store and return the report."""
-    sources, contract = Sources(spark, data_dir), sales.LAYERS["source"]
+    sources, contract = open_sources(spark, data_dir), sales.LAYERS["source"]
     return _report(spark, {name: sources.as_delivered(name) for name in contract}, contract, strict)
 
 
 def source_contract_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source contract's report for every archived delivery, to see when a check broke."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     archives = {
         "raw_orders": sources.as_delivered("order_extracts"),
         "raw_customers": sources.as_delivered("customer_extracts"),
@@ -59,7 +57,7 @@ def source_contract_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_draft(spark: SparkSession, data_dir: str, tolerance: float = 0.03) -> DataFrame:
     """Checks to propose for the order lines and products, which have no contract yet."""
-    tables = Sources(spark, data_dir).read_all("raw_order_items", "raw_products")
+    tables = open_sources(spark, data_dir).read_all("raw_order_items", "raw_products")
     return draft_contract(tables, tolerance)
 
 
@@ -80,7 +78,7 @@ def source_freshness(
     strict: bool = False,
 ) -> DataFrame:
     """How stale each extract was when it was taken, and each landing feed is at `checked_at`."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     clocks = {
         **dict.fromkeys(("order_extracts", "customer_extracts"), ("updated_at", "extracted_at")),
         **dict.fromkeys(LANDING_TABLES, ("_ingest_timestamp", checked_at)),
@@ -99,7 +97,7 @@ def contract_change_gate(
     strict: bool = False,
 ) -> DataFrame:
     """Which past order deliveries a proposed contract, by default without 'api', would block."""
-    archive = Sources(spark, data_dir).read("order_extracts")
+    archive = open_sources(spark, data_dir).read("order_extracts")
     verdicts = checkpointed(compare_contracts(archive, current, proposed, "extracted_at"))
     enforce_change(verdicts, strict)
     return verdicts.drop("newly_failing_checks")
@@ -107,7 +105,7 @@ def contract_change_gate(
 
 def _failures(spark: SparkSession, data_dir: str, contract: Contract) -> dict[str, DataFrame]:
     """Per source, each row once per failed check, with its key as `record_id`."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     return {
         name: violations.list_failures(sources.read(name), checks).withColumn(
             "record_id", F.col(key_of(name))
@@ -144,7 +142,7 @@ def check_custom_rules(
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeated id and email, also in lower case as staged, and whether its rows differ."""
-    tables = Sources(spark, data_dir).read_all(*RAW_TABLES)
+    tables = open_sources(spark, data_dir).read_all(*RAW_TABLES)
     tables["raw_customers"] = tables["raw_customers"].withColumn("staged", lower_case("email"))
     emails = {"raw_customers": ["email", "staged"]}
     repeats = {
@@ -161,7 +159,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code outside the agreed lists, with how often and since when it occurs."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     lists = sales.only(AcceptedValues, sales.SOURCE_CONTRACT)
     return union_labelled(
         {name: violations.unlisted_values(sources.read(name), c) for name, c in lists.items()}
@@ -170,7 +168,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each foreign key value of the raw orders and lines that no parent row holds."""
-    tables = Sources(spark, data_dir).read_all(*RAW_TABLES, "order_status_codes")
+    tables = open_sources(spark, data_dir).read_all(*RAW_TABLES, "order_status_codes")
     return union_labelled(
         {
             name: union_by_name(violations.missing_parents(tables[name], c, tables) for c in checks)
@@ -181,7 +179,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per typed column of the landing feeds, the values that staging could not type."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     return union_labelled(
         {
             feed: violations.malformed_values(sources.as_delivered(feed), checks)
@@ -192,7 +190,7 @@ def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the good raw orders in one table and the rest, with their reasons, in another."""
-    sources, target = Sources(spark, data_dir), Namespace.scratch(spark, "quality")
+    sources, target = open_sources(spark, data_dir), Namespace.scratch(spark, "quality")
     orders = sources.read("raw_orders")
     tables = {name: target[f"{name}_orders"] for name in ("accepted", "quarantined")}
     quarantine(
@@ -204,13 +202,13 @@ def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose total disagrees with their lines, and the lines without an order."""
-    orders, items = map(Sources(spark, data_dir).read, ("raw_orders", "raw_order_items"))
+    orders, items = map(open_sources(spark, data_dir).read, ("raw_orders", "raw_order_items"))
     return audits.reconcile_order_totals(orders, items)
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status changes in the order feed, flagged if they go backwards or reopen an order."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     return audits.status_transitions(
         sources.read("bronze_orders"), sources.read("order_status_codes")
     )
@@ -218,25 +216,25 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed batch, with how often its file was loaded."""
-    feeds = Sources(spark, data_dir).read_all(*LANDING_TABLES)
+    feeds = open_sources(spark, data_dir).read_all(*LANDING_TABLES)
     return union_labelled({name: audits.audit_batches(rows) for name, rows in feeds.items()})
 
 
 def surrogate_key_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surrogate key of each pair of order and product, and whether another pair shares it."""
-    items = Sources(spark, data_dir).read("raw_order_items")
+    items = open_sources(spark, data_dir).read("raw_order_items")
     keys = key_collisions(items, ["order_id", "product_id"])
     return keys.withColumnRenamed("row_count", "line_count")
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that belong together through shared emails or phones."""
-    return audits.identity_clusters(Sources(spark, data_dir).read("raw_customers"))
+    return audits.identity_clusters(open_sources(spark, data_dir).read("raw_customers"))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and an estimate of the distinct values for every raw column."""
-    tables = Sources(spark, data_dir).read_all(*RAW_TABLES)
+    tables = open_sources(spark, data_dir).read_all(*RAW_TABLES)
     return union_labelled({name: profile.column_profile(rows) for name, rows in tables.items()})
 
 
@@ -244,7 +242,7 @@ def approx_amount_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Order amount percentiles per delivery and channel, to spot shifts that pass all checks."""
-    archive = Sources(spark, data_dir).read("order_extracts")
+    archive = open_sources(spark, data_dir).read("order_extracts")
     estimates = profile.quantiles(archive, "total_amount", ["extracted_at", "channel"], percents)
     return estimates.selectExpr(
         "extracted_at",
@@ -257,7 +255,7 @@ def approx_amount_quantiles(
 
 def approx_dominant_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch-all accounts, placeholders and other values that dominate a key or contact column."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     examined = {
         "raw_orders": ["customer_id", "shipping_city"],
         "raw_order_items": ["product_id"],

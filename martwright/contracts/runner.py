@@ -95,6 +95,16 @@ def run_checks(tables: Tables, contract: Contract) -> Report:
     return Report(tuple(sorted(CheckResult(*row) for row in evaluate(tables, contract).collect())))
 
 
+def check_and_store(
+    tables: Tables, contract: Contract, reports: Table, checked_at: datetime, strict: bool = True
+) -> DataFrame:
+    """Run a contract, store its report, signal any failure, and return the stored report."""
+    report = run_checks(tables, contract)
+    report.store(reports, checked_at)
+    report.enforce(strict)
+    return reports.read().where(F.col("checked_at") == instant(checked_at)).drop("checked_at")
+
+
 def evaluate(tables: Tables, contract: Contract, by: Sequence[str] = ()) -> DataFrame:
     """One report row per check, or per check and value of the `by` columns. Counts are exact.
 

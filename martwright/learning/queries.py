@@ -8,14 +8,14 @@ from martwright.learning.features import customer_features
 from martwright.learning.predictions import predict_churn, predict_spend
 from martwright.learning.segments import cluster_customers
 from martwright.models.sales import current_sales
-from martwright.sources.declared import Sources
+from martwright.sources.declared import open_sources
 from martwright.sources.tables import Namespace
 
 CUTOFF = date(2025, 10, 1)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     return current_sales(sources.read("raw_orders")), sources.read("customer_extracts")
 
 
@@ -42,5 +42,5 @@ def customer_value_clusters(
     spark: SparkSession, data_dir: str, as_of: date = date(2026, 1, 1)
 ) -> DataFrame:
     """Four learned groups of buyers, as a counterpart to the four tiers that the source assigns."""
-    sales = current_sales(Sources(spark, data_dir).read("raw_orders"))
+    sales = current_sales(open_sources(spark, data_dir).read("raw_orders"))
     return cluster_customers(Namespace.scratch(spark, "learning"), sales, as_of)

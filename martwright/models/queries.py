@@ -5,31 +5,31 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.models.landing import split_feed
 from martwright.models.marts import enrich_orders
 from martwright.models.staging import stage_customers, stage_orders
-from martwright.sources.declared import Sources
+from martwright.sources.declared import open_sources
 from martwright.sources.tables import Namespace, publish_view
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged orders as the view `stg_orders`."""
-    return publish_view(stage_orders(Sources(spark, data_dir).read("raw_orders")), "stg_orders")
+    return publish_view(stage_orders(open_sources(spark, data_dir).read("raw_orders")), "stg_orders")
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged customers as the view `stg_customers`."""
-    customers = Sources(spark, data_dir).read("raw_customers")
+    customers = open_sources(spark, data_dir).read("raw_customers")
     return publish_view(stage_customers(customers), "stg_customers")
 
 
 def orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its customer's attributes, as an unstored input for other models."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     return enrich_orders(
         stage_orders(sources.read("raw_orders")), stage_customers(sources.read("raw_customers"))
     )
 
 
 def _typed_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    landed = split_feed(Sources(spark, data_dir).read(feed), feed)
+    landed = split_feed(open_sources(spark, data_dir).read(feed), feed)
     Namespace.scratch(spark, "staging")[f"{feed}_quarantine"].replace(landed.quarantined)
     return landed.typed
 

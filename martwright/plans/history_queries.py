@@ -11,7 +11,7 @@ from martwright.operators.history import RUN_COLUMNS, record_snapshot, rows_as_o
 from martwright.operators.skew import hot_keys
 from martwright.plans import steps
 from martwright.session import run_together
-from martwright.sources.declared import Sources
+from martwright.sources.declared import Sources, open_sources
 from martwright.sources.schemas import CUSTOMERS, ORDERS, key_of
 from martwright.sources.tables import Namespace
 
@@ -23,7 +23,7 @@ CUSTOMER_ATTRIBUTES = tuple(
 def _snapshot_each_run(
     spark: SparkSession, data_dir: str, source: str, target: str, watch: Names = ()
 ) -> DataFrame:
-    archive = Sources(spark, data_dir).read(source)
+    archive = open_sources(spark, data_dir).read(source)
     warehouse = Namespace.scratch(spark, "warehouse")
     runs = extracts.run_times(archive) or [datetime.min]
     delivered = {run_at: extracts.extract_at(archive, run_at) for run_at in runs}
@@ -72,7 +72,7 @@ def customer_history(sources: Sources) -> tuple[DataFrame, list[datetime]]:
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer history, and rebuild the dimension of current customers from it."""
-    history, _ = customer_history(Sources(spark, data_dir))
+    history, _ = customer_history(open_sources(spark, data_dir))
     warehouse = Namespace.scratch(spark, "warehouse")
     warehouse["snap_customers"].replace(history, partition_by="is_newest")
     steps.replace_dimension(warehouse)
@@ -83,19 +83,19 @@ def scd2_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 3, 15)
 ) -> DataFrame:
     """The customers as they stood at a past instant."""
-    history, _ = customer_history(Sources(spark, data_dir))
+    history, _ = customer_history(open_sources(spark, data_dir))
     return rows_as_of(history, moment).select(*CUSTOMERS, "valid_from", "valid_to")
 
 
 def scd2_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer snapshot did: new, returned, changed, deleted and unchanged customers."""
-    history, runs = customer_history(Sources(spark, data_dir))
+    history, runs = customer_history(open_sources(spark, data_dir))
     return history_analysis.run_summary(history, "customer_id", runs)
 
 
 def scd2_missed_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer edits that the history missed because `updated_at` did not advance."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     history, _ = customer_history(sources)
     archive = sources.read("customer_extracts")
     return history_analysis.missed_edits(history, archive, "customer_id", CUSTOMER_ATTRIBUTES)
@@ -103,13 +103,13 @@ def scd2_missed_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deletion of a customer at the source, and when the customer came back, if ever."""
-    history, _ = customer_history(Sources(spark, data_dir))
+    history, _ = customer_history(open_sources(spark, data_dir))
     return history_analysis.deletions(history, "customer_id")
 
 
 def fact_orders_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the segment and tier that its customer had when it was placed."""
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     orders = sources.read("raw_orders")
     (history, _), hot = run_together(
         spark, lambda: customer_history(sources), lambda: hot_keys(orders, "customer_id")

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.contracts import run_checks
+from martwright.contracts.runner import check_and_store
 from martwright.contracts.sales import MART_CONTRACT
 from martwright.functions import instant
 from martwright.models.marts import FACT_ORDER_COLUMNS
@@ -26,7 +26,7 @@ from martwright.plans.deliveries import (
 )
 from martwright.plans.gate import read_run_log, run_warehouse
 from martwright.session import run_together, small_frame
-from martwright.sources.declared import Sources
+from martwright.sources.declared import open_sources
 from martwright.sources.scratch import checkpointed
 from martwright.sources.tables import Namespace
 
@@ -43,7 +43,7 @@ def gated_warehouse_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_schema_build(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Build and check a warehouse from the raw sources, and return its order fact."""
     warehouse = Namespace.scratch(spark, "warehouse", in_catalog=True)
-    build.build_warehouse(Sources(spark, data_dir), warehouse, run_at).report.enforce(strict=False)
+    build.build_warehouse(open_sources(spark, data_dir), warehouse, run_at).report.enforce(strict=False)
     return steps.read_fact(warehouse)
 
 
@@ -52,7 +52,7 @@ def bronze_star_schema_build(
 ) -> DataFrame:
     """Build and check a warehouse from the all-string landing feeds, and return its order fact."""
     warehouse = Namespace.scratch(spark, "warehouse")
-    built = build.build_from_landing(Sources(spark, data_dir), warehouse, run_at)
+    built = build.build_from_landing(open_sources(spark, data_dir), warehouse, run_at)
     built.report.enforce(strict=False)
     return steps.read_fact(warehouse)
 
@@ -61,7 +61,7 @@ def changed_model_rebuild(
     spark: SparkSession, data_dir: str, changed: tuple[str, ...] = ("snap_customers",)
 ) -> DataFrame:
     """Build a warehouse, rebuild the changed models and their dependants, and list what ran."""
-    sources, warehouse = Sources(spark, data_dir), Namespace.scratch(spark, "warehouse")
+    sources, warehouse = open_sources(spark, data_dir), Namespace.scratch(spark, "warehouse")
     delivery = Delivery.of_sources(sources, RUN_AT)
     run_together(
         spark,
@@ -93,30 +93,28 @@ def mart_check_report(spark: SparkSession, data_dir: str, strict: bool = False)
     Failures are logged, or raised as `ContractViolation` if `strict`.
     """
     warehouse = Namespace.scratch(spark, "warehouse")
-    build.store_marts(warehouse, Delivery.of_sources(Sources(spark, data_dir), RUN_AT))
-    report = run_checks({name: warehouse[name].read() for name in MART_CONTRACT}, MART_CONTRACT)
-    report.store(warehouse["check_reports"], RUN_AT)
-    report.enforce(strict)
-    return report.to_frame(spark)
+    build.store_marts(warehouse, Delivery.of_sources(open_sources(spark, data_dir), RUN_AT))
+    marts = {name: warehouse[name].read() for name in MART_CONTRACT}
+    return check_and_store(marts, MART_CONTRACT, warehouse["check_reports"], RUN_AT, strict)
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and check the product dimension."""
     warehouse = Namespace.scratch(spark, "warehouse")
-    build.build_product_dimension(Sources(spark, data_dir), warehouse, RUN_AT).report.enforce()
+    build.build_product_dimension(open_sources(spark, data_dir), warehouse, RUN_AT).report.enforce()
     return warehouse["dim_products"].read()
 
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and check the fact of order lines, with keys to their orders and products."""
     warehouse = Namespace.scratch(spark, "warehouse")
-    build.build_line_fact(Sources(spark, data_dir), warehouse, RUN_AT).report.enforce(strict=False)
+    build.build_line_fact(open_sources(spark, data_dir), warehouse, RUN_AT).report.enforce(strict=False)
     return warehouse["fact_order_items"].read()
 
 
 def fact_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived deliveries one by one, merging orders by high-water mark."""
-    archive = Archive.of_sources(Sources(spark, data_dir))
+    archive = Archive.of_sources(open_sources(spark, data_dir))
     warehouse = Namespace.scratch(spark, "warehouse")
     for delivery in archive.deliveries() or [archive.last()]:
         load_delivery(warehouse, delivery)
@@ -128,7 +126,7 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns every stored history version and fact row with the run that wrote it.
     """
-    archive = Archive.of_sources(Sources(spark, data_dir))
+    archive = Archive.of_sources(open_sources(spark, data_dir))
     deliveries = archive.deliveries() or [archive.last()]
     stopped = Namespace.scratch(spark, "warehouse")
     for delivery in deliveries[:-1]:
@@ -152,7 +150,7 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> tuple[Namespace, Delivery]:
     """A warehouse as all archived runs leave it, and the last of their deliveries."""
-    archive = Archive.of_sources(Sources(spark, data_dir))
+    archive = Archive.of_sources(open_sources(spark, data_dir))
     warehouse = Namespace.scratch(spark, "warehouse")
     restore_warehouse(warehouse, archive)
     return warehouse, archive.last()
@@ -192,7 +190,7 @@ def customer_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every order extract into a table that keeps late rows and flags deleted orders."""
-    archive = Sources(spark, data_dir).read("order_extracts")
+    archive = open_sources(spark, data_dir).read("order_extracts")
     table = Namespace.scratch(spark, "warehouse")["orders"]
     for run_at in extracts.run_times(archive) or [datetime.min]:
         maintenance.mirror_orders(table, extracts.extract_at(archive, run_at), run_at)
@@ -201,7 +199,7 @@ def orders_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the last order extract, upsert the raw orders, and say what happened to each row."""
-    sources, warehouse = Sources(spark, data_dir), Namespace.scratch(spark, "warehouse")
+    sources, warehouse = open_sources(spark, data_dir), Namespace.scratch(spark, "warehouse")
     target = extracts.latest_extract(sources.read("order_extracts"))
     changes, table = sources.read("raw_orders"), warehouse["orders"]
     run_together(
@@ -217,7 +215,7 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run of the order load: its high-water mark, and the orders it loads and skips."""
-    archive = Sources(spark, data_dir).read("order_extracts")
+    archive = open_sources(spark, data_dir).read("order_extracts")
     marks = extracts.run_marks(archive, "order_id", extracts.run_times(archive))
     return extracts.audit_incremental(archive, "order_id", marks).withColumnsRenamed(
         {
@@ -234,7 +232,7 @@ def incremental_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `merge_action` says whether each would be inserted or would update a stored order.
     """
-    sources = Sources(spark, data_dir)
+    sources = open_sources(spark, data_dir)
     archive = sources.read("order_extracts").select("order_id", "updated_at", "extracted_at")
     marks = extracts.run_marks(archive, "order_id", extracts.run_times(archive))
     loaded = checkpointed(extracts.replay_incremental(archive, "order_id", marks))
@@ -244,5 +242,5 @@ def incremental_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successive full order extracts as a feed of inserts, updates and deletes."""
-    archive = Sources(spark, data_dir).read("order_extracts")
+    archive = open_sources(spark, data_dir).read("order_extracts")
     return extracts.change_feed(archive, "order_id", extracts.run_times(archive))

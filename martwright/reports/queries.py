@@ -9,16 +9,16 @@ from martwright.operators.dedup import current_records
 from martwright.operators.skew import hot_keys
 from martwright.plans.history_queries import customer_history
 from martwright.reports import customers, revenue
-from martwright.sources.declared import Sources
+from martwright.sources.declared import open_sources
 from martwright.sources.tables import Namespace
 
 
 def _current(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return current_records(Sources(spark, data_dir).read(name))
+    return current_records(open_sources(spark, data_dir).read(name))
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_sales(Sources(spark, data_dir).read("raw_orders"))
+    return current_sales(open_sources(spark, data_dir).read("raw_orders"))
 
 
 def rpt_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +44,13 @@ def rpt_order_status_backlog(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 1, 1)
 ) -> DataFrame:
     """Orders by fulfilment status, and how many open ones have not moved for a week."""
-    status_codes = Sources(spark, data_dir).read("order_status_codes")
+    status_codes = open_sources(spark, data_dir).read("order_status_codes")
     return revenue.status_backlog(_current(spark, data_dir, "raw_orders"), status_codes, as_of)
 
 
 def rpt_product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly units, revenue and margin by product category."""
-    items = Sources(spark, data_dir).read("raw_order_items")
+    items = open_sources(spark, data_dir).read("raw_order_items")
     return revenue.product_margin(
         current_records(items),
         _current(spark, data_dir, "raw_orders"),
@@ -85,17 +85,17 @@ def rpt_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """An estimate, for every day, of the customers who ordered in the trailing days."""
-    return customers.active_customers(Sources(spark, data_dir).read("raw_orders"), days)
+    return customers.active_customers(open_sources(spark, data_dir).read("raw_orders"), days)
 
 
 def rpt_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers moving between tiers, per quarter."""
-    history, _ = customer_history(Sources(spark, data_dir))
+    history, _ = customer_history(open_sources(spark, data_dir))
     return customers.tier_migration(history)
 
 
 def rpt_customer_base_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer base by segment and tier at the start of each month that the runs span."""
-    history, runs = customer_history(Sources(spark, data_dir))
+    history, runs = customer_history(open_sources(spark, data_dir))
     span = runs or [datetime.min]
     return customers.customer_base_by_month(history, span[0].date(), span[-1].date())

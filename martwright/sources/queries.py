@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.operators.combine import row_counts, union_labelled
 from martwright.sources import csv_files, generators
 from martwright.sources.csv_types import infer_types
-from martwright.sources.declared import Sources
+from martwright.sources.declared import open_sources
 from martwright.sources.environments import cut_subset, store_raw
 from martwright.sources.schemas import RAW_TABLES, SCHEMAS, key_of
 from martwright.sources.tables import Namespace
@@ -14,23 +14,23 @@ from martwright.sources.tables import Namespace
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in every declared source, to confirm a load at a glance."""
-    return row_counts(Sources(spark, data_dir).read_all(*SCHEMAS))
+    return row_counts(open_sources(spark, data_dir).read_all(*SCHEMAS))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest type that fits each column over all archived CSV drops of its table."""
-    files = csv_files.with_table_name(Sources(spark, data_dir).read("csv_drops"))
+    files = csv_files.with_table_name(open_sources(spark, data_dir).read("csv_drops"))
     return infer_types(csv_files.split_records(files)).drop("storage_type")
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived CSV drops whose header lacks declared columns or brings other ones."""
     declared = {table: list(SCHEMAS[f"raw_{table}"]) for table in csv_files.DROP_TABLES}
-    return csv_files.schema_drift(Sources(spark, data_dir).read("csv_drops"), declared)
+    return csv_files.schema_drift(open_sources(spark, data_dir).read("csv_drops"), declared)
 
 
 def _sizes(spark: SparkSession, data_dir: str, *names: str) -> list[int]:
-    counts = dict(row_counts(Sources(spark, data_dir).read_all(*names)).collect())
+    counts = dict(row_counts(open_sources(spark, data_dir).read_all(*names)).collect())
     return [counts[name] for name in names]
 
 
@@ -67,7 +67,7 @@ def generate_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def consistent_test_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut a sixteenth of the customers with all that they refer to, and list what was copied."""
     subset = Namespace.scratch(spark, "subset")
-    cut_subset(Sources(spark, data_dir), subset)
+    cut_subset(open_sources(spark, data_dir), subset)
     ids = {name: subset[name].read().select(key_of(name)).toDF("record_id") for name in RAW_TABLES}
     return (
         union_labelled(ids).groupBy("table_name", "record_id").agg(F.count("*").alias("row_count"))

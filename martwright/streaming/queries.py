@@ -6,7 +6,7 @@ They read all that has landed into a new warehouse, stop, and return the table t
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models.marts import FACT_ORDER_COLUMNS
-from martwright.sources.declared import Sources
+from martwright.sources.declared import open_sources
 from martwright.sources.schemas import CUSTOMERS
 from martwright.sources.tables import Namespace
 from martwright.streaming.jobs import JOBS, start_job
@@ -14,7 +14,7 @@ from martwright.streaming.jobs import JOBS, start_job
 
 def _caught_up(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     warehouse = Namespace.scratch(spark, "streams")
-    start_job(job, Sources(spark, data_dir), warehouse).awaitTermination()
+    start_job(job, open_sources(spark, data_dir), warehouse).awaitTermination()
     return warehouse[JOBS[job]].read()
 
 

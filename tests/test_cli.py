@@ -63,6 +63,7 @@ def test_catalog_tables_load_unless_a_stricter_contract_blocks(spark, warehouse,
     assert not warehouse["fact_orders"].exists()
     assert run(f"run {places} --at 2025-01-03") == 0
     assert run(f"stream revenue {places} --batch-bytes 1000") == 0
+    assert run("query rpt_top_customers --source catalog:shop") == 0
     assert run(f"compact --target {warehouse.root}") == 0
     assert rows_of(warehouse["fact_orders"].read(), "order_id", "order_amount") == [("o1", 10)]
     assert rows_of(warehouse["live_daily_revenue"].read(), "revenue_amount") == [(10,)]
