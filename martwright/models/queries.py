@@ -11,7 +11,8 @@ from martwright.sources.tables import Namespace, publish_view
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged orders as the view `stg_orders`."""
-    return publish_view(stage_orders(open_sources(spark, data_dir).read("raw_orders")), "stg_orders")
+    orders = open_sources(spark, data_dir).read("raw_orders")
+    return publish_view(stage_orders(orders), "stg_orders")
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:

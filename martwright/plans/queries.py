@@ -43,7 +43,8 @@ def gated_warehouse_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_schema_build(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Build and check a warehouse from the raw sources, and return its order fact."""
     warehouse = Namespace.scratch(spark, "warehouse", in_catalog=True)
-    build.build_warehouse(open_sources(spark, data_dir), warehouse, run_at).report.enforce(strict=False)
+    built = build.build_warehouse(open_sources(spark, data_dir), warehouse, run_at)
+    built.report.enforce(strict=False)
     return steps.read_fact(warehouse)
 
 
@@ -108,7 +109,8 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and check the fact of order lines, with keys to their orders and products."""
     warehouse = Namespace.scratch(spark, "warehouse")
-    build.build_line_fact(open_sources(spark, data_dir), warehouse, RUN_AT).report.enforce(strict=False)
+    built = build.build_line_fact(open_sources(spark, data_dir), warehouse, RUN_AT)
+    built.report.enforce(strict=False)
     return warehouse["fact_order_items"].read()
 
 
