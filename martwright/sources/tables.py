@@ -212,9 +212,10 @@ class Table:
         return [f"{write}/{name}" for name in self._folder.names(f"data/{write}") if "=" in name]
 
     def _latest(self) -> _Version:
-        if self._folder.exists(self._version_file(self._seen.number + 1)):
-            files = [name for name in self._folder.names("versions") if name.endswith(".json")]
-            self._seen = self._load(int(files[-1].removesuffix(".json")))
+        known = self._seen.number
+        if known == 0 or self._folder.exists(self._version_file(known + 1)):
+            if files := [name for name in self._folder.names("versions") if name.endswith(".json")]:
+                self._seen = self._load(int(files[-1].removesuffix(".json")))
         return self._seen
 
     def _load(self, number: int) -> _Version:

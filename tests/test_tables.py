@@ -2,6 +2,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from martwright.session import run_together, small_frame
 from martwright.sources.scratch import shared_folder, staged
@@ -39,6 +40,28 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert not table.has(Mark("job", 1))
 
 
+def test_a_table_outlives_its_oldest_version_file(spark, warehouse):
+    table = warehouse["t"]
+    for size in (1, 2):
+        table.replace(spark.range(size))
+    min(Path(table.path).glob("versions/*.json")).unlink()
+    assert Table(spark, table.path).read().count() == 2
+
+
+def test_a_write_that_another_overtook_fails_and_loses_nothing(spark, warehouse, monkeypatch):
+    table, write_files = warehouse["t"], DataFrameWriter.parquet
+
+    def overtaken(writer, path):
+        monkeypatch.undo()
+        Table(spark, table.path).append(frame(spark, ("quick", 1)))
+        write_files(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(FileExistsError):
+        table.append(frame(spark, ("slow", 2)))
+    assert rows_of(table.read()) == [("quick", 1)]
+
+
 def test_marked_writes_take_effect_once_per_writer(spark, warehouse):
     for mark in [Mark("a", 1), Mark("a", 1), Mark("a", 0), Mark("b", 0)]:
         Table(spark, warehouse["t"].path).append(frame(spark, mark), mark=mark)
