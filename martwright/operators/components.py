@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.skew import HotKeys, hot_keys, lookup_join
-from martwright.sources.scratch import checkpointed
+from martwright.sources.scratch import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -12,24 +12,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Returns `node`, its `component` (the smallest node in it) and `component_size`.
 
-    In each pass every node merges into the neighbour with the lowest hash. That removes a constant
+    In each pass every node merges into its lowest neighbour. Ranking by a hash removes a constant
     share of the nodes whatever the graph's shape, so a chain of n links takes about log n passes,
-    each smaller than the last. Passes are checkpointed, and hubs are joined with salt.
+    each smaller than the last. The first two passes and every other one rank by the nodes
+    themselves, which collapses stars at once. Passes are stored, and hubs are joined with salt.
     """
     pairs = links.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    edges = checkpointed(pairs)
+    edges = stored(pairs)
     passes = []
     while not passes or not edges.isEmpty():
         hubs = hot_keys(edges, "node")
-        leaders = checkpointed(_choose_leaders(edges, seed=len(passes)))
-        edges = checkpointed(_contract(edges, leaders, hubs))
+        leaders = stored(_choose_leaders(edges, seed=len(passes)))
+        edges = stored(_contract(edges, leaders, hubs))
         passes.append((leaders, hubs))
 
     roots, _ = passes.pop()
     for leaders, hubs in reversed(passes):
         followed = lookup_join(leaders, "leader", roots.toDF("leader", "root"), hot=hubs)
         roots = followed.selectExpr("node", "coalesce(root, leader) AS leader")
-    roots = checkpointed(roots)
+    roots = stored(roots)
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
@@ -37,7 +38,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the `leader`: itself or a neighbour, whichever hashes lowest in this pass."""
+    """For each node, the `leader`: itself or a neighbour, whichever ranks lowest in this pass."""
+    if seed == 0 or seed % 2:
+        return edges.groupBy("node").agg(F.expr("min(least(node, neighbour)) AS leader"))
     own, other = (f"struct(xxhash64({seed}, {c}) AS rank, {c} AS id)" for c in edges.columns)
     return edges.groupBy("node").agg(F.expr(f"min(least({own}, {other})).id AS leader"))
 

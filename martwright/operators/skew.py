@@ -6,7 +6,7 @@ The measurement decides where rows go, never what comes out.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -18,9 +18,10 @@ from martwright.functions.names import Names
 # Hash of a hot key -> number of pieces to cut its rows into.
 HotKeys = Mapping[int, int]
 
-MAX_HOT_KEYS = 200
 MIN_HOT_ROWS = 50
-SKETCH_SIZE = 1024
+# With so many counters per task, a count errs by a fraction of what makes a key hot.
+COUNTERS_PER_TASK = 32
+MIN_COUNTERS, MAX_COUNTERS = 1024, 1_000_000
 SKETCH_SHARDS = 32
 # Pieces are hashed to tasks, so they must be much smaller than a task for the load to even out.
 PIECES_PER_TASK = 16
@@ -34,22 +35,24 @@ def _hash_of(columns: Sequence[str]) -> str:
 def hot_keys(rows: DataFrame, keys: Names) -> HotKeys:
     """Find the keys, null included, whose rows alone would fill half a shuffle task.
 
-    This scans the key columns once and shuffles nothing but fixed-size frequency sketches.
+    This scans the key columns once and shuffles nothing but frequency sketches. They grow with the
+    number of tasks, as at most two keys per task can be hot, and not with the number of rows.
     """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counters = min(max(tasks * COUNTERS_PER_TASK, MIN_COUNTERS), MAX_COUNTERS)
     shards = (
         rows.selectExpr(
             f"{_hash_of(as_list(keys))} AS key", f"spark_partition_id() % {SKETCH_SHARDS} AS shard"
         )
         .groupBy("shard")
-        .agg(F.count("*"), F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {SKETCH_SIZE})"))
+        .agg(F.count("*"), F.expr(f"approx_top_k(key, {min(4 * tasks, counters)}, {counters})"))
         .collect()
     )
     counts: Counter[int] = Counter()
     for _, _, frequent in shards:
         counts.update(dict(frequent))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     row_count = sum(size for _, size, _ in shards)
-    hot_from = max(row_count / (2 * tasks), row_count / MAX_HOT_KEYS, MIN_HOT_ROWS)
+    hot_from = max(row_count / (2 * tasks), MIN_HOT_ROWS)
     return {
         key: math.ceil(count / row_count * tasks * PIECES_PER_TASK)
         for key, count in counts.items()
@@ -57,6 +60,18 @@ def hot_keys(rows: DataFrame, keys: Names) -> HotKeys:
     }
 
 
+def _pieces_of(keys: Sequence[str], hot: HotKeys) -> str:
+    """A key's number of pieces, rounded up to a power of two so that a few set lookups find it."""
+    by_pieces = defaultdict(list)
+    for key, pieces in sorted(hot.items()):
+        by_pieces[1 << (pieces - 1).bit_length()].append(f"{key}L")
+    cases = " ".join(
+        f"WHEN {_hash_of(keys)} IN ({', '.join(hashes)}) THEN {pieces}"
+        for pieces, hashes in by_pieces.items()
+    )
+    return f"CASE {cases} ELSE 1 END"
+
+
 def lookup_join(
     rows: DataFrame,
     keys: Names,
@@ -83,9 +98,7 @@ def lookup_join(
     hot = hot_keys(rows, keys) if hot is None else hot
     order = rows.columns
     if hot:
-        cases = " ".join(f"WHEN {key}L THEN {count}" for key, count in sorted(hot.items()))
-        known = ", ".join(f"{key}L" for key in sorted(hot))
-        pieces = f"IF({_hash_of(keys)} IN ({known}), CASE {_hash_of(keys)} {cases} END, 1)"
+        pieces = _pieces_of(keys, hot)
         anywhere = f"xxhash64({_hash_of(order)}, spark_partition_id())"
         spread = _hash_of(as_list(spread_by)) if spread_by else anywhere
         rows = rows.selectExpr("*", f"CAST(pmod({spread}, {pieces}) AS INT) AS _salt")
