@@ -37,6 +37,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str = "stored") -> DataFrame:
+    """Compute `rows` once into Parquet files that outlive the call, and read them from there."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold `rows` as Parquet files for the length of the block.

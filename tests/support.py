@@ -26,6 +26,8 @@ ARROW_TYPES = {
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -96,11 +98,9 @@ def expected_rows(
 ) -> list[tuple]:
     """Run plain SQL over the sources in a folder, and confirm that it gives the named columns."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = database.sql(sql)
         assert columns is None or result.columns == list(columns)
         return result.fetchall()
