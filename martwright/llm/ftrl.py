@@ -20,7 +20,7 @@ from martwright.llm.tasks import (
     Batches,
     each_row,
     map_batches,
-    ship_library,
+    prepare_workers,
     slices,
     small_batches,
 )
@@ -97,7 +97,7 @@ class Classifier:
     def score(self, text: Column | str = "text") -> Column:
         """The probability of label 1 for each whole text. It is 0 for one without words."""
         spark = SparkSession.active()
-        ship_library(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
@@ -107,8 +107,6 @@ class Classifier:
         return probability(text)
 
     def score_columns(self, columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        weights = np.zeros(FEATURE_COUNT)
-        weights[self.numbers] = self.weights
         has_weight = np.zeros(FEATURE_COUNT, bool)
         has_weight[self.numbers] = True
         for texts in columns:
@@ -116,7 +114,8 @@ class Classifier:
             for run in slices(texts):
                 words = self.features.words(texts[run])
                 owners, features, values = self.features.vectors(words, has_weight)
-                products = np.bincount(owners, weights[features] * values, len(words.counts))
+                weights = self.weights[np.searchsorted(self.numbers, features)]
+                products = np.bincount(owners, weights * values, len(words.counts))
                 scores[run] = np.where(words.counts > 0, _sigmoid(self.bias + products), 0)
             yield pa.array(scores)
 
@@ -179,7 +178,7 @@ def _hash_examples(features: Features, batches: Batches) -> Batches:
                 "position": batch["position"],
                 "label": batch["label"],
                 "features": [part.tobytes() for part in np.split(numbers.astype(np.int32), cuts)],
-                "values": [part.tobytes() for part in np.split(values.astype(np.float32), cuts)],
+                "values": [part.tobytes() for part in np.split(values.astype(np.float16), cuts)],
             }
         )
 
@@ -198,7 +197,7 @@ def _read_examples(batches: Batches, entries_left: int) -> Iterator[Example]:
         if row != previous and entries_left > 0:
             features = np.frombuffer(row["features"], np.int32)
             entries_left -= len(features)
-            yield row["label"], features, np.frombuffer(row["values"], np.float32)
+            yield row["label"], features, np.frombuffer(row["values"], np.float16)
         previous = row
 
 
@@ -206,7 +205,7 @@ def fit(examples: list[Example], settings: Training) -> tuple[np.ndarray, float]
     """The weight of every feature, and the bias, after some passes over the examples."""
     scales = _evidence(examples, settings)
     used = np.flatnonzero(scales)
-    slot_of = np.full(FEATURE_COUNT, -1)
+    slot_of = np.full(FEATURE_COUNT, -1, np.int32)
     slot_of[used] = np.arange(len(used))
     # The bias takes the last slot. It is on in every example and bears no penalty.
     slotted = []
@@ -252,14 +251,15 @@ def _evidence(examples: list[Example], settings: Training) -> np.ndarray:
     for label, features, _ in examples:
         (ones if label >= 0.5 else zeros)[features] += 1
     all_ones = sum(label >= 0.5 for label, _, _ in examples)
-    seen = np.flatnonzero(ones + zeros)
-    ones, zeros = ones[seen], zeros[seen]
-    table = np.array([ones, len(examples) - all_ones - zeros, zeros, all_ones - ones]) + 0.5
-    log_odds = np.log(table[0] * table[1] / (table[2] * table[3]))
-    strength = log_odds if settings.only_for_label else np.abs(log_odds)
-    scales = np.zeros(FEATURE_COUNT, np.float32)
-    scales[seen] = strength - settings.standard_errors * np.sqrt((1 / table).sum(axis=0))
-    return np.maximum(scales, 0)
+    all_zeros = len(examples) - all_ones
+    scales = np.empty(FEATURE_COUNT, np.float32)
+    for scale, one, zero in zip(*(np.split(column, 64) for column in (scales, ones, zeros))):
+        table = np.array([one, all_zeros - zero, zero, all_ones - one]) + 0.5
+        log_odds = np.log(table[0] * table[1] / (table[2] * table[3]))
+        strength = log_odds if settings.only_for_label else np.abs(log_odds)
+        chance = settings.standard_errors * np.sqrt((1 / table).sum(axis=0))
+        scale[:] = np.maximum(strength - chance, 0) * (one + zero > 0)
+    return scales
 
 
 def _sigmoid(margin):

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from martwright.llm.words import Words, binary_column, bytes_of, offsets_of
 
 MAX_LENGTH = 4096
 BATCH_TOKENS = 1 << 19
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS, MAX_CACHED_CHUNKS = 1_000_000, 1_000
 PIECE_SCHEMA = "doc_id long, start long, doc_tokens long, token_ids binary, length long"
 
 
@@ -95,38 +96,46 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        # Chunks of known words and of their ids. In Arrow they take a sixth of a dict's memory.
+        self._words: list[pa.Array] = []
+        self._ids: list[pa.Array] = []
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        contents = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        data, offsets = bytes_of(pa.array(self._encode(contents), pa.large_binary()))
+        data, offsets = bytes_of(self._encode(texts.cast(pa.large_binary()).fill_null(b"")))
         return data.view(np.uint32), offsets // 4
 
     def word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts, lower=False)
         encoded = words.encoded()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-        ids = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        data, offsets = bytes_of(ids.take(encoded.indices))
+        data, offsets = bytes_of(self._ids_of(encoded.dictionary).take(encoded.indices))
         return data.view(np.uint32), offsets[words.bounds] // 4
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of some distinct words, of which only the new ones are encoded."""
+        if sum(map(len, self._words)) > MAX_CACHED_WORDS or len(self._words) > MAX_CACHED_CHUNKS:
+            self._words, self._ids = [], []
+        places = pc.index_in(pa.chunked_array(self._words, distinct.type), distinct)
+        known_ids = pa.chunked_array(self._ids, pa.large_binary()).filter(places.is_valid())
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        self._words.append(distinct.take(new))
+        self._ids.append(self._encode(self._words[-1]))
+        ids = pa.concat_arrays([*known_ids.chunks, self._ids[-1]])
+        return ids.take(np.argsort(np.concatenate((known, new))))
+
     def ignores_white_space(self) -> bool:
         probe = pa.array([" Two  words, it's\n\n12 more\t. "])
         return np.array_equal(self.whole(probe)[0], self.word_by_word(probe)[0])
 
-    def _encode(self, contents: list[bytes], at_once: int = 256) -> list[bytes]:
-        texts = [content.decode(errors="replace") for content in contents]
-        return [
-            array("I", encoding.ids).tobytes()
-            for first in range(0, len(texts), at_once)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[first : first + at_once], add_special_tokens=False
-            )
-        ]
+    def _encode(self, texts: pa.Array, at_once: int = 256) -> pa.Array:
+        ids, ends = array("I"), array("q", [0])
+        for first in range(0, len(texts), at_once):
+            contents = texts[first : first + at_once].to_numpy(zero_copy_only=False)
+            decoded = [content.decode(errors="replace") for content in contents]
+            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                ends.append(4 * len(ids))
+        return binary_column(ids, ends)
 
 
 @lru_cache(maxsize=1)
@@ -141,7 +150,7 @@ def _cut(
     encoder = _encoder(definition.value)
     encode = encoder.word_by_word if word_by_word else encoder.whole
     powers = max_length >> np.arange(max_length.bit_length())
-    for batch in small_batches(batches, 4 * SLICE_BYTES):
+    for batch in small_batches(batches, 2 * SLICE_BYTES):
         ids, bounds = encode(batch["text"])
         ids, totals = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
         digits = totals[:, None] // powers

@@ -24,11 +24,17 @@ Batches = Iterable[pa.RecordBatch]
 # Working arrays are some tens of times as large as their text, and should stay near the CPU cache.
 SLICE_BYTES = 1 << 20
 RESULTS_PER_BATCH = 4096
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python workers."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, and feed them small batches.
+
+    Spark's default batch of 64 MB is held outside the heap, once in the JVM and once in Python.
+    """
     _ship_once(spark.sparkContext)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
 
 
 @cache
@@ -48,8 +54,14 @@ def _ship_once(context: SparkContext) -> None:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`rows.mapInArrow` for work that uses this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def work_and_tidy(batches: Batches) -> Batches:
+        yield from work(batches)
+        # Workers outlive their task, and the next one may need its memory for something else.
+        pa.default_memory_pool().release_unused()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(work_and_tidy, schema)
 
 
 def map_to_rows(
