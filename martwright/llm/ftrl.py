@@ -23,6 +23,7 @@ from martwright.llm.tasks import (
     prepare_workers,
     slices,
     small_batches,
+    then_release,
 )
 from martwright.llm.words import Words
 
@@ -102,7 +103,7 @@ class Classifier:
 
         @F.arrow_udf("double")
         def probability(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return shared.value.score_columns(columns)
+            return then_release(shared.value.score_columns(columns))
 
         return probability(text)
 
@@ -191,13 +192,16 @@ def _fit_task(settings: Training, batches: Batches) -> Batches:
     )
 
 
-def _read_examples(batches: Batches, entries_left: int) -> Iterator[Example]:
-    previous = None
+def _read_examples(batches: Batches, max_entries: int) -> Iterator[Example]:
+    """Examples as views of two large buffers, which the system gets back whole after the fit."""
+    features, values = (np.empty(max_entries + FEATURE_COUNT, t) for t in (np.int32, np.float16))
+    previous, end = None, 0
     for row in each_row(batches):
-        if row != previous and entries_left > 0:
-            features = np.frombuffer(row["features"], np.int32)
-            entries_left -= len(features)
-            yield row["label"], features, np.frombuffer(row["values"], np.float16)
+        if row != previous and end < max_entries:
+            numbers = np.frombuffer(row["features"], np.int32)
+            own = slice(end, end := end + len(numbers))
+            features[own], values[own] = numbers, np.frombuffer(row["values"], np.float16)
+            yield row["label"], features[own], values[own]
         previous = row
 
 

@@ -7,7 +7,7 @@ own, so nothing is padded, and a batch of any one bucket holds the same number o
 
 import os
 from array import array
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -60,7 +60,7 @@ def decompose(
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"The greatest length must be a power of two, not {max_length}")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if word_by_word and not _encoder(definition).ignores_white_space():
+    if word_by_word and not _Encoder(definition).ignores_white_space():
         raise ValueError(f"{tokenizer_file} encodes white space, so it cannot go word by word")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     rows = docs.select(
@@ -138,16 +138,10 @@ class _Encoder:
         return binary_column(ids, ends)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """A worker keeps its encoder, and the words that it knows, from task to task."""
-    return _Encoder(definition)
-
-
 def _cut(
     definition: Broadcast, word_by_word: bool, end_id: int, max_length: int, batches: Batches
 ) -> Batches:
-    encoder = _encoder(definition.value)
+    encoder = _Encoder(definition.value)
     encode = encoder.word_by_word if word_by_word else encoder.whole
     powers = max_length >> np.arange(max_length.bit_length())
     for batch in small_batches(batches, 2 * SLICE_BYTES):

@@ -1,6 +1,8 @@
 """Running numpy and Arrow code inside Spark tasks, a bounded number of bytes at a time."""
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -52,16 +54,18 @@ def _ship_once(context: SparkContext) -> None:
     context.addPyFile(f"{folder.qualified_path()}/martwright-tasks.zip")
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`rows.mapInArrow` for work that uses this library."""
+def then_release(results: Iterable) -> Iterator:
+    """Pass on a task's results, then hand its freed memory back, as the worker outlives the task."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
-    def work_and_tidy(batches: Batches) -> Batches:
-        yield from work(batches)
-        # Workers outlive their task, and the next one may need its memory for something else.
-        pa.default_memory_pool().release_unused()
 
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`rows.mapInArrow` for work that uses this library."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(work_and_tidy, schema)
+    return rows.mapInArrow(lambda batches: then_release(work(batches)), schema)
 
 
 def map_to_rows(
