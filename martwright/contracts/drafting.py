@@ -2,28 +2,32 @@
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from martwright.contracts.checks import AcceptedValues, Check, NotNull, Positive, Unique
-from martwright.contracts.profile import column_profile, dominant_values
+from martwright.contracts.profile import column_profile
 from martwright.contracts.runner import Tables, run_checks
+from martwright.functions import quoted
 from martwright.session import small_frame
 
-# A text column may be a code if it has few values, and a key if nearly all its values differ.
+# Text may be a code if few values fill nearly all its rows, and a key if nearly all values differ.
 MAX_CODES = 20
 MIN_KEY_SHARE = 0.8
 
 
-def draft_contract(tables: Tables, tolerance: float = 0.03) -> DataFrame:
+def draft_contract(
+    tables: Tables, tolerance: float = 0.03, max_codes: int = MAX_CODES
+) -> DataFrame:
     """The checks that no more than a `tolerance` share of each table's rows break.
 
-    Sketches pick the candidates, so only likely keys are shuffled; `failing_rows` is exact.
-    `accepted_values` is the proposed list, written as a contract file takes it.
+    `failing_rows` is exact. `accepted_values` lists, as a contract file takes it, the fewest values
+    that keep the tolerance, if `max_codes` are enough. Only their shares of the rows decide that.
     """
     sizes, candidates = {}, {}
     for name, rows in tables.items():
-        sizes[name], candidates[name] = _candidates(rows)
+        sizes[name], candidates[name] = _candidates(rows, tolerance, max_codes)
     lists = {
         (name, check.column, check.name): json.dumps(check.values, ensure_ascii=False)
         for name, checks in candidates.items()
@@ -40,11 +44,11 @@ def draft_contract(tables: Tables, tolerance: float = 0.03) -> DataFrame:
     return small_frame(next(iter(tables.values())).sparkSession, proposals, schema)
 
 
-def _candidates(rows: DataFrame) -> tuple[int, list[Check]]:
+def _candidates(rows: DataFrame, tolerance: float, max_codes: int) -> tuple[int, list[Check]]:
     """The table's number of rows, and the checks that its profile makes plausible."""
     profiles = column_profile(rows).collect()
     checks: list[Check] = []
-    codes: dict[str, list[str]] = {}
+    rows_to_cover: dict[str, float] = {}
     for column, row_count, null_count, distinct in profiles:
         if null_count == row_count:
             continue
@@ -54,10 +58,27 @@ def _candidates(rows: DataFrame) -> tuple[int, list[Check]]:
             checks.append(Positive(column))
         elif isinstance(kind, StringType) and distinct >= MIN_KEY_SHARE * (row_count - null_count):
             checks.append(Unique(column))
-        elif isinstance(kind, StringType) and distinct <= MAX_CODES:
-            codes[column] = []
-    if codes:
-        for common in dominant_values(rows, list(codes)).collect():
-            codes[common.column_name].append(common.dominant_value)
-        checks += [AcceptedValues(column, tuple(sorted(found))) for column, found in codes.items()]
+        elif isinstance(kind, StringType):
+            rows_to_cover[column] = (1 - tolerance) * (row_count - null_count)
+    if rows_to_cover:
+        checks += _code_lists(rows, rows_to_cover, max_codes)
     return profiles[0].row_count, checks
+
+
+def _code_lists(rows: DataFrame, rows_to_cover: dict[str, float], max_codes: int) -> list[Check]:
+    """For each column, its most frequent values, if few enough of them fill so many rows."""
+    by_frequency = Window.partitionBy("name").orderBy(F.desc("count"), "value")
+    frequent = (
+        rows.unpivot([], list(map(quoted, rows_to_cover)), "name", "value")
+        .dropna()
+        .groupBy("name", "value")
+        .count()
+        .select(F.row_number().over(by_frequency).alias("rank"), "*")
+        .where(F.col("rank") <= max_codes)
+    )
+    codes, left = {name: [] for name in rows_to_cover}, dict(rows_to_cover)
+    for _, name, value, count in sorted(frequent.collect()):
+        if left[name] > 0:
+            codes[name].append(value)
+            left[name] -= count
+    return [AcceptedValues(name, tuple(sorted(codes[name]))) for name in codes if left[name] <= 0]

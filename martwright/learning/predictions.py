@@ -8,13 +8,13 @@ import logging
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.learning import linear
 from martwright.learning.features import examples
+from martwright.operators.skew import hot_keys, lookup_join
 from martwright.session import run_together, small_frame
 from martwright.sources.schemas import CHANNELS, SEGMENTS, TIERS
 from martwright.sources.scratch import checkpointed, staged
@@ -132,21 +132,30 @@ def spend_quality(scores: DataFrame) -> dict[str, float | None]:
 
 
 def _rank_correlation(pairs: DataFrame) -> float | None:
-    """Spearman's correlation of two columns of amounts, ranked in steps of 5%.
+    """Spearman's exact correlation of two columns of amounts; none if either is constant."""
+    ranked = pairs
+    for name in pairs.columns:
+        ranked = lookup_join(ranked, name, _mean_ranks(pairs, name), hot=hot_keys(pairs, name))
+    one, other = (f"{name}_rank" for name in pairs.columns)
+    spreads = f"stddev_pop({one}) * stddev_pop({other})"
+    return ranked.selectExpr(f"try_divide(covar_pop({one}, {other}), {spreads})").first()[0]
+
+
+def _mean_ranks(rows: DataFrame, name: str) -> DataFrame:
+    """Each distinct amount's rank, less a half. Ties share the mean of their places.
 
-    Spark ML ranks by sorting, which puts all customers who spent nothing in one task. A histogram
-    has no such problem, and its size depends only on the range of the amounts.
+    Spark ML ranks by sorting rows, which puts all who spent nothing in one task. Here amounts are
+    counted first and sorted within steps of 1%, and only the steps' totals meet in one task.
     """
-    steps = [F.expr(f"ceil(20 * signum({c}) * ln(1 + abs({c}))) AS {c}") for c in pairs.columns]
-    cells = pairs.groupBy(*steps).count().toArrow().to_pandas()
-    ranks = []
-    for name in pairs.columns:
-        sizes = cells.groupby(name)["count"].sum()
-        if len(sizes) < 2:
-            return None
-        ranks.append(cells[name].map(sizes.cumsum() - sizes / 2))
-    covariance = np.cov(ranks, fweights=cells["count"])
-    return float(covariance[0, 1] / np.sqrt(covariance[0, 0] * covariance[1, 1]))
+    step = F.expr(f"ceil(100 * signum({name}) * ln(1 + abs({name})))")
+    counts = rows.groupBy(name).agg(F.count("*").alias("ties")).withColumn("step", step)
+    steps = (
+        counts.groupBy("step")
+        .agg(F.sum("ties").alias("size"))
+        .selectExpr("step", "sum(size) OVER (ORDER BY step) - size AS below")
+    )
+    rank = f"below + sum(ties) OVER (PARTITION BY step ORDER BY {name}) - ties / 2"
+    return counts.join(steps, "step").selectExpr(name, f"{rank} AS {name}_rank")
 
 
 def _store_quality(table: Table, quality: Mapping[str, float | None]) -> None:

@@ -30,17 +30,23 @@ def store_raw(raw: Namespace, tables: Mapping[str, DataFrame]) -> dict[str, int]
 
 
 def generate_environment(
-    raw: Namespace, *, customers: int = 20, orders: int = 50, products: int = 10
+    raw: Namespace,
+    *,
+    customers: int = 20,
+    orders: int = 50,
+    products: int = 10,
+    customer_days: int = generators.DAYS,
 ) -> dict[str, int]:
     """Fill a namespace with generated raw tables and the status lookup, ready for a first run.
 
-    Customers are all dated in 2024, because a snapshot puts off updates from the future.
+    Customers are updated over `customer_days` from June 2024 on. A run puts off updates from its
+    future, so choose fewer days if it is to take in many customers at once.
     """
     spark = raw.spark
     return store_raw(
         raw,
         {
-            "raw_customers": generators.customers(spark, customers, period=200),
+            "raw_customers": generators.customers(spark, customers, customer_days),
             "raw_orders": generators.orders(spark, orders, customers),
             "raw_order_items": generators.order_items(spark, orders, products),
             "raw_products": generators.products(spark, products),

@@ -1,24 +1,33 @@
 """Synthetic raw tables that keep the source contract, for new environments and load tests.
 
-Row `i` is a function of `i` alone, so any size is generated in parallel without a shuffle.
+Row `i` is a function of `i` alone, so any size is generated in parallel without a shuffle, and
+`first` continues a table from that row on.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import zero_pad
-from martwright.sources.declared import conform
-from martwright.sources.schemas import CHANNELS, ORDER_STATUSES, SEGMENTS, TIERS
+from martwright.sources.schemas import CHANNELS, ORDER_STATUSES, SCHEMAS, SEGMENTS, TIERS
 
-# Dates wrap after ten years, and amounts where they would outgrow their type.
+# Dates wrap after ten years. Amounts that grow with the row number hold any 64-bit one.
 DAYS = 3650
-AMOUNT_LIMIT = 10**10
+GROWING_AMOUNT = "decimal(24,2)"
 
 
-def _numbers(spark: SparkSession, count: int) -> DataFrame:
-    return spark.range(1, count + 1).toDF("i")
+def _generate(
+    spark: SparkSession,
+    source: str,
+    numbers: range,
+    columns: Mapping[str, Column],
+    **growing_amounts: str,
+) -> DataFrame:
+    typed = {name: value.cast(SCHEMAS[source][name]) for name, value in columns.items()}
+    typed |= {name: F.expr(sql).cast(GROWING_AMOUNT) for name, sql in growing_amounts.items()}
+    rows = spark.range(numbers.start - 1, numbers.stop - 1).selectExpr("id + 1 AS i")
+    return rows.select([typed[name].alias(name) for name in SCHEMAS[source]])
 
 
 def _padded(prefix: str, number: str, width: int) -> Column:
@@ -45,7 +54,9 @@ def _order_id() -> Column:
     return _padded("ORD-", "i", 6)
 
 
-def customers(spark: SparkSession, count: int = 20, period: int = DAYS) -> DataFrame:
+def customers(
+    spark: SparkSession, count: int = 20, period: int = DAYS, first: int = 1
+) -> DataFrame:
     """Customers that cycle through all segments and tiers, and through `period` days."""
     columns = {
         "customer_id": _customer_id("i"),
@@ -61,10 +72,12 @@ def customers(spark: SparkSession, count: int = 20, period: int = DAYS) -> DataF
         "created_at": _days_after("2024-01-01", period=period),
         "updated_at": _days_after("2024-06-01", period=period),
     }
-    return conform(_numbers(spark, count).withColumns(columns), "raw_customers")
+    return _generate(spark, "raw_customers", range(first, count + 1), columns)
 
 
-def orders(spark: SparkSession, count: int = 50, customer_count: int = 20) -> DataFrame:
+def orders(
+    spark: SparkSession, count: int = 50, customer_count: int = 20, first: int = 1
+) -> DataFrame:
     """Orders that cycle through all statuses, channels and generated customers."""
     day = _days_after("2024-01-01")
     columns = {
@@ -78,27 +91,28 @@ def orders(spark: SparkSession, count: int = 50, customer_count: int = 20) -> Da
         "shipping_country": F.lit("US"),
         "created_at": day,
         "updated_at": day,
-        "total_amount": F.expr(f"100 + (10.5 * i) % {AMOUNT_LIMIT - 100}"),
     }
-    return conform(_numbers(spark, count).withColumns(columns), "raw_orders")
+    amounts = {"total_amount": "100 + 10.5 * i"}
+    return _generate(spark, "raw_orders", range(first, count + 1), columns, **amounts)
 
 
-def order_items(spark: SparkSession, count: int = 50, product_count: int = 10) -> DataFrame:
+def order_items(
+    spark: SparkSession, count: int = 50, product_count: int = 10, first: int = 1
+) -> DataFrame:
     """One line for each generated order, cycling through the generated products."""
-    quantity, price = "(i % 5 + 1)", f"(50 + (5 * i) % {AMOUNT_LIMIT // 5 - 50})"
+    quantity, price = "(i % 5 + 1)", "(50 + 5.0 * i)"
     columns = {
         "order_item_id": _padded("ITEM-", "i", 7),
         "order_id": _order_id(),
         "product_id": _product_id(f"i % {max(product_count, 1)} + 1"),
         "quantity": F.expr(quantity),
-        "unit_price": F.expr(price),
         "discount_pct": F.lit(0),
-        "line_total": F.expr(f"{quantity} * {price}"),
     }
-    return conform(_numbers(spark, count).withColumns(columns), "raw_order_items")
+    amounts = {"unit_price": price, "line_total": f"int{quantity} * {price}"}
+    return _generate(spark, "raw_order_items", range(first, count + 1), columns, **amounts)
 
 
-def products(spark: SparkSession, count: int = 10) -> DataFrame:
+def products(spark: SparkSession, count: int = 10, first: int = 1) -> DataFrame:
     """Products in three categories, of which every tenth is inactive."""
     columns = {
         "product_id": _product_id("i"),
@@ -106,10 +120,12 @@ def products(spark: SparkSession, count: int = 10) -> DataFrame:
         "category": F.expr("concat('Category', i % 3)"),
         "subcategory": F.expr("concat('Sub', i % 5)"),
         "brand": F.expr("concat('Brand', i % 4)"),
-        "unit_price": F.expr(f"50 + 10 * (i % {AMOUNT_LIMIT // 10 - 5})"),
-        "cost_price": F.expr(f"20 + 4 * (i % {AMOUNT_LIMIT // 10 - 5})"),
-        "weight_kg": F.expr(f"1 + (0.5 * i) % {AMOUNT_LIMIT - 1}"),
         "is_active": F.expr("IF(i % 10 = 0, 'False', 'True')"),
-        "created_at": _days_after("2020-01-01", "30 * i"),
+        "created_at": _days_after("2020-01-01", f"30 * (i % {DAYS})"),
     }
-    return conform(_numbers(spark, count).withColumns(columns), "raw_products")
+    amounts = {
+        "unit_price": "50 + 10.0 * i",
+        "cost_price": "20 + 4.0 * i",
+        "weight_kg": "1 + 0.5 * i",
+    }
+    return _generate(spark, "raw_products", range(first, count + 1), columns, **amounts)

@@ -5,5 +5,5 @@ SELECT printf('ORD-%06d', i) AS order_id,
        ['web', 'mobile', 'store', 'api'][i % 4 + 1] AS channel,
        'City' || i AS shipping_city, 'CA' AS shipping_state, 'US' AS shipping_country,
        order_date::TIMESTAMP AS created_at, order_date::TIMESTAMP AS updated_at,
-       (100 + 10.5 * i)::DECIMAL(12, 2) AS total_amount
+       (100 + 10.5 * i)::DECIMAL(24, 2) AS total_amount
 FROM (SELECT row_number() OVER () AS i FROM raw_orders)

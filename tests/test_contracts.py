@@ -152,6 +152,14 @@ def test_a_draft_proposes_the_checks_that_nearly_all_rows_keep(spark):
     ]
 
 
+@pytest.mark.parametrize("size", [2_000, 200_000])
+def test_a_draft_lists_the_same_codes_at_any_size(spark, size):
+    code = "CASE WHEN id % 1000 = 0 THEN concat('typo', id) WHEN id % 250 = 1 THEN 'b' ELSE 'a' END"
+    draft = draft_contract({"t": spark.range(size).selectExpr(f"{code} AS code")}, tolerance=0.002)
+    expected = [("accepted_values", '["a", "b"]'), ("not_null", None)]
+    assert rows_of(draft, "check_name", "accepted_values") == expected
+
+
 def test_the_draft_for_lines_and_products_finds_their_keys(spark):
     draft = contract_draft(spark, data_dir("sf0.01")).where("check_name = 'unique'")
     keys = {("raw_order_items", "order_item_id"), ("raw_products", "product_id")}
