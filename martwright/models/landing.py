@@ -25,18 +25,28 @@ def split_feed(rows: DataFrame, feed: str, required: Sequence[str] = ()) -> Land
     Typed rows keep `_ingest_timestamp` as their only audit column. Quarantined rows keep their
     text and source file, and gain a `reason` and their `malformed_columns`.
     """
+    return halves(judge_feed(rows, feed, required))
+
+
+def judge_feed(rows: DataFrame, feed: str, required: Sequence[str] = ()) -> DataFrame:
+    """The rows with their typed values and any reason to quarantine them, ready for `halves`."""
     parsed = {c.column: parse_text_sql(c.column, c.kind) for c in LANDING_TYPES[feed]}
     values = ", ".join(f"{sql} AS {name}" for name, sql in parsed.items())
     unreadable = [f"IF({c} IS NOT NULL AND _typed.{c} IS NULL, '{c}', NULL)" for c in parsed]
     malformed = f"concat_ws(',', {', '.join(unreadable)})"
     missing = " ".join(f"WHEN {name} IS NULL THEN 'missing_{name}'" for name in required)
     # Filters cannot move below a generator, so each text is parsed once and not once per use.
-    judged = rows.selectExpr("*", f"stack(1, struct({values})) AS _typed").selectExpr(
+    return rows.selectExpr("*", f"stack(1, struct({values})) AS _typed").selectExpr(
         "*",
         f"{malformed} AS malformed_columns",
         f"CASE WHEN {malformed} != '' THEN 'malformed_value' {missing} END AS reason",
     )
-    kept = [name for name in rows.columns if name not in AUDIT] + ["_ingest_timestamp"]
+
+
+def halves(judged: DataFrame) -> Landed:
+    parsed = judged.schema["_typed"].dataType.names
+    delivered = judged.columns[: judged.columns.index("_typed")]
+    kept = [name for name in delivered if name not in AUDIT] + ["_ingest_timestamp"]
     return Landed(
         judged.where("reason IS NULL").select([f"_typed.{c}" if c in parsed else c for c in kept]),
         judged.where("reason IS NOT NULL").drop("_typed"),

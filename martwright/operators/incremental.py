@@ -2,10 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import as_list, quoted, struct_of
+from martwright.functions import as_list, instant, quoted, struct_of
 from martwright.functions.names import Names
 from martwright.sources.scratch import staged
 from martwright.sources.tables import Mark, Table
@@ -62,8 +62,8 @@ def merge_into(
 ) -> None:
     """`upsert` into a stored table, creating it with `partition_by` if it is missing.
 
-    A scan of the key column finds the partitions that hold a changed key. Only these are read in
-    full and rewritten; new keys are added beside the existing files.
+    Only the changes are written, wherever their keys lie, and the stored rows are read only for
+    `resolve`. Readers apply the changes until the table is compacted.
     """
     if table.has(mark):
         return
@@ -71,10 +71,28 @@ def merge_into(
         table.replace(changes, partition_by=partition_by, mark=mark)
         return
     keys = as_list(keys)
+    if resolve is None:
+        table.add_changes(changes, keys, mark=mark)
+        return
     with staged(changes) as changes:
-        touched = table.partitions_of(table.read().join(changes, keys, "left_semi"))
-        merged = upsert(table.read(touched), changes, keys, resolve)
-        table.replace_partitions(merged, touched, mark=mark)
+        rivals = changes.unionByName(stored_matches(table, changes, keys))
+        table.add_changes(resolve(rivals), keys, mark=mark)
+
+
+def stored_matches(table: Table, changes: DataFrame, keys: Names) -> DataFrame:
+    """The stored rows with a key of `changes`. Parquet skips those outside the keys' range."""
+    keys = as_list(keys)
+    least, greatest = _literals(changes.agg(F.min(keys[0]), F.max(keys[0])))
+    near = table.read().where(F.col(keys[0]).between(least, greatest))
+    return near.join(changes.select(keys).distinct(), keys, "left_semi")
+
+
+def _literals(one_row: DataFrame) -> list[Column]:
+    """The values of a row, computed now, so that later plans can push them into their scans."""
+    return [
+        instant(value) if kind == "timestamp_ntz" else F.lit(value).cast(kind)
+        for value, (_, kind) in zip(one_row.first(), one_row.dtypes)
+    ]
 
 
 def rows_to_load(
@@ -83,7 +101,8 @@ def rows_to_load(
     """The source rows that `load_incremental` would take now."""
     if full_refresh or not table.exists():
         return source
-    return newer_than(source, table.read(), updated_at)
+    (newest,) = _literals(high_water_mark(table.read(), updated_at))
+    return source.where(F.col(updated_at) > newest)
 
 
 def load_incremental(

@@ -31,6 +31,13 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def new_session(spark: SparkSession) -> SparkSession:
+    """`spark.newSession()`, which in PySpark would also take over as the active session."""
+    session = spark.newSession()
+    SparkSession(spark.sparkContext, spark._jsparkSession)
+    return session
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at the same time and return their results in order.
 

@@ -8,27 +8,31 @@ the table::
     fact_orders/versions/0000000007.json
 
 Readers follow the highest version and never see a partial write. A table has one writer at a
-time, and no write removes a file.
+time, and no write removes a file. Changes to a keyed table are written beside its rows and applied
+on reading, until `compact` folds them in.
 """
 
 import json
 import threading
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from martwright.functions import quoted, text_literal
+from martwright.sources.changes import CHANGE_NUMBER, latest_changes_sql, with_changes_sql
 from martwright.sources.files import Folder
 from martwright.sources.scratch import scratch_path
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# So many writes of changes are united into one, which keeps a stream from piling up folders.
+MAX_CHANGE_FOLDERS = 16
 
 # Jobs that share a session also share its view names.
 _PUBLISHING = threading.Lock()
@@ -57,6 +61,8 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
     has_mixed_columns: bool = False
+    keys: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
 
 
 def _partition_of(folder: str) -> str | None:
@@ -95,16 +101,19 @@ class Table:
         version = self._latest()
         if version.number == 0:
             raise MissingTableError(f"No table has been written at {self.path}")
-        folders = version.folders
-        if partitions is not None:
-            wanted = set(partitions)
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        schema = StructType.fromJson(version.schema)
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders])
-        return rows.selectExpr(*map(quoted, schema.names))
+        schema, folders = StructType.fromJson(version.schema), version.folders
+        if wanted := (partitions is not None and version.partition_by):
+            partitions = set(partitions)
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        rows = self._scan(folders, schema)
+        if not version.changes:
+            return rows
+        query = with_changes_sql("{rows}", "{changes}", version.keys, schema.names)
+        rows = self.spark.sql(query, rows=rows, changes=self._changes(version))
+        if wanted:
+            value = rows[quoted(wanted)].cast("string")
+            rows = rows.where(value.isin(partitions - {None}) | value.isNull() & (None in partitions))
+        return rows
 
     def replace(
         self, rows: DataFrame, *, partition_by: str | None = None, mark: Mark | None = None
@@ -116,6 +125,7 @@ class Table:
         self, rows: DataFrame, *, partition_by: str | None = None, mark: Mark | None = None
     ) -> None:
         """Add rows. `partition_by` only counts if this creates the table."""
+        self._fold_changes()
         base = self._latest()
         layout = base.partition_by if base.number else partition_by
         self._write(rows, base, base.folders, layout, mark)
@@ -124,12 +134,31 @@ class Table:
         self, rows: DataFrame, partitions: Iterable[str | None], *, mark: Mark | None = None
     ) -> None:
         """Drop the rows of the given partitions and add `rows`, which may lie in any partition."""
+        self._fold_changes()
         base, dropped = self._latest(), set(partitions)
         kept = [folder for folder in base.folders if _partition_of(folder) not in dropped]
         self._write(rows, base, kept, base.partition_by, mark)
 
+    def add_changes(self, rows: DataFrame, keys: list[str], *, mark: Mark | None = None) -> None:
+        """Let `rows` replace the stored rows with their keys, without reading or rewriting these."""
+        if self.has(mark):
+            return
+        if self._latest().keys != keys:
+            self._fold_changes()
+        base = self._latest()
+        rows = rows.select([quoted(column["name"]) for column in base.schema["fields"]])
+        self._require_stored_columns(rows.schema.toNullable(), base)
+        rows, earlier = rows.selectExpr("*", f"{base.number}L AS {CHANGE_NUMBER}"), base.changes
+        if len(earlier) >= MAX_CHANGE_FOLDERS:
+            united = self._changes(base).union(rows)
+            rows, earlier = self.spark.sql(latest_changes_sql("{rows}", keys), rows=united), []
+        write = f"_write={uuid4().hex}"
+        rows.write.parquet(f"{self.path}/data/{write}")
+        self._commit(replace(base, keys=keys, changes=[*earlier, write]), mark)
+
     def compact(self) -> None:
-        """Rewrite the partitions that several writes have added to, so that they have few files."""
+        """Fold in the changes, and rewrite the partitions that several writes have added to."""
+        self._fold_changes()
         writes = Counter(map(_partition_of, self._latest().folders))
         if scattered := [partition for partition, count in writes.items() if count > 1]:
             self.replace_partitions(self.read(scattered).hint("rebalance"), scattered)
@@ -141,20 +170,43 @@ class Table:
         values = rows.selectExpr(f"CAST({quoted(self.partition_by)} AS STRING)").distinct()
         return [value for (value,) in values.collect()]
 
-    def changed_partitions(self) -> set[str | None]:
-        """The partitions that the last write dropped or added to."""
-        latest = self._latest()
-        before = self._load(latest.number - 1).folders if latest.number > 1 else []
-        return {_partition_of(folder) for folder in set(before) ^ set(latest.folders)}
-
     def unused_folders(self) -> list[str]:
         """Paths of writes that the table no longer needs, for the operator's retention job."""
-        used = {folder.partition("/")[0] for folder in self._latest().folders}
+        version = self._latest()
+        used = {folder.partition("/")[0] for folder in version.folders + version.changes}
         return [f"{self.path}/data/{w}" for w in self._folder.names("data") if w not in used]
 
     def as_sql(self) -> str:
         """A query for the present rows that any Spark SQL client can run."""
         version = self._latest()
+        if not version.changes:
+            return self._folders_sql(version)
+        files = f"{self._folder.qualified_path()}/data/{{{','.join(version.changes)}}}"
+        changes = f"(SELECT * FROM parquet.{quoted(files)} WITH (recursiveFileLookup = true))"
+        columns = StructType.fromJson(version.schema).names
+        return with_changes_sql(f"({self._folders_sql(version)})", changes, version.keys, columns)
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        rows = reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders])
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def _changes(self, version: _Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema).add(CHANGE_NUMBER, LongType())
+        return self._scan(version.changes, schema)
+
+    def _fold_changes(self) -> None:
+        """Rewrite the partitions that hold a changed row, in its old or in its new state."""
+        if (base := self._latest()).changes:
+            changes = self._changes(base).drop(CHANGE_NUMBER)
+            old = self._scan(base.folders, changes.schema).join(changes, base.keys, "left_semi")
+            touched = self.partitions_of(old.unionByName(changes))
+            kept = [folder for folder in base.folders if _partition_of(folder) not in touched]
+            self._write(self.read(touched), base, kept, base.partition_by, None)
+
+    def _folders_sql(self, version: _Version) -> str:
         data = f"{self._folder.qualified_path()}/data"
         types = {
             quoted(column.name): column.dataType.simpleString()
@@ -191,10 +243,15 @@ class Table:
         writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
         writer.parquet(f"{self.path}/data/{write}")
 
-        marks = {**base.marks, mark.writer: mark.position} if mark else base.marks
         folders = kept + self._parts(write, partition_by)
         mixed = bool(kept) and (base.has_mixed_columns or len(schema) != len(base.schema["fields"]))
-        version = _Version(base.number + 1, schema.jsonValue(), partition_by, folders, marks, mixed)
+        layout = schema.jsonValue(), partition_by, folders
+        self._commit(_Version(base.number, *layout, base.marks, mixed), mark)
+
+    def _commit(self, draft: _Version, mark: Mark | None) -> None:
+        """Publish `draft` as the successor of the version whose number and marks it bears."""
+        marks = {**draft.marks, mark.writer: mark.position} if mark else draft.marks
+        version = replace(draft, number=draft.number + 1, marks=marks)
         self._folder.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
         self._seen = version
 

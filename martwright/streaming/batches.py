@@ -1,42 +1,49 @@
 """Running a stream into stored tables so that every batch takes effect exactly once."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from martwright.models.landing import split_feed
-from martwright.session import run_together
+from martwright.models.landing import halves, judge_feed
+from martwright.session import new_session, run_together
 from martwright.sources.files import Folder
+from martwright.sources.scratch import staged
 from martwright.sources.tables import Mark, Namespace
 
 BatchHandler = Callable[[DataFrame, Mark], None]
 
 LISTING_TASKS = 16
-_STARTING = threading.Lock()
+LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def stream_session(
+    spark: SparkSession, state_partitions: int | None = None, listing_tasks: int = LISTING_TASKS
+) -> SparkSession:
+    """A copy of a session to build a stream in, so that its settings reach no other job.
+
+    `state_partitions` keeps a small aggregation from opening thousands of stores. `listing_tasks`
+    counts unless the session sets its own; Spark would start a task for each file of a batch.
+    """
+    settings = {LISTING_SETTING: listing_tasks, **spark.conf.getAll}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = state_partitions
+    own = new_session(spark)
+    for key in filter(spark.conf.isModifiable, settings):
+        own.conf.set(key, settings[key])
+    return own
 
 
 def start_stream(
-    writer: DataStreamWriter,
-    warehouse: Namespace,
-    name: str,
-    every: str | None = None,
-    state_partitions: int | None = None,
+    writer: DataStreamWriter, warehouse: Namespace, name: str, every: str | None = None
 ) -> StreamingQuery:
     """Start a stream, or resume it from the progress that the warehouse keeps under `name`.
 
     With `every`, such as '5 minutes', it keeps running; without, it ends once it has read what has
-    landed so far. `state_partitions` keeps a small aggregation from opening thousands of stores.
+    landed so far.
     """
-    # By default Spark starts one task for every file of a batch just to look up its size.
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": LISTING_TASKS}
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = state_partitions
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _STARTING, _settings_for_new_streams(warehouse.spark, settings):
-        return writer.trigger(**trigger).start(checkpointLocation=_progress(warehouse, name).path)
+    return writer.trigger(**trigger).start(checkpointLocation=_progress(warehouse, name).path)
 
 
 def start_batches(
@@ -68,33 +75,18 @@ def _progress(warehouse: Namespace, name: str) -> Folder:
     return Folder(warehouse.spark, f"{warehouse.root}/_streams/{name}")
 
 
-@contextmanager
-def _settings_for_new_streams(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back at once."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def with_quarantine(
     warehouse: Namespace, feed: str, required: Sequence[str], handle: BatchHandler
 ) -> BatchHandler:
     """Wrap a handler of typed rows, so that unusable rows go to `<feed>_quarantine` instead."""
 
     def handle_text(batch: DataFrame, mark: Mark) -> None:
-        landed, quarantine = split_feed(batch, feed, required), warehouse[f"{feed}_quarantine"]
-        run_together(
-            batch.sparkSession,
-            lambda: quarantine.append(landed.quarantined, partition_by="reason", mark=mark),
-            lambda: handle(landed.typed, mark),
-        )
+        with staged(judge_feed(batch, feed, required)) as judged:
+            landed, quarantine = halves(judged), warehouse[f"{feed}_quarantine"]
+            run_together(
+                batch.sparkSession,
+                lambda: quarantine.append(landed.quarantined, partition_by="reason", mark=mark),
+                lambda: handle(landed.typed, mark),
+            )
 
     return handle_text

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.sources import csv_files
 from martwright.sources.schemas import SCHEMAS
 from martwright.sources.tables import Namespace
-from martwright.streaming.batches import start_stream
+from martwright.streaming.batches import start_stream, stream_session
 
 
 def start_csv_ingest(
@@ -27,7 +27,7 @@ def start_csv_ingest(
     A file's time of landing is its `landed_at` in the `delivery_log`, which has one row per
     `file_path`, or else its modification time in UTC.
     """
-    files = csv_files.stream_drops(landing.spark, folder, table, files_per_batch)
+    files = csv_files.stream_drops(stream_session(landing.spark), folder, table, files_per_batch)
     records = csv_files.split_records(files)
     columns = list(SCHEMAS[f"raw_{table}"])
     rows = csv_files.accepted_rows(records, columns, "file_path", "landed_at")

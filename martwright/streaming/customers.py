@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions import instant
 from martwright.operators.dedup import latest_per_key
-from martwright.operators.incremental import merge_into
-from martwright.operators.skew import hot_keys, lookup_join, with_next
+from martwright.operators.incremental import merge_into, stored_matches
+from martwright.operators.skew import hot_keys, with_next
+from martwright.sources.scratch import staged
 from martwright.sources.tables import Mark, Namespace, Table
 from martwright.streaming.batches import start_batches, with_quarantine
 
@@ -19,38 +20,37 @@ def start_customer_history(
 ) -> StreamingQuery:
     """Keep `live_customer_history` at one version per customer and update time.
 
-    A late version is slotted into its place and shortens the one before it. The table is
-    partitioned by the month in which versions ended, so a batch of timely changes rewrites only
-    the open versions.
+    A late version is slotted into its place and shortens the one before it. A batch reads its
+    customers' stored versions once, and writes only those that it adds or shortens.
     """
     history = warehouse["live_customer_history"]
 
     def merge(arrived: DataFrame, mark: Mark) -> None:
-        changes = _changed_versions(history, arrived)
-        merge_into(history, changes, VERSION_KEY, partition_by="end_month", mark=mark)
+        with staged(_with_stored_versions(history, arrived)) as candidates:
+            changes = _changed_versions(candidates, arrived.columns)
+            merge_into(history, changes, VERSION_KEY, partition_by="end_month", mark=mark)
 
     handle = with_quarantine(warehouse, "bronze_customers", VERSION_KEY, merge)
     return start_batches(feed, warehouse, "customer_history", handle, every)
 
 
-def _changed_versions(history: Table, arrived: DataFrame) -> DataFrame:
-    """The arrived versions that win their place, and the stored ones whose end they move."""
+def _with_stored_versions(history: Table, arrived: DataFrame) -> DataFrame:
     candidates = arrived.withColumns({"is_new": F.lit(True), "stored_end": instant(None)})
-    if history.exists():
-        stored = history.read().selectExpr(
-            *arrived.columns, "false AS is_new", "valid_to AS stored_end"
-        )
-        affected = arrived.select("customer_id").distinct()
-        candidates = candidates.union(
-            lookup_join(stored, "customer_id", affected, how="left_semi", spread_by="updated_at")
-        )
+    if not history.exists():
+        return candidates
+    stored = stored_matches(history, arrived, "customer_id")
+    return candidates.union(stored.selectExpr(*arrived.columns, "false", "valid_to"))
+
+
+def _changed_versions(candidates: DataFrame, columns: list[str]) -> DataFrame:
+    """The arrived versions that win their place, and the stored ones whose end they move."""
     hot = hot_keys(candidates, "customer_id")
     winners = latest_per_key(candidates, VERSION_KEY, "_ingest_timestamp")
     return (
         with_next(winners, "customer_id", "updated_at", hot=hot)
         .where("is_new OR stored_end IS DISTINCT FROM next.updated_at")
         .selectExpr(
-            *arrived.columns,
+            *columns,
             "updated_at AS valid_from",
             "next.updated_at AS valid_to",
             "trunc(date(next.updated_at), 'month') AS end_month",

@@ -8,6 +8,7 @@ from martwright.sources.declared import Sources
 from martwright.sources.schemas import LANDING_TABLES
 from martwright.sources.tables import Namespace
 from martwright.streaming import customers, monitors, orders
+from martwright.streaming.batches import stream_session
 
 # Name of a job -> the table that it keeps.
 JOBS = {
@@ -30,7 +31,9 @@ def start_job(
     bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start or resume one of `JOBS`. Without `every`, it ends when it has caught up."""
-    feed = partial(sources.stream, bytes_per_batch=bytes_per_batch)
+    is_stateful = name in ("violations", "gaps")
+    session = stream_session(sources.spark, monitors.STATE_PARTITIONS if is_stateful else None)
+    feed = partial(type(sources)(session, sources.root).stream, bytes_per_batch=bytes_per_batch)
     match name:
         case "fact":
             known = sources.read("raw_customers")

@@ -10,10 +10,11 @@ from martwright.models.marts import build_fact_orders
 from martwright.models.sales import IS_SALE
 from martwright.models.staging import stage_customers, stage_orders
 from martwright.operators.dedup import current_records, latest_per_key
-from martwright.operators.incremental import merge_into
+from martwright.operators.incremental import merge_into, stored_matches
 from martwright.operators.skew import hot_keys, lookup_join
 from martwright.plans.steps import FACT_PARTITION, with_order_month
 from martwright.sources.schemas import ORDER_STATUSES, ORDERS
+from martwright.sources.scratch import staged
 from martwright.sources.tables import Mark, Namespace, Table
 from martwright.streaming.batches import start_batches, with_quarantine
 
@@ -23,8 +24,8 @@ _FACT_RANKING = ["updated_at", "_ingest_timestamp"] + [
     _STAGED_NAMES.get(name, name) for name in ORDERS if name not in ("order_id", "updated_at")
 ]
 
-# Up to this many batch ids are pushed into the scan of the stored rows as a list.
-MAX_LISTED_BATCHES = 1_000
+# Deduplicated rows lie in so many partitions, by a hash of the file that they came from.
+FILE_BUCKETS = 32
 
 
 def start_fact_merge(
@@ -65,41 +66,42 @@ def start_daily_revenue(
 ) -> StreamingQuery:
     """Keep `live_daily_revenue` at the totals per day and channel of the orders' newest versions.
 
-    The versions are merged into `live_orders`, and the months which that changed are summed anew.
-    An order that is cancelled or moves to another day thus leaves no trace in its old total.
+    The versions are merged into `live_orders`. A batch adds the versions that win to the totals
+    and takes away those that they replace, so an order that moves leaves no trace in its old day.
     """
     orders, totals = warehouse["live_orders"], warehouse["live_daily_revenue"]
 
     def update(batch: DataFrame, mark: Mark) -> None:
-        if orders.has(mark):
-            # A replay: the stream may have stopped between the two tables, so sum everything.
-            totals.replace(_revenue_per_day(orders.read()), mark=mark)
-            return
         versions = split_feed(batch, "bronze_orders", ["order_id"]).typed
-        merge_into(
-            orders,
-            with_order_month(latest_delivered(versions, "order_id")),
-            "order_id",
-            resolve=lambda rivals: latest_delivered(rivals, "order_id"),
-            partition_by=FACT_PARTITION,
-            mark=mark,
-        )
-        months = sorted(orders.changed_partitions() - {None})
-        days = _revenue_per_day(orders.read(months))
-        if totals.exists():
-            is_stale = F.expr("CAST(trunc(order_date, 'month') AS STRING)").isin(months)
-            days = days.unionByName(totals.read().where(~is_stale))
-        totals.replace(days, mark=mark)
+        with staged(with_order_month(latest_delivered(versions, "order_id"))) as new:
+            matches = stored_matches(orders, new, "order_id") if orders.exists() else new.limit(0)
+            with staged(matches) as old:
+                winners = latest_delivered(new.unionByName(old), "order_id")
+                entries = _revenue_entries(winners, 1).union(_revenue_entries(old, -1))
+                # The totals go first: after a stop, a replay must still find the replaced versions.
+                entries = entries.union(totals.read()) if totals.exists() else entries
+                totals.replace(_summed_per_day(entries), mark=mark)
+                merge_into(orders, winners, "order_id", partition_by=FACT_PARTITION, mark=mark)
 
     return start_batches(feed, warehouse, "daily_revenue", update, every)
 
 
-def _revenue_per_day(orders: DataFrame) -> DataFrame:
-    dated = orders.where("order_date IS NOT NULL")
-    return dated.groupBy("order_date", F.expr("channel AS order_channel")).agg(
-        F.expr("count(*) AS order_count"),
-        F.expr(f"count_if(NOT ({IS_SALE})) AS cancelled_count"),
-        total("total_amount", IS_SALE).alias("revenue_amount"),
+def _revenue_entries(orders: DataFrame, sign: int) -> DataFrame:
+    return orders.where("order_date IS NOT NULL").selectExpr(
+        "order_date",
+        "channel AS order_channel",
+        f"{sign}L AS order_count",
+        f"IF({IS_SALE}, 0L, {sign}) AS cancelled_count",
+        f"IF({IS_SALE}, {sign} * total_amount, NULL) AS revenue_amount",
+    )
+
+
+def _summed_per_day(entries: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in ("order_count", "cancelled_count")]
+    return (
+        entries.groupBy("order_date", "order_channel")
+        .agg(*counts, total("revenue_amount").alias("revenue_amount"))
+        .where("order_count > 0")
     )
 
 
@@ -155,16 +157,16 @@ def start_replay_dedup(
             sightings = sightings.union(_same_batches(table, batch).selectExpr("*", "true"))
         # Grouping, unlike an anti join, collapses the copies of a row before they are shuffled.
         distinct = sightings.groupBy(*batch.columns).agg(F.expr("bool_or(is_stored) AS is_stored"))
-        table.append(distinct.where("NOT is_stored").drop("is_stored"), mark=mark)
+        unseen = distinct.where("NOT is_stored").drop("is_stored")
+        table.append(unseen, partition_by="file_bucket", mark=mark)
 
-    rows = feed.select("_batch_id", *ORDERS)
+    bucket = f"pmod(xxhash64(_batch_id), {FILE_BUCKETS}) AS file_bucket"
+    rows = feed.selectExpr("_batch_id", *ORDERS, bucket)
     return start_batches(rows, warehouse, "replay_dedup", append_unseen, every)
 
 
 def _same_batches(table: Table, batch: DataFrame) -> DataFrame:
-    """The stored rows of the files in `batch`. A short list lets Parquet skip all other rows."""
-    ids = batch.select("_batch_id").distinct()
-    listed = [batch_id for (batch_id,) in ids.head(MAX_LISTED_BATCHES + 1)]
-    if len(listed) <= MAX_LISTED_BATCHES:
-        return table.read().where(F.col("_batch_id").isin(listed))
-    return lookup_join(table.read(), "_batch_id", ids, how="left_semi")
+    """The stored rows of the files in `batch`. Only their buckets are opened."""
+    file = F.xxhash64("_batch_id").alias("_file")
+    near = table.read(table.partitions_of(batch)).select("*", file)
+    return lookup_join(near, "_file", batch.select(file).distinct(), how="left_semi").drop("_file")

@@ -35,7 +35,7 @@ def stream_contract_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order feed with each row of a file once, however often the file was loaded."""
-    return _caught_up(spark, data_dir, "dedup")
+    return _caught_up(spark, data_dir, "dedup").drop("file_bucket")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

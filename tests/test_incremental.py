@@ -43,13 +43,22 @@ def test_keys_of_several_columns(rows):
     assert rows_of(merged) == [("a", "x", day(1)), ("a", "y", day(2))]
 
 
-def test_a_merge_rewrites_only_partitions_that_hold_a_changed_key(rows, warehouse):
+def test_a_merge_writes_only_its_changes_until_compaction(spark, rows, warehouse, monkeypatch):
+    monkeypatch.setattr("martwright.sources.tables.MAX_CHANGE_FOLDERS", 2)
     table = warehouse["t"]
-    merge_into(table, rows(("a", "x", 1), ("b", "y", 1), ("c", None, 1)), "id", partition_by="part")
+    first = rows(("a", "x", 1), ("b", "y", 1), ("c", None, 1), ("e", "x", 1))
+    merge_into(table, first, "id", partition_by="part")
     untouched = set(table.read(["y"]).inputFiles())
-    for _ in range(2):
-        merge_into(table, rows(("a", "z", 2), ("c", "z", 2), ("d", "x", 2)), "id")
-        assert rows_of(table.read(), "id", "part") == list(zip("abcd", "zyzx"))
+    for n in (2, 3, 4):
+        before = set(table.read().inputFiles())
+        merge_into(table, rows(("a", "z", n), ("c", "z", n), ("d", None, n)), "id")
+        expected = list(zip("abcde", [*"zyz", None, "x"], map(day, (n, 1, n, n, 1))))
+        assert rows_of(table.read()) == rows_of(spark.sql(table.as_sql())) == expected
+        assert spark.read.parquet(*set(table.read().inputFiles()) - before).count() == 3
+    assert rows_of(table.read(["x", None])) == expected[3:]
+
+    table.compact()
+    assert rows_of(table.read()) == expected and "JOIN" not in table.as_sql()
     assert untouched < set(table.read().inputFiles())
 
 

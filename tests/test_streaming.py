@@ -38,7 +38,7 @@ STATEMENTS = {
     "violations": "stream_contract_monitor",
     "gaps": "stream_freshness_gaps",
 }
-BOOKKEEPING = ("_ingest_timestamp", "order_month", "first_month", "end_month")
+BOOKKEEPING = ("_ingest_timestamp", "order_month", "first_month", "end_month", "file_bucket")
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +100,20 @@ def test_arrival_order_and_restarts_do_not_matter(spark, arrivals, warehouse, tm
         ]
 
 
+@pytest.mark.parametrize("name", ["fact", "history", "revenue", "milestones", "dedup"])
+def test_a_batch_of_one_row_writes_a_row_or_two(spark, warehouse, tmp_path, name):
+    table = warehouse["live_orders" if name == "revenue" else JOBS[name]]
+    write_source(tmp_path, "raw_customers", [customer("c1")])
+    files = []
+    for at, count in ((day(1), 50), (day(2), 1)):
+        for feed, make in (("bronze_orders", order), ("bronze_customers", customer)):
+            rows = [landed(make(f"id{n}", updated_at=at), at) for n in range(count)]
+            write_source(tmp_path, feed, rows)
+        start_job(name, Sources(spark, str(tmp_path)), warehouse).awaitTermination()
+        files.append(set(table.read().inputFiles()))
+    assert spark.read.parquet(*files[1] - files[0]).count() == (2 if name == "history" else 1)
+
+
 def test_revenue_recovers_from_a_stop_between_its_two_tables(spark, warehouse, tmp_path):
     def catch_up(target):
         start_job("revenue", Sources(spark, str(tmp_path)), target).awaitTermination()

@@ -74,7 +74,6 @@ def test_only_the_named_partitions_are_replaced(spark, warehouse):
     table.replace_partitions(frame(spark, ("007", 4)), ["a/b=c"])
     assert rows_of(table.read()) == [(None, 2), ("007", 3), ("007", 4)]
     assert rows_of(table.read([None])) == [(None, 2)]
-    assert table.changed_partitions() == {"a/b=c", "007"}
 
 
 def test_compaction_keeps_rows_and_marks_and_leaves_tidy_partitions_alone(spark, warehouse):
