@@ -3,19 +3,22 @@
 Spark's CSV source applies one header to all files by position, and so silently swaps the values
 of a file with reordered columns. Here each file is one input row that is split with built-in
 expressions and aligned by its own header. Any number of header variants thus costs one scan, in
-batch or as a stream. A single file must fit in a task's memory.
+batch or as a stream. In batch, a large file is instead read line by line, by many tasks.
 """
 
+import re
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import lower_case, quoted, text_literal
 from martwright.session import small_frame
+from martwright.sources.csv_lines import records_of
 from martwright.sources.declared import KEEP_LATE_FILES
 from martwright.sources.files import Folder
-from martwright.sources.schemas import SCHEMAS, ddl
 
 # The drops of table T are named T/T_*.csv.
 DROP_TABLES = ("orders", "customers", "order_items", "products")
@@ -26,28 +29,52 @@ FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 BOM = "\N{BYTE ORDER MARK}"
 TEXT_WITHOUT_BOM = f"IF(startswith(csv_text, '{BOM}'), substring(csv_text, 2), csv_text)"
 
+# A file up to this size is split in one piece, which needs no shuffle.
+SMALL_FILE_BYTES = 8 << 20
 
-def drop_pattern(table: str) -> str:
-    return f"{table}/{table}_*.csv"
 
+class Drops(NamedTuple):
+    """A table's files, empty ones included, and their records as `split_records` gives them."""
 
-def read_drops(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One row per drop of a table in `folder`: `file_path`, `landed_at` and `csv_text`."""
+    file_count: int
+    records: DataFrame
+
+
+def read_drops(
+    spark: SparkSession, folder: str, table: str, small_file_bytes: int = SMALL_FILE_BYTES
+) -> Drops:
+    """The drops of a table in `folder`, of any size. The folder is listed once, by the scan."""
     drops = require_folder(spark, folder)
     if not drops.exists(table):
-        return small_frame(spark, [], ddl(SCHEMAS["csv_drops"]))
-    return _whole_files(spark.read, drops, table)
+        return Drops(0, split_records(small_frame(spark, [], "file_path string, csv_text string")))
+    files = spark.read.load(f"{drops.path}/{table}", "binaryFile", pathGlobFilter=f"{table}_*.csv")
+    is_small = F.col("length") <= small_file_bytes
+    small = files.where(is_small).selectExpr(_file_path_sql(table), "string(content) AS csv_text")
+    records = split_records(small)
+    if large := files.where(~is_small).select("_metadata.file_path").collect():
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for (path,) in large]
+        lines = spark.read.text(paths, lineSep="\n").selectExpr(
+            _file_path_sql(table), "_metadata.file_block_start AS split", "value AS line"
+        )
+        records = records.unionByName(_with_fields(_with_names(records_of(lines))))
+    return Drops(len(files._jdf.inputFiles()), records)
 
 
 def stream_drops(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """`read_drops` as a stream that also picks up the files that land later."""
+    """A stream of small drops, present and future: `file_path`, `landed_at` and `csv_text`."""
     drops = require_folder(spark, folder)
     reader = spark.readStream.options(**KEEP_LATE_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _whole_files(reader, drops, table)
+    files = reader.text(f"{drops.path}/{table}", wholetext=True, pathGlobFilter=f"{table}_*.csv")
+    modified = "unix_millis(_metadata.file_modification_time) * INTERVAL 1 MILLISECOND"
+    return files.selectExpr(
+        _file_path_sql(table),
+        f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {modified} AS landed_at",
+        "value AS csv_text",
+    )
 
 
 def require_folder(spark: SparkSession, folder: str) -> Folder:
@@ -57,15 +84,8 @@ def require_folder(spark: SparkSession, folder: str) -> Folder:
     return drops
 
 
-def _whole_files(reader, drops: Folder, table: str) -> DataFrame:
-    files = reader.text(f"{drops.path}/{table}", wholetext=True, pathGlobFilter=f"{table}_*.csv")
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    modified = "unix_millis(_metadata.file_modification_time) * INTERVAL 1 MILLISECOND"
-    return files.selectExpr(
-        f"concat('{table}/', {name}) AS file_path",
-        f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {modified} AS landed_at",
-        "value AS csv_text",
-    )
+def _file_path_sql(table: str) -> str:
+    return f"concat('{table}/', url_decode(replace(_metadata.file_name, '+', '%2B'))) AS file_path"
 
 
 def with_table_name(files: DataFrame) -> DataFrame:
@@ -88,9 +108,13 @@ def _split_fields(record: str) -> Column:
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add `header`: the lower-cased names in the file's first record, none for an empty file."""
+    first = F.expr(f"regexp_extract({TEXT_WITHOUT_BOM}, r'{RECORD}', 0)")
+    return _with_names(files.withColumn("header", first))
+
+
+def _with_names(rows: DataFrame) -> DataFrame:
     return (
-        files.withColumn("header", F.expr(f"regexp_extract({TEXT_WITHOUT_BOM}, r'{RECORD}', 0)"))
-        .withColumn("header", lower_case("header"))
+        rows.withColumn("header", lower_case("header"))
         .withColumn("header", F.when(F.expr("header != ''"), _split_fields("header")))
         .withColumn("header", F.expr("coalesce(header, array())"))
     )
@@ -103,14 +127,14 @@ def split_records(files: DataFrame) -> DataFrame:
     without records keeps one row, in which only `header` is filled.
     """
     records = f"regexp_extract_all({TEXT_WITHOUT_BOM}, r'{RECORD}', 0)"
+    record = F.expr(f"explode_outer(filter({records}, (r, n) -> n > 0))")
+    return _with_fields(with_header(files).withColumn("record", record).drop("csv_text"))
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
     # `stack` keeps later filters from being pushed below the split, which would repeat it.
-    return (
-        with_header(files)
-        .withColumn("record", F.expr(f"explode_outer(filter({records}, (r, n) -> n > 0))"))
-        .drop("csv_text")
-        .withColumn("fields", F.stack(F.lit(1), _split_fields("record")))
-        .withColumn("is_accepted", F.expr("array_size(fields) = array_size(header)"))
-    )
+    split = records.withColumn("fields", F.stack(F.lit(1), _split_fields("record")))
+    return split.withColumn("is_accepted", F.expr("array_size(fields) = array_size(header)"))
 
 
 def accepted_rows(records: DataFrame, columns: Sequence[str], *carry: str) -> DataFrame:
@@ -123,7 +147,7 @@ def accepted_rows(records: DataFrame, columns: Sequence[str], *carry: str) -> Da
 
 def read_aligned(spark: SparkSession, folder: str, table: str, columns: Sequence[str]) -> DataFrame:
     """All accepted records of a table's drops, as `file_path` and the named text columns."""
-    return accepted_rows(split_records(read_drops(spark, folder, table)), columns, "file_path")
+    return accepted_rows(read_drops(spark, folder, table).records, columns, "file_path")
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

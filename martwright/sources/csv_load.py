@@ -21,40 +21,45 @@ REJECTS_TABLE = "rejected_records"
 MAX_COLUMNS = 4_000
 
 
-def load_drops(folder: str, raw: Namespace) -> DataFrame:
+def load_drops(
+    folder: str,
+    raw: Namespace,
+    known_types: Mapping[str, Mapping[str, str]] | None = None,
+    *,
+    max_columns: int = MAX_COLUMNS,
+    small_file_bytes: int = csv_files.SMALL_FILE_BYTES,
+) -> DataFrame:
     """Replace the raw tables with the drops in `folder`, and return what each now holds.
 
-    A table gets the columns of all its files, aligned by name and typed without loss. Records with
-    a wrong number of fields go to `rejected_records`. The files are read and split only once.
+    A table gets the columns of all its files, aligned by name and typed without loss, or as its
+    `known_types` say. Records with a wrong number of fields go to `rejected_records`. Files may
+    have any size, and their records are split only once.
     """
     spark = raw.spark
-    drops = csv_files.require_folder(spark, folder)
+    readers = (partial(csv_files.read_drops, spark, folder, t, small_file_bytes) for t in DROP_TABLES)
+    drops = dict(zip(DROP_TABLES, run_together(spark, *readers)))
     raw.create()
-    files = union_labelled({t: csv_files.read_drops(spark, folder, t) for t in DROP_TABLES})
-    split = csv_files.split_records(files).selectExpr(
-        "* EXCEPT (landed_at, record)", "IF(is_accepted, NULL, record) AS record"
+    split = union_labelled({table: own.records for table, own in drops.items()}).selectExpr(
+        "* EXCEPT (record)", "IF(is_accepted, NULL, record) AS record"
     )
     with staged(split) as records:
-        types = _storage_types(records)
+        types = _storage_types(records, max_columns)
+        for table, known in (known_types or {}).items():
+            types[table] |= known
         run_together(
             spark,
             lambda: raw[REJECTS_TABLE].replace(csv_files.rejected_records(records)),
             *[partial(_store, raw, table, records, types[table]) for table in DROP_TABLES],
         )
     raw.publish()
-    return union_labelled(
-        {
-            table: _summary(raw, table, types[table], drops.count(csv_files.drop_pattern(table)))
-            for table in DROP_TABLES
-        }
-    )
+    return union_labelled({t: _summary(raw, t, types[t], drops[t].file_count) for t in DROP_TABLES})
 
 
-def _storage_types(records: DataFrame) -> dict[str, dict[str, str]]:
+def _storage_types(records: DataFrame, max_columns: int) -> dict[str, dict[str, str]]:
     """Table -> column -> type, with the declared columns first and in their declared order."""
-    found = infer_types(records).where("column_name != ''").head(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The drops name over {MAX_COLUMNS} columns; do some files lack a header?")
+    found = infer_types(records).where("column_name != ''").head(max_columns + 1)
+    if len(found) > max_columns:
+        raise ValueError(f"The drops name over {max_columns} columns; do some files lack a header?")
     types = {}
     for table in DROP_TABLES:
         own = {row.column_name: row.storage_type for row in found if row.table_name == table}

@@ -38,9 +38,10 @@ class Folder:
         entries = self._fs.listStatus(self._locate(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def count(self, pattern: str) -> int:
-        """Number of entries that match a glob, empty files included."""
-        return len(self._fs.globStatus(self._locate(pattern)) or ())
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken yet."""
+        if self.exists(new_name) or not self._fs.rename(self._locate(name), self._locate(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
@@ -54,14 +55,13 @@ class Folder:
 
     def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and that does not exist yet."""
-        draft = self._locate(f"{name}.{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._fs.create(self._locate(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._locate(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
 
     @contextmanager
     def temporary_subfolder(self, prefix: str) -> Iterator[str]:

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from martwright.session import small_frame
+from martwright.session import new_session, small_frame
 from martwright.sources import csv_files, queries
 from martwright.sources.csv_load import REJECTS_TABLE, load_drops
 from martwright.sources.schemas import SCHEMAS, STATUS_CODES, ddl
@@ -42,8 +42,12 @@ def write_files(folder, files):
     return str(folder)
 
 
-def test_drops_are_aligned_by_name_and_typed_without_loss(warehouse, tmp_path):
-    summary = load_drops(write_files(tmp_path / "drops", FILES), warehouse)
+whole_or_by_lines = pytest.mark.parametrize("small", [csv_files.SMALL_FILE_BYTES, 0])
+
+
+@whole_or_by_lines
+def test_drops_are_aligned_by_name_and_typed_without_loss(warehouse, tmp_path, small):
+    summary = load_drops(write_files(tmp_path / "drops", FILES), warehouse, small_file_bytes=small)
     assert_same_rows(summary.collect(), load_summary(parse_drops(FILES)))
     orders = warehouse["raw_orders"].read()
     with_id = orders.dropna(subset="order_id")
@@ -67,7 +71,15 @@ def test_a_missing_drop_folder_fails_clearly(warehouse, tmp_path):
         load_drops(str(tmp_path / "nowhere"), warehouse)
 
 
-def test_any_text_survives_quoting(spark, tmp_path):
+def test_too_many_columns_are_refused(warehouse, tmp_path):
+    with pytest.raises(ValueError, match="over 3 columns"):
+        load_drops(write_files(tmp_path / "drops", FILES), warehouse, max_columns=3)
+
+
+@whole_or_by_lines
+def test_any_text_survives_quoting_and_splits_inside_records(spark, tmp_path, small):
+    spark = new_session(spark)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "60k")
     draw, files = random.Random(7), {}
     for number in range(12):
         text = io.StringIO()
@@ -78,7 +90,8 @@ def test_any_text_survives_quoting(spark, tmp_path):
             width = draw.choice([2, 3, 3, 3, 4])
             writer.writerow("".join(draw.choices('x é,"\\\r\n#', k=length)) for _ in range(width))
         files[f"orders/orders_{number}.csv"] = text.getvalue()
-    rows = csv_files.read_aligned(spark, write_files(tmp_path, files), "orders", list("abcd"))
+    drops = csv_files.read_drops(spark, write_files(tmp_path, files), "orders", small)
+    rows = csv_files.accepted_rows(drops.records, list("abcd"), "file_path")
     assert_same_rows(rows.collect(), aligned_rows(parse_drops(files), "orders", list("abcd")))
 
 
