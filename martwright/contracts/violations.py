@@ -16,8 +16,9 @@ from martwright.contracts.checks import (
     any_failure_sql,
 )
 from martwright.contracts.runner import Tables
-from martwright.functions import quoted, text_literal
+from martwright.functions import quoted, struct_of, text_literal
 from martwright.operators.skew import hot_keys, lookup_join
+from martwright.sources.scratch import stored
 
 
 def flag_rows(
@@ -119,16 +120,20 @@ def missing_parents(rows: DataFrame, check: Relationship, parents: Tables) -> Da
 
 
 def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each value that a column holds more than once; `distinct_rows` is 1 for exact copies."""
+    """Each value that a column holds more than once; `distinct_rows` is 1 for exact copies.
+
+    The values are counted alone, and only the rows that hold a repeated one are compared.
+    """
     values = [F.expr(f"CAST({quoted(c)} AS STRING)").alias(c) for c in columns]
+    key = ["column_name", "repeated_value"]
+    cells = rows.withColumn("_row", struct_of(rows.columns)).unpivot("_row", values, *key)
+    repeated = stored(cells.select(key).dropna().groupBy(key).count().where("count > 1").select(key))
     return (
-        rows.groupBy(*map(quoted, rows.columns))
-        .agg(F.expr("count(*) AS _copies"))
-        .unpivot("_copies", values, "column_name", "repeated_value")
-        .where("repeated_value IS NOT NULL")
-        .groupBy("column_name", "repeated_value")
-        .agg(F.expr("sum(_copies) AS row_count"), F.expr("count(*) AS distinct_rows"))
-        .where("row_count > 1")
+        cells.join(repeated, key, "left_semi")
+        .groupBy(*key, "_row")
+        .count()
+        .groupBy(key)
+        .agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS distinct_rows"))
     )
 
 

@@ -7,11 +7,14 @@ import pytest
 from martwright.cli import ready_made_queries
 from martwright.contracts import evaluate
 from martwright.contracts.sales import SOURCE_CONTRACT
+from martwright.contracts.violations import repeated_values
 from martwright.models.marts import build_fact_orders
 from martwright.models.queries import orders_with_customers, stg_customers, stg_orders
 from martwright.operators.dedup import current_records
 from martwright.operators.history import current_rows, record_snapshot
 from martwright.operators.incremental import newer_than, upsert
+from martwright.operators.skew import hot_keys
+from martwright.session import new_session
 from martwright.sources.declared import Sources
 from martwright.sources.scratch import staged
 from tests.support import data_dir, day
@@ -93,3 +96,15 @@ def test_current_rows_skip_the_superseded_versions(sources, warehouse, plan_of):
     record_snapshot(warehouse["history"], sources.read("raw_customers"), "customer_id", day(400))
     plan = plan_of(current_rows(warehouse["history"].read()))
     assert re.search("PartitionFilters:.*is_newest", plan)
+
+
+def test_only_rows_with_a_repeated_value_are_shuffled(sources, plan_of):
+    plan = plan_of(repeated_values(sources.read("raw_orders"), ["order_id"]))
+    assert plan.index(") BroadcastHashJoin") < plan.index(") Exchange")
+
+
+def test_a_small_share_is_hot_among_thousands_of_tasks(spark):
+    wide = new_session(spark)
+    wide.conf.set("spark.sql.shuffle.partitions", 4000)
+    rows = wide.range(1_000_000).selectExpr("IF(id % 250 = 0, -1, id) AS key")
+    assert len(hot_keys(rows, "key")) == 1
