@@ -24,6 +24,7 @@ from martwright.sources import environments
 from martwright.sources.csv_files import DROP_TABLES
 from martwright.sources.csv_load import load_drops
 from martwright.sources.declared import open_sources
+from martwright.sources.generators import DAYS
 from martwright.sources.schemas import STATUS_CODES
 from martwright.sources.seeds import load_seed
 from martwright.sources.tables import MissingTableError, Namespace
@@ -79,7 +80,7 @@ def _show(rows: DataFrame) -> None:
 
 def _generate(spark, args) -> None:
     """Fill a raw namespace with synthetic tables that keep the contract."""
-    sizes = {"customers": args.customers, "orders": args.orders, "products": args.products}
+    sizes = {n: getattr(args, n) for n in ("customers", "orders", "products", "customer_days")}
     print(environments.generate_environment(_target(spark, args), **sizes))
 
 
@@ -136,7 +137,7 @@ def _run(spark, args) -> None:
         schema=args.schema,
         full_refresh=args.full_refresh,
     )
-    print(*outcomes or ["The warehouse already holds this run or a later one"], sep="\n")
+    print(*outcomes or ["The warehouse already holds a later run"], sep="\n")
     if unsuccessful := [outcome for outcome in outcomes if outcome.status != "passed"]:
         raise ContractViolation(f"{len(unsuccessful)} of {len(outcomes)} runs did not pass")
 
@@ -236,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     generate = command(_generate, "--target", "--schema")
     for table, size in (("customers", 20), ("orders", 50), ("products", 10)):
         generate.add_argument(f"--{table}", type=int, default=size)
+    generate.add_argument("--customer-days", type=int, default=DAYS, help="spread of their updates")
     command(_load_csv, "--drops", "--target", "--schema")
     command(_seed, "--target", "--schema").add_argument("file")
     subset = command(_subset, "--source", "--target", "--schema")

@@ -43,7 +43,12 @@ def parse_flag(column: str) -> Column:
 
 def lower_case(column: str) -> Column:
     """Lower-case by Unicode's default rules. Plain `lower` follows the locale of the JVM."""
-    return F.expr(f"collate(lower(collate({quoted(column)}, 'UNICODE')), 'UTF8_BINARY')")
+    return F.expr(lower_case_sql(column))
+
+
+def lower_case_sql(column: str) -> str:
+    """`lower_case` as a SQL expression."""
+    return f"collate(lower(collate({quoted(column)}, 'UNICODE')), 'UTF8_BINARY')"
 
 
 def zero_pad(number: Column, width: int) -> Column:

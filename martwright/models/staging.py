@@ -6,46 +6,52 @@ Casts are strict, so a malformed value stops the job. Feeds that may hold such v
 
 from pyspark.sql import DataFrame
 
-from martwright.functions import lower_case
 from martwright.functions.money import AMOUNT_TYPE
+from martwright.functions.text import lower_case_sql
 
 AUDIT_TIMES = (
     "CAST(created_at AS TIMESTAMP_NTZ) AS created_at",
     "CAST(updated_at AS TIMESTAMP_NTZ) AS updated_at",
 )
+STAGED_ORDERS = (
+    "order_id",
+    "customer_id",
+    "CAST(order_date AS DATE) AS order_date",
+    "order_status",
+    "channel AS order_channel",
+    "shipping_city",
+    "shipping_state",
+    "shipping_country",
+    f"CAST(total_amount AS {AMOUNT_TYPE}) AS order_amount",
+    *AUDIT_TIMES,
+)
+STAGED_CUSTOMERS = (
+    "customer_id",
+    "first_name",
+    "last_name",
+    "concat(first_name, ' ', last_name) AS full_name",
+    f"{lower_case_sql('email')} AS email",
+    "phone",
+    "segment AS customer_segment",
+    "tier AS customer_tier",
+    "city",
+    "state",
+    "country",
+    *AUDIT_TIMES,
+)
+
+# View -> its source and its columns.
+STAGING_VIEWS = {
+    "stg_orders": ("raw_orders", STAGED_ORDERS),
+    "stg_customers": ("raw_customers", STAGED_CUSTOMERS),
+}
 
 
 def stage_orders(orders: DataFrame, *carry: str) -> DataFrame:
     """Raw orders, renamed and typed. Other columns are dropped unless `carry` names them."""
-    return orders.selectExpr(
-        "order_id",
-        "customer_id",
-        "CAST(order_date AS DATE) AS order_date",
-        "order_status",
-        "channel AS order_channel",
-        "shipping_city",
-        "shipping_state",
-        "shipping_country",
-        f"CAST(total_amount AS {AMOUNT_TYPE}) AS order_amount",
-        *AUDIT_TIMES,
-        *carry,
-    )
+    return orders.selectExpr(*STAGED_ORDERS, *carry)
 
 
 def stage_customers(customers: DataFrame, *carry: str) -> DataFrame:
     """Raw customers, renamed and typed, with a full name and the email in lower case."""
-    return customers.withColumn("email", lower_case("email")).selectExpr(
-        "customer_id",
-        "first_name",
-        "last_name",
-        "concat(first_name, ' ', last_name) AS full_name",
-        "email",
-        "phone",
-        "segment AS customer_segment",
-        "tier AS customer_tier",
-        "city",
-        "state",
-        "country",
-        *AUDIT_TIMES,
-        *carry,
-    )
+    return customers.selectExpr(*STAGED_CUSTOMERS, *carry)

@@ -1,7 +1,7 @@
 """Building the star schema from the raw sources or the landing feeds, whole or in part.
 
 A build reports failing checks but is not stopped by them; `martwright.plans.gate` is the
-strict counterpart for scheduled loads.
+strict counterpart for scheduled loads. A lost or retyped source column stops both before a write.
 """
 
 from collections.abc import Iterable, Mapping
@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from martwright.contracts import Report, run_checks
+from martwright.contracts.conformance import compare_schemas
 from martwright.contracts.freshness import freshness
 from martwright.contracts.sales import MODEL_CONTRACT, PRODUCT_MART_CONTRACT, SOURCE_CONTRACT
 from martwright.models.landing import latest_delivered, split_feed
@@ -19,12 +20,13 @@ from martwright.models.marts import build_dim_products, build_fact_order_items
 from martwright.operators.combine import union_labelled
 from martwright.operators.skew import hot_keys
 from martwright.plans import steps
-from martwright.plans.deliveries import Delivery
+from martwright.plans.catalog import publish_staging
+from martwright.plans.deliveries import Delivery, merge_new_orders
 from martwright.session import run_together
 from martwright.sources.declared import Sources
 from martwright.sources.schemas import LANDING_TABLES, key_of
 from martwright.sources.seeds import status_codes_of
-from martwright.sources.tables import Namespace, publish_view
+from martwright.sources.tables import Mark, Namespace, publish_view
 
 # Each model with the models that it reads. A model is listed after those it depends on.
 DEPENDS_ON = {
@@ -61,12 +63,13 @@ def with_dependants(changed: Iterable[str]) -> tuple[str, ...]:
 
 def build_warehouse(sources: Sources, warehouse: Namespace, run_at: datetime) -> Build:
     """Build every model from the raw sources, run all checks and store their report."""
-    warehouse.create()
     delivered = {name: sources.as_delivered(name) for name in SOURCE_CONTRACT}
+    delivery = Delivery(run_at, delivered["raw_orders"], delivered["raw_customers"]).conformed()
+    warehouse.create()
     source_checks, model_checks = run_together(
         warehouse.spark,
         lambda: run_checks(delivered, SOURCE_CONTRACT),
-        lambda: _run_models(sources, warehouse, run_at, MODELS),
+        lambda: _run_models(sources, warehouse, delivery, MODELS),
     )
     return _finish(warehouse, run_at, Build(MODELS, source_checks + model_checks))
 
@@ -74,11 +77,15 @@ def build_warehouse(sources: Sources, warehouse: Namespace, run_at: datetime) ->
 def rebuild_changed(
     sources: Sources, warehouse: Namespace, changed: Iterable[str], run_at: datetime
 ) -> Build:
-    """Run and check the changed models and their dependants; all, if there is no earlier build."""
+    """Run and check the changed models and their dependants; all, if there is no earlier build.
+
+    A fact that runs keep current is merged into as a run would, so that purged orders survive.
+    """
     models = with_dependants(changed)
-    if not all(warehouse[name].exists() for name in STORED_MODELS):
+    if not all(warehouse[name].exists() for name in MARTS):
         return build_warehouse(sources, warehouse, run_at)
-    report = _run_models(sources, warehouse, run_at, models)
+    is_live = warehouse["fact_orders"].has(Mark.of_run(datetime.min))
+    report = _run_models(sources, warehouse, Delivery.of_sources(sources, run_at), models, is_live)
     return _finish(warehouse, run_at, Build(models, report))
 
 
@@ -88,22 +95,28 @@ def read_models(warehouse: Namespace, delivery: Delivery) -> dict[str, DataFrame
     return delivery.staged | stored
 
 
-def store_marts(warehouse: Namespace, delivery: Delivery, models: Iterable[str] = MARTS) -> None:
+def store_marts(
+    warehouse: Namespace, delivery: Delivery, models: Iterable[str] = MARTS, is_live: bool = False
+) -> None:
     """Write the history, then the dimension, then the whole fact, or those among `models`.
 
     The sources are taken as they are: repeated orders stay, and so do times far in the future.
+    With `is_live`, history and fact advance by the rules of an incremental run instead.
     """
 
     def store_customers() -> None:
         if "snap_customers" in models:
             steps.snapshot_customers(
-                warehouse, delivery.customers, delivery.run_at, defer_future=False
+                warehouse, delivery.customers, delivery.run_at, defer_future=is_live
             )
         if "dim_customers" in models:
             steps.replace_dimension(warehouse)
 
     if "fact_orders" not in models:
         return store_customers()
+    if is_live:
+        store_customers()
+        return merge_new_orders(warehouse, delivery)
     _, hot = run_together(
         warehouse.spark, store_customers, lambda: hot_keys(delivery.orders, "customer_id")
     )
@@ -112,12 +125,16 @@ def store_marts(warehouse: Namespace, delivery: Delivery, models: Iterable[str]
 
 
 def _run_models(
-    sources: Sources, warehouse: Namespace, run_at: datetime, models: tuple[str, ...]
+    sources: Sources,
+    warehouse: Namespace,
+    delivery: Delivery,
+    models: tuple[str, ...],
+    is_live: bool = False,
 ) -> Report:
-    delivery = Delivery.of_sources(sources, run_at)
+    publish_staging(sources, warehouse)
     if "order_status_codes" in models:
         warehouse["order_status_codes"].replace(status_codes_of(sources))
-    store_marts(warehouse, delivery, models)
+    store_marts(warehouse, delivery, models, is_live)
     return _publish_and_check(read_models(warehouse, delivery), models)
 
 
@@ -141,6 +158,7 @@ def build_from_landing(sources: Sources, warehouse: Namespace, run_at: datetime)
     and the newest version of every other record is modelled.
     """
     spark = warehouse.spark
+    _require_columns(sources, *LANDING_TABLES)
     warehouse.create()
     feeds = sources.read_all(*LANDING_TABLES)
     contract = {feed: SOURCE_CONTRACT[feed.replace("bronze_", "raw_")] for feed in feeds}
@@ -175,6 +193,7 @@ def build_from_landing(sources: Sources, warehouse: Namespace, run_at: datetime)
 
 def build_product_dimension(sources: Sources, warehouse: Namespace, run_at: datetime) -> Build:
     """Replace `dim_products` and check that its key is filled and unique."""
+    _require_columns(sources, "raw_products")
     warehouse["dim_products"].replace(build_dim_products(sources.read("raw_products")))
     return _check_product_marts(warehouse, run_at, ("dim_products",))
 
@@ -184,6 +203,7 @@ def build_line_fact(sources: Sources, warehouse: Namespace, run_at: datetime) ->
 
     Lines without an order or a product show in the report as nulls in those keys.
     """
+    _require_columns(sources, "raw_products", "raw_order_items", "raw_orders")
     products = warehouse["dim_products"]
     products.replace(build_dim_products(sources.read("raw_products")))
     lines = build_fact_order_items(
@@ -197,3 +217,7 @@ def _check_product_marts(warehouse: Namespace, run_at: datetime, models: tuple[s
     tables = {name: warehouse[name].read() for name in models}
     report = run_checks(tables, {name: PRODUCT_MART_CONTRACT[name] for name in models})
     return _finish(warehouse, run_at, Build(models, report))
+
+
+def _require_columns(sources: Sources, *names: str) -> None:
+    compare_schemas({name: sources.as_delivered(name) for name in names}, accept_text=True).enforce()

@@ -1,21 +1,23 @@
 """Loading deliveries of the order and customer sources into the warehouse, run after run."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.contracts.conformance import Declared, compare_schemas
 from martwright.functions import surrogate_key
 from martwright.models.marts import build_fact_orders
 from martwright.models.staging import stage_customers, stage_orders
 from martwright.operators import extracts
 from martwright.operators.dedup import current_records, latest_per_key
-from martwright.operators.incremental import load_incremental, rows_to_load
+from martwright.operators.incremental import merge_into, rows_to_load
 from martwright.operators.skew import HotKeys, hot_keys
 from martwright.plans import steps
 from martwright.session import run_together
-from martwright.sources.declared import Sources
+from martwright.sources.declared import Sources, conform
+from martwright.sources.schemas import SCHEMAS
 from martwright.sources.tables import Mark, Namespace
 
 
@@ -33,7 +35,13 @@ class Delivery:
 
     @classmethod
     def of_sources(cls, sources: Sources, run_at: datetime) -> "Delivery":
-        return cls(run_at, sources.read("raw_orders"), sources.read("raw_customers"))
+        return cls(run_at, *map(sources.as_delivered, ("raw_orders", "raw_customers"))).conformed()
+
+    def conformed(self, declared: Declared = SCHEMAS) -> "Delivery":
+        """The delivery as models take it. A lost or retyped column raises `SchemaViolation`."""
+        compare_schemas(self.tables, declared, accept_text=True).enforce()
+        orders, customers = (conform(rows, table) for table, rows in self.tables.items())
+        return replace(self, orders=orders, customers=customers)
 
     @property
     def tables(self) -> dict[str, DataFrame]:
@@ -60,7 +68,9 @@ class Archive:
 
     @classmethod
     def of_sources(cls, sources: Sources) -> "Archive":
-        return cls(sources.read("order_extracts"), sources.read("customer_extracts"))
+        tables = {name: sources.as_delivered(name) for name in ("order_extracts", "customer_extracts")}
+        compare_schemas(tables, accept_text=True).enforce()
+        return cls(*(conform(rows, name) for name, rows in tables.items()))
 
     def delivery(self, run_at: datetime) -> Delivery:
         return Delivery(
@@ -108,25 +118,34 @@ def load_delivery(warehouse: Namespace, delivery: Delivery, *, full_refresh: boo
     fact = warehouse["fact_orders"]
     if fact.has(delivery.mark) and not full_refresh:
         return
-    pending = rows_to_load(fact, delivery.orders, full_refresh=full_refresh)
     preparations = [
-        lambda: hot_keys(pending, "customer_id"),
+        lambda: _pending_orders(warehouse, delivery, full_refresh),
         lambda: load_customers(warehouse, delivery),
     ]
     if not delivery.keys_checked:
         preparations.append(
             lambda: steps.report_key_issues(warehouse, delivery.tables, delivery.run_at)
         )
-    hot, *_ = run_together(warehouse.spark, *preparations)
-    load_incremental(
-        fact,
-        delivery.orders,
-        "order_id",
-        lambda orders: delivered_fact(warehouse, delivery, orders, hot),
-        full_refresh=full_refresh,
-        partition_by=steps.FACT_PARTITION,
-        mark=delivery.mark,
-    )
+    pending, *_ = run_together(warehouse.spark, *preparations)
+    rows = delivered_fact(warehouse, delivery, *pending)
+    if full_refresh:
+        mark = None if fact.has(delivery.mark) else delivery.mark
+        fact.replace(rows, partition_by=steps.FACT_PARTITION, mark=mark)
+    else:
+        merge_into(fact, rows, "order_id", partition_by=steps.FACT_PARTITION, mark=delivery.mark)
+
+
+def merge_new_orders(warehouse: Namespace, delivery: Delivery) -> None:
+    """Merge the orders after the high-water mark, and leave history and dimension as they are."""
+    rows = delivered_fact(warehouse, delivery, *_pending_orders(warehouse, delivery))
+    merge_into(warehouse.existing("fact_orders"), rows, "order_id")
+
+
+def _pending_orders(
+    warehouse: Namespace, delivery: Delivery, full_refresh: bool = False
+) -> tuple[DataFrame, HotKeys]:
+    orders = rows_to_load(warehouse["fact_orders"], delivery.orders, full_refresh=full_refresh)
+    return orders, hot_keys(orders, "customer_id")
 
 
 def restore_warehouse(warehouse: Namespace, archive: Archive) -> None:

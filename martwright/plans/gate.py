@@ -1,21 +1,27 @@
 """The contract-gated run: no data is written unless the sources keep their contract."""
 
+import json
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.contracts import Contract, ContractViolation, NotNull, Report, Unique, run_checks
+from martwright.contracts.conformance import Declared
 from martwright.contracts.freshness import Limits, fresh
+from martwright.contracts.runner import CheckResult
 from martwright.contracts.sales import MART_CONTRACT, MODEL_CONTRACT, SOURCE_CONTRACT
-from martwright.functions import total
+from martwright.functions import instant, total
 from martwright.operators.combine import union_by_name
+from martwright.operators.dedup import latest_per_key
+from martwright.plans.build import MARTS
+from martwright.plans.catalog import publish_staging
 from martwright.plans.deliveries import Archive, Delivery, load_delivery
 from martwright.session import run_together, small_frame
-from martwright.sources.declared import conform, open_sources
-from martwright.sources.schemas import key_of
+from martwright.sources.declared import open_sources
+from martwright.sources.schemas import SCHEMAS, key_of
 from martwright.sources.seeds import status_codes_of
 from martwright.sources.tables import Namespace
 
@@ -25,6 +31,8 @@ RUN_LOG_SCHEMA = """run_at timestamp_ntz, status string,
                     failed_source_checks bigint, failed_model_checks bigint,
                     history_rows bigint, dimension_rows bigint,
                     fact_rows bigint, fact_amount decimal(22,2)"""
+# What the log also keeps of each attempt, so that a repeated call can answer from it alone.
+ATTEMPT_SCHEMA = "attempt bigint, mart_writes bigint, results string"
 
 
 @dataclass(frozen=True)
@@ -33,6 +41,7 @@ class Gate:
 
     contract: Contract = field(default_factory=lambda: SOURCE_CONTRACT)
     freshness: Limits | None = None
+    columns: Declared = field(default_factory=lambda: SCHEMAS)
 
     def check(self, delivery: Delivery) -> Report:
         timely = [fresh("updated_at", delivery.run_at, self.freshness)] if self.freshness else []
@@ -40,13 +49,12 @@ class Gate:
         return run_checks(delivery.tables, contract)
 
     def admit(self, delivery: Delivery) -> Delivery:
-        """A delivery that has passed, in the declared schemas and with what is now known of it."""
+        """The delivery as it is loaded if it passes. Changed columns raise `SchemaViolation`."""
         keys_checked = all(
             {NotNull(key_of(table)), Unique(key_of(table))} <= set(self.contract.get(table, ()))
             for table in delivery.tables
         )
-        orders, customers = (conform(rows, table) for table, rows in delivery.tables.items())
-        return Delivery(delivery.run_at, orders, customers, keys_checked)
+        return replace(delivery.conformed(self.columns), keys_checked=keys_checked)
 
 
 @dataclass(frozen=True)
@@ -56,6 +64,7 @@ class RunOutcome:
     run_at: datetime
     source_checks: Report
     model_checks: Report | None
+    sizes: tuple
 
     @property
     def status(self) -> str:
@@ -68,6 +77,11 @@ class RunOutcome:
     def report(self) -> Report:
         return self.source_checks + (self.model_checks or Report())
 
+    @property
+    def log_entry(self) -> tuple:
+        failed_models = None if self.model_checks is None else len(self.model_checks.failed)
+        return self.run_at, self.status, len(self.source_checks.failed), failed_models, *self.sizes
+
     def __str__(self) -> str:
         return f"The run at {self.run_at} is {self.status}: {self.report}"
 
@@ -90,8 +104,8 @@ def run_warehouse(
     """Load the sources at one location into the warehouse at another, behind the contract gate.
 
     With `run_at`, the raw tables are one run at that time. Without, every archived delivery is a
-    run. Runs that the warehouse has logged are skipped, and the outcomes of the rest are returned.
-    With `schema`, the tables are then published to SQL users under that name.
+    run, and `full_refresh` applies to the last. Returns what `run_gated` says of each. With
+    `schema`, the tables and staging views are then published to SQL users under that name.
     """
     sources, warehouse = open_sources(spark, source), Namespace(spark, target, schema)
     if run_at is None:
@@ -101,12 +115,13 @@ def run_warehouse(
         deliveries = [Delivery(run_at, *map(sources.as_delivered, ("raw_orders", "raw_customers")))]
     status_codes = status_codes_of(sources)
     outcomes = [
-        run_gated(warehouse, delivery, status_codes, gate, full_refresh=full_refresh)
-        for delivery in deliveries
-        if not warehouse["run_log"].has(delivery.mark)
+        run_gated(warehouse, d, status_codes, gate, full_refresh=full_refresh and d is deliveries[-1])
+        for d in deliveries
     ]
     warehouse.publish()
-    return outcomes
+    if sources.has("raw_orders") and sources.has("raw_customers"):
+        publish_staging(sources, warehouse)
+    return [outcome for outcome in outcomes if outcome]
 
 
 def run_gated(
@@ -116,36 +131,65 @@ def run_gated(
     gate: Gate = Gate(),
     *,
     full_refresh: bool = False,
-) -> RunOutcome:
-    """Check one delivery, load it if it passes, check the models, and log what happened."""
-    spark = warehouse.spark
+) -> RunOutcome | None:
+    """Check one delivery, load it if it passes, check the models, and log what happened.
+
+    A blocked run is checked anew at each attempt, so mended data loads under the same time. Once
+    it or a later run has loaded, its stored outcome is returned instead, or None if it never ran.
+    `full_refresh` runs whatever the log holds.
+    """
+    spark, runs = warehouse.spark, warehouse["run_log"]
+    if runs.has(delivery.mark) and not full_refresh:
+        return _logged_outcome(warehouse, F.col("run_at") == instant(delivery.run_at))
+    accepted = gate.admit(delivery)
     source_checks = gate.check(delivery)
     if source_checks.failed:
-        model_checks, sizes = None, _sizes(warehouse)
+        unchanged = _logged_outcome(warehouse, F.col("mart_writes") == _mart_writes(warehouse))
+        model_checks, sizes = None, unchanged.sizes if unchanged else warehouse_sizes(warehouse)
     else:
-        accepted = gate.admit(delivery)
         run_together(
             spark,
             lambda: load_delivery(warehouse, accepted, full_refresh=full_refresh),
             lambda: warehouse["order_status_codes"].replace(status_codes, mark=delivery.mark),
         )
         model_checks, sizes = run_together(
-            spark, lambda: _check_models(warehouse, accepted), lambda: _sizes(warehouse)
+            spark, lambda: _check_models(warehouse, accepted), lambda: warehouse_sizes(warehouse)
         )
-    outcome = RunOutcome(delivery.run_at, source_checks, model_checks)
-    outcome.report.store(warehouse["check_reports"], delivery.run_at, delivery.mark)
-    failed_models = None if model_checks is None else len(model_checks.failed)
-    entry = (delivery.run_at, outcome.status, len(source_checks.failed), failed_models, *sizes)
-    warehouse["run_log"].append(small_frame(spark, [entry], RUN_LOG_SCHEMA), mark=delivery.mark)
+    outcome = RunOutcome(delivery.run_at, source_checks, model_checks, sizes)
+    mark = None if source_checks.failed or runs.has(delivery.mark) else delivery.mark
+    outcome.report.store(warehouse["check_reports"], delivery.run_at, mark)
+    results = json.dumps([report and report.results for report in (source_checks, model_checks)])
+    entry = (*outcome.log_entry, runs.version, _mart_writes(warehouse), results)
+    runs.append(small_frame(spark, [entry], f"{RUN_LOG_SCHEMA}, {ATTEMPT_SCHEMA}"), mark=mark)
     if outcome.status != "passed":
         log.warning("The run at %s is %s", outcome.run_at, outcome.status)
     return outcome
 
 
 def read_run_log(warehouse: Namespace) -> DataFrame:
-    """One row per gated run, with the sizes of the tables after it."""
+    """The last attempt at each gated run, with the sizes of the tables after it."""
+    runs, none = warehouse["run_log"], small_frame(warehouse.spark, [], RUN_LOG_SCHEMA)
+    if not runs.exists():
+        return none
+    return latest_per_key(runs.read(), "run_at", "attempt").select(none.columns)
+
+
+def _logged_outcome(warehouse: Namespace, condition: Column) -> RunOutcome | None:
+    """The outcome of the last attempt whose log entry meets a condition."""
     runs = warehouse["run_log"]
-    return runs.read() if runs.exists() else small_frame(warehouse.spark, [], RUN_LOG_SCHEMA)
+    entry = runs.exists() and runs.read().where(condition).orderBy(F.desc("attempt")).first()
+    if not entry:
+        return None
+    source_checks, model_checks = (
+        None if results is None else Report(tuple(CheckResult(*result) for result in results))
+        for results in json.loads(entry.results)
+    )
+    sizes = entry.history_rows, entry.dimension_rows, entry.fact_rows, entry.fact_amount
+    return RunOutcome(entry.run_at, source_checks, model_checks, sizes)
+
+
+def _mart_writes(warehouse: Namespace) -> int:
+    return sum(warehouse[name].version for name in MARTS)
 
 
 def _check_models(warehouse: Namespace, delivery: Delivery) -> Report:
@@ -153,7 +197,7 @@ def _check_models(warehouse: Namespace, delivery: Delivery) -> Report:
     return run_checks(delivery.staged | marts, MODEL_CONTRACT)
 
 
-def _sizes(warehouse: Namespace) -> tuple:
+def warehouse_sizes(warehouse: Namespace) -> tuple:
     """Rows of the history, the dimension and the fact, and the fact's total amount."""
     if not warehouse["fact_orders"].exists():
         return 0, 0, 0, 0

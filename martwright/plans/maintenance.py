@@ -9,7 +9,7 @@ from martwright.functions import instant, struct_of
 from martwright.models.marts import FACT_ORDER_COLUMNS
 from martwright.models.staging import stage_orders
 from martwright.operators.dedup import current_records
-from martwright.operators.incremental import merge_into, reconcile
+from martwright.operators.incremental import high_water_mark, merge_into, reconcile
 from martwright.operators.skew import hot_keys, lookup_join
 from martwright.plans import steps
 from martwright.plans.deliveries import Delivery, delivered_fact
@@ -31,20 +31,22 @@ def fact_drift(warehouse: Namespace, delivery: Delivery) -> DataFrame:
 def backfill_orders(
     warehouse: Namespace, delivery: Delivery, first_day: date, last_day: date, written_at: datetime
 ) -> None:
-    """Merge the delivered orders of a date range into the fact, whatever their `updated_at`.
+    """Merge the delivered orders of a date range into the fact, however old their `updated_at`.
 
-    Use a delivery that has been loaded. A newer one would raise the high-water mark past changes
-    outside the range, and the next run would skip them.
+    Orders after the high-water mark are left to the next run. Merging them here would raise the
+    mark past changes outside the range, which that run would then skip.
     """
+    fact = warehouse.existing("fact_orders")
+    is_due = F.col("updated_at") > high_water_mark(fact.read()).scalar()
     in_range = F.col("order_date").between(first_day, last_day)
     reloaded = steps.fact_rows(
         warehouse,
-        current_records(delivery.orders).where(in_range),
+        current_records(delivery.orders).where(in_range & ~is_due.eqNullSafe(True)),
         current_records(delivery.customers),
         written_at,
         hot_keys(delivery.orders.where(in_range), "customer_id"),
     )
-    merge_into(warehouse.existing("fact_orders"), reloaded, "order_id")
+    merge_into(fact, reloaded, "order_id")
 
 
 def repair_customer_keys(warehouse: Namespace) -> DataFrame:

@@ -165,6 +165,20 @@ def fact_orders_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.read_fact(warehouse)
 
 
+def changed_model_deploy(
+    spark: SparkSession, data_dir: str, changed: tuple[str, ...] = ("stg_orders",)
+) -> DataFrame:
+    """Rerun changed models on a live warehouse, and say what that did to each row of the fact."""
+    warehouse, last = _loaded_warehouse(spark, data_dir)
+    before, deployed_at = steps.read_fact(warehouse), max(RUN_AT, last.run_at + timedelta(hours=1))
+    built = build.rebuild_changed(open_sources(spark, data_dir), warehouse, changed, deployed_at)
+    built.report.enforce(strict=False)
+    fact, is_merged = warehouse["fact_orders"].read(), F.col("written_at") == instant(deployed_at)
+    kept = fact.where(~is_merged).withColumn("merge_action", F.lit("kept"))
+    rows = kept.unionByName(merge_actions(before, fact.where(is_merged), "order_id"))
+    return rows.select(*FACT_ORDER_COLUMNS, "merge_action")
+
+
 def incremental_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on which the incrementally kept fact has drifted from a full refresh."""
     return maintenance.fact_drift(*_loaded_warehouse(spark, data_dir))
@@ -206,13 +220,11 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     changes, table = sources.read("raw_orders"), warehouse["orders"]
     run_together(
         spark,
-        lambda: table.replace(current_records(target)),
+        lambda: table.replace(current_records(target).withColumn("merge_action", F.lit("kept"))),
         lambda: steps.report_key_issues(warehouse, {"target": target, "changes": changes}, RUN_AT),
     )
-    changed_keys = changes.select("order_id").dropna().distinct()
-    actions = merge_actions(table.read(), changed_keys, "order_id")
-    merge_into(table, current_records(changes), "order_id")
-    return table.read().join(actions, "order_id", "left").fillna({"merge_action": "kept"})
+    merge_into(table, merge_actions(table.read(), current_records(changes), "order_id"), "order_id")
+    return table.read()
 
 
 def incremental_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from martwright.operators.history import record_snapshot
 from martwright.operators.skew import HotKeys
 from martwright.sources.tables import Mark, Namespace
 
-# The fact is partitioned by month, so that a merge rewrites only the months that it touches.
+# The fact is partitioned by month, so that compaction rewrites only the months that changed.
 FACT_PARTITION = "order_month"
 
 

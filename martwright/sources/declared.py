@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from martwright.functions import quoted
 from martwright.sources.files import Folder
 from martwright.sources.schemas import SCHEMAS, ddl
 from martwright.sources.tables import MissingTableError, Table
@@ -31,6 +32,14 @@ class Sources:
             rows = self._stored(name)
         return conform(rows, name)
 
+    def has(self, name: str) -> bool:
+        return self._folder.exists(f"{name}.parquet") or self._folder.exists(f"{name}/versions")
+
+    def as_sql(self, name: str) -> str:
+        """A query for the source's declared columns that any Spark SQL client can run."""
+        columns = ", ".join(f"CAST({c} AS {kind}) AS {c}" for c, kind in SCHEMAS[name].items())
+        return f"SELECT {columns} FROM {self._relation(name)}"
+
     def read_all(self, *names: str) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in names}
 
@@ -52,6 +61,11 @@ class Sources:
         reader = self.spark.readStream.options(**KEEP_LATE_FILES)
         return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
 
+    def _relation(self, name: str) -> str:
+        if self._folder.exists(f"{name}.parquet"):
+            return "parquet." + quoted(f"{self._folder.qualified_path()}/{name}.parquet")
+        return f"({Table(self.spark, f'{self.root}/{name}').as_sql()})"
+
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
@@ -76,17 +90,23 @@ class CatalogSources(Sources):
         return conform(self.as_delivered(name), name)
 
     def as_delivered(self, name: str) -> DataFrame:
-        return self.spark.table(self._table(name))
+        return self.spark.table(self._relation(name))
 
     def stream(self, name: str, bytes_per_batch: int | None = None) -> DataFrame:
-        return conform(self._stream_reader(bytes_per_batch).table(self._table(name)), name)
+        return conform(self._stream_reader(bytes_per_batch).table(self._relation(name)), name)
+
+    def has(self, name: str) -> bool:
+        return self._find(name) is not None
 
-    def _table(self, name: str) -> str:
-        for candidate in (name, name.removeprefix("raw_").removeprefix("bronze_")):
-            if self.spark.catalog.tableExists(f"{self.root}.{candidate}"):
-                return f"{self.root}.{candidate}"
+    def _relation(self, name: str) -> str:
+        if table := self._find(name):
+            return table
         raise MissingTableError(f"There is no source {name} in the schema {self.root}")
 
+    def _find(self, name: str) -> str | None:
+        names = name, name.removeprefix("raw_").removeprefix("bronze_")
+        return next(filter(self.spark.catalog.tableExists, (f"{self.root}.{n}" for n in names)), None)
+
 
 def open_sources(spark: SparkSession, location: str) -> Sources:
     """The sources in a folder, or in a catalog schema if `location` is 'catalog:<schema>'."""

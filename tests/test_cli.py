@@ -1,7 +1,10 @@
+from datetime import date
+
 import pytest
 
 from martwright.cli import main
-from martwright.sources.schemas import STATUS_CODES
+from martwright.session import new_session
+from martwright.sources.schemas import SCHEMAS, STATUS_CODES
 from martwright.sources.tables import Namespace
 from tests.support import customer, data_dir, day, landed, order, rows_of, source_frame
 
@@ -18,7 +21,7 @@ def run(line: str) -> int:
 def test_a_new_environment_can_be_loaded_checked_and_mended(spark, tmp_path, capsys):
     raw, marts = tmp_path / "raw", tmp_path / "marts"
     places = f"--source {raw} --target {marts}"
-    assert run(f"generate --target {raw} --orders 3000 --customers 2000") == 0
+    assert run(f"generate --target {raw} --orders 3000 --customers 2000 --customer-days 200") == 0
     assert run(f"run {places} --at 2025-01-01") == 0
     assert run(f"backfill {places} 2024-01-01 2024-01-10") == 0
     assert run(f"repair-keys --target {marts}") == 0
@@ -40,6 +43,10 @@ def test_csv_drops_can_be_loaded_and_modelled(spark, tmp_path):
         (tmp_path / table / f"{table}_1.csv").write_text(text)
     raw, marts = tmp_path / "raw", tmp_path / "marts"
     assert run(f"load-csv --drops {tmp_path} --target {raw}") == 0
+    assert run(f"build --source {raw} --target {marts}") == 1 and not marts.exists()
+    for table in files:
+        (tmp_path / table / f"{table}_2.csv").write_text(",".join(SCHEMAS[f"raw_{table}"]))
+    assert run(f"load-csv --drops {tmp_path} --target {raw}") == 0
     seed = tmp_path / "codes.csv"
     seed.write_text(",".join(STATUS_CODES) + "\nheld,On hold,false,1\n")
     assert run(f"seed {seed} --target {raw}") == 0
@@ -84,3 +91,45 @@ def test_a_ready_made_job_can_be_stored(warehouse):
     places = f"--source {data_dir('sf0.001')} --target {warehouse.root}"
     assert run(f"query load_row_counts {places}") == 0
     assert warehouse["load_row_counts"].read().count() == 10
+
+
+def deliver(spark, folder, *orders, change=lambda rows: rows):
+    for name, rows in {"raw_orders": orders, "raw_customers": [customer("c1")]}.items():
+        changed = change(source_frame(spark, name, rows))
+        changed.write.parquet(f"{folder}/{name}.parquet", mode="overwrite")
+
+
+def test_retries_refreshes_and_backfills_hide_nothing(spark, warehouse, tmp_path):
+    def loaded():
+        return [order_id for (order_id,) in rows_of(warehouse["fact_orders"].read(), "order_id")]
+
+    places = f"--source {tmp_path} --target {warehouse.root} --schema retried"
+    deliver(spark, tmp_path, order("a", channel="fax"))
+    assert [run(f"run {places} --at 2025-01-02") for _ in range(2)] == [1, 1]
+    deliver(spark, tmp_path, order("a"))
+    assert run(f"run {places} --at 2025-01-02") == 0 and loaded() == ["a"]
+
+    deliver(spark, tmp_path, order("a"), order("late"))
+    assert new_session(spark).table("retried.stg_orders").count() == 2
+    assert run(f"run {places} --at 2025-01-02") == 0 and loaded() == ["a"]
+    assert run(f"run {places} --at 2025-01-02 --full-refresh") == 0 and loaded() == ["a", "late"]
+
+    february = order("february", "unknown", order_date=date(2025, 2, 1), updated_at=day(31))
+    deliver(spark, tmp_path, order("a", updated_at=day(40)), order("later"), february)
+    assert run(f"backfill {places} 2025-01-01 2025-01-31") == 0
+    assert [run(f"run {places} --at 2025-03-01") for _ in range(2)] == [1, 1]
+    assert loaded() == ["a", "february", "late", "later"]
+    assert rows_of(spark.table("retried.fact_orders"), "max(updated_at)") == [(day(40),)]
+
+
+@pytest.mark.parametrize("command", ["run", "build"])
+def test_a_renamed_or_retyped_column_stops_before_any_write(spark, tmp_path, capsys, command):
+    def change(rows):
+        renamed = rows.withColumnRenamed("phone", "mobile")
+        return renamed.selectExpr("* EXCEPT (created_at)", "1 AS created_at")
+
+    deliver(spark, tmp_path, order("a"), change=change)
+    assert run(f"{command} --source {tmp_path} --target {tmp_path}/marts") == 1
+    message = capsys.readouterr().err
+    assert "missing: raw_customers.phone" in message and "raw_orders.created_at" in message
+    assert not (tmp_path / "marts").exists()

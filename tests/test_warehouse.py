@@ -10,13 +10,24 @@ from pyspark.sql import functions as F
 from martwright.contracts import ContractViolation
 from martwright.contracts.freshness import Limits
 from martwright.contracts.queries import ORDER_CONTRACT_WITHOUT_API
+from martwright.models.queries import stage_bronze_customers, stage_bronze_orders
 from martwright.plans import build, maintenance, steps
 from martwright.plans.deliveries import Archive, Delivery, load_delivery, restore_warehouse
 from martwright.plans.gate import Gate, read_run_log, run_warehouse
+from martwright.sources import generators
 from martwright.sources.declared import Sources
 from martwright.sources.environments import generate_environment
 from martwright.sources.tables import MissingTableError, Namespace
-from tests.support import assert_same_rows, customer, day, order, rows_of, source_frame
+from tests.support import (
+    assert_same_rows,
+    customer,
+    day,
+    landed,
+    order,
+    rows_of,
+    source_frame,
+    write_source,
+)
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +51,7 @@ def test_generated_sources_pass_all_checks_and_give_known_totals(spark, generate
         ("web", 12, 4476),
     ]
     assert rows_of(generated.read("raw_order_items"), "sum(line_total)") == [(26625,)]
-    assert run_warehouse(spark, generated.root, warehouse.root, day(0)) == []
+    assert run_warehouse(spark, generated.root, warehouse.root, day(0)) == [outcome]
 
 
 @pytest.mark.parametrize(
@@ -181,3 +192,36 @@ def test_the_order_mirror_takes_late_rows_and_flags_deletions(archive, warehouse
         ("purged", day(10), True),
         ("straggler", day(20), False),
     ]
+
+
+@pytest.mark.parametrize("i", [399_999_990, 952_380_943, 999_999_995, 2**63 - 2])
+def test_generated_amounts_are_exact_at_any_size(spark, i):
+    kinds = generators.orders, generators.order_items, generators.products
+    made, item, product = (generate(spark, i, first=i).first() for generate in kinds)
+    assert made.total_amount == 100 + Decimal("10.5") * i
+    assert (item.unit_price, item.line_total) == (50 + 5 * i, (i % 5 + 1) * (50 + 5 * i))
+    assert product[5:8] == (50 + 10 * i, 20 + 4 * i, 1 + Decimal(i) / 2)
+
+
+def test_landed_rows_are_modelled_or_quarantined_and_reported(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    # Made-up rows; the second of each feed is deliberately malformed.
+    feeds = {
+        "bronze_orders": [order("good"), order("bad", total_amount="12,50")],
+        "bronze_customers": [customer("good"), customer("bad", created_at="soon")],
+    }
+    for feed, rows in feeds.items():
+        write_source(tmp_path, feed, [landed(row, day(1)) for row in rows])
+    built = build.build_from_landing(Sources(spark, str(tmp_path)), warehouse, day(2.5))
+    assert rows_of(steps.read_fact(warehouse), "order_id") == [("good",)]
+    assert warehouse["check_reports"].read().count() == len(built.report.results) == 80
+    assert rows_of(warehouse["freshness_reports"].read(), "status") == [("warn",)] * 2
+
+    staging = Namespace(spark, str(tmp_path / "staging"))
+    monkeypatch.setattr(Namespace, "scratch", lambda *_: staging)
+    for feed, stage in zip(feeds, (stage_bronze_orders, stage_bronze_customers)):
+        assert [row[0] for row in stage(spark, str(tmp_path)).collect()] == ["good"]
+        for place in (warehouse, staging):
+            [row] = place[f"{feed}_quarantine"].read().collect()
+            assert (row[0], row.reason) == ("bad", "malformed_value")
