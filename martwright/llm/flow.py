@@ -61,7 +61,7 @@ class Network:
 
 
 def _open_path(onward: dict[Hashable, list[Edge]], source: Hashable, sink: Hashable) -> list[Edge]:
-    """A path with room along the `onward` edges, from which full edges and dead ends are dropped."""
+    """A path with room along the `onward` edges. Drops full edges and dead ends from them."""
     path: list[Edge] = []
     while (node := path[-1].head if path else source) != sink:
         edges = onward[node]

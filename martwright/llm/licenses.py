@@ -165,7 +165,7 @@ def _scan(index: LicenseIndex, batches: Batches) -> Iterator[tuple]:
             row = words.owners[match.words[0]]
             runs = np.split(match.words, np.flatnonzero(np.diff(match.words) > 1) + 1)
             at_byte = np.array([(words.starts[run[0]], words.ends[run[-1]]) for run in runs])
-            at_char, origin = (at - continuations.searchsorted(at) for at in (at_byte, offsets[row]))
+            at_char, origin = (b - continuations.searchsorted(b) for b in (at_byte, offsets[row]))
             spans = list(map(tuple, (at_char - origin).tolist()))
             found = data[at_byte[0, 0] : at_byte[-1, 1]].tobytes().decode(errors="replace")
             template = index.templates[match.template]

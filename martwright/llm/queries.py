@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs over `documents`, `labels` and `embeddings` in a folder of Parquet tables."""
+"""Ready-made corpus jobs over a folder's `documents`, `labels` and `embeddings`."""
 
 import os
 from pathlib import Path

@@ -108,7 +108,8 @@ class Shards:
         examined, divided = set(), []
         while True:
             pieces = self._joined(rows, divided, "shard int, text_hash long, pieces long")
-            pieces = pieces.selectExpr("*", "ifnull(pmod(xxhash64(row, row_index), pieces), 0) piece")
+            piece = F.coalesce(F.pmod(F.xxhash64("row", "row_index"), "pieces"), F.lit(0))
+            pieces = pieces.withColumn("piece", piece)
             blocks = pieces.groupBy("shard", "block", "piece").agg(F.sum("size"), F.count("*"))
             moves, too_large = _fill_transfers(transfers, blocks.collect(), block_bytes)
             if too_large <= examined:
@@ -154,7 +155,8 @@ class Shards:
         rows.write.partitionBy("shard").parquet(target, compression="zstd")
         files = [list(kept) for kept in self.files]
         for file in sorted(self.spark.read.schema(self.schema).parquet(target).inputFiles()):
-            files[int(file.split("/")[-2].removeprefix("shard="))].append(file.replace(":///", ":/"))
+            shard = int(file.split("/")[-2].removeprefix("shard="))
+            files[shard].append(file.replace(":///", ":/"))
         manifest = {"schema": self.schema.jsonValue(), "files": files, "text": self.text}
         Folder(self.spark, target).publish_text(MANIFEST, json.dumps(manifest))
         return Shards(self.spark, self.schema, files, self.text)
@@ -216,7 +218,7 @@ def _fill_transfers(
 ) -> tuple[list[tuple], set[tuple]]:
     """Deal blocks to their shard's transfers, largest first, each to the one with the most room.
 
-    Returns the blocks that move with their destinations, and those of several rows that fit nowhere.
+    Returns the blocks that move and where to, and those of several rows that fit nowhere.
     """
     rooms = {shard: Counter(routes) for shard, routes in transfers.items()}
     moves, too_large = [], set()

@@ -55,7 +55,7 @@ def _ship_once(context: SparkContext) -> None:
 
 
 def then_release(results: Iterable) -> Iterator:
-    """Pass on a task's results, then hand its freed memory back, as the worker outlives the task."""
+    """Pass on a task's results, then hand its freed memory back, as its worker lives on."""
     yield from results
     pa.default_memory_pool().release_unused()
     if platform.libc_ver()[0] == "glibc":

@@ -73,7 +73,7 @@ def binary_column(data: np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.Array
 
 @dataclass(frozen=True)
 class Words:
-    """Word `w` is `data[starts[w]:ends[w]]`, and text `t` has the words `bounds[t]:bounds[t + 1]`."""
+    """Word `w` is `data[starts[w]:ends[w]]`; text `t` has the words `bounds[t]:bounds[t + 1]`."""
 
     data: np.ndarray
     starts: np.ndarray

@@ -18,7 +18,8 @@ CLASHING = ("row", "key", "ticket", "size", "Score", "handle", "file", "length",
 def prose(seed, words: int) -> str:
     """Random made-up words."""
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices("aeioubdklmnrst", k=rng.randint(2, 11))) for _ in range(words))
+    letters = (rng.choices("aeioubdklmnrst", k=rng.randint(2, 11)) for _ in range(words))
+    return " ".join(map("".join, letters))
 
 
 def edited(text: str, changes: int, seed) -> str:
@@ -29,7 +30,7 @@ def edited(text: str, changes: int, seed) -> str:
 
 
 def documents(spark, rows):
-    """Rows of `doc_id` and `text`, or bare texts to number, with extra columns of clashing names."""
+    """Rows of `doc_id` and `text`, or bare texts to number, with clashing extra columns."""
     rows = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
     return with_clashes(small_frame(spark, rows, "doc_id long, text string"))
 

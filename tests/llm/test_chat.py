@@ -12,7 +12,8 @@ HEADER_TEMPLATE = ChatTemplate("<|head|>", "<|body|>\n\n", "<|end|>")
 
 def turns_frame(spark, rows):
     """All chat turns in this file are made up for the tests."""
-    return with_clashes(small_frame(spark, rows, "conv_id long, turn long, role string, text string"))
+    schema = "conv_id long, turn long, role string, text string"
+    return with_clashes(small_frame(spark, rows, schema))
 
 
 def test_a_conversation_by_hand(spark):
@@ -30,8 +31,8 @@ def test_hostile_odd_and_repeated_turns_come_back_exactly(spark, template):
     texts = ["".join(rng.choices(bits, k=rng.randrange(7))) for _ in range(400)]
     roles = ["user", "assistant", "assistant", None, *texts[:2]]
     rows = [
-        (rng.choice([None, 1, 1, n % 60]), rng.choice([None, 0, n % 13 - 2]), rng.choice(roles), text)
-        for n, text in enumerate([*texts, *ODD_TEXTS, LONG_TEXT])
+        (rng.choice([None, 1, 1, n % 60]), rng.choice([None, 0, n % 13 - 2]), rng.choice(roles), t)
+        for n, t in enumerate([*texts, *ODD_TEXTS, LONG_TEXT])
     ]
     rows += [*rows[:30], (99, 0, "assistant", "alone")]
     formatted = format_conversations(turns_frame(spark, rows), template, turns_per_part=4)

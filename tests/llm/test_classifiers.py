@@ -18,11 +18,13 @@ def labelled(spark, texts, labels):
 
 
 def scores(spark, model, texts):
-    return [row[1] for row in rows_of(model.classify(documents(spark, texts), 0.5), "doc_id", "score")]
+    scored = model.classify(documents(spark, texts), 0.5)
+    return [score for _, score in rows_of(scored, "doc_id", "score")]
 
 
 @pytest.mark.parametrize(
-    "query, label, least_accuracy", [(quality_scores, "quality", 0.97), (toxicity_scores, "toxic", 0.9)]
+    "query, label, least_accuracy",
+    [(quality_scores, "quality", 0.97), (toxicity_scores, "toxic", 0.9)],
 )
 def test_balanced_accuracy_on_held_out_documents(spark, query, label, least_accuracy):
     labels = {row["doc_id"]: row[label] for row in read_source(data_dir("sf0.1"), "labels")}
@@ -36,7 +38,8 @@ def test_balanced_accuracy_on_held_out_documents(spark, query, label, least_accu
 
 def test_held_out_labels_and_partitioning_change_no_score(spark, tmp_path):
     given = data_dir("sf0.001")
-    read_table(spark, given, "documents").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = read_table(spark, given, "documents").repartition(5)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     flipped = "IF(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic"
     labels = read_table(spark, given, "labels").selectExpr("doc_id", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
@@ -76,7 +79,7 @@ def test_the_fit_equals_the_published_updates_done_one_by_one():
     settings = replace(toxicity.TRAINING, only_for_label=False, standard_errors=0, l1=0.8)
     rng = np.random.default_rng(0)
     present = rng.random((200, 8)) < 0.4
-    examples = [(float(row[0] > row[1]), np.flatnonzero(row), np.ones(row.sum())) for row in present]
+    examples = [(float(on[0] > on[1]), np.flatnonzero(on), np.ones(on.sum())) for on in present]
     scales = [*ftrl._evidence(examples, settings)[:8].tolist(), 1]
     z, n = [0.0] * 9, [0.0] * 9
 

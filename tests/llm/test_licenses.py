@@ -13,7 +13,7 @@ MIT_GRANT = next(t.text for t in TEMPLATES if (t.license, t.form) == ("MIT", "gr
 
 
 def test_every_template_is_found_as_itself(spark):
-    texts = [f"é😀 {prose(n, 20)}\n{t.text.upper()}\n{prose(-n, 20)}" for n, t in enumerate(TEMPLATES)]
+    texts = [f"é😀 {prose(t.text, 20)}\n{t.text.upper()}\n{prose(0, 20)}" for t in TEMPLATES]
     result = scan_licenses(documents(spark, texts))
     found = sorted(result.collect())
     assert [(r.license, r.form, r.coverage) for r in found] == [

@@ -70,5 +70,6 @@ def test_the_mix_repeats_whole_rows_by_named_weights(spark):
     docs = sourced(spark, rows)
     mixed = Mixer({"long": 1, None: 1, "absent": 9}).mix(docs)
     assert mixed.columns == docs.columns and not runs_python(mixed)
-    assert Counter(rows_of(mixed, "doc_id", "ticket")) == {(1, "own ticket"): 1, (2, "own ticket"): 6}
+    copies = Counter(rows_of(mixed, "doc_id", "ticket"))
+    assert copies == {(1, "own ticket"): 1, (2, "own ticket"): 6}
     assert Mixer((5, 2, 1)).mix(docs.limit(0)).collect() == []

@@ -23,7 +23,8 @@ def test_each_stage_acts_on_planted_cases_and_leaves_clean_documents(spark):
         **dict(enumerate(ODD_TEXTS[:3], start=104)),
     }
     rows = [(n, text, ["a", "b", None][n % 3]) for n, text in [*enumerate(clean), *planted.items()]]
-    docs = with_clashes(small_frame(spark, rows + rows[:1], "doc_id long, text string, source string"))
+    schema = "doc_id long, text string, source string"
+    docs = with_clashes(small_frame(spark, rows + rows[:1], schema))
     columns, held = docs.columns, [Counter(row.doc_id for row in docs.collect())]
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stored(stage(spark, docs, folder))
