@@ -23,7 +23,8 @@ class SchemaDifference(NamedTuple):
     def enforce(self) -> None:
         """Raise `SchemaViolation` if a column is missing or mistyped. Extra ones do no harm."""
         if self.missing or self.mistyped:
-            listed = (f"{kind}: {', '.join(names)}" for kind, names in self._asdict().items() if names)
+            kinds = self._asdict().items()
+            listed = (f"{kind}: {', '.join(names)}" for kind, names in kinds if names)
             raise SchemaViolation("\n  ".join(["The sources' columns have changed", *listed]))
 
 

@@ -127,7 +127,8 @@ def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = [F.expr(f"CAST({quoted(c)} AS STRING)").alias(c) for c in columns]
     key = ["column_name", "repeated_value"]
     cells = rows.withColumn("_row", struct_of(rows.columns)).unpivot("_row", values, *key)
-    repeated = stored(cells.select(key).dropna().groupBy(key).count().where("count > 1").select(key))
+    counts = cells.select(key).dropna().groupBy(key).count()
+    repeated = stored(counts.where("count > 1").select(key))
     return (
         cells.join(repeated, key, "left_semi")
         .groupBy(*key, "_row")

@@ -220,4 +220,5 @@ def _check_product_marts(warehouse: Namespace, run_at: datetime, models: tuple[s
 
 
 def _require_columns(sources: Sources, *names: str) -> None:
-    compare_schemas({name: sources.as_delivered(name) for name in names}, accept_text=True).enforce()
+    tables = {name: sources.as_delivered(name) for name in names}
+    compare_schemas(tables, accept_text=True).enforce()

@@ -68,7 +68,7 @@ class Archive:
 
     @classmethod
     def of_sources(cls, sources: Sources) -> "Archive":
-        tables = {name: sources.as_delivered(name) for name in ("order_extracts", "customer_extracts")}
+        tables = {n: sources.as_delivered(n) for n in ("order_extracts", "customer_extracts")}
         compare_schemas(tables, accept_text=True).enforce()
         return cls(*(conform(rows, name) for name, rows in tables.items()))
 

@@ -115,8 +115,8 @@ def run_warehouse(
         deliveries = [Delivery(run_at, *map(sources.as_delivered, ("raw_orders", "raw_customers")))]
     status_codes = status_codes_of(sources)
     outcomes = [
-        run_gated(warehouse, d, status_codes, gate, full_refresh=full_refresh and d is deliveries[-1])
-        for d in deliveries
+        run_gated(warehouse, delivery, status_codes, gate, full_refresh=full_refresh and at == -1)
+        for at, delivery in enumerate(deliveries, -len(deliveries))
     ]
     warehouse.publish()
     if sources.has("raw_orders") and sources.has("raw_customers"):

@@ -31,7 +31,10 @@ def records_of(lines: DataFrame) -> DataFrame:
         .join(splits, ["file_path", "split"])
         .withColumn("turned", turned)
         .selectExpr(
-            "file_path", "struct(split, number) AS at", "line", f"IF({joins}, turned DIV 2, NULL) run"
+            "file_path",
+            "struct(split, number) AS at",
+            "line",
+            f"IF({joins}, turned DIV 2, NULL) AS run",
         )
     )
     joined = (

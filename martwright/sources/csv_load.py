@@ -36,7 +36,8 @@ def load_drops(
     have any size, and their records are split only once.
     """
     spark = raw.spark
-    readers = (partial(csv_files.read_drops, spark, folder, t, small_file_bytes) for t in DROP_TABLES)
+    read = partial(csv_files.read_drops, spark, folder, small_file_bytes=small_file_bytes)
+    readers = (partial(read, table) for table in DROP_TABLES)
     drops = dict(zip(DROP_TABLES, run_together(spark, *readers)))
     raw.create()
     split = union_labelled({table: own.records for table, own in drops.items()}).selectExpr(

@@ -105,7 +105,8 @@ class CatalogSources(Sources):
 
     def _find(self, name: str) -> str | None:
         names = name, name.removeprefix("raw_").removeprefix("bronze_")
-        return next(filter(self.spark.catalog.tableExists, (f"{self.root}.{n}" for n in names)), None)
+        candidates = (f"{self.root}.{candidate}" for candidate in names)
+        return next(filter(self.spark.catalog.tableExists, candidates), None)
 
 
 def open_sources(spark: SparkSession, location: str) -> Sources:

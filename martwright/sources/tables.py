@@ -112,7 +112,8 @@ class Table:
         rows = self.spark.sql(query, rows=rows, changes=self._changes(version))
         if wanted:
             value = rows[quoted(wanted)].cast("string")
-            rows = rows.where(value.isin(partitions - {None}) | value.isNull() & (None in partitions))
+            is_named = value.isin(partitions - {None})
+            rows = rows.where(is_named | value.isNull() if None in partitions else is_named)
         return rows
 
     def replace(
@@ -140,7 +141,7 @@ class Table:
         self._write(rows, base, kept, base.partition_by, mark)
 
     def add_changes(self, rows: DataFrame, keys: list[str], *, mark: Mark | None = None) -> None:
-        """Let `rows` replace the stored rows with their keys, without reading or rewriting these."""
+        """Let `rows` replace the stored rows with their keys, which are not even read."""
         if self.has(mark):
             return
         if self._latest().keys != keys:
