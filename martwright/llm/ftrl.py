@@ -72,7 +72,8 @@ class Training:
 
     A feature's learning rate is `alpha / (beta + sqrt(its summed squared gradients))`. `l1` is the
     penalty per pass that keeps weights at zero. With `only_for_label`, a feature can speak for
-    label 1 but never against it, so that no amount of other text outweighs it.
+    label 1 but never against it, so that no amount of other text outweighs it. An example of label
+    1 counts `label_weight` times in the loss, which keeps a rare label from being overlooked.
     """
 
     max_examples: int = 16_000
@@ -84,6 +85,7 @@ class Training:
     l2: float = 0.1
     standard_errors: float = 2.0
     only_for_label: bool = False
+    label_weight: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -223,7 +225,9 @@ def fit(examples: list[Example], settings: Training) -> tuple[np.ndarray, float]
         for step, (label, slots, values) in enumerate(slotted):
             before = root_squares[slots]
             weights = _leader(drift[slots], before, done + step / len(slotted), settings)
-            gradient = (_sigmoid(np.sum(weights * values)) - label) * values
+            predicted = _sigmoid(np.sum(weights * values))
+            error = predicted * (1 - label) - (1 - predicted) * label * settings.label_weight
+            gradient = error * values
             root_squares[slots] = after = np.sqrt(before * before + gradient * gradient)
             drift[slots] += gradient - (after - before) / settings.alpha * weights
 
@@ -249,13 +253,15 @@ def _evidence(examples: list[Example], settings: Training) -> np.ndarray:
     """A scale for each feature: its log odds ratio between the labels, less what chance explains.
 
     Scaling by it (Wang and Manning, ACL 2012) keeps the thousands of rare grams of a document from
-    memorising its label before the few telling ones have been learnt.
+    memorising its label before the few telling ones have been learnt. A value above 1 counts as
+    that many sightings, so a gram that recurs within a few examples stands out from chance sooner.
     """
     ones, zeros = np.zeros(FEATURE_COUNT, np.float32), np.zeros(FEATURE_COUNT, np.float32)
-    for label, features, _ in examples:
-        (ones if label >= 0.5 else zeros)[features] += 1
-    all_ones = sum(label >= 0.5 for label, _, _ in examples)
-    all_zeros = len(examples) - all_ones
+    for label, features, values in examples:
+        (ones if label >= 0.5 else zeros)[features] += np.maximum(values, 1)
+    chances = max((float(values.max(initial=1)) for _, _, values in examples), default=1)
+    all_ones = chances * sum(label >= 0.5 for label, _, _ in examples)
+    all_zeros = chances * len(examples) - all_ones
     scales = np.empty(FEATURE_COUNT, np.float32)
     for scale, one, zero in zip(*(np.split(column, 64) for column in (scales, ones, zeros))):
         table = np.array([one, all_zeros - zero, zero, all_ones - one]) + 0.5

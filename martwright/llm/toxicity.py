@@ -12,14 +12,16 @@ from martwright.llm.words import WITHOUT_PUNCTUATION, Words, hash_pairs
 TOXIC_FROM = 0.5
 MAX_SKIPPED_WORDS = 2
 STEM_SIZES = range(4, 9)
-TRAINING = Training(only_for_label=True)
+MAX_OCCURRENCES = 3
+TRAINING = Training(alpha=0.1, only_for_label=True, label_weight=4)
 
 
 class ToxicityFeatures(Features):
     """Words, adjacent pairs, and pairs with one or two words between, without punctuation.
 
     Single words also count by their stems, which carries a weight over to unseen inflections. A
-    feature is 1 if it occurs at all, so an insult weighs as much in a book as in one line.
+    value is the number of occurrences, whatever the text's length, so an insult weighs as much in
+    a book as in one line. It stops at three, so that a book's common words do not pile up.
     """
 
     def words(self, texts: pa.Array) -> Words:
@@ -34,7 +36,7 @@ class ToxicityFeatures(Features):
             yield hash_pairs(~words.hashes, words.ahead(words.hashes, 1 + skipped))
 
     def values(self, occurrences: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        return np.ones(len(occurrences))
+        return np.minimum(occurrences, MAX_OCCURRENCES)
 
 
 def train_toxicity(

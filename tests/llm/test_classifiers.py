@@ -1,10 +1,9 @@
 import math
-from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from martwright.llm import ftrl, toxicity
+from martwright.llm import ftrl
 from martwright.llm.quality import train_quality
 from martwright.llm.queries import quality_scores, read_table, toxicity_scores
 from martwright.llm.toxicity import train_toxicity
@@ -59,6 +58,16 @@ def test_a_skip_gram_is_learnt_and_counts_at_the_end_of_a_long_text(spark):
     assert [score > 0.5 for score in scores(spark, model, texts)] == [True, True, False, False]
 
 
+def test_a_stem_that_recurs_in_two_examples_is_found_in_unseen_inflections(spark):
+    # "zqxwv" is the stem of an insult made up for the test.
+    def text(n, insults):
+        return " ".join([prose(n, 40), *(f"zqxwv{prose(f'{n}/{i}', 1)}" for i in range(insults))])
+
+    texts = [text(n, 3 * (n < 2)) + " zorp" * (2 <= n < 30) for n in range(200)]
+    model = train_toxicity(*labelled(spark, texts, [(n, int(n < 30)) for n in range(200)]))
+    assert [score > 0.5 for score in scores(spark, model, [text(900, 3), text(901, 0)])] == [1, 0]
+
+
 @pytest.mark.parametrize("train", [train_quality, train_toxicity])
 def test_odd_rows(spark, train):
     texts = [*ODD_TEXTS, LONG_TEXT, (3, "one"), (None, "no id")]
@@ -75,8 +84,9 @@ def test_odd_rows(spark, train):
     assert scores(spark, untaught, []) == []
 
 
-def test_the_fit_equals_the_published_updates_done_one_by_one():
-    settings = replace(toxicity.TRAINING, only_for_label=False, standard_errors=0, l1=0.8)
+@pytest.mark.parametrize("label_weight", [1, 4])
+def test_the_fit_equals_the_published_updates_done_one_by_one(label_weight):
+    settings = ftrl.Training(standard_errors=0, l1=0.8 * label_weight, label_weight=label_weight)
     rng = np.random.default_rng(0)
     present = rng.random((200, 8)) < 0.4
     examples = [(float(on[0] > on[1]), np.flatnonzero(on), np.ones(on.sum())) for on in present]
@@ -92,7 +102,7 @@ def test_the_fit_equals_the_published_updates_done_one_by_one():
         w = {i: weight(i, step / 200) for i in [*features, 8]}
         error = 1 / (1 + math.exp(-sum(w[i] * scales[i] for i in w))) - label
         for i in w:
-            g = error * scales[i]
+            g = error * scales[i] * (settings.label_weight if label else 1)
             z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / settings.alpha * w[i]
             n[i] += g * g
     weights, bias = ftrl.fit(examples, settings)
