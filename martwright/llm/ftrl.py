@@ -5,6 +5,7 @@ Spark draws the examples and hashes their features, one task fits them, and only
 are not zero come back. Scoring is a sparse dot product inside the scan and needs no shuffle.
 """
 
+import sys
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from martwright.llm.tasks import (
     small_batches,
     then_release,
 )
-from martwright.llm.words import Words
+from martwright.llm.words import Words, offsets_of, ranges
 
 FEATURE_BITS = 22
 FEATURE_COUNT = 1 << FEATURE_BITS
@@ -35,7 +36,12 @@ Example = tuple[float, np.ndarray, np.ndarray]
 
 
 class Features(ABC):
-    """A way to turn texts into sparse vectors of hashed grams."""
+    """A way to turn texts into sparse vectors of hashed grams.
+
+    A text of over `passage_words` words is scored passage by passage, and the highest one counts.
+    """
+
+    passage_words = sys.maxsize
 
     @abstractmethod
     def words(self, texts: pa.Array) -> Words:
@@ -50,17 +56,25 @@ class Features(ABC):
         """The value of a feature that occurs so often in a text of so many words."""
 
     def vectors(
-        self, words: Words, wanted: np.ndarray | None = None
+        self, words: Words, parts: np.ndarray, wanted: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, feature and value of every entry, in that order, or of the `wanted` features."""
+        """Part, feature and value of every entry, in that order, or of the `wanted` features.
+
+        `parts` numbers the text or passage of each word. A gram lies in that of its first word.
+        """
         cells = []
         for hashes in self.grams(words):
             features = (hashes >> (64 - FEATURE_BITS)).view(np.int64)
             chosen = slice(None) if wanted is None else np.flatnonzero(wanted[features])
-            cells.append(words.owners[chosen] * FEATURE_COUNT + features[chosen])
+            cells.append(parts[chosen] * FEATURE_COUNT + features[chosen])
         cells, occurrences = np.unique(np.concatenate(cells), return_counts=True)
         owners, features = np.divmod(cells, FEATURE_COUNT)
-        return owners, features, self.values(occurrences, words.counts[owners])
+        return owners, features, self.values(occurrences, np.bincount(parts)[owners])
+
+    def passages(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The passage of each word, and where each text's passages start and the last ones end."""
+        bounds = offsets_of(np.maximum(words.counts - 1, 0) // self.passage_words + 1)
+        return bounds[words.owners] + ranges(0, words.counts) // self.passage_words, bounds
 
 
 @dataclass(frozen=True)
@@ -116,10 +130,12 @@ class Classifier:
             scores = np.zeros(len(texts))
             for run in slices(texts):
                 words = self.features.words(texts[run])
-                owners, features, values = self.features.vectors(words, has_weight)
+                passages, bounds = self.features.passages(words)
+                owners, features, values = self.features.vectors(words, passages, has_weight)
                 weights = self.weights[np.searchsorted(self.numbers, features)]
-                products = np.bincount(owners, weights * values, len(words.counts))
-                scores[run] = np.where(words.counts > 0, _sigmoid(self.bias + products), 0)
+                products = np.bincount(owners, weights * values, bounds[-1])
+                highest = np.maximum.reduceat(products, bounds[:-1])
+                scores[run] = np.where(words.counts > 0, _sigmoid(self.bias + highest), 0)
             yield pa.array(scores)
 
     def classify(self, docs: DataFrame, threshold: float, text: str = "text") -> DataFrame:
@@ -174,7 +190,8 @@ def train(
 
 def _hash_examples(features: Features, batches: Batches) -> Batches:
     for batch in small_batches(batches):
-        owners, numbers, values = features.vectors(features.words(batch["text"]))
+        words = features.words(batch["text"])
+        owners, numbers, values = features.vectors(words, words.owners)
         cuts = np.searchsorted(owners, np.arange(1, batch.num_rows))
         yield pa.record_batch(
             {

@@ -21,9 +21,14 @@ class ToxicityFeatures(Features):
 
     Single words also count by their stems, which carries a weight over to unseen inflections. A
     value is the number of occurrences, whatever the text's length, so an insult weighs as much in
-    a book as in one line. It stops at three, so that a book's common words do not pile up.
+    a book as in one line. It stops at three, so that common words do not pile up.
+
+    A book is as toxic as its worst passage. Taken whole, it would hold so many grams of some small
+    weight that it seemed toxic by its length alone.
     """
 
+    passage_words = 4096
+
     def words(self, texts: pa.Array) -> Words:
         return Words.of(texts, WITHOUT_PUNCTUATION)
 

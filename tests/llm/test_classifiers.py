@@ -1,12 +1,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from martwright.llm import ftrl
 from martwright.llm.quality import train_quality
 from martwright.llm.queries import quality_scores, read_table, toxicity_scores
-from martwright.llm.toxicity import train_toxicity
+from martwright.llm.toxicity import ToxicityFeatures, train_toxicity
 from martwright.session import small_frame
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, prose
 from tests.support import data_dir, read_source, rows_of
@@ -68,6 +69,28 @@ def test_a_stem_that_recurs_in_two_examples_is_found_in_unseen_inflections(spark
     assert [score > 0.5 for score in scores(spark, model, [text(900, 3), text(901, 0)])] == [1, 0]
 
 
+def test_a_book_is_as_toxic_as_its_worst_passage():
+    features = ToxicityFeatures()
+
+    def numbers(*texts):
+        words = features.words(pa.array(texts))
+        return features.vectors(words, words.owners)[1]
+
+    def is_toxic(*texts):
+        model = ftrl.Classifier(features, np.flatnonzero(weights), weights[weights > 0], -5)
+        return [score > 0.5 for score in next(model.score_columns([pa.array(texts)])).to_pylist()]
+
+    # "zorp blat" is an insult made up for the test, and so are the mildly rude words.
+    rude, weights = prose("rude", 200).split(), np.zeros(ftrl.FEATURE_COUNT)
+    weights[numbers(*rude)] = 0.05
+    weights[np.setdiff1d(numbers("zorp blat"), numbers("zorp", "blat"))] = 9
+    book = (" and" * 1000 + " ").join(rude)
+    across_passages = "and " * (features.passage_words - 1) + f"zorp blat {book}"
+    assert is_toxic(book, None, across_passages, "", "zorp") == [False, False, True, False, False]
+    features.passage_words = len(book)
+    assert is_toxic(book) == [True]
+
+
 @pytest.mark.parametrize("train", [train_quality, train_toxicity])
 def test_odd_rows(spark, train):
     texts = [*ODD_TEXTS, LONG_TEXT, (3, "one"), (None, "no id")]
