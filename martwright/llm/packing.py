@@ -26,6 +26,7 @@ from martwright.llm.words import Words, binary_column, bytes_of, offsets_of
 MAX_LENGTH = 4096
 BATCH_TOKENS = 1 << 19
 MAX_CACHED_WORDS, MAX_CACHED_CHUNKS = 1_000_000, 1_000
+WORDS_PER_LINE, WORD_MARK = 32, "~"
 PIECE_SCHEMA = "doc_id long, start long, doc_tokens long, token_ids binary, length long"
 
 
@@ -118,10 +119,28 @@ class _Encoder:
         known_ids = pa.chunked_array(self._ids, pa.large_binary()).filter(places.is_valid())
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(distinct)), known)
-        self._words.append(distinct.take(new))
-        self._ids.append(self._encode(self._words[-1]))
-        ids = pa.concat_arrays([*known_ids.chunks, self._ids[-1]])
-        return ids.take(np.argsort(np.concatenate((known, new))))
+        has_mark = pc.match_substring(distinct.take(new), WORD_MARK).to_numpy(zero_copy_only=False)
+        plain, marked = new[~has_mark], new[has_mark]
+        self._words += distinct.take(plain), distinct.take(marked)
+        self._ids += self._encode_in_lines(self._words[-2]), self._encode(self._words[-1])
+        ids = pa.concat_arrays([*known_ids.chunks, *self._ids[-2:]])
+        return ids.take(np.argsort(np.concatenate((known, plain, marked))))
+
+    def _encode_in_lines(self, words: pa.Array) -> pa.Array:
+        """The ids of words without `WORD_MARK`, which is put after each to find where it ends.
+
+        The tokenizer spends more on starting a text than on a word, so it gets them in lines.
+        """
+        mark = self._tokenizer.encode(WORD_MARK, add_special_tokens=False).ids
+        if len(mark) == 1:
+            ending = (pa.scalar(part, words.type) for part in (WORD_MARK, "", " "))
+            data, offsets = bytes_of(pc.binary_join_element_wise(words, *ending))
+            lines = binary_column(data, np.append(offsets[:-1:WORDS_PER_LINE], len(data)))
+            ids = bytes_of(self._encode(lines))[0].view(np.uint32)
+            if len(ends := np.flatnonzero(ids == mark[0])) == len(words):
+                lengths = np.diff(ends, prepend=-1) - 1
+                return binary_column(np.delete(ids, ends), 4 * offsets_of(lengths))
+        return self._encode(words)
 
     def ignores_white_space(self) -> bool:
         probe = pa.array([" Two  words, it's\n\n12 more\t. "])

@@ -5,7 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from martwright.llm.packing import decompose, pack_documents, read_sequences
 from martwright.llm.queries import TOKENIZER_FILE, packed_pieces
@@ -13,6 +13,7 @@ from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, plan_of
 from tests.support import assert_same_rows, data_dir, read_source, rows_of
 
 TRICKY_TEXTS = ["It's ΟΔΟΣ İ é ́x 12,5 !'s", "a<|endoftext|>b <|endoftext|>", "a b\x85c"]
+TRICKY_TEXTS += ["~ a~b ~~ ~. c", "\u2003 \u0301 \u0338 \xa0"]
 
 
 def tokenizer_file(name: str = TOKENIZER_FILE) -> str:
@@ -54,6 +55,16 @@ def test_odd_rows(spark, tmp_path, name, by_word):
     assert all(batches[(number,)] == 4 for number in range(len(batches) - 1))
 
 
+def test_words_stay_apart_when_all_unknown_ones_share_an_id(spark, tmp_path):
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "known": 1}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(file := f"{tmp_path}/two_words.json")
+    rows = list(enumerate(["known other ~ known", "more known"]))
+    result = decompose(documents(spark, rows), file, end_id=2, word_by_word=True)
+    pieces = rows_of(result, "doc_id", "start", "length", "doc_tokens", "crc32(token_ids)")
+    assert_same_rows(pieces, pieces_by_hand(rows, file))
+
+
 def test_no_rows_and_wrong_settings(spark, tmp_path):
     docs = documents(spark, [])
     assert pack_documents(docs, tokenizer_file(), f"{tmp_path}/packed", end_id=2).collect() == []
