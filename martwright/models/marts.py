@@ -33,7 +33,9 @@ FACT_ORDER_COLUMNS = (
 def enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Staged orders with their staged customer's attributes.
 
-    An order without a customer keeps nulls, and a repeated customer repeats its orders.
+    An order without a customer keeps nulls, and a repeated customer repeats its orders. A hot
+    customer's rows are spread by order version, which lets later filters reach the scan. If one
+    version alone would overload a task, its copies are spread too.
     """
     attributes = customers.selectExpr(
         "customer_id",
@@ -42,8 +44,10 @@ def enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_tier",
         *[f"{name} AS customer_{name}" for name in ("email", "city", "state", "country")],
     )
+    hot, version = hot_keys(orders, "customer_id"), ["order_id", "updated_at"]
+    has_mass_copies = hot and hot_keys(orders, ["customer_id", *version])
     return lookup_join(
-        orders, "customer_id", attributes, spread_by=["order_id", "updated_at"]
+        orders, "customer_id", attributes, hot=hot, spread_by=None if has_mass_copies else version
     ).withColumnsRenamed({"created_at": "order_created_at", "updated_at": "order_updated_at"})
 
 

@@ -8,7 +8,7 @@ from martwright.cli import ready_made_queries
 from martwright.contracts import evaluate
 from martwright.contracts.sales import SOURCE_CONTRACT
 from martwright.contracts.violations import repeated_values
-from martwright.models.marts import build_fact_orders
+from martwright.models.marts import build_fact_orders, enrich_orders
 from martwright.models.queries import orders_with_customers, stg_customers, stg_orders
 from martwright.operators.dedup import current_records
 from martwright.operators.history import current_rows, record_snapshot
@@ -72,6 +72,19 @@ def test_filters_and_projections_pass_a_salted_join(spark, sources, plan_of, wit
     assert not re.findall("ReadSchema:.*(shipping_city|email)", plan)
 
 
+def test_mass_copies_of_one_order_are_spread_over_tasks(spark, sources):
+    plain = new_session(spark)
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plain.conf.set("spark.sql.adaptive.enabled", False)
+    orders = plain.range(0, 6400, numPartitions=16).selectExpr(
+        "'ORD-1' AS order_id", "concat('CUST-', id DIV 6400) AS customer_id", "0 AS updated_at"
+    )
+    enriched = enrich_orders(orders, stg_customers(plain, sources.root))
+    tasks = enriched.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(count for _, count in tasks) == 6400
+    assert max(count for _, count in tasks) <= 3200
+
+
 def test_orders_are_shuffled_once_for_both_lookups(spark, sources, plan_of, without_broadcasts):
     customers = stg_customers(spark, sources.root)
     dimension = customers.selectExpr("customer_id", "email AS customer_key")
