@@ -7,7 +7,7 @@ own, so nothing is padded, and a batch of any one bucket holds the same number o
 
 import os
 from array import array
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -21,11 +21,11 @@ from tokenizers import Tokenizer
 from martwright.functions import quoted
 from martwright.llm.frames import numbered_within
 from martwright.llm.tasks import SLICE_BYTES, Batches, map_batches, small_batches
+from martwright.llm.word_cache import WordCache
 from martwright.llm.words import Words, binary_column, bytes_of, offsets_of
 
 MAX_LENGTH = 4096
 BATCH_TOKENS = 1 << 19
-MAX_CACHED_WORDS, MAX_CACHED_CHUNKS = 1_000_000, 1_000
 WORDS_PER_LINE, WORD_MARK = 32, "~"
 PIECE_SCHEMA = "doc_id long, start long, doc_tokens long, token_ids binary, length long"
 
@@ -55,8 +55,8 @@ def decompose(
     (little-endian unsigned 32-bit) and `length`. A null or empty text is the one id `end_id`.
     Repeated rows and null ids are packed like any other, and other columns are ignored.
 
-    `word_by_word` encodes each distinct word once, which is several times faster. It is only for
-    tokenizers that split at white space and drop it, and others are refused.
+    `word_by_word` encodes each distinct word once in each worker, which is several times faster.
+    It is only for tokenizers that split at white space and drop it, and others are refused.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"The greatest length must be a power of two, not {max_length}")
@@ -97,9 +97,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        # Chunks of known words and of their ids. In Arrow they take a sixth of a dict's memory.
-        self._words: list[pa.Array] = []
-        self._ids: list[pa.Array] = []
+        self._known = WordCache(self._encode_words)
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = bytes_of(self._encode(texts.cast(pa.large_binary()).fill_null(b"")))
@@ -108,23 +106,14 @@ class _Encoder:
     def word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts, lower=False)
         encoded = words.encoded()
-        data, offsets = bytes_of(self._ids_of(encoded.dictionary).take(encoded.indices))
+        data, offsets = bytes_of(self._known.values_of(encoded.dictionary).take(encoded.indices))
         return data.view(np.uint32), offsets[words.bounds] // 4
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        """The ids of some distinct words, of which only the new ones are encoded."""
-        if sum(map(len, self._words)) > MAX_CACHED_WORDS or len(self._words) > MAX_CACHED_CHUNKS:
-            self._words, self._ids = [], []
-        places = pc.index_in(pa.chunked_array(self._words, distinct.type), distinct)
-        known_ids = pa.chunked_array(self._ids, pa.large_binary()).filter(places.is_valid())
-        known = places.drop_null().to_numpy()
-        new = np.delete(np.arange(len(distinct)), known)
-        has_mark = pc.match_substring(distinct.take(new), WORD_MARK).to_numpy(zero_copy_only=False)
-        plain, marked = new[~has_mark], new[has_mark]
-        self._words += distinct.take(plain), distinct.take(marked)
-        self._ids += self._encode_in_lines(self._words[-2]), self._encode(self._words[-1])
-        ids = pa.concat_arrays([*known_ids.chunks, *self._ids[-2:]])
-        return ids.take(np.argsort(np.concatenate((known, plain, marked))))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        has_mark = pc.match_substring(words, WORD_MARK).to_numpy(zero_copy_only=False)
+        plain, marked = np.flatnonzero(~has_mark), np.flatnonzero(has_mark)
+        ids = [self._encode_in_lines(words.take(plain)), self._encode(words.take(marked))]
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate((plain, marked))))
 
     def _encode_in_lines(self, words: pa.Array) -> pa.Array:
         """The ids of words without `WORD_MARK`, which is put after each to find where it ends.
@@ -157,10 +146,16 @@ class _Encoder:
         return binary_column(ids, ends)
 
 
+@lru_cache(maxsize=1)
+def _encoder_of_worker(definition: str) -> _Encoder:
+    """One encoder for all the tasks that a worker runs, so that they share its known words."""
+    return _Encoder(definition)
+
+
 def _cut(
     definition: Broadcast, word_by_word: bool, end_id: int, max_length: int, batches: Batches
 ) -> Batches:
-    encoder = _Encoder(definition.value)
+    encoder = _encoder_of_worker(definition.value)
     encode = encoder.word_by_word if word_by_word else encoder.whole
     powers = max_length >> np.arange(max_length.bit_length())
     for batch in small_batches(batches, 2 * SLICE_BYTES):
