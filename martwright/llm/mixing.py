@@ -3,7 +3,8 @@
 Every document draws a ticket from a hash. A source is taken whole as often as fits its target, and
 the rest comes from the documents whose ticket lies under a threshold. Histograms of size by
 ticket locate that threshold, each one looking only into the boundary bucket of the last. So no
-document is ever sorted or shuffled, and a hot source costs a task one histogram.
+document is ever sorted or shuffled, and a hot source costs a task one histogram. Sources may be as
+many as web hosts, since no step brings them all into one place.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from martwright.functions import quoted
 from martwright.llm.frames import carried, join_counted, split_words
-from martwright.session import small_frame
 from martwright.sources.scratch import staged, stored
 
 BUCKET_BITS = 12
@@ -46,6 +46,11 @@ class Mixer:
     identity: Sequence[str] = ("doc_id", "text")
     seed: int = 0
 
+    def __post_init__(self):
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if min(weights, default=0) < 0 or not sum(weights) > 0:
+            raise ValueError("Source weights must not be negative, and one must be positive")
+
     def thresholds(self, docs: DataFrame, shares: Sequence[float] = (1.0,)) -> DataFrame:
         """The rule for each source and budget, a budget being a `share` of the size of `docs`.
 
@@ -59,7 +64,7 @@ class Mixer:
         with staged(drawn) as tickets:
             sources = tickets.groupBy("source", "key").agg(F.sum("size").alias("source_size"))
             rules = stored(
-                self._with_targets(self._with_weights(sources), shares)
+                self._with_targets(stored(self._with_weights(sources)), shares)
                 .withColumn("epochs", F.expr("ifnull(floor(try_divide(target, source_size)), 0)"))
                 .selectExpr("*", "target - epochs * source_size AS missing", "0L AS prefix")
             )
@@ -99,36 +104,60 @@ class Mixer:
 
     def _with_weights(self, sources: DataFrame) -> DataFrame:
         if isinstance(self.weights, Mapping):
-            named = small_frame(
-                sources.sparkSession, self.weights.items(), "source string, weight double"
-            ).select(_source_key(F.col("source")), "weight")
-            return sources.join(named, "key", "left").fillna({"weight": 0.0})
-        rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+            named = F.map_from_arrays(
+                F.array(*(_source_key(F.lit(name).cast("string")) for name in self.weights)),
+                F.lit([float(weight) for weight in self.weights.values()]),
+            )
+            weight = F.coalesce(F.try_element_at(named, "key"), F.lit(0.0))
+            return sources.withColumn("weight", weight)
         cycle = F.lit([float(weight) for weight in self.weights])
-        return sources.withColumn("weight", cycle[rank % len(self.weights)])
+        weight = cycle[F.col("rank") % len(self.weights)]
+        return _ranked(sources).select(*sources.columns, weight.alias("weight"))
 
     def _with_targets(self, sources: DataFrame, shares: Sequence[float]) -> DataFrame:
-        """Raise all targets in proportion to their weights until they add up to the budget.
-
-        Sources reach their caps in the order of cap over weight. Supposing that those before a
-        source are capped gives a size per weight, and the greatest of these is the true one.
-        """
-        budget = Window.partitionBy("share")
-        cap = F.col("source_size") * self.max_epochs
-        filling = budget.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "key")
-        capped_before = F.sum(cap).over(filling) - cap
-        weight_from_here = F.sum("weight").over(
-            budget.orderBy(F.try_divide(cap, "weight").desc_nulls_first(), F.desc("key"))
+        budgets = (
+            F.struct(F.lit(share).alias("share"), F.lit(self._level(sources, share)).alias("level"))
+            for share in sorted(set(map(float, shares)))
         )
-        left = F.col("share") * F.sum("source_size").over(budget) - capped_before
-        level = F.coalesce(F.max("per_weight").over(budget), F.lit(0.0))
         return (
-            sources.withColumn("share", F.explode(F.lit(sorted(set(map(float, shares))))))
-            .withColumn("per_weight", F.try_divide(left, weight_from_here))
-            .withColumn("target", F.least(cap.cast("double"), level * F.col("weight")))
-            .drop("weight", "per_weight")
+            sources.select("*", F.inline(F.array(*budgets)))
+            .withColumn("target", F.least(self._cap(), F.col("level") * F.col("weight")))
+            .drop("weight", "level")
         )
 
+    def _level(self, sources: DataFrame, share: float) -> float:
+        """The size per weight at which the targets add up to the budget, or all are capped.
+
+        Each pass shares out what the capped sources leave, and collects two sums for each weight
+        at most. It halves the excess or the weight that is still free, so passes are few.
+        """
+        level = 0.0
+        while True:
+            by_state = sources.groupBy("weight", self._cap() <= level * F.col("weight"))
+            groups = sorted(by_state.agg(F.count("*"), F.sum("source_size")).collect())
+            left = sum(size * (share - self.max_epochs * capped) for _, capped, _, size in groups)
+            free = sum(weight * count for weight, capped, count, _ in groups if not capped)
+            if not free or left / free <= level:
+                return level
+            level = left / free
+
+    def _cap(self) -> Column:
+        return (F.col("source_size") * self.max_epochs).cast("double")
+
+
+def _ranked(sources: DataFrame) -> DataFrame:
+    """Add `rank`, from 0. Sources are sorted into files, and only their counts are added up."""
+    located = stored(sources.orderBy(F.asc_nulls_last("source"))).selectExpr(
+        "*", "_metadata.file_path AS file", "_metadata.row_index"
+    )
+    so_far = F.sum("count").over(Window.orderBy(F.asc_nulls_last("first")))
+    files = (
+        located.groupBy("file")
+        .agg(F.min("source").alias("first"), F.count("*").alias("count"))
+        .select("file", (so_far - F.col("count")).alias("earlier"))
+    )
+    return located.join(files, "file").withColumn("rank", F.col("earlier") + F.col("row_index"))
+
 
 def _source_key(source: Column) -> Column:
     """A join key that is never null and has one width, however long the source's name."""

@@ -73,3 +73,24 @@ def test_the_mix_repeats_whole_rows_by_named_weights(spark):
     copies = Counter(rows_of(mixed, "doc_id", "ticket"))
     assert copies == {(1, "own ticket"): 1, (2, "own ticket"): 6}
     assert Mixer((5, 2, 1)).mix(docs.limit(0)).collect() == []
+
+
+def test_thousands_of_sources_in_many_files_get_their_weights_in_order(spark):
+    rng = random.Random(1)
+    names = [None, *(f"{rng.choice('aZé😀')}{n}" for n in range(3000))]
+    rows = [(n, name, "w " * int(rng.paretovariate(1) - 1)) for n, name in enumerate(names * 2)]
+    docs, mixer = sourced(spark, rows), Mixer((5, 2, 1))
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 500)
+    try:
+        rules = mixer.thresholds(docs, [2.5])
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    result = mixer.with_copies(docs, rules)
+    own = rows_of(result, "source", "text", "source_size", "target", "copies")
+    assert_near_targets([(row[0], len(words_of(row[1])), *row[2:]) for row in own], 2.5)
+
+
+@pytest.mark.parametrize("weights", [(), (0, 0), (3, -1), {}, {"a": float("nan")}])
+def test_weights_that_cannot_be_met_are_refused(weights):
+    with pytest.raises(ValueError, match="weights"):
+        Mixer(weights)
