@@ -1,7 +1,8 @@
 """The records of CSV files of any size, read line by line in parallel.
 
 A line with an odd number of quotes opens or closes a record of several lines. Counting such lines
-in each split of a file tells every split whether it starts inside a record.
+in each block of a file tells every block whether it starts inside a record. Only blocks that hold
+parts of such records are shuffled and sorted, by as many tasks as their size calls for.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,48 +10,86 @@ from pyspark.sql import functions as F
 
 from martwright.sources.scratch import stored
 
+# A block is up to so many consecutive lines of one split.
+BLOCK_LINES = 1 << 14
+# A task sorts about so many bytes. A line counts with the columns that travel beside it.
+TASK_BYTES = 32 << 20
+ROW_BYTES = 128
+
+_BLOCK = ["file_path", "split", "block"]
+_IS_FILLED = r"line NOT IN ('', '\r')"
+
 
 def records_of(lines: DataFrame) -> DataFrame:
     """`file_path`, `header` and `record`, which is null for the header's own row.
 
     `lines` comes straight from a text scan, with `file_path`, `line` and the `split` of the file.
     """
-    lines = lines.selectExpr("*", """(length(line) - length(replace(line, '"'))) % 2 AS turns""")
-    file, split = Window.partitionBy("file_path"), Window.partitionBy("file_path", "split")
-    splits = (
-        lines.groupBy("file_path", "split")
-        .agg(F.sum("turns").alias("own"))
-        .withColumn("earlier", F.sum("own").over(file.orderBy("split")) - F.col("own"))
-        .withColumn("total", F.sum("own").over(file))
+    turns = """(length(line) - length(replace(line, '"'))) % 2 AS turns"""
+    lines = stored(lines.selectExpr("*", turns, "monotonically_increasing_id() AS number"))
+    lines = lines.selectExpr("*", f"number DIV {BLOCK_LINES} AS block")
+    blocks = stored(_blocks_of(lines))
+    lines = lines.join(F.broadcast(blocks), _BLOCK).selectExpr(
+        "* EXCEPT (header_at)", "struct(split, number) <=> header_at AS is_header"
+    )
+    has_parts = F.expr("own > 0 OR earlier % 2 = 1")
+    records = lines.where(~has_parts).select("file_path", "is_header", "line")
+    if size := blocks.where(has_parts).agg(F.sum("size")).first()[0]:
+        records = records.unionByName(_join_parts(lines.where(has_parts), size // TASK_BYTES + 1))
+    records = records.where(_IS_FILLED).selectExpr(
+        "file_path", "is_header", r"regexp_replace(line, r'\r\z', '') AS record"
     )
-    turned = F.col("earlier") + F.sum("turns").over(split.orderBy("number")) - F.col("turns")
+    headers = stored(records.where("is_header").selectExpr("file_path", "record AS header"))
+    # A shuffled join would bring all records of a file to one task.
+    return records.join(F.broadcast(headers), "file_path").selectExpr(
+        "file_path", "header", "IF(is_header, NULL, record) AS record"
+    )
+
+
+def _blocks_of(lines: DataFrame) -> DataFrame:
+    """Per block: its `size`, its `own` turns, those `earlier` in its file and the file's `total`.
+
+    `header_at` is the place of the file's first line that is not empty.
+    """
+    file = Window.partitionBy("file_path")
+    filled_at = F.expr("IF(number IS NULL, NULL, struct(split, number))")
+    return (
+        lines.groupBy(_BLOCK)
+        .agg(
+            F.expr(f"sum(octet_length(line) + {ROW_BYTES}L) AS size"),
+            F.expr("sum(turns) AS own"),
+            F.expr(f"min(IF({_IS_FILLED}, number, NULL)) AS number"),
+        )
+        .withColumn("earlier", F.sum("own").over(file.orderBy("split", "block")) - F.col("own"))
+        .withColumns({"total": F.sum("own").over(file), "header_at": F.min(filled_at).over(file)})
+        .drop("number")
+    )
+
+
+def _join_parts(lines: DataFrame, tasks: int) -> DataFrame:
+    """`file_path`, `is_header` and `line`, with the lines of each record joined into one."""
+    so_far = F.sum("turns").over(Window.partitionBy(_BLOCK).orderBy("number"))
     # After a quote that is never closed, each line counts as a record.
     joins = "(turned % 2 = 1 OR turns = 1) AND turned DIV 2 < total DIV 2"
     placed = stored(
-        lines.withColumn("number", F.monotonically_increasing_id())
-        .join(splits, ["file_path", "split"])
-        .withColumn("turned", turned)
+        lines.repartition(tasks, *_BLOCK)
+        .withColumn("turned", F.col("earlier") + so_far - F.col("turns"))
         .selectExpr(
             "file_path",
-            "struct(split, number) AS at",
+            "is_header",
             "line",
+            "struct(split, number) AS at",
             f"IF({joins}, turned DIV 2, NULL) AS run",
         )
     )
     joined = (
         placed.where("run IS NOT NULL")
+        .repartition(tasks, "file_path", "run")
         .groupBy("file_path", "run")
-        .agg(F.expr("sort_array(collect_list(struct(at, line))) AS parts"))
-        .selectExpr("file_path", "parts[0].at", r"array_join(parts.line, '\n')")
-    )
-    records = (
-        placed.where("run IS NULL")
-        .drop("run")
-        .union(joined)
-        .selectExpr("file_path", "at", r"regexp_replace(line, r'\r\z', '') AS record")
-        .where("record != ''")
-    )
-    headers = stored(records.groupBy("file_path").agg(F.expr("min(struct(at, record)) AS first")))
-    return records.join(headers, "file_path").selectExpr(
-        "file_path", "first.record AS header", "IF(at = first.at, NULL, record) AS record"
+        .agg(
+            F.expr("bool_or(is_header) AS is_header"),
+            F.expr("sort_array(collect_list(struct(at, line))) AS parts"),
+        )
+        .selectExpr("file_path", "is_header", r"array_join(parts.line, '\n') AS line")
     )
+    return placed.where("run IS NULL").drop("at", "run").unionByName(joined)

@@ -9,12 +9,13 @@ from decimal import Decimal
 import pytest
 
 from martwright.session import new_session, small_frame
-from martwright.sources import csv_files, queries
+from martwright.sources import csv_files, csv_lines, queries
 from martwright.sources.csv_load import REJECTS_TABLE, load_drops
 from martwright.sources.schemas import SCHEMAS, STATUS_CODES, ddl
 from martwright.sources.seeds import export_seed, load_seed
 from tests.csv_by_hand import aligned_rows, load_summary, parse_drops
 from tests.support import assert_same_rows, data_dir, day, read_source, rows_of, write_source
+from tests.task_log import logged_tasks
 
 # Deliberately untidy files, made up for these tests.
 FILES = {
@@ -95,6 +96,45 @@ def test_any_text_survives_quoting_and_splits_inside_records(spark, tmp_path, sm
     assert_same_rows(rows.collect(), aligned_rows(parse_drops(files), "orders", list("abcd")))
 
 
+def test_a_large_file_of_one_line_records_is_read_without_shuffling_them(
+    spark, tmp_path, without_broadcasts
+):
+    files = {"orders/orders_1.csv": "a,b\n" + "".join(f'{n},"x, y"\n' for n in range(5_000))}
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        drops = csv_files.read_drops(spark, write_files(tmp_path, files), "orders", 0)
+        rows = csv_files.accepted_rows(drops.records, ["a", "b"]).collect()
+    assert_same_rows(rows, [(str(n), "x, y") for n in range(5_000)])
+    assert sum(task.shuffled_rows for task in tasks) < 50
+
+
+def test_records_of_several_lines_are_shared_among_tasks_by_size(spark, tmp_path):
+    count, note = 4_000, "x\n" * 199
+    files = {"orders/orders_1.csv": "a,b\n" + "".join(f'{n},"{note}"\n' for n in range(count))}
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        drops = csv_files.read_drops(spark, write_files(tmp_path, files), "orders", 0)
+        rows = csv_files.accepted_rows(drops.records, ["a", "b"]).collect()
+    assert_same_rows(rows, [(str(n), note) for n in range(count)])
+    assert max(task.shuffled_rows for task in tasks) < count * 200 / 2
+
+
+@pytest.mark.parametrize("block_lines", [1, 3])
+def test_headers_and_records_may_span_blocks(spark, tmp_path, monkeypatch, block_lines):
+    monkeypatch.setattr(csv_lines, "BLOCK_LINES", block_lines)
+    # Made up for this test; the second file has a quote that is never closed.
+    files = {
+        "orders/orders_1.csv": '\n\r\n\n\n"a\n\nb",c\r\n1,2\n\n3,"\n\n\nx\r\n\n\n\n"\n"4\n","\n5"',
+        "orders/orders_2.csv": 'a,b\n"1\n",2\n3,"open\n\n4,5\n6,7\na,b\n',
+        "orders/orders_3.csv": "\n\r\n\n\n",
+    }
+    records = csv_files.read_drops(spark, write_files(tmp_path, files), "orders", 0).records
+    first = [None, "1,2", '3,"\n\n\nx\r\n\n\n\n"', '"4\n","\n5"']
+    second = [None, '"1\n",2', '3,"open', "4,5", "6,7", "a,b"]
+    assert_same_rows(
+        rows_of(records, "array_join(header, '|')", "record"),
+        [*(("a\n\nb|c", record) for record in first), *(("a|b", record) for record in second)],
+    )
+
+
 @pytest.fixture(params=["made up", "sf0.01"])
 def archived(request, tmp_path):
     """A source folder with a `csv_drops` table, and its drops parsed by hand."""
