Scan each table once for a gated run's row and key checks

Symptom: blocked_run_recovery read every source twice at each attempt, and the staging models and the dimension twice after each load.
Evidence: Row checks and key checks each had their own scan. At ten times sf0.1, the checks read 51.7 of the query's 79.4 million rows.
Fix: run_checks and evaluate take scan_once, which draws both kinds of evidence from one scan, and the gate uses it. The fact keeps two scans, so that its merge does not sort wider rows.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 3016 -> 2482 s, shuffle 6.87 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 14.88 -> 8.82 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 8889 -> 7315 s, shuffle 43.92 -> 42.53 GB, spill 0.00 -> 0.00 GB, read 88.79 -> 52.49 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2426 -> 2231 s, shuffle 6.56 -> 6.43 GB, spill 0.00 -> 0.00 GB, read 15.21 -> 8.73 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -1,7 +1,7 @@
 """Counting the failures of a whole contract in one Spark job."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -88,11 +88,12 @@ def tables_of(contract: Contract) -> set[str]:
     return {*contract, *parents}
 
 
-def run_checks(tables: Tables, contract: Contract) -> Report:
-    """Test tables, given by name, against a contract."""
+def run_checks(tables: Tables, contract: Contract, *, scan_once: Collection[str] = ()) -> Report:
+    """Test tables, given by name, against a contract. `evaluate` explains `scan_once`."""
     if not any(contract.values()):
         return Report()
-    return Report(tuple(sorted(CheckResult(*row) for row in evaluate(tables, contract).collect())))
+    results = evaluate(tables, contract, scan_once=scan_once).collect()
+    return Report(tuple(sorted(CheckResult(*row) for row in results)))
 
 
 def check_and_store(
@@ -105,12 +106,17 @@ def check_and_store(
     return reports.read().where(F.col("checked_at") == instant(checked_at)).drop("checked_at")
 
 
-def evaluate(tables: Tables, contract: Contract, by: Sequence[str] = ()) -> DataFrame:
+def evaluate(
+    tables: Tables, contract: Contract, by: Sequence[str] = (), *, scan_once: Collection[str] = ()
+) -> DataFrame:
     """One report row per check, or per check and value of the `by` columns. Counts are exact.
 
     Every check turns its table into evidence rows of one shape, and one aggregation judges them
     all. Row checks emit only failing rows, and key checks only the key, counted per task before
     the shuffle. A check whose column is missing is reported with one failure and no rows.
+
+    Row checks get a scan of their own, which pays where their filter skips data or runs ahead of a
+    join. For the tables named in `scan_once`, they share the scan of the key checks instead.
     """
     if unknown := sorted(tables_of(contract) - tables.keys()):
         raise MissingTableError(f"The contract names tables that are not given: {unknown}")
@@ -124,7 +130,7 @@ def evaluate(tables: Tables, contract: Contract, by: Sequence[str] = ()) -> Data
         checks = {n: check for n, (name, check) in enumerate(declared) if name == table}
         runnable = {n: c for n, c in checks.items() if _can_run(c, tables[table], tables)}
         broken += checks.keys() - runnable.keys()
-        evidence += _evidence(tables[table], runnable, tables, by)
+        evidence += _evidence(tables[table], runnable, tables, by, table in scan_once)
     evidence.append(_roll_call([tables[table] for table in contract], len(declared), by))
 
     is_failure = f"""CASE WHEN {of_kind(Unique)} THEN hits > 1
@@ -182,19 +188,18 @@ def _roll_call(tables: list[DataFrame], check_count: int, by: Sequence[str]) ->
 
 
 def _evidence(
-    rows: DataFrame, checks: Mapping[int, Check], tables: Tables, by: Sequence[str]
+    rows: DataFrame, checks: Mapping[int, Check], tables: Tables, by: Sequence[str], scan_once: bool
 ) -> Iterator[DataFrame]:
     """Frames of (`by` columns, check id, value, rows counted, value occurs in the parent)."""
     per_row = {n: c for n, c in checks.items() if isinstance(c, RowCheck)}
-    if per_row:
-        yield _failing_values(rows, per_row, by)
-
     keyed = {n: c for n, c in checks.items() if isinstance(c, (Unique, Relationship))}
-    if keyed:
-        pairs = ", ".join(f"{n}, {_as_text(check.column)}" for n, check in keyed.items())
-        yield rows.selectExpr(
-            *by, f"stack({len(keyed)}, {pairs}) AS (_check, _value)", "1", "false"
-        ).where("_value IS NOT NULL")
+    if scan_once and per_row and keyed:
+        yield _failing_values_and_keys(rows, per_row, keyed, by)
+    else:
+        if per_row:
+            yield _failing_values(rows, per_row, by)
+        if keyed:
+            yield _keys(rows, keyed, by)
 
     for n, check in checks.items():
         if isinstance(check, Relationship):
@@ -219,3 +224,34 @@ def _failing_values(
         .where("_fails")
         .selectExpr(*by, "_check", "CAST(_value AS STRING)", "1", "false")
     )
+
+
+def _keys(rows: DataFrame, checks: Mapping[int, Check], by: Sequence[str]) -> DataFrame:
+    """Evidence of all key checks from one scan."""
+    pairs = ", ".join(f"{n}, {_as_text(check.column)}" for n, check in checks.items())
+    return rows.selectExpr(
+        *by, f"stack({len(checks)}, {pairs}) AS (_check, _value)", "1", "false"
+    ).where("_value IS NOT NULL")
+
+
+def _failing_values_and_keys(
+    rows: DataFrame, per_row: Mapping[int, RowCheck], keyed: Mapping[int, Check], by: Sequence[str]
+) -> DataFrame:
+    """Evidence of row and key checks from one scan. A clean row meets only the key checks."""
+    checks = {**per_row, **keyed}
+    is_faulty = F.expr(any_failure_sql(per_row.values()))
+    due = F.when(is_faulty, F.lit(list(checks))).otherwise(F.lit(list(keyed)))
+    is_evidence = " ".join(
+        f"WHEN {n} THEN {c.failure_sql() if n in per_row else quoted(c.column) + ' IS NOT NULL'}"
+        for n, c in checks.items()
+    )
+    value = " ".join(
+        f"WHEN {n} THEN {_as_text(c.column)}"
+        for n, c in checks.items()
+        if n in keyed or isinstance(c, AcceptedValues)
+    )
+    return (
+        rows.withColumn("_check", F.explode(due))
+        .where(f"CASE _check {is_evidence} END")
+        .selectExpr(*by, "_check", f"CASE _check {value} END", "1", "false")
+    )

@@ -46,7 +46,7 @@ class Gate:
     def check(self, delivery: Delivery) -> Report:
         timely = [fresh("updated_at", delivery.run_at, self.freshness)] if self.freshness else []
         contract = {table: [*checks, *timely] for table, checks in self.contract.items()}
-        return run_checks(delivery.tables, contract)
+        return run_checks(delivery.tables, contract, scan_once=list(contract))
 
     def admit(self, delivery: Delivery) -> Delivery:
         """The delivery as it is loaded if it passes. Changed columns raise `SchemaViolation`."""
@@ -194,7 +194,9 @@ def _mart_writes(warehouse: Namespace) -> int:
 
 def _check_models(warehouse: Namespace, delivery: Delivery) -> Report:
     marts = {name: warehouse[name].read() for name in MART_CONTRACT}
-    return run_checks(delivery.staged | marts, MODEL_CONTRACT)
+    # The fact is joined to its changes on reading. One scan would take whole rows into that join.
+    unmerged = MODEL_CONTRACT.keys() - {"fact_orders"}
+    return run_checks(delivery.staged | marts, MODEL_CONTRACT, scan_once=unmerged)
 
 
 def warehouse_sizes(warehouse: Namespace) -> tuple:

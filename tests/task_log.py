@@ -1,7 +1,7 @@
 """What each task of some Spark jobs read and held, taken from an event log."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from typing import NamedTuple
@@ -12,8 +12,17 @@ class Task(NamedTuple):
     memory_bytes: int
 
 
+def task_of(metrics: dict) -> Task:
+    rows = metrics["Shuffle Read Metrics"]["Total Records Read"]
+    return Task(rows, metrics["Peak Execution Memory"])
+
+
+def input_rows(metrics: dict) -> int:
+    return metrics["Input Metrics"]["Records Read"]
+
+
 @contextmanager
-def logged_tasks(spark, folder: Path) -> Iterator[list[Task]]:
+def logged_tasks(spark, folder: Path, measure: Callable = task_of) -> Iterator[list]:
     """A list that holds the block's tasks once it has ended. The log goes to a new `folder`."""
     folder.mkdir()
     jvm, context, tasks = spark._jvm, spark._jsc.sc(), []
@@ -33,5 +42,4 @@ def logged_tasks(spark, folder: Path) -> Iterator[list[Task]]:
         log.stop()
     for line in (folder / "events").read_bytes().splitlines():
         if metrics := json.loads(line).get("Task Metrics"):
-            rows = metrics["Shuffle Read Metrics"]["Total Records Read"]
-            tasks.append(Task(rows, metrics["Peak Execution Memory"]))
+            tasks.append(measure(metrics))
