Read an archived delivery once per gated run

Symptom: gated_warehouse_runs scanned both whole archives four times for every run that loaded, and blocked_run_recovery scanned them again for each retry.
Evidence: Spark does not push the filter on the zoneless extracted_at into Parquet, so every step read the rows of all runs. That was 32.8 of 41.2 million rows at ten times sf0.1.
Fix: A replay reads each due delivery once and keeps it on the executors' disks until its run ends. Finished runs read no delivery, and runs over the raw tables are unchanged.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1246 -> 1082 s, shuffle 3.84 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 10.26 -> 5.85 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 3948 -> 3684 s, shuffle 24.53 -> 23.96 GB, spill 0.00 -> 0.00 GB, read 61.40 -> 34.96 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 340 -> 422 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 1.96 GB, longest task 2 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,5 +1,7 @@
 """Loading deliveries of the order and customer sources into the warehouse, run after run."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -18,6 +20,7 @@ from martwright.plans import steps
 from martwright.session import run_together
 from martwright.sources.declared import Sources, conform
 from martwright.sources.schemas import SCHEMAS
+from martwright.sources.scratch import held
 from martwright.sources.tables import Mark, Namespace
 
 
@@ -88,6 +91,19 @@ class Archive:
         return self.delivery(max(self.runs, default=datetime.min))
 
 
+@contextmanager
+def read_once(delivery: Delivery) -> Iterator[None]:
+    """Read a delivery now, and serve all its uses in the block from that one read.
+
+    This is for archived deliveries. Spark does not push filters on zoneless times into Parquet, so
+    each scan of one reads the rows of all the others too.
+    """
+    with held(delivery.orders), held(delivery.customers):
+        every_row = delivery.orders.select().union(delivery.customers.select())
+        every_row.write.save(format="noop", mode="overwrite")
+        yield
+
+
 def delivered_fact(
     warehouse: Namespace,
     delivery: Delivery,

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
@@ -18,7 +19,7 @@ from martwright.operators.combine import union_by_name
 from martwright.operators.dedup import latest_per_key
 from martwright.plans.build import MARTS
 from martwright.plans.catalog import publish_staging
-from martwright.plans.deliveries import Archive, Delivery, load_delivery
+from martwright.plans.deliveries import Archive, Delivery, load_delivery, read_once
 from martwright.session import run_together, small_frame
 from martwright.sources.declared import open_sources
 from martwright.sources.schemas import SCHEMAS, key_of
@@ -114,10 +115,13 @@ def run_warehouse(
     else:
         deliveries = [Delivery(run_at, *map(sources.as_delivered, ("raw_orders", "raw_customers")))]
     status_codes = status_codes_of(sources)
-    outcomes = [
-        run_gated(warehouse, delivery, status_codes, gate, full_refresh=full_refresh and at == -1)
-        for at, delivery in enumerate(deliveries, -len(deliveries))
-    ]
+    outcomes = []
+    for delivery in deliveries:
+        refresh = full_refresh and delivery is deliveries[-1]
+        is_due = refresh or not warehouse["run_log"].has(delivery.mark)
+        with read_once(delivery) if run_at is None and is_due else nullcontext():
+            outcome = run_gated(warehouse, delivery, status_codes, gate, full_refresh=refresh)
+        outcomes.append(outcome)
     warehouse.publish()
     if sources.has("raw_orders") and sources.has("raw_customers"):
         publish_staging(sources, warehouse)

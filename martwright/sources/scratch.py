@@ -1,17 +1,25 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`.
 
-Intermediate results go to files there, so losing an executor loses none of them.
+Intermediate results go to files there, so losing an executor loses none of them. Only `held` rows
+stay with the executors, and Spark computes lost ones again.
 """
 
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.files import Folder
 
+CACHE_COMPRESSION = "spark.sql.inMemoryColumnarStorage.compressed"
+
+# Jobs that share a session also share its settings.
+_SETTING = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -55,3 +63,32 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     with Folder(spark, shared_folder(spark)).temporary_subfolder("staged") as folder:
         rows.write.parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[None]:
+    """Compute `rows` at their first use in the block, and reuse them from the executors' disks.
+
+    They keep their partitions and need not fit in memory. Let the first use end before another
+    starts. Rows that are cached already are left as they are.
+    """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield
+        return
+    _persist_uncompressed(rows)
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
+def _persist_uncompressed(rows: DataFrame) -> None:
+    """Compressing rows that are read only a few times costs more CPU than their reuse saves."""
+    settings = rows.sparkSession.conf
+    with _SETTING:
+        before = settings.get(CACHE_COMPRESSION)
+        settings.set(CACHE_COMPRESSION, "false")
+        try:
+            rows.persist(StorageLevel.DISK_ONLY)
+        finally:
+            settings.set(CACHE_COMPRESSION, before)

@@ -1,12 +1,15 @@
 """How often a warehouse run reads its tables, and that reading them less changes no result."""
 
 import pytest
+from pyspark import StorageLevel
+from pyspark.sql import functions as F
 
 from martwright.contracts import NotNull, Relationship, Rule, Unique, run_checks
 from martwright.contracts.sales import SOURCE_CONTRACT
-from martwright.plans.deliveries import Delivery
-from martwright.plans.gate import Gate
+from martwright.plans.deliveries import Delivery, read_once
+from martwright.plans.gate import Gate, run_warehouse
 from martwright.sources.declared import Sources
+from martwright.sources.scratch import CACHE_COMPRESSION
 from tests.support import customer, day, order, source_frame, write_source
 from tests.task_log import input_rows, logged_tasks
 
@@ -48,3 +51,40 @@ def test_one_scan_reports_the_same_as_two(spark, kept):
     ]
     contract = {**SOURCE_CONTRACT, "raw_orders": [*SOURCE_CONTRACT["raw_orders"], *more]}
     assert run_checks(tables, contract, scan_once=list(tables)) == run_checks(tables, contract)
+
+
+def test_a_replay_reads_the_archive_once_per_due_run(spark, warehouse, tmp_path, monkeypatch):
+    # Made-up runs: a clean one, one with null and repeated keys, and one without orders.
+    first, second, third = ({"extracted_at": day(n)} for n in (1, 2, 3))
+    odd = [{**row, **second} for row in ODD_SOURCES["raw_orders"]]
+    write_source(tmp_path, "order_extracts", [order("o1", **first), *odd])
+    write_source(tmp_path, "customer_extracts", [customer("c1", **at) for at in (first, third)])
+    reads, as_delivered = spark.sparkContext.accumulator(0), Sources.as_delivered
+
+    @F.udf
+    def counted(value):
+        reads.add(1)
+        return value
+
+    def counting_rows(sources, name):
+        return as_delivered(sources, name).withColumn("customer_id", counted("customer_id"))
+
+    monkeypatch.setattr(Sources, "as_delivered", counting_rows)
+    for _ in range(2):
+        assert [run.log_entry for run in run_warehouse(spark, str(tmp_path), warehouse.root)] == [
+            (day(1), "passed", 0, 0, 1, 1, 1, 10),
+            (day(2), "blocked", 10, None, 1, 1, 1, 10),
+            (day(3), "passed", 0, 0, 1, 1, 1, 10),
+        ]
+        assert reads.value == len(odd) + 3
+
+
+def test_a_failed_run_frees_its_rows_but_not_the_callers_cache(spark):
+    orders, customers = (source_frame(spark, *source) for source in ODD_SOURCES.items())
+    customers.cache()
+    with pytest.raises(OSError), read_once(Delivery(day(1), orders, customers)):
+        assert orders.storageLevel == StorageLevel.DISK_ONLY
+        raise OSError
+    assert orders.storageLevel == StorageLevel.NONE
+    assert customers.storageLevel.useMemory and spark.conf.get(CACHE_COMPRESSION) == "true"
+    customers.unpersist()
