Find a table's high-water mark without merging its changes

Symptom: warehouse_restart merged the whole fact with its pending changes before every load, only to learn its greatest updated_at.
Evidence: At ten times sf0.1, these five lookups took 22 stages, 13 scans, 21 MB of shuffle and 7.5 CPU seconds.
Fix: Take the greatest value of each write from one scan. If the last change holds the overall greatest, nothing can have replaced it and it is the mark; otherwise the changes are applied as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1205 -> 1297 s, shuffle 2.55 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 2.73 GB, longest task 5 -> 16 s, peak JVM execution memory of a task 201 -> 154 MB; at 6 GB of input CPU 4012 -> 4091 s, shuffle 15.92 -> 14.52 GB, spill 0.00 -> 0.00 GB, read 35.97 -> 16.32 GB, longest task 15 -> 27 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1144 -> 1014 s, shuffle 2.14 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 2.64 GB, longest task 4 -> 13 s, peak JVM execution memory of a task 188 -> 188 MB.

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from martwright.functions import as_list, instant, quoted, struct_of
 from martwright.functions.names import Names
+from martwright.sources.changes import CHANGE_NUMBER
 from martwright.sources.scratch import staged
 from martwright.sources.tables import Mark, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def high_water_mark(rows: DataFrame, column: str = "updated_at") -> DataFrame:
-    """One row with the greatest value of a column, null if there is none."""
-    return rows.agg(F.max(column).alias("high_water_mark"))
+def high_water_mark(rows: DataFrame, column: str = "updated_at", by: Names = ()) -> DataFrame:
+    """The greatest value of a column, null if there is none: one row, or one per value of `by`."""
+    return rows.groupBy(*as_list(by)).agg(F.max(column).alias("high_water_mark"))
 
 
 def newer_than(
@@ -88,21 +89,40 @@ def stored_matches(table: Table, changes: DataFrame, keys: Names) -> DataFrame:
 
 
 def _literals(one_row: DataFrame) -> list[Column]:
-    """The values of a row, computed now, so that later plans can push them into their scans."""
+    """The values of a row, if any, computed now, so that later plans can push them into scans."""
     return [
         instant(value) if kind == "timestamp_ntz" else F.lit(value).cast(kind)
-        for value, (_, kind) in zip(one_row.first(), one_row.dtypes)
+        for value, (_, kind) in zip(one_row.first() or (), one_row.dtypes)
     ]
 
 
+def _stored_mark(table: Table, column: str) -> Column:
+    """The high-water mark of a stored table, as a literal.
+
+    The last change normally holds the greatest value, and nothing has replaced its rows. Only if
+    an earlier row is greater must the changes be applied, to see whether that row still stands.
+    """
+    last_if_greatest = (
+        high_water_mark(table.read_unmerged(), column, by=CHANGE_NUMBER)
+        .coalesce(1)
+        .agg(
+            F.max_by("high_water_mark", CHANGE_NUMBER).alias("of_last"),
+            F.max("high_water_mark").alias("of_all"),
+        )
+        .where("of_last <=> of_all")
+        .select("of_last")
+    )
+    (mark,) = _literals(last_if_greatest) or _literals(high_water_mark(table.read(), column))
+    return mark
+
+
 def rows_to_load(
     table: Table, source: DataFrame, updated_at: str = "updated_at", full_refresh: bool = False
 ) -> DataFrame:
     """The source rows that `load_incremental` would take now."""
     if full_refresh or not table.exists():
         return source
-    (newest,) = _literals(high_water_mark(table.read(), updated_at))
-    return source.where(F.col(updated_at) > newest)
+    return source.where(F.col(updated_at) > _stored_mark(table, updated_at))
 
 
 def load_incremental(

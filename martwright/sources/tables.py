@@ -116,6 +116,14 @@ class Table:
             rows = rows.where(is_named | value.isNull() if None in partitions else is_named)
         return rows
 
+    def read_unmerged(self) -> DataFrame:
+        """The rows and all their changes, replaced ones too, each with its change number or 0."""
+        version = self._latest()
+        if not version.changes:
+            return self.read().selectExpr("*", f"0L AS {CHANGE_NUMBER}")
+        rows = self._scan(version.folders, StructType.fromJson(version.schema))
+        return rows.selectExpr("*", f"0L AS {CHANGE_NUMBER}").union(self._changes(version))
+
     def replace(
         self, rows: DataFrame, *, partition_by: str | None = None, mark: Mark | None = None
     ) -> None:

@@ -6,11 +6,13 @@ from martwright.operators.incremental import (
     merge_actions,
     merge_into,
     reconcile,
+    rows_to_load,
     upsert,
 )
 from martwright.session import small_frame
 from martwright.sources.tables import Mark
 from tests.support import day, rows_of
+from tests.task_log import input_rows, logged_tasks
 
 
 @pytest.fixture
@@ -89,3 +91,32 @@ def test_a_table_without_a_high_water_mark_loads_nothing(rows, warehouse):
     load_incremental(warehouse["t"], rows(), "id", partition_by="part")
     load_incremental(warehouse["t"], rows(("a", "x", 1)), "id")
     assert warehouse["t"].read().isEmpty()
+
+
+def test_the_high_water_mark_reads_each_stored_row_once(spark, rows, warehouse, tmp_path):
+    table = warehouse["t"]
+    for write in (rows(("a", "x", 1), ("b", "x", 1)), rows(("a", "x", 2), ("c", "x", 3)), rows()):
+        merge_into(table, write, "id")
+    with logged_tasks(spark, tmp_path / "log", input_rows) as read:
+        due = rows_to_load(table, rows(("at_mark", "x", 3), ("new", "x", 4)))
+    assert sum(read) == 4
+    assert rows_of(due, "id") == [("new",)]
+
+
+@pytest.mark.parametrize(
+    ("writes", "due"),
+    [
+        ([[("a", 5), ("b", 3)], [("a", 1)]], [4, 5, 6]),
+        ([[("b", 2)], [("a", 5)], [("a", None)]], [3, 4, 5, 6]),
+        ([[("a", 5), ("a", 6)], [("a", 2), ("a", 4)]], [5, 6]),
+        ([[], [(None, 5)], [(None, 1)]], [6]),
+        ([[("a", 5)], [("a", None)]], []),
+        ([[], []], []),
+    ],
+    ids=["older", "undated", "repeated ids", "null ids", "no mark left", "empty"],
+)
+def test_only_rows_that_still_stand_set_the_high_water_mark(rows, warehouse, writes, due):
+    for write in writes:
+        merge_into(warehouse["t"], rows(*[(key, "x", n) for key, n in write]), "id")
+    source = rows(*[(str(n), "x", n) for n in range(7)])
+    assert rows_of(rows_to_load(warehouse["t"], source), "int(id)") == [(n,) for n in due]
