@@ -1,7 +1,7 @@
 """Loading deliveries of the order and customer sources into the warehouse, run after run."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -134,34 +134,42 @@ def load_delivery(warehouse: Namespace, delivery: Delivery, *, full_refresh: boo
     fact = warehouse["fact_orders"]
     if fact.has(delivery.mark) and not full_refresh:
         return
-    preparations = [
-        lambda: _pending_orders(warehouse, delivery, full_refresh),
-        lambda: load_customers(warehouse, delivery),
-    ]
-    if not delivery.keys_checked:
-        preparations.append(
-            lambda: steps.report_key_issues(warehouse, delivery.tables, delivery.run_at)
-        )
-    pending, *_ = run_together(warehouse.spark, *preparations)
-    rows = delivered_fact(warehouse, delivery, *pending)
-    if full_refresh:
-        mark = None if fact.has(delivery.mark) else delivery.mark
-        fact.replace(rows, partition_by=steps.FACT_PARTITION, mark=mark)
-    else:
-        merge_into(fact, rows, "order_id", partition_by=steps.FACT_PARTITION, mark=delivery.mark)
+    with ExitStack() as until_loaded:
+        preparations = [
+            lambda: until_loaded.enter_context(_pending_orders(warehouse, delivery, full_refresh)),
+            lambda: load_customers(warehouse, delivery),
+        ]
+        if not delivery.keys_checked:
+            preparations.append(
+                lambda: steps.report_key_issues(warehouse, delivery.tables, delivery.run_at)
+            )
+        pending, *_ = run_together(warehouse.spark, *preparations)
+        rows = delivered_fact(warehouse, delivery, *pending)
+        if full_refresh:
+            mark = None if fact.has(delivery.mark) else delivery.mark
+            fact.replace(rows, partition_by=steps.FACT_PARTITION, mark=mark)
+        else:
+            merge_into(
+                fact, rows, "order_id", partition_by=steps.FACT_PARTITION, mark=delivery.mark
+            )
 
 
 def merge_new_orders(warehouse: Namespace, delivery: Delivery) -> None:
     """Merge the orders after the high-water mark, and leave history and dimension as they are."""
-    rows = delivered_fact(warehouse, delivery, *_pending_orders(warehouse, delivery))
-    merge_into(warehouse.existing("fact_orders"), rows, "order_id")
+    with _pending_orders(warehouse, delivery) as pending:
+        rows = delivered_fact(warehouse, delivery, *pending)
+        merge_into(warehouse.existing("fact_orders"), rows, "order_id")
 
 
+@contextmanager
 def _pending_orders(
     warehouse: Namespace, delivery: Delivery, full_refresh: bool = False
-) -> tuple[DataFrame, HotKeys]:
+) -> Iterator[tuple[DataFrame, HotKeys]]:
+    """The orders to load and their hot customers. New orders are picked out once for both."""
     orders = rows_to_load(warehouse["fact_orders"], delivery.orders, full_refresh=full_refresh)
-    return orders, hot_keys(orders, "customer_id")
+    is_worth_holding = orders is not delivery.orders and not delivery.orders.is_cached
+    with held(orders) if is_worth_holding else nullcontext():
+        yield orders, hot_keys(orders, "customer_id")
 
 
 def restore_warehouse(warehouse: Namespace, archive: Archive) -> None:

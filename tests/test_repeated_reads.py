@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 
 from martwright.contracts import NotNull, Relationship, Rule, Unique, run_checks
 from martwright.contracts.sales import SOURCE_CONTRACT
-from martwright.plans.deliveries import Delivery, read_once
+from martwright.plans.deliveries import Delivery, load_delivery, read_once
 from martwright.plans.gate import Gate, run_warehouse
 from martwright.sources.declared import Sources
 from martwright.sources.scratch import CACHE_COMPRESSION
-from tests.support import customer, day, order, source_frame, write_source
+from tests.support import customer, day, order, rows_of, source_frame, write_source
 from tests.task_log import input_rows, logged_tasks
 
 # Made up for the tests: null and repeated keys, and rows that break several checks at once.
@@ -88,3 +88,19 @@ def test_a_failed_run_frees_its_rows_but_not_the_callers_cache(spark):
     assert orders.storageLevel == StorageLevel.NONE
     assert customers.storageLevel.useMemory and spark.conf.get(CACHE_COMPRESSION) == "true"
     customers.unpersist()
+
+
+def test_an_incremental_load_picks_out_its_new_orders_once(spark, warehouse, tmp_path):
+    # Made up for the test: many settled orders, and new ones with repeated and null keys.
+    settled = [order(f"o{n}") for n in range(1_000)]
+    new = [order(key, owner, updated_at=day(2)) for key in ("new", None) for owner in ("c1", None)]
+    write_source(tmp_path, "raw_orders", [*settled, *new, order("undated", updated_at=None)])
+    orders = Sources(spark, str(tmp_path)).read("raw_orders")
+    customers = source_frame(spark, "raw_customers", ODD_SOURCES["raw_customers"])
+    load_delivery(warehouse, Delivery(day(1), orders.where("order_id = 'o1'"), customers))
+    with logged_tasks(spark, tmp_path / "log", input_rows) as read:
+        load_delivery(warehouse, Delivery(day(3), orders, customers))
+    # One scan finds the new orders, and one the key issues.
+    assert sum(rows > len(settled) for rows in read) == 2
+    fact = warehouse["fact_orders"].read()
+    assert rows_of(fact, "order_id", "customer_tier") == [("new", "Tin"), ("o1", "Tin")]
