Split the archive by run before a gated replay

Symptom: gated_warehouse_runs read both whole archives for every run, so its reads grew with the number of runs times the size of the archives.
Evidence: Spark does not push the filter on the zoneless extracted_at into Parquet. At ten times sf0.1, the six runs' archive scans were 10.9 of 19.0 million rows read.
Fix: run_warehouse copies the due runs into temporary Parquet partitions, 16 runs per scan and without a sort or shuffle. Each run then reads only its own partition. With fewer than two due runs nothing is copied.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1246 -> 1082 s, shuffle 3.84 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 10.26 -> 5.85 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 3948 -> 3684 s, shuffle 24.53 -> 23.96 GB, spill 0.00 -> 0.00 GB, read 61.40 -> 34.96 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 340 -> 422 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 1.96 GB, longest task 2 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager, nullcontext
+from copy import copy
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.contracts.conformance import Declared, compare_schemas
-from martwright.functions import surrogate_key
+from martwright.functions import instant, surrogate_key
 from martwright.models.marts import build_fact_orders
 from martwright.models.staging import stage_customers, stage_orders
 from martwright.operators import extracts
@@ -20,7 +21,7 @@ from martwright.plans import steps
 from martwright.session import run_together
 from martwright.sources.declared import Sources, conform
 from martwright.sources.schemas import SCHEMAS
-from martwright.sources.scratch import held
+from martwright.sources.scratch import held, staged_by
 from martwright.sources.tables import Mark, Namespace
 
 
@@ -91,12 +92,31 @@ class Archive:
         return self.delivery(max(self.runs, default=datetime.min))
 
 
+@contextmanager
+def split_by_run(archive: Archive, skip: int = 0) -> Iterator[Archive]:
+    """The archive without its first `skip` runs, laid out so that a run reads only its own rows.
+
+    Spark does not push filters on zoneless times into Parquet, so each scan of one delivery would
+    read all the others too. The copy lasts as long as the block, and a single run needs none.
+    """
+    split = copy(archive)
+    split.runs = archive.runs[skip:]
+    with ExitStack() as copies:
+        if len(split.runs) > 1:
+            times = [instant(run_at) for run_at in split.runs]
+            split.orders, split.customers = (
+                copies.enter_context(staged_by(rows, "extracted_at", times))
+                for rows in (archive.orders, archive.customers)
+            )
+        yield split
+
+
 @contextmanager
 def read_once(delivery: Delivery) -> Iterator[None]:
     """Read a delivery now, and serve all its uses in the block from that one read.
 
-    This is for archived deliveries. Spark does not push filters on zoneless times into Parquet, so
-    each scan of one reads the rows of all the others too.
+    This is for archived deliveries. Unless the archive is `split_by_run`, each scan of one reads
+    the rows of all the others too.
     """
     with held(delivery.orders), held(delivery.customers):
         every_row = delivery.orders.select().union(delivery.customers.select())

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from contextlib import nullcontext
+from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
@@ -19,7 +19,7 @@ from martwright.operators.combine import union_by_name
 from martwright.operators.dedup import latest_per_key
 from martwright.plans.build import MARTS
 from martwright.plans.catalog import publish_staging
-from martwright.plans.deliveries import Archive, Delivery, load_delivery, read_once
+from martwright.plans.deliveries import Archive, Delivery, load_delivery, read_once, split_by_run
 from martwright.session import run_together, small_frame
 from martwright.sources.declared import open_sources
 from martwright.sources.schemas import SCHEMAS, key_of
@@ -111,17 +111,23 @@ def run_warehouse(
     sources, warehouse = open_sources(spark, source), Namespace(spark, target, schema)
     if run_at is None:
         tables = map(sources.as_delivered, ("order_extracts", "customer_extracts"))
-        deliveries = Archive(*tables).deliveries()
+        archive = Archive(*tables)
+        deliveries = archive.deliveries()
     else:
         deliveries = [Delivery(run_at, *map(sources.as_delivered, ("raw_orders", "raw_customers")))]
     status_codes = status_codes_of(sources)
     outcomes = []
-    for delivery in deliveries:
-        refresh = full_refresh and delivery is deliveries[-1]
-        is_due = refresh or not warehouse["run_log"].has(delivery.mark)
-        with read_once(delivery) if run_at is None and is_due else nullcontext():
-            outcome = run_gated(warehouse, delivery, status_codes, gate, full_refresh=refresh)
-        outcomes.append(outcome)
+    with ExitStack() as until_done:
+        if run_at is None:
+            finished = sum(warehouse["run_log"].has(delivery.mark) for delivery in deliveries)
+            due = until_done.enter_context(split_by_run(archive, skip=finished))
+            deliveries = deliveries[:finished] + due.deliveries()
+        for delivery in deliveries:
+            refresh = full_refresh and delivery is deliveries[-1]
+            is_due = refresh or not warehouse["run_log"].has(delivery.mark)
+            with read_once(delivery) if run_at is None and is_due else nullcontext():
+                outcome = run_gated(warehouse, delivery, status_codes, gate, full_refresh=refresh)
+            outcomes.append(outcome)
     warehouse.publish()
     if sources.has("raw_orders") and sources.has("raw_customers"):
         publish_staging(sources, warehouse)

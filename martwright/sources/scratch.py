@@ -6,19 +6,23 @@ stay with the executors, and Spark computes lost ones again.
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from martwright.sources.files import Folder
 
 CACHE_COMPRESSION = "spark.sql.inMemoryColumnarStorage.compressed"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# Every open Parquet file has its own buffers, so a task writes only so many at a time.
+PARTITIONS_PER_PASS = 16
 
 # Jobs that share a session also share its settings.
 _SETTING = threading.Lock()
+_SPLITTING = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,6 +69,32 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+@contextmanager
+def staged_by(rows: DataFrame, column: str, values: Sequence[Column]) -> Iterator[DataFrame]:
+    """Stage the rows with one or more `values` in `column`, in a partition for each value.
+
+    A filter on that column, which comes last in the result, then reads only the rows it keeps.
+    """
+    spark = rows.sparkSession
+    with Folder(spark, shared_folder(spark)).temporary_subfolder("staged") as folder:
+        for start in range(0, len(values), PARTITIONS_PER_PASS):
+            in_pass = rows[column].isin(*values[start : start + PARTITIONS_PER_PASS])
+            _append_unsorted(rows.where(in_pass), column, folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
+def _append_unsorted(rows: DataFrame, column: str, path: str) -> None:
+    """Spark sorts a task's rows by partition unless it stays below its limit of open files."""
+    settings = rows.sparkSession.conf
+    with _SPLITTING:
+        before = settings.get(OPEN_FILES)
+        settings.set(OPEN_FILES, PARTITIONS_PER_PASS + 1)
+        try:
+            rows.write.partitionBy(column).parquet(path, mode="append")
+        finally:
+            settings.set(OPEN_FILES, before)
+
+
 @contextmanager
 def held(rows: DataFrame) -> Iterator[None]:
     """Compute `rows` at their first use in the block, and reuse them from the executors' disks.
