Read only a run's own rows in the restart drill

Symptom: In every run of warehouse_restart, the snapshot, the key report and the fact each scanned the deliveries of all runs.
Evidence: At ten times sf0.1, the query read 30.3 million rows for archives of 1.8 million. The key report alone read both whole archives six times.
Fix: Split the archive by run first, so that these scans are pruned to one partition. The restart still decides what to redo from the stored tables alone.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1205 -> 1297 s, shuffle 2.55 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 2.73 GB, longest task 5 -> 16 s, peak JVM execution memory of a task 201 -> 154 MB; at 6 GB of input CPU 4012 -> 4091 s, shuffle 15.92 -> 14.52 GB, spill 0.00 -> 0.00 GB, read 35.97 -> 16.32 GB, longest task 15 -> 27 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1144 -> 1014 s, shuffle 2.14 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 2.64 GB, longest task 4 -> 13 s, peak JVM execution memory of a task 188 -> 188 MB.

@@ -23,6 +23,7 @@ from martwright.plans.deliveries import (
     load_customers,
     load_delivery,
     restore_warehouse,
+    split_by_run,
 )
 from martwright.plans.gate import read_run_log, run_warehouse
 from martwright.session import run_together, small_frame
@@ -129,15 +130,16 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns every stored history version and fact row with the run that wrote it.
     """
     archive = Archive.of_sources(open_sources(spark, data_dir))
-    deliveries = archive.deliveries() or [archive.last()]
-    stopped = Namespace.scratch(spark, "warehouse")
-    for delivery in deliveries[:-1]:
-        load_delivery(stopped, delivery)
-    load_customers(stopped, deliveries[-1])
-
-    restarted = Namespace(spark, stopped.root)
-    for delivery in [*deliveries, deliveries[-1]]:
-        load_delivery(restarted, delivery)
+    with split_by_run(archive) as archive:
+        deliveries = archive.deliveries() or [archive.last()]
+        stopped = Namespace.scratch(spark, "warehouse")
+        for delivery in deliveries[:-1]:
+            load_delivery(stopped, delivery)
+        load_customers(stopped, deliveries[-1])
+
+        restarted = Namespace(spark, stopped.root)
+        for delivery in [*deliveries, deliveries[-1]]:
+            load_delivery(restarted, delivery)
     shown = ("customer_id", "updated_at")
     history, fact = restarted["snap_customers"].read(), restarted["fact_orders"].read()
     return union_labelled(

@@ -8,6 +8,7 @@ import pytest
 
 from martwright.plans.deliveries import Archive, split_by_run
 from martwright.plans.gate import run_warehouse
+from martwright.plans.queries import warehouse_restart
 from martwright.sources.declared import Sources
 from martwright.sources.scratch import OPEN_FILES, PARTITIONS_PER_PASS
 from tests.support import assert_same_rows, customer, day, order, write_source
@@ -56,3 +57,14 @@ def test_gated_runs_do_not_each_scan_the_whole_archive(spark, warehouse, tmp_pat
     assert [outcome.status for outcome in outcomes] == ["blocked"] * 3
     # One scan lists the runs, and one splits them.
     assert read.count(300) == 2
+
+
+def test_restarted_runs_do_not_each_scan_the_whole_archive(spark, tmp_path):
+    orders = {day(1): ODD_ORDERS * 20, day(2): [*ODD_ORDERS * 20, order("new", updated_at=day(2))]}
+    source = write_archive(tmp_path, orders, {day(1): [customer("c1")]})
+    with logged_tasks(spark, tmp_path / "log", input_rows) as read:
+        fact = warehouse_restart(spark, source).where("table_name = 'fact_orders'")
+    written = fact.select("record_id", "written_at").collect()
+    assert_same_rows(written, [("", day(1)), ("twice", day(1)), ("new", day(2))])
+    # One scan lists the runs, and one splits them.
+    assert read.count(201) == 2
